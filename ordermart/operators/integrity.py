@@ -31,7 +31,10 @@ def repeated_keys(rows: DataFrame, key: str, within: Sequence[str] = ()) -> Data
 
 def audit(breaches: Mapping[str, DataFrame]) -> DataFrame:
     """The breaches of several constraints in one table, each under the name of its rule."""
-    named = [rows.select(F.lit(rule).alias("rule"), "*") for rule, rows in breaches.items()]
+    named = [
+        rows.select(F.lit(rule).alias("rule"), F.col("key_value").cast("string"), "row_count")
+        for rule, rows in breaches.items()
+    ]
     return reduce(DataFrame.unionByName, named)
 
 
