@@ -1,12 +1,12 @@
 """Products that are bought together: pairs, and bundles of any size."""
 
 import math
+from functools import reduce
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ordermart.operators.skew import lookup
+from ordermart.operators.skew import broadcast_if_few, lookup
 from ordermart.session import materialize
 
 MIN_PAIR_ORDERS = 3
@@ -43,29 +43,36 @@ def product_pairs(
 def frequent_bundles(items: DataFrame, one_in: int = 1_000, min_orders: int = 5) -> DataFrame:
     """All sets of two or more products found in one of `one_in` baskets, and in `min_orders`.
 
-    Rare products go first. No more than `one_in` times the mean basket size can remain, which
-    bounds every basket however large the order was.
+    Sets grow by one product per pass, and only out of frequent sets. The first pass leaves at most
+    `one_in` times the mean basket size in products, which bounds the work on any one basket.
+    MLlib's FP-growth is no option: its trees overflow the stack on a basket of that size.
     """
     threshold = max(math.ceil(items.select("order_id").distinct().count() / one_in), min_orders)
-    frequent = items.groupBy("product_id").count().where(F.col("count") >= threshold)
-    baskets = materialize(
-        lookup(items, frequent, ["product_id"], "order_id", "left_semi")
-        .groupBy("order_id")
-        .agg(F.collect_list("product_id").alias("items"))
-        .where("size(items) > 1")
-        .select("items")
-    )
-    remaining = baskets.count()
-    if remaining < threshold:
-        found = baskets.limit(0).withColumn("freq", F.lit(0).cast("bigint"))
-    else:
-        # Half a basket below the threshold keeps the fraction clear of rounding.
-        miner = FPGrowth(minSupport=(threshold - 0.5) / remaining)
-        found = miner.fit(baskets).freqItemsets
-    return found.where("size(items) > 1").select(
-        F.sort_array("items").alias("products"),
-        F.size("items").alias("product_count"),
-        F.col("freq").alias("order_count"),
+    bundle = ["prefix", "product_id"]
+    seen, passes = items.withColumn("prefix", F.array().cast("ARRAY<STRING>")), []
+    while True:
+        frequent = materialize(seen.groupBy(*bundle).count().where(F.col("count") >= threshold))
+        passes.append(frequent)
+        # A frequent set of n + 1 products has n + 1 frequent subsets of n.
+        if (found := frequent.count()) <= len(passes):
+            break
+        extensions = materialize(
+            seen.join(broadcast_if_few(frequent, found), bundle, "left_semi")
+            .groupBy("order_id", "prefix")
+            .agg(F.collect_list("product_id").alias("products"))
+            .where("size(products) > 1")
+        )
+        seen = _pairs_between(extensions, "products", "products", "order_id", "prefix").select(
+            "order_id",
+            F.array_append("prefix", F.col("product_a")).alias("prefix"),
+            F.col("product_b").alias("product_id"),
+        )
+    products = F.array_append("prefix", F.col("product_id"))
+    return (
+        reduce(DataFrame.union, passes)
+        .select(products, F.size(products), "count")
+        .toDF("products", "product_count", "order_count")
+        .where("product_count > 1")
     )
 
 
@@ -118,10 +125,10 @@ def _tiled_pairs(items: DataFrame, tile_size: int) -> DataFrame:
     return _pairs_between(tiles.join(partners, ["order_id", "tile"]), "products", "partners")
 
 
-def _pairs_between(rows: DataFrame, left: str, right: str) -> DataFrame:
+def _pairs_between(rows: DataFrame, left: str, right: str, *carried: str) -> DataFrame:
     return (
-        rows.select(F.explode(left).alias("product_a"), right)
-        .select("product_a", F.explode(right).alias("product_b"))
+        rows.select(*carried, F.explode(left).alias("product_a"), right)
+        .select(*carried, "product_a", F.explode(right).alias("product_b"))
         .where("product_a < product_b")
     )
 

@@ -57,9 +57,9 @@ def total_before(value: Column) -> Scan:
     """The sum over the rows before this one; 0 on the group's first row."""
     return Scan(
         value,
-        over=lambda v, window: F.sum(v).over(window.rowsBetween(*_BEFORE)),
+        over=lambda v, window: F.coalesce(F.sum(v).over(window.rowsBetween(*_BEFORE)), F.lit(0)),
         summary=lambda v, _: F.sum(v),
-        stitch=lambda within, others: F.coalesce(within + others, within, others, F.lit(0)),
+        stitch=lambda within, others: within + F.zeroifnull(others),
     )
 
 

@@ -34,14 +34,16 @@ def number_rows(rows: DataFrame, order_by: SortOrder, name: str, after: int = 0)
 
 
 def accumulate(rows: DataFrame, order_by: SortOrder, amount: str) -> DataFrame:
-    """Add `position`, `running_total` and `grand_total` of an amount that is never null."""
+    """Add `position`, `running_total` and `grand_total` of a decimal that is never null."""
     sliced = _sorted_slices(rows, order_by)
     slices = _per_slice(sliced, F.count("*").alias("size"), F.sum(amount).alias("total"))
-    kind = rows.schema[amount].dataType.simpleString()
     so_far = Window.partitionBy(SLICE).orderBy(_ROW).rowsBetween(Window.unboundedPreceding, 0)
+    # Without a spare digit for the carry, Spark would give up a decimal place in the addition.
+    kind = f"DECIMAL(37,{rows.schema[amount].dataType.scale})"
+    within = F.sum(amount).over(so_far).cast(kind)
     columns = {
         "position": _sum_before(slices, "size", "BIGINT") + F.col(_ROW) + 1,
-        "running_total": _sum_before(slices, "total", kind) + F.sum(amount).over(so_far),
+        "running_total": _sum_before(slices, "total", kind) + within,
         "grand_total": sliced.agg(F.sum(amount)).scalar(),
     }
     return sliced.withColumns(columns).drop(SLICE, _ROW)

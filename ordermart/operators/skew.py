@@ -9,6 +9,7 @@ HOT_KEY_ROWS = "spark.ordermart.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 50_000
 MAX_HOT_KEYS = 2_000
 MAX_SALTS = 1_024
+MAX_BROADCAST_KEYS = 200_000
 
 
 def hot_key_test(rows: DataFrame, key: Sequence[str]) -> Column | None:
@@ -54,6 +55,11 @@ def lookup(
     return salted.join(repeated, [*key, "_salt"], how).drop("_salt")
 
 
+def broadcast_if_few(keys: DataFrame, row_count: int) -> DataFrame:
+    """Broadcast a counted table of keys while it is small; a larger one is joined by shuffle."""
+    return F.broadcast(keys) if row_count <= MAX_BROADCAST_KEYS else keys
+
+
 def use_all_cores(rows: DataFrame, spread_by: str) -> DataFrame:
     """Spread a scan with fewer splits than cores before costly row work; leave larger ones be."""
     cores = rows.sparkSession.sparkContext.defaultParallelism

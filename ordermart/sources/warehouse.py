@@ -115,7 +115,7 @@ class Warehouse:
         """
         stored = self._scan(table)
         current, incoming = stored.drop(MONTH), table.conform(rows)
-        merged = replace_by_key(table.conform(current), incoming, keys)
+        merged = table.conform(replace_by_key(table.conform(current), incoming, keys))
         if stored.isEmpty():
             self.overwrite(table, replace_by_key(merged.limit(0), incoming, keys))
         elif MONTH not in stored.columns or merged.dtypes != current.dtypes:
