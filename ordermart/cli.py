@@ -18,7 +18,7 @@ from ordermart.plans.catalog import named_queries
 from ordermart.session import build_session
 from ordermart.sources.csv_files import ReportFormatError
 from ordermart.sources.tables import SourceTables, read_feed
-from ordermart.sources.warehouse import Warehouse
+from ordermart.sources.warehouse import TableInFluxError, Warehouse
 from ordermart.streaming import customers, exports, orders, quality
 from ordermart.streaming.runner import Pace
 
@@ -49,7 +49,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("ordermart").setLevel(logging.INFO)
     try:
         return args.run(SparkSession.getActiveSession() or build_session(args.master), args) or 0
-    except (FileNotFoundError, ReportFormatError) as problem:
+    except (FileNotFoundError, ReportFormatError, TableInFluxError) as problem:
         print(f"ordermart: {problem}", file=sys.stderr)
         return 1
 
@@ -92,8 +92,8 @@ def _import(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _sync(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge the orders changed since the checkpoint and republish the reports."""
-    copies = read_feed(spark, args.feed)
-    sync.sync(Warehouse(spark, args.warehouse), copies, args.reports, _rates(args))
+    warehouse, copies = Warehouse(spark, args.warehouse), read_feed(spark, args.feed)
+    sync.sync(warehouse, copies, args.reports, _rates(args), enrich=not args.no_enrich)
 
 
 def _append(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -134,7 +134,7 @@ def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _existing(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
     """A mistyped location must not pass for an empty warehouse and blank the reports."""
-    warehouse = Warehouse(spark, args.warehouse)
+    warehouse = Warehouse(spark, args.warehouse, recover=False)
     if not warehouse.exists(star.FACT_SALES):
         raise FileNotFoundError(f"No warehouse at {warehouse.location}")
     return warehouse
@@ -194,7 +194,9 @@ def _parser() -> argparse.ArgumentParser:
     add("import", _import, "tables warehouse", priced).add_argument(
         "--as-of", type=_instant, required=True, help="when the tables were taken, in ISO 8601"
     )
-    add("sync", _sync, "feed warehouse reports", priced)
+    add("sync", _sync, "feed warehouse reports", priced).add_argument(
+        "--no-enrich", action="store_true", help="do not rebuild fact_sales_enriched"
+    )
     add("append", _append, "feed warehouse", priced)
     add("audit", _audit, "warehouse", shown)
     add("watch-exports", _watch_exports, "exports warehouse", priced, paced)

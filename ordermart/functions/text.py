@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 UNKNOWN = "Unknown"
 
 _CASED = r"[\p{IsLowercase}\p{IsUppercase}\p{IsTitlecase}]"
+# Most labels are plain ASCII and in title case already, which is far cheaper to see than to make.
+_MAY_NEED_RECASING = r"\P{ASCII}|(?<![A-Za-z])[a-z]|[A-Za-z][A-Z]"
 # The look-behind keeps the match linear in text that holds long runs of inner white space.
 _OUTER_SPACE = r"(?U)\A\s+|(?<!\s)\s+\z"
 
@@ -36,7 +38,8 @@ def title_case(text: Column | str) -> Column:
     `initcap` only starts words after a space, so each run borrows one for the call.
     """
     spaced = F.regexp_replace(text, f"{_CASED}+", " $0")
-    return F.regexp_replace(F.initcap(spaced), f" (?={_CASED})", "")
+    recased = F.regexp_replace(F.initcap(spaced), f" (?={_CASED})", "")
+    return F.coalesce(F.when(F.rlike(text, F.lit(_MAY_NEED_RECASING)), recased), text)
 
 
 def clean_category(category: Column | str) -> Column:

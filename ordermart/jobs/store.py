@@ -52,8 +52,8 @@ def replace_orders(warehouse: Warehouse, orders: DataFrame, lines: DataFrame) ->
     run_together(
         warehouse.spark,
         lambda: warehouse.replace(star.ORDERS, orders, keys),
-        lambda: warehouse.replace(star.ORDER_LINES, _columns_of(star.ORDER_LINES, lines), keys),
-        lambda: warehouse.replace(star.FACT_SALES, _columns_of(star.FACT_SALES, lines), keys),
+        lambda: warehouse.replace(star.ORDER_LINES, star.ORDER_LINES.declared_part(lines), keys),
+        lambda: warehouse.replace(star.FACT_SALES, star.FACT_SALES.declared_part(lines), keys),
     )
 
 
@@ -64,7 +64,7 @@ def append_orders(warehouse: Warehouse, orders: DataFrame, lines: DataFrame) ->
     """
 
     def append_lines(table: Table) -> None:
-        warehouse.append_new(table, _columns_of(table, lines), LINE_KEY)
+        warehouse.append_new(table, table.declared_part(lines), LINE_KEY)
 
     run_together(
         warehouse.spark,
@@ -72,7 +72,3 @@ def append_orders(warehouse: Warehouse, orders: DataFrame, lines: DataFrame) ->
         lambda: append_lines(star.FACT_SALES),
     )
     warehouse.append_new(star.ORDERS, orders, ["order_id"])
-
-
-def _columns_of(table: Table, staged_lines: DataFrame) -> DataFrame:
-    return staged_lines.select(*table.schema.names)

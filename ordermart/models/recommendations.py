@@ -36,12 +36,13 @@ def recommend(bought: DataFrame, products: DataFrame, size: int = 10) -> DataFra
     short = lookup(depths, lengths, ["peers"], "customer_id").where("length < depth")
     fallbacks = short.drop("length").withColumn("peers", F.lit(_EVERYONE))
     wanted = materialize(_ranks_up_to_depth(depths.unionByName(fallbacks)))
+    peer_rank = F.when(F.col("peers") != _EVERYONE, F.col("rank"))
     # Spark applies the limit on the row number before the shuffle too, so groups stay small.
-    best_first = Window.partitionBy("customer_id").orderBy("preference")
+    best_first = Window.partitionBy("customer_id").orderBy(F.asc_nulls_last("peer_rank"), "rank")
     return (
         lookup(wanted, rankings, ["peers", "rank"], "customer_id", "inner")
         .groupBy("customer_id", "product_id")
-        .agg(F.min(F.struct(F.col("peers") == _EVERYONE, "rank")).alias("preference"))
+        .agg(F.min(peer_rank).alias("peer_rank"), F.min("rank").alias("rank"))
         .join(bought, ["customer_id", "product_id"], "left_anti")
         .select("customer_id", F.row_number().over(best_first).alias("position"), "product_id")
         .where(F.col("position") <= size)

@@ -105,10 +105,9 @@ def priced_lines(headers: DataFrame, rates: Rates = USD_RATES) -> DataFrame:
     key only, not for an explicit null.
     """
     item = F.col("item")
-    quantity = _amount(item, "quantity")
-    quantity = F.when(
-        F.to_json(item["quantity"]).startswith('"'), F.coalesce(quantity, F.lit(Decimal(1)))
-    ).otherwise(money.quantity_or_one(quantity))
+    stated = F.col("stated")
+    is_bare_zero = (stated == 0) & ~F.to_json(item["quantity"]).startswith('"')
+    quantity = F.when(stated.isNull() | is_bare_zero, F.lit(Decimal(1))).otherwise(stated)
     price = F.when(item["unit_price"].isNull(), _amount(item, "unit_price_local")).otherwise(
         _amount(item, "unit_price")
     )
@@ -121,10 +120,13 @@ def priced_lines(headers: DataFrame, rates: Rates = USD_RATES) -> DataFrame:
         "discount_pct": money.or_zero(_amount(item, "discount_pct")),
         "price_given": _as_text(item["unit_price"]).isNotNull(),
     }
-    items = facts.price_orders(headers, rates).select(
-        "*", F.posexplode("line_items").alias("line_pos", "item")
+    return facts.price_lines(
+        facts.price_orders(headers, rates)
+        .select("*", F.posexplode("line_items").alias("line_pos", "item"))
+        .withColumn("stated", _amount(item, "quantity"))
+        .withColumns(fields)
+        .drop("line_items", "item", "stated")
     )
-    return facts.price_lines(items.withColumns(fields).drop("line_items", "item"))
 
 
 def field_census(documents: DataFrame) -> DataFrame:

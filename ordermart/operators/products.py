@@ -37,8 +37,9 @@ def placeholder_products(facts: DataFrame) -> DataFrame:
 
 
 def product_categories(lines: DataFrame) -> DataFrame:
-    """The distinct pairs of product and cleaned category. Each spelling is cleaned only once."""
-    spellings = _spellings(lines, "category")
+    """The distinct pairs of product and cleaned category."""
+    # Without the filter, Spark merges the two aggregations and cleans every single line.
+    spellings = _spellings(lines, "category").where(F.isnotnull("line_id"))
     return spellings.select("product_id", clean_category("category").alias("category")).distinct()
 
 

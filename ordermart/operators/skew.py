@@ -10,21 +10,27 @@ DEFAULT_HOT_KEY_ROWS = 50_000
 MAX_HOT_KEYS = 2_000
 MAX_SALTS = 1_024
 MAX_BROADCAST_KEYS = 200_000
+# The sample is sized so that a key which is just hot shows up this many times.
+_SIGHTINGS = 100
 
 
 def hot_key_test(rows: DataFrame, key: Sequence[str]) -> Column | None:
     """A condition that is true on the rows of hot keys, or None when no key is hot.
 
-    A key is hot from `spark.ordermart.hotKeyRows` rows on. Only the hashes of the largest
-    `MAX_HOT_KEYS` are fetched; each key after those holds less than one row in `MAX_HOT_KEYS`
-    and takes the ordinary route. The condition steers where rows go, never what comes out.
+    A key is hot from about `spark.ordermart.hotKeyRows` rows on, judging by a sample. Only the
+    hashes of the largest `MAX_HOT_KEYS` are fetched; each key after those holds less than one row
+    in `MAX_HOT_KEYS` and takes the ordinary route. The condition steers where rows go, never what
+    comes out.
     """
     least = int(rows.sparkSession.conf.get(HOT_KEY_ROWS, str(DEFAULT_HOT_KEY_ROWS)))
+    sightings = min(least, _SIGHTINGS)
     fingerprint = F.xxhash64(*key)
     hot = (
-        rows.groupBy(fingerprint.alias("fingerprint"))
+        rows.select(fingerprint.alias("fingerprint"))
+        .sample(sightings / least, seed=0)
+        .groupBy("fingerprint")
         .count()
-        .where(F.col("count") >= least)
+        .where(f"count >= {sightings}")
         .orderBy(F.desc("count"))
         .take(MAX_HOT_KEYS)
     )

@@ -6,7 +6,7 @@ from ordermart import star
 from ordermart.operators import customers, facts, marts, products
 from ordermart.plans.output import with_doubles
 from ordermart.session import scratch_dir
-from ordermart.sources.csv_files import write_csv
+from ordermart.sources.csv_files import read_csv, write_csv
 from ordermart.sources.tables import SourceTables
 from ordermart.sources.warehouse import Warehouse
 
@@ -43,7 +43,7 @@ def order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def star_flat_extract(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The facts joined to all dimensions, also written as `star_extract.csv` for BI tools."""
+    """Write the facts with all their dimensions as `star_extract.csv`, and return its rows."""
     source = SourceTables(spark, data_dir)
     extract = marts.flat_extract(
         source.headers,
@@ -51,8 +51,9 @@ def star_flat_extract(spark: SparkSession, data_dir: str, out_dir: str | None =
         products.dim_product(source.lines),
         customers.latest_versions(source.headers),
     )
-    write_csv(extract, f"{out_dir or scratch_dir(spark)}/star_extract.csv")
-    return with_doubles(extract)
+    path = f"{out_dir or scratch_dir(spark)}/star_extract.csv"
+    write_csv(extract, path)
+    return read_csv(spark, path, with_doubles(extract).schema)
 
 
 def _valued_facts(spark: SparkSession, data_dir: str) -> DataFrame:

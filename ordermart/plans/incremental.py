@@ -115,7 +115,7 @@ def nightly_sync(
         sync.start_from(warehouse, source.headers, source.lines, LAST_SYNC)
     for night in nights:
         arrived = source.feed.where(F.col("batch_date") <= night)
-        sync.sync(warehouse, arrived, f"{warehouse.location}/reports")
+        sync.sync(warehouse, arrived, f"{warehouse.location}/reports", enrich=False)
     orders = warehouse.read(star.ORDERS).select("order_id", "status", "sync_no")
     totals = facts.with_fact_totals(orders, warehouse.read(star.FACT_SALES))
     return with_doubles(totals, "order_id", "status", "line_count", "revenue_usd", "sync_no")

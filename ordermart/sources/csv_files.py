@@ -5,7 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType
+from pyspark.sql.types import DecimalType, StructType
 
 from ordermart.functions.money import USD_AMOUNT
 
@@ -71,10 +71,10 @@ def write_csv(rows: DataFrame, path: str) -> None:
     rows.withColumns(plain).write.options(**_DIALECT).csv(path, mode="overwrite", lineSep="\n")
 
 
-def read_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read CSV as text columns named by its header."""
+def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+    """Read CSV in a known layout, or else as text columns named by its header."""
     options = {"multiLine": True, "nullValue": _NULL_MARKER, "mode": "FAILFAST"}
-    return spark.read.options(**_DIALECT, **options).csv(path)
+    return spark.read.options(**_DIALECT, **options).csv(path, schema)
 
 
 def read_report(spark: SparkSession, path: str, report: str) -> DataFrame:

@@ -11,28 +11,33 @@ and is split among tasks, which suits very large exports: each line is a documen
 
 from urllib.parse import unquote
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from ordermart.sources.files import Files
+from ordermart.sources.files import Files, listed_files
 
-_WHOLE_FILES = "*.{json,json.gz}"
-_LINE_FILES = "*.{jsonl,jsonl.gz}"
+Reader = DataFrameReader | DataStreamReader
+
+_SUFFIXES = (".json", ".jsonl", ".jsonl.gz")
+_BINARY_FILE = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
 
 
 def read_documents(spark: SparkSession, path: str) -> DataFrame:
     """All documents in a file, folder or glob. A path that does not exist is an error."""
     _require(spark, path)
-    with_text = _whole_files(spark.read, path).unionByName(_line_files(spark.read, path))
-    return with_part(with_text).unionByName(empty_documents(spark, path), allowMissingColumns=True)
+    files = _whole_files(spark.read, path)
+    with_text = _documents(files, F.col("content")).unionByName(_line_documents(spark.read, path))
+    return with_part(with_text).unionByName(_unscanned(files), allowMissingColumns=True)
 
 
 def stream_documents(spark: SparkSession, path: str, **limits: int) -> DataFrame:
     """Documents as they land in a folder. Apply `with_part` to each micro-batch."""
     _require(spark, path)
-    whole = _whole_files(spark.readStream.options(**limits), path)
-    return whole.unionByName(_line_files(spark.readStream.options(**limits), path))
+    files = _whole_files(spark.readStream.options(**limits), path)
+    lines = _line_documents(spark.readStream.options(**limits), path)
+    return _documents(files, F.col("content")).unionByName(lines)
 
 
 def with_part(documents: DataFrame) -> DataFrame:
@@ -43,38 +48,43 @@ def with_part(documents: DataFrame) -> DataFrame:
 
 def empty_documents(spark: SparkSession, path: str) -> DataFrame:
     """Files of zero bytes. Spark lists them but never scans them, so they would go unreported."""
-    listing = spark.read.format("binaryFile").option("pathGlobFilter", _WHOLE_FILES).load(path)
-    names = "/".join(unquote(uri.rpartition("/")[2]) for uri in listing.inputFiles())
-    listed = spark.range(1).select(F.explode(F.split(F.lit(names), "/")).alias("file_name"))
-    scanned = listing.select(_file_name().alias("file_name"))
-    empty = listed.where("file_name != ''").join(scanned, "file_name", "left_anti")
-    return empty.select(
-        _leading_number(F.col("file_name")).alias("export_id"), "file_name", F.lit("").alias("body")
-    )
+    return _unscanned(_whole_files(spark.read, path))
 
 
 def _require(spark: SparkSession, path: str) -> None:
-    if not Files(spark).exists(path):
+    files = Files(spark)
+    if not files.exists(path):
         raise FileNotFoundError(f"No exports at {path}")
+    if files.is_file(path) and not path.endswith(_SUFFIXES):
+        raise FileNotFoundError(f"No exports at {path}: their names end in one of {_SUFFIXES}")
 
 
-def _whole_files(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
-    files = reader.text(path, wholetext=True, pathGlobFilter=_WHOLE_FILES)
-    return _documents(files, F.col("value"))
+def _whole_files(reader: Reader, path: str) -> DataFrame:
+    return reader.load(path, format="binaryFile", schema=_BINARY_FILE, pathGlobFilter="*.json")
 
 
-def _line_files(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
-    lines = reader.text(path, pathGlobFilter=_LINE_FILES).where(F.col("value").rlike(r"\S"))
-    return _documents(lines, F.concat(F.lit("["), "value", F.lit("]")))
+def _line_documents(reader: Reader, path: str) -> DataFrame:
+    lines = reader.text(path, pathGlobFilter="*.{jsonl,jsonl.gz}")
+    filled = lines.where(F.col("value").rlike(r"\S"))
+    return _documents(filled, F.concat(F.lit("["), "value", F.lit("]")))
 
 
-def _documents(text: DataFrame, body: Column) -> DataFrame:
+def _documents(scan: DataFrame, body: Column) -> DataFrame:
     modified = F.unix_millis("_metadata.file_modification_time")
-    return text.select(
+    return scan.select(
         F.coalesce(_leading_number(_file_name()), modified).alias("export_id"),
         _file_name().alias("file_name"),
         F.col("_metadata.file_block_start").alias("block"),
-        body.alias("body"),
+        body.cast("string").alias("body"),
+    )
+
+
+def _unscanned(files: DataFrame) -> DataFrame:
+    names = pa.array((unquote(uri.rpartition("/")[2]) for uri in listed_files(files)), pa.string())
+    listed = files.sparkSession.createDataFrame(pa.table({"file_name": names}))
+    empty = listed.join(files.select(_file_name().alias("file_name")), "file_name", "left_anti")
+    return empty.select(
+        _leading_number(F.col("file_name")).alias("export_id"), "file_name", F.lit("").alias("body")
     )
 
 

@@ -1,6 +1,16 @@
 """The few file operations that jobs need, on whichever file system Spark is configured for."""
 
-from pyspark.sql import SparkSession
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def listed_files(scan: DataFrame) -> list[str]:
+    """`scan.inputFiles()`, fetched in one call to the JVM instead of one per file."""
+    strings = scan.sparkSession._jvm.org.apache.hadoop.util.StringUtils
+    return [uri for uri in strings.join("\n", scan._jdf.inputFiles()).split("\n") if uri]
 
 
 class Files:
@@ -15,6 +25,11 @@ class Files:
         system, path = self._locate(pattern)
         return bool(system.globStatus(path))
 
+    def is_file(self, location: str) -> bool:
+        """Whether the path is that of a single file."""
+        system, path = self._locate(location)
+        return system.isFile(path)
+
     def glob(self, pattern: str) -> list[str]:
         """The paths that match the glob pattern."""
         system, path = self._locate(pattern)
@@ -46,9 +61,13 @@ class Files:
         if not system.rename(path, self._path(target)):
             raise OSError(f"Could not rename {source} to {target}")
 
-    def remove(self, location: str) -> None:
-        """Remove a folder that the caller has itself created."""
-        system, path = self._locate(location)
+    @contextmanager
+    def working_folder(self, parent: str) -> Iterator[str]:
+        """A new folder that is removed after use. After a failure it stays, for recovery."""
+        folder = f"{parent}/{uuid.uuid4().hex}"
+        system, path = self._locate(folder)
+        system.mkdirs(path)
+        yield folder
         system.delete(path, True)
 
     def _locate(self, location: str):

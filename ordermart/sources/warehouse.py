@@ -3,11 +3,10 @@
 Large tables are partitioned by month, and a merge rewrites only the months it touches. Rows that
 derive from the table they replace are written to a staging folder first, so a job that stops in
 the middle of overwriting loses nothing: the next use of the table finishes the overwrite.
-One job at a time may use a warehouse.
+One job at a time may write a table.
 """
 
 import json
-import uuid
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
@@ -57,17 +56,30 @@ class Table:
         missing = [f"NULL AS {name}" for name in self._types if name not in rows.columns]
         return self.conform(rows.selectExpr("*", *missing))
 
+    def declared_part(self, rows: DataFrame) -> DataFrame:
+        """Exactly the declared columns of wider rows; those they lack are null."""
+        return self.with_missing_columns(rows).select(*self.schema.names)
+
     @property
     def _types(self) -> dict[str, str]:
         return {field.name: field.dataType.simpleString() for field in self.schema}
 
 
+class TableInFluxError(RuntimeError):
+    """A table is being overwritten, or the job that was overwriting it has stopped."""
+
+
 class Warehouse:
-    """Reads and writes the tables under one location; without one, under a scratch folder."""
+    """Reads and writes the tables under one location; without one, under a scratch folder.
+
+    Callers that only read should pass `recover=False`. They cannot know whether an unfinished
+    overwrite is still running, so they get `TableInFluxError` instead of finishing it.
+    """
 
-    def __init__(self, spark: SparkSession, location: str | None = None):
+    def __init__(self, spark: SparkSession, location: str | None = None, recover: bool = True):
         self.spark = configure(spark)
         self.location = str(location or scratch_dir(spark)).rstrip("/")
+        self._recover = recover
         self._files = Files(spark)
 
     def path(self, table: Table) -> str:
@@ -181,11 +193,11 @@ class Warehouse:
 
     def _rewrite(self, table: Table, rows: DataFrame, emptied: list[int] | None = None) -> None:
         """Overwrite the whole table, or with `emptied` those months and the months of `rows`."""
-        staging = f"{self.location}/_staging/{table.name}/{uuid.uuid4().hex}"
-        rows.write.parquet(f"{staging}/rows")
-        self._files.write_text(f"{staging}/PENDING", json.dumps({"emptied_months": emptied}))
-        self._publish(table, staging)
-        self._files.remove(staging)
+        with self._files.working_folder(f"{self.location}/_staging/{table.name}") as staging:
+            # These files are read once, so dictionaries would cost more than they save.
+            rows.write.option("parquet.enable.dictionary", "false").parquet(f"{staging}/rows")
+            self._files.write_text(f"{staging}/PENDING", json.dumps({"emptied_months": emptied}))
+            self._publish(table, staging)
 
     def _publish(self, table: Table, staging: str) -> None:
         emptied = json.loads(self._files.read_text(f"{staging}/PENDING"))["emptied_months"]
@@ -201,6 +213,8 @@ class Warehouse:
 
     def _finish_interrupted(self, table: Table) -> None:
         for marker in self._files.glob(f"{self.location}/_staging/{table.name}/*/PENDING"):
+            if not self._recover:
+                raise TableInFluxError(f"{self.path(table)} awaits the end of a job, or its rerun")
             self._publish(table, marker.rpartition("/")[0])
 
 

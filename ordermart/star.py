@@ -8,11 +8,10 @@ _ORDER_COLUMNS = f"""order_id STRING, customer_id STRING, customer_full_name STR
     customer_segment STRING, customer_region STRING, customer_city STRING,
     customer_country STRING, order_date TIMESTAMP, currency STRING,
     shipping_cost {AMOUNT_TYPES["shipping_cost"]}, status STRING, channel STRING"""
-_LINE_AMOUNTS = f"""quantity {AMOUNT_TYPES["quantity"]},
-    unit_price_local {AMOUNT_TYPES["unit_price_local"]},
-    discount_pct {AMOUNT_TYPES["discount_pct"]}"""
 _FACT_COLUMNS = f"""fact_sales_id BIGINT, order_id STRING, line_pos INT, customer_id STRING,
-    product_id STRING, order_date_key DATE, {_LINE_AMOUNTS}, line_revenue_local {LOCAL_AMOUNT},
+    product_id STRING, order_date_key DATE, quantity {AMOUNT_TYPES["quantity"]},
+    unit_price_local {AMOUNT_TYPES["unit_price_local"]},
+    discount_pct {AMOUNT_TYPES["discount_pct"]}, line_revenue_local {LOCAL_AMOUNT},
     currency STRING, exchange_rate_usd {RATE}, line_revenue_usd {USD_AMOUNT},
     shipping_cost_usd DECIMAL(26,12), status STRING, channel STRING"""
 
@@ -27,11 +26,11 @@ DIM_CUSTOMER = Table(
 )
 STAR_SCHEMA = (ORDERS, FACT_SALES, DIM_DATE, DIM_PRODUCT, DIM_CUSTOMER)
 
-# The lines of all stored orders as they were written, so that products outlive a single load.
+# How each stored line names its product, so that the product dimension outlives a single load.
 ORDER_LINES = Table(
     "order_lines",
-    f"""line_id BIGINT, order_id STRING, line_pos INT, order_date_key DATE, product_id STRING,
-    product_name STRING, category STRING, {_LINE_AMOUNTS}""",
+    """line_id BIGINT, order_id STRING, line_pos INT, order_date_key DATE, product_id STRING,
+    product_name STRING, category STRING""",
     month_of="order_date_key",
 )
 FACT_SALES_ENRICHED = Table(

@@ -69,7 +69,7 @@ def check_segments(
         checked = found.withColumnsRenamed(
             {"customer_segment": "feed_segment", "segment": "stored_segment"}
         ).withColumn("differs", F.expr("coalesce(feed_segment != stored_segment, false)"))
-        rows = materialize(checked.select(*SEGMENT_CHECKS.schema.names))
+        rows = materialize(SEGMENT_CHECKS.declared_part(checked))
         warehouse.append_new(SEGMENT_CHECKS, rows, ["feed_id"])
 
     orders = stream_feed(warehouse.spark, feed_path, pace).select(

@@ -90,8 +90,9 @@ def test_all_file_forms_give_the_same_lines(spark, tmp_path):
     orders = sample_orders.exported()
     write_export(tmp_path, "1_array.json", json.dumps(orders, indent=2))
     write_export(tmp_path, "2_envelope.json", {"unknown": 1, "orders": orders})
-    write_export(tmp_path, "3_lines.jsonl", "\n\n".join(map(json.dumps, orders)))
-    (tmp_path / "4_packed.json.gz").write_bytes(gzip.compress(json.dumps(orders).encode()))
+    one_per_line = "\n\n".join(map(json.dumps, orders))
+    write_export(tmp_path, "3_lines.jsonl", one_per_line)
+    (tmp_path / "4_packed.jsonl.gz").write_bytes(gzip.compress(one_per_line.encode()))
     write_export(tmp_path, "5_notes.txt", "not an export")
     lines = exports.priced_lines(exports.orders(exports.parse(read_documents(spark, str(tmp_path)))))
     found = tuples(lines, "export_id", "order_id", "line_pos", "line_revenue_usd")
@@ -114,6 +115,7 @@ def test_every_file_is_accounted_for(spark, tmp_path):
     ]
 
 
-def test_a_missing_path_is_an_error(spark, tmp_path):
-    with pytest.raises(FileNotFoundError):
-        read_documents(spark, str(tmp_path / "nowhere"))
+def test_a_missing_path_or_another_kind_of_file_is_an_error(spark, tmp_path):
+    for path in (str(tmp_path / "nowhere"), write_export(tmp_path, "orders.txt", "[]")):
+        with pytest.raises(FileNotFoundError):
+            read_documents(spark, path)

@@ -3,7 +3,7 @@ from datetime import date
 import pytest
 
 from ordermart import Warehouse
-from ordermart.sources.warehouse import Table
+from ordermart.sources.warehouse import Table, TableInFluxError
 from tests.support import Stopped, data_files, frame, in_any_order, stopping, tuples
 
 SALES = Table("sales", "id STRING, day DATE, amount BIGINT", month_of="day")
@@ -61,6 +61,8 @@ def test_a_stop_in_mid_overwrite_loses_nothing(warehouse, table, monkeypatch):
     # The worst moment: the old files are gone and the new ones are not there yet.
     for path in data_files(warehouse.path(table)):
         path.unlink()
+    with pytest.raises(TableInFluxError):
+        Warehouse(warehouse.spark, warehouse.location, recover=False).read(table)
     reopened = Warehouse(warehouse.spark, warehouse.location)
     assert stored(reopened, table) == [("a", JANUARY, 1), ("b", MARCH, 9)]
     replace(reopened, table, [], "b")
