@@ -65,7 +65,7 @@ def percent_of(part: Column, whole: Column) -> Column:
 def rounded_percent_of(part: Column, whole: Column) -> Column:
     """A percentage to two decimals, halves away from zero; null when the whole is 0.
 
-    Decimal division rounds its own result, which can push a value just under a half over it.
+    A decimal quotient is rounded already, which can push a value just under a half over it.
     Integer division cuts off instead, so the one rounding that follows is exact.
     """
     scaled = part.cast("DECIMAL(31,14)") * 100_000

@@ -18,9 +18,9 @@ PANELS: dict[str, Callable[[Reports], DataFrame]] = {
     "best_products": lambda reports: dashboard.best_products(reports["top_products"]),
     "best_customers": lambda reports: dashboard.best_customers(reports["customer_rank"]),
     "leaderboard": lambda reports: dashboard.leaderboard(reports["customer_rank"]),
-    "segment_channel_grid": lambda reports: dashboard.segment_channel_grid(
-        reports["revenue_by_segment_channel"]
-    ).orderBy("segment_pos", "channel_pos"),
+    "segment_channel_grid": lambda reports: dashboard.wide_grid(
+        dashboard.segment_channel_grid(reports["revenue_by_segment_channel"])
+    ),
 }
 
 

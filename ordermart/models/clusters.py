@@ -1,5 +1,7 @@
 """Behavioural customer groups from recency, frequency and revenue, with k-means."""
 
+from functools import partial
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -7,10 +9,11 @@ from pyspark.sql import functions as F
 
 from ordermart.operators.facts import dated
 from ordermart.operators.reports import revenue
-from ordermart.session import materialize
+from ordermart.session import materialize, run_together
 
 MEASURES = ("recency_days", "order_count", "revenue")
-SEED = 7
+# One start can settle on a poor grouping, such as a group for a single outlier.
+SEEDS = (1, 2, 3, 4)
 MAX_ITERATIONS = 50
 # Stop once no centre moves by more than this many standard deviations.
 TOLERANCE = 0.01
@@ -22,7 +25,9 @@ def behaviour(order_facts: DataFrame) -> DataFrame:
         dated(order_facts)
         .where("customer_id IS NOT NULL")
         .groupBy("customer_id")
-        .agg(F.max("order_date_key").alias("last_day"), F.count("*").alias("order_count"), revenue())
+        .agg(
+            F.max("order_date_key").alias("last_day"), F.count("*").alias("order_count"), revenue()
+        )
     )
     recency = F.datediff(per_customer.agg(F.max("last_day")).scalar(), "last_day")
     return per_customer.withColumn("recency_days", recency).select("customer_id", *MEASURES)
@@ -41,7 +46,7 @@ def cluster_customers(order_facts: DataFrame, groups: int = 5) -> DataFrame:
         return customers.withColumn("cluster", F.lit(0))
     point = [(x - mean) / spread for x, (mean, spread) in zip(logs, moments, strict=True) if spread]
     points = customers.withColumn("features", array_to_vector(F.array(*point)))
-    learner = KMeans(
-        k=groups, seed=SEED, maxIter=MAX_ITERATIONS, tol=TOLERANCE, predictionCol="cluster"
-    )
-    return learner.fit(points).transform(points).drop("features")
+    learner = KMeans(k=groups, maxIter=MAX_ITERATIONS, tol=TOLERANCE, predictionCol="cluster")
+    starts = [partial(learner.copy().setSeed(seed).fit, points) for seed in SEEDS]
+    best = min(run_together(points.sparkSession, *starts), key=lambda m: m.summary.trainingCost)
+    return best.transform(points).drop("features")

@@ -1,18 +1,20 @@
-"""Forecasting monthly revenue per channel as a linear trend times a seasonal index."""
+"""Forecasting monthly revenue per channel from yearly growth, season and the channel's share.
+
+Growth and season are learned from all channels together, which evens out the noise of small ones.
+All three are medians, so one enormous order does not bend the forecast.
+"""
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ordermart.functions.dates import month_index, month_label, month_start
+from ordermart.functions.dates import month_index, month_label
 from ordermart.functions.text import or_unknown
 from ordermart.operators.facts import dated
-from ordermart.operators.reports import revenue
 from ordermart.session import materialize
 
-# Older months say little about today's trend.
-HISTORY_MONTHS = 36
+YEAR = 12
 
 
 def forecast_revenue(facts: DataFrame, first_month: date, horizon: int = 3) -> DataFrame:
@@ -20,60 +22,50 @@ def forecast_revenue(facts: DataFrame, first_month: date, horizon: int = 3) -> D
 
     Beside each forecast stand the actual revenue and, as a baseline, the channel's monthly mean.
     """
-    start = first_month.replace(day=1)
+    months_ahead = month_index("order_date_key") - month_index(F.lit(first_month))
     monthly = materialize(
         dated(facts)
-        .groupBy(or_unknown("channel").alias("channel"), month_start("order_date_key").alias("month"))
-        .agg(revenue().cast("double").alias("revenue"))
-        .withColumn("t", month_index("month") - month_index(F.lit(start)))
+        .groupBy(or_unknown("channel").alias("channel"), months_ahead.alias("t"))
+        .agg(F.sum("line_revenue_usd").cast("double").alias("revenue"))
     )
     past = monthly.where("t < 0")
-    recent = past.where(F.col("t") >= -HISTORY_MONTHS)
-    seasons = _seasonal_indexes(recent)
-    past_months = past.agg(F.count_distinct("t")).scalar()
-    baselines = past.groupBy("channel").agg(F.sum("revenue").alias("past_revenue"))
-    trend = F.coalesce(F.col("level") + F.col("slope") * F.col("t"), F.lit(0.0))
-    return (
-        baselines.join(_trends(recent, seasons), "channel", "left")
-        .withColumn("t", F.explode(F.lit(list(range(horizon)))))
-        .withColumn("season", F.pmod("t", 12))
-        .join(seasons, "season", "left")
+    totals = past.groupBy("t").agg(F.sum("revenue").alias("total"))
+    past_months = totals.agg(F.count("*")).scalar()
+    # Only months in which some channel sold have a total, and so a say in the share.
+    share = F.median(F.when(F.isnotnull("total"), F.try_divide("revenue", "expected")))
+    calendar = (
+        past.groupBy("channel")
+        .agg(F.sum("revenue").alias("past_revenue"))
+        .withColumn("t", F.explode(F.sequence(F.lit(-YEAR), F.lit(horizon - 1))))
         .join(monthly, ["channel", "t"], "left")
+        .join(totals, "t", "left")
+        .fillna(0.0, ["revenue"])
+    )
+    return (
+        _with_expected_total(calendar, totals)
+        .withColumn("share", share.over(Window.partitionBy("channel")))
+        .where("t >= 0")
         .select(
             "channel",
-            month_label(F.add_months(F.lit(start), "t")).alias("sales_month"),
-            F.greatest(trend * F.coalesce("index", F.lit(1.0)), F.lit(0.0)).alias("forecast_revenue"),
-            F.zeroifnull("revenue").alias("actual_revenue"),
+            month_label(F.add_months(F.lit(first_month), "t")).alias("sales_month"),
+            F.zeroifnull(F.col("share") * F.col("expected")).alias("forecast_revenue"),
+            F.col("revenue").alias("actual_revenue"),
             (F.col("past_revenue") / past_months).alias("baseline_revenue"),
         )
     )
 
 
-def _seasonal_indexes(monthly: DataFrame) -> DataFrame:
-    """How each month of the year compares with the trend, over all channels to even out noise."""
-    totals = monthly.groupBy("t").agg(F.sum("revenue").alias("revenue"))
-    level, slope = totals.agg(F.regr_intercept("revenue", "t"), F.regr_slope("revenue", "t")).first()
-    trend = F.lit(level or 0.0) + F.lit(slope or 0.0) * F.col("t")
-    return (
-        totals.where((trend > 0) & (F.col("revenue") > 0))
-        .groupBy(F.pmod("t", 12).alias("season"))
-        .agg(F.median(F.col("revenue") / trend).alias("index"))
-    )
-
-
-def _trends(monthly: DataFrame, seasons: DataFrame) -> DataFrame:
-    """Each channel's least-squares line through its seasonally adjusted revenue.
-
-    The time axis is that of all channels, so a month without sales counts as zero.
-    """
-    axis = monthly.select("t").distinct()
-    count, mean, variance = axis.agg(F.count("t"), F.avg("t"), F.var_pop("t")).first()
-    adjusted = F.col("revenue") / F.coalesce("index", F.lit(1.0))
-    moment = F.sum((F.col("t") - F.lit(mean)) * adjusted) / count
-    slope = moment / variance if variance else F.lit(0.0)
+def _with_expected_total(months: DataFrame, totals: DataFrame) -> DataFrame:
+    """Add what all channels together are `expected` to earn in month `t`."""
+    earning = totals.where("total > 0")
+    year_before = earning.select((F.col("t") + YEAR).alias("t"), F.col("total").alias("before"))
+    ratios = earning.join(year_before, "t").agg(F.median(F.col("total") / F.col("before")))
+    trend = F.pow(F.lit(ratios.first()[0] or 1.0), F.col("t") / YEAR)
+    season = F.pmod("t", YEAR).alias("season")
+    level = F.median(F.col("total") / trend).alias("level")
+    any_season = earning.agg(level).scalar()
     return (
-        monthly.withColumn("season", F.pmod("t", 12))
-        .join(seasons, "season", "left")
-        .groupBy("channel")
-        .agg(slope.alias("slope"), (F.sum(adjusted) / count - slope * F.lit(mean)).alias("level"))
+        months.select("*", season)
+        .join(earning.groupBy(season).agg(level), "season", "left")
+        .withColumn("expected", F.coalesce("level", any_season) * trend)
     )

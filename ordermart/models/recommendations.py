@@ -84,9 +84,10 @@ def _rankings(bought: DataFrame, profiles: DataFrame) -> DataFrame:
 def _ranks_up_to_depth(requests: DataFrame) -> DataFrame:
     """One row per `rank` from 1 to `depth`, made in two steps to spread a deep request."""
     first, depth = F.col("first"), F.col("depth")
+    last = F.least(first + _RANKS_PER_ROW - 1, depth)
     return (
         requests.withColumn("first", F.explode(F.sequence(F.lit(1), depth, F.lit(_RANKS_PER_ROW))))
         .repartition("customer_id", first)
-        .withColumn("rank", F.explode(F.sequence(first, F.least(first + _RANKS_PER_ROW - 1, depth))))
+        .withColumn("rank", F.explode(F.sequence(first, last)))
         .select("customer_id", "peers", "rank")
     )

@@ -13,7 +13,7 @@ from ordermart.operators.facts import DELIVERED, RETURNED
 from ordermart.session import materialize
 
 FEATURES = 1 << 12
-HEADER_TRAITS = ("channel", "payment_method", "customer_segment")
+TRAITS = ("channel", "payment_method", "customer_segment", "top_discount", "mean_discount", "size")
 DISCOUNT_STEP = 5
 REGULARIZATION = 1e-4
 MAX_ITERATIONS = 15
@@ -28,7 +28,9 @@ def score_returns(headers: DataFrame, lines: DataFrame, split: datetime) -> Data
     if past.select("returned").distinct().count() < 2:
         return recent.select("order_id", "returned", F.lit(None).cast("double").alias("risk"))
     # Without standardisation the penalty keeps rarely seen traits from being overrated.
-    learner = LogisticRegression(maxIter=MAX_ITERATIONS, regParam=REGULARIZATION, standardization=False)
+    learner = LogisticRegression(
+        maxIter=MAX_ITERATIONS, regParam=REGULARIZATION, standardization=False
+    )
     model = learner.fit(past.withColumn("label", F.col("returned").cast("double")))
     risk = vector_to_array(F.col("probability"))[1]
     return model.transform(recent).select("order_id", "returned", risk.alias("risk"))
@@ -44,7 +46,7 @@ def _describe_orders(headers: DataFrame, lines: DataFrame) -> DataFrame:
         F.floor(F.log2(F.count("*"))).alias("size"),
         F.collect_set(category).alias("categories"),
     )
-    single = [_trait(name, name) for name in (*HEADER_TRAITS, "top_discount", "mean_discount", "size")]
+    single = [_trait(name, name) for name in TRAITS]
     traits = F.concat(F.array(*single), F.transform("categories", lambda c: _trait("category", c)))
     return (
         headers.where(F.col("status").isin(DELIVERED, RETURNED))

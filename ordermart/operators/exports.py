@@ -17,6 +17,7 @@ from ordermart.functions.dates import parse_timestamp
 from ordermart.functions.money import USD_RATES, Rates
 from ordermart.functions.text import filled_or, is_filled
 from ordermart.operators import facts
+from ordermart.session import materialize
 
 ACCEPTED, BAD_AMOUNT, UNREADABLE = "accepted", "bad_amount", "unreadable"
 
@@ -147,7 +148,8 @@ def field_census(documents: DataFrame) -> DataFrame:
     lists = F.array(*(nested(name, f"ARRAY<{any_object}>") for name in schemas.LINE_LISTS))
     lines = F.transform(F.flatten(F.array_compact(lists)), lambda line: at("line", line))
     types = F.create_map(*(F.lit(text) for pair in _JSON_TYPES.items() for text in pair))
-    json_type = F.coalesce(F.try_element_at(types, F.to_json("value").substr(1, 1)), F.lit("number"))
+    initial = F.to_json("value").substr(1, 1)
+    json_type = F.coalesce(F.try_element_at(types, initial), F.lit("number"))
     return (
         _unwrap(documents, f"ARRAY<{any_object}>")
         .select("export_id", F.explode_outer("orders").alias("raw"))
@@ -161,12 +163,33 @@ def field_census(documents: DataFrame) -> DataFrame:
     )
 
 
+def delivery_overlap(headers: DataFrame) -> DataFrame:
+    """Each export's distinct orders: the new ones, those sent again later, and those it repeats."""
+    copies = headers.groupBy("order_id", "export_id").count().where("order_id IS NOT NULL")
+    delivered = materialize(copies)
+    spans = delivered.groupBy("order_id").agg(
+        F.min("export_id").alias("first"), F.max("export_id").alias("last")
+    )
+    ends = spans.selectExpr("stack(2, first, 1, 0, last, 0, 1) AS (export_id, new, final)")
+    return (
+        delivered.unionByName(ends, allowMissingColumns=True)
+        .groupBy("export_id")
+        .agg(
+            F.count("order_id").alias("order_count"),
+            F.zeroifnull(F.sum("new")).alias("new_count"),
+            (F.count("order_id") - F.zeroifnull(F.sum("final"))).alias("superseded_count"),
+            F.count_if(F.col("count") > 1).alias("repeated_count"),
+        )
+    )
+
+
 def _unwrap(documents: DataFrame, orders_type: str) -> DataFrame:
-    """Add `orders`, `metadata` and `shape`; all are null unless the body holds a list of objects."""
+    """Add `orders`, `metadata` and `shape`; all null unless the body lists objects."""
     # The parser stops after the first value. Reading the body as the first element of a pair
     # makes it stumble over trailing text as well.
     paired = F.concat(F.lit("["), F.try_validate_utf8("body"), F.lit(",0]"))
-    complete = F.expr("variant_get(_json, '$[1]') IS NOT NULL AND variant_get(_json, '$[2]') IS NULL")
+    second, third = (F.variant_get("_json", f"$[{index}]", "VARIANT") for index in (1, 2))
+    complete = second.isNotNull() & third.isNull()
     is_array = F.col("body").rlike(r"\A\s*\[")
     listed = F.when(is_array, F.try_variant_get("_json", "$[0]", orders_type)).otherwise(
         F.try_variant_get("_json", "$[0].orders", orders_type)

@@ -96,7 +96,7 @@ def product_pareto(facts: DataFrame) -> DataFrame:
 
 
 def customer_cohorts(facts: DataFrame) -> DataFrame:
-    """Customers grouped by their first month: how many buy in each later month, and for how much."""
+    """Customers by their first month: how many buy in each later month, and for how much."""
     activity = (
         dated(facts)
         .where("customer_id IS NOT NULL")

@@ -75,7 +75,7 @@ def category_spellings(lines: DataFrame) -> DataFrame:
 def currency_and_discount_issues(
     headers: DataFrame, lines: DataFrame, rates: Rates = USD_RATES
 ) -> DataFrame:
-    """Orders whose currency is missing or converts at 1 unnoticed, and lines with a bad discount."""
+    """Orders whose currency is missing or has no rate, and lines with a bad discount."""
     currencies = headers.select(currency_rule(rates).alias("rule"), "order_id", "currency")
     discounts = lines.select(discount_rule().alias("rule"), "order_id", "line_id", "discount_pct")
     return (
@@ -113,6 +113,30 @@ def duplicate_issues(lines: DataFrame, kept: DataFrame) -> DataFrame:
     )
 
 
+def duplicate_impact(facts: DataFrame) -> DataFrame:
+    """Each month's revenue as loaded, and what it would be without repeated lines."""
+    groups = facts.groupBy(month_start("order_date_key").alias("month"), *DUPLICATE_KEY).agg(
+        F.sum("line_revenue_usd").alias("loaded"),
+        F.min_by("line_revenue_usd", "line_id").alias("kept"),
+        (F.count("*") - 1).alias("repeats"),
+    )
+    return groups.groupBy(month_label("month").alias("sales_month")).agg(
+        F.sum("repeats").alias("duplicate_lines"),
+        F.sum("loaded").alias("revenue_as_loaded"),
+        F.sum("kept").alias("revenue_deduplicated"),
+    )
+
+
+def currency_exposure(order_facts: DataFrame, rates: Rates = USD_RATES) -> DataFrame:
+    """Orders and revenue per currency, and whether the currency has a real rate."""
+    return order_facts.groupBy("currency", currency_rule(rates).isNull().alias("is_rated")).agg(
+        F.max("exchange_rate_usd").alias("exchange_rate_usd"),
+        F.count("*").alias("order_count"),
+        F.sum("line_revenue_local").alias("revenue_local"),
+        F.sum("line_revenue_usd").alias("revenue_usd"),
+    )
+
+
 def monthly_scorecard(headers: DataFrame, lines: DataFrame, rates: Rates = USD_RATES) -> DataFrame:
     """Per month, the number of facts and how many of them have each of the six known issues."""
     orders = headers.select(

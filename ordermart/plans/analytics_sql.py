@@ -38,7 +38,8 @@ yearly AS (
     SELECT year(order_date_key)::INT AS year, product_id, sum(usd) AS amount
     FROM delivered WHERE order_date_key IS NOT NULL GROUP BY ALL)
 SELECT year, category,
-    row_number() OVER (PARTITION BY year, category ORDER BY amount DESC, product_id)::INT AS position,
+    row_number() OVER (PARTITION BY year, category ORDER BY amount DESC, product_id)::INT
+        AS position,
     product_id, product_name, amount::DOUBLE AS revenue,
     100 * revenue / nullif(sum(amount) OVER (PARTITION BY year, category), 0) AS pct_of_category
 FROM yearly JOIN products USING (product_id) QUALIFY position <= 3"""
@@ -125,7 +126,8 @@ SELECT products, len(products)::INT AS product_count, count(*) AS order_count
 FROM contained WHERE len(products) > 1 GROUP BY 1"""
 
 CATEGORY_LABEL_GROUPS = f"""WITH RECURSIVE {PRODUCTS},
-uses AS (SELECT DISTINCT * FROM labelled WHERE product_id != '' AND category NOT IN ('Unknown', '')),
+uses AS (SELECT DISTINCT * FROM labelled
+    WHERE product_id != '' AND category NOT IN ('Unknown', '')),
 links AS (
     SELECT DISTINCT a.category AS member, b.category AS neighbour
     FROM uses a JOIN uses b USING (product_id)),

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ordermart import star
 from ordermart.jobs.dimensions import store_model
 from ordermart.operators import calendar, customers, facts, products, quality
+from ordermart.operators.customer_merge import mend_intervals
 from ordermart.operators.customers import NAME_AND_SEGMENT, WITH_GEOGRAPHY
 from ordermart.plans.output import with_doubles
 from ordermart.sources.tables import SourceTables
@@ -55,7 +56,8 @@ def dim_customer_scd2(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dim_customer_on_change(spark: SparkSession, data_dir: str) -> DataFrame:
     """One dated version for every change of name or segment, including a change back."""
-    seen = customers.observations(SourceTables(spark, data_dir).headers, NAME_AND_SEGMENT, "order_id")
+    headers = SourceTables(spark, data_dir).headers
+    seen = customers.observations(headers, NAME_AND_SEGMENT, "order_id")
     return customers.change_history(seen, NAME_AND_SEGMENT, tiebreak="order_id")
 
 
@@ -89,3 +91,8 @@ def legacy_version_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
         ["customer_key", "segment"],
         spread_by="fact_sales_id",
     )
+
+
+def legacy_customers_mended(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The legacy customer dimension with its overlaps, gaps and current flags put right."""
+    return mend_intervals(SourceTables(spark, data_dir).legacy_customers)

@@ -72,3 +72,15 @@ LEGACY_VERSION_LOOKUP = f"""WITH versions AS (FROM legacy_customers)
 SELECT fact_sales_id, f.customer_id, order_date_key, min(v.customer_key) AS customer_key,
     first(segment ORDER BY v.customer_key) AS segment, count(v.customer_key) AS match_count
 FROM legacy_facts f {HELD_VERSION} GROUP BY ALL"""
+
+LEGACY_CUSTOMERS_MENDED = """
+SELECT * EXCLUDE (holds, next_start) REPLACE ((holds AND next_start IS NULL)::INT AS is_current,
+    if(holds, next_start, effective_date) - 1 AS expiration_date)
+FROM (
+    SELECT *, customer_id IS NOT NULL AND effective_date IS NOT NULL
+            AND customer_key = min(customer_key) OVER (PARTITION BY customer_id, effective_date)
+            AS holds,
+        (SELECT min(effective_date) FROM legacy_customers later
+            WHERE later.customer_id = v.customer_id AND later.effective_date > v.effective_date)
+            AS next_start
+    FROM legacy_customers v)"""

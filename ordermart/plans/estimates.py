@@ -16,7 +16,7 @@ from ordermart.plans.output import with_doubles
 from ordermart.plans.sales import Sales
 from ordermart.sources.warehouse import Warehouse
 
-# Each model learns from the time before its date, which leaves the rest to judge it by.
+# Each model learns from the time before its date, which leaves the rest to test it on.
 RETURNS_SCORED_FROM = datetime(2024, 1, 1, tzinfo=UTC)
 RECOMMENDED_FROM = datetime(2024, 7, 1, tzinfo=UTC)
 FORECAST_FROM = date(2024, 9, 1)

@@ -29,7 +29,8 @@ def fact_hash_key_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_sequence_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """The facts numbered without gaps in business-key order, valued with shipping."""
-    return facts.with_sequence_key(with_doubles(_valued_facts(spark, data_dir))).select(*_KEYED_MODEL)
+    valued = with_doubles(_valued_facts(spark, data_dir))
+    return facts.with_sequence_key(valued).select(*_KEYED_MODEL)
 
 
 def order_totals(spark: SparkSession, data_dir: str) -> DataFrame:

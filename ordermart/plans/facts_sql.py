@@ -26,7 +26,8 @@ SELECT line_id,
 FROM facts"""
 
 ORDER_TOTALS = f"""WITH {FACTS}
-SELECT order_id, h.status, count(line_id) AS line_count, count(DISTINCT product_id) AS product_count,
+SELECT order_id, h.status, count(line_id) AS line_count,
+    count(DISTINCT product_id) AS product_count,
     coalesce(sum(usd), 0)::DOUBLE AS revenue_usd, shipping::DOUBLE AS shipping_usd,
     (coalesce(sum(usd), 0) + shipping)::DOUBLE AS order_value_usd
 FROM (

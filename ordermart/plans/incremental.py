@@ -73,7 +73,9 @@ def fact_schema_migration(
     return with_doubles(stored, "fact_sales_id", *facts.FACT_COLUMNS)
 
 
-def fact_partial_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def fact_partial_upsert(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """The facts after the feed has updated the mutable columns line by line, deleting nothing."""
     source, key = SourceTables(spark, data_dir), ("order_id", "line_pos")
     merged = merge.upsert(
@@ -86,7 +88,9 @@ def fact_partial_upsert(spark: SparkSession, data_dir: str, out_dir: str | None
     return with_doubles(stored, *key, "product_id", "channel", *MUTABLE_FACT_COLUMNS, "action")
 
 
-def changed_orders(spark: SparkSession, data_dir: str, last_sync: datetime = LAST_SYNC) -> DataFrame:
+def changed_orders(
+    spark: SparkSession, data_dir: str, last_sync: datetime = LAST_SYNC
+) -> DataFrame:
     """The orders changed since the last sync, each classified as new or updated."""
     source = SourceTables(spark, data_dir)
     return feed.classify_changes(feed.changes_since(source.feed, last_sync), source.headers)
@@ -121,7 +125,9 @@ def nightly_sync(
     return with_doubles(totals, "order_id", "status", "line_count", "revenue_usd", "sync_no")
 
 
-def customer_scd2_merge(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def customer_scd2_merge(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """The legacy customer dimension, extended by the segment changes that the feed shows."""
     source = SourceTables(spark, data_dir)
     merged = customer_merge.merge_segment_changes(source.legacy_customers, source.feed)
@@ -153,7 +159,9 @@ def monthly_revenue_restatement(
     return with_doubles(months.drop("has_revenue_after"))
 
 
-def late_history_repair(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def late_history_repair(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """The customer versions that the feed adds, removes or re-dates. The repair is stored."""
     source = SourceTables(spark, data_dir)
     copies = source.feed.select(*customer_merge.HISTORY_INPUT, "feed_id")

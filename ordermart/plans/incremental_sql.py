@@ -101,7 +101,8 @@ seen AS (
             WHERE l.customer_id = c.customer_id AND effective_date >= {day("order_date")})),
 changes AS (
     SELECT * FROM seen QUALIFY segment IS DISTINCT FROM
-        lag(segment, 1, stored_segment) OVER (PARTITION BY customer_id ORDER BY order_date, feed_id)),
+        lag(segment, 1, stored_segment)
+            OVER (PARTITION BY customer_id ORDER BY order_date, feed_id)),
 opened AS (
     SELECT (SELECT coalesce(max(customer_key), 0) FROM legacy_customers)
             + row_number() OVER (ORDER BY customer_id, order_date, feed_id) AS customer_key,

@@ -41,6 +41,11 @@ def export_field_census(spark: SparkSession, data_dir: str) -> DataFrame:
     return exports.field_census(_documents(spark, data_dir))
 
 
+def export_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each export is new, which shows what loading only new orders would miss."""
+    return exports.delivery_overlap(exports.orders(exports.parse(_documents(spark, data_dir))))
+
+
 def dq_log(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The stored quality log: exported lines with category casing drift or without a price."""
     warehouse = Warehouse(spark, out_dir)

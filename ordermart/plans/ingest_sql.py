@@ -11,7 +11,8 @@ readable AS (
     SELECT * FROM listed WHERE json_type(orders) = 'ARRAY'
         AND len([t FOR t IN json_type(orders, '$[*]') IF t != 'OBJECT']) = 0),
 raw_orders AS (
-    SELECT export_id, unnest(elements) AS o, (generate_subscripts(elements, 1) - 1)::INT AS order_pos
+    SELECT export_id, unnest(elements) AS o,
+        (generate_subscripts(elements, 1) - 1)::INT AS order_pos
     FROM (SELECT export_id, json_extract(orders, '$[*]') AS elements FROM readable)),
 objects AS (
     SELECT export_id, 'order' AS level, o AS object FROM raw_orders
@@ -60,7 +61,8 @@ export_lines AS (
         quantity * unit_price_local * (1 - discount_pct * 0.01) AS line_revenue_local,
         if(currency = 'EUR', 1.08, 1) AS exchange_rate_usd,
         line_revenue_local * exchange_rate_usd AS usd,
-        shipping_cost * exchange_rate_usd AS shipping_cost_usd, {day("order_date")} AS order_date_key
+        shipping_cost * exchange_rate_usd AS shipping_cost_usd,
+        {day("order_date")} AS order_date_key
     FROM (
         SELECT * EXCLUDE (items), unnest(items) AS item,
             (generate_subscripts(items, 1) - 1)::INT AS line_pos
@@ -93,11 +95,22 @@ FROM export_lines"""
 
 EXPORT_FIELD_CENSUS = f"""WITH {_DOCUMENTS}
 SELECT level, field,
-    CASE WHEN json_type(value) IN ('NULL', 'BOOLEAN', 'ARRAY', 'OBJECT') THEN lower(json_type(value))
+    CASE WHEN json_type(value) IN ('NULL', 'BOOLEAN', 'ARRAY', 'OBJECT')
+            THEN lower(json_type(value))
         WHEN json_type(value) = 'VARCHAR' THEN 'string' ELSE 'number' END AS json_type,
     count(*) AS occurrences, count(DISTINCT export_id) AS document_count
 FROM fields GROUP BY ALL"""
 
+EXPORT_OVERLAP = f"""WITH {EXPORTS}
+SELECT export_id, count(*) AS order_count, count(*) FILTER (earlier IS NULL) AS new_count,
+    count(later) AS superseded_count, count(*) FILTER (copies > 1) AS repeated_count
+FROM (
+    SELECT export_id, count(*) AS copies, lag(export_id) OVER deliveries AS earlier,
+        lead(export_id) OVER deliveries AS later
+    FROM export_orders WHERE order_id IS NOT NULL GROUP BY order_id, export_id
+    WINDOW deliveries AS (PARTITION BY order_id ORDER BY export_id))
+GROUP BY 1"""
+
 DQ_LOG = f"""WITH {EXPORTS},
 issues AS (
     SELECT 'casing_drift' AS rule, 'Category casing drift' AS what, * FROM export_lines
@@ -105,8 +118,8 @@ issues AS (
     UNION ALL SELECT 'missing_price', 'Missing price for', * FROM export_lines
     WHERE product_id != '' AND (item ->> 'unit_price') IS NULL)
 SELECT rule, export_id, order_pos, line_pos, order_id, product_id,
-    what || ' product ' || coalesce(product_id, 'None') || ' in order ' || coalesce(order_id, 'None')
-        AS detail
+    what || ' product ' || coalesce(product_id, 'None')
+        || ' in order ' || coalesce(order_id, 'None') AS detail
 FROM issues"""
 
 ARCHIVE_LOAD = f"""WITH {EXPORTS}
@@ -115,4 +128,5 @@ SELECT line_id AS fact_sales_id, order_id, line_pos, customer_id, product_id, or
 FROM loaded_lines"""
 
 FEED_PRICED_LINES = f"""WITH {FEED}
-SELECT feed_id, line_pos, order_id, product_id, product_name, category, {MEASURES} FROM feed_lines"""
+SELECT feed_id, line_pos, order_id, product_id, product_name, category, {MEASURES}
+FROM feed_lines"""

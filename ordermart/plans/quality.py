@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ordermart import star
 from ordermart.operators import customers, feed, integrity, prices, products, quality
 from ordermart.plans.output import with_doubles
+from ordermart.plans.sales import Sales
 from ordermart.sources.tables import SourceTables
 from ordermart.sources.warehouse import Warehouse
 
@@ -23,6 +24,16 @@ def dedupe_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     return kept
 
 
+def dq_duplicate_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much repeated lines overstate each month's delivered revenue."""
+    return with_doubles(quality.duplicate_impact(Sales(spark, data_dir).delivered_lines))
+
+
+def dq_currency_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivered revenue per currency, showing how much is converted at 1 for want of a rate."""
+    return with_doubles(quality.currency_exposure(Sales(spark, data_dir).delivered_orders))
+
+
 def dq_key_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Breaches of the primary, not-null and foreign keys, per rule and offending key."""
     source = SourceTables(spark, data_dir)

@@ -13,6 +13,18 @@ SELECT line_id, order_id, product_id, quantity, unit_price, discount_pct,
 FROM order_lines WINDOW alike AS (PARTITION BY order_id, product_id, unit_price)
 QUALIFY order_id IS NULL OR line_id = min(line_id) OVER alike"""
 
+DQ_DUPLICATE_IMPACT = f"""WITH {FACTS}
+SELECT strftime(order_date_key, '%Y-%m') AS sales_month,
+    count(*) - count(removed_count) AS duplicate_lines, sum(usd)::DOUBLE AS revenue_as_loaded,
+    (sum(usd) FILTER (removed_count IS NOT NULL))::DOUBLE AS revenue_deduplicated
+FROM delivered LEFT JOIN ({DEDUPE_LINES}) USING (line_id) GROUP BY 1"""
+
+DQ_CURRENCY_EXPOSURE = f"""WITH {FACTS}
+SELECT currency, currency IN ('USD', 'EUR') AS is_rated,
+    exchange_rate_usd::DOUBLE AS exchange_rate_usd, count(DISTINCT order_id) AS order_count,
+    sum(line_revenue_local)::DOUBLE AS revenue_local, sum(usd)::DOUBLE AS revenue_usd
+FROM delivered GROUP BY ALL"""
+
 DQ_KEY_INTEGRITY = f"""WITH {FEED},
 faults (rule, key_value) AS (
     SELECT 'line_null_order', order_id FROM order_lines WHERE order_id IS NULL
@@ -65,7 +77,8 @@ SELECT strftime(order_date_key, '%Y-%m') AS sales_month, count(*) AS line_count,
     count(*) FILTER (unit_price IS NULL AND product_id != '') AS missing_price,
     count(*) - count(DISTINCT (order_id, product_id, unit_price)) AS duplicate_line,
     count(*) FILTER (order_id NOT IN (
-        SELECT order_id FROM order_headers WHERE upper(currency) IN ('USD', 'EUR'))) AS bad_currency,
+        SELECT order_id FROM order_headers WHERE upper(currency) IN ('USD', 'EUR')))
+        AS bad_currency,
     count(*) FILTER (line_id NOT IN (
         SELECT line_id FROM order_lines WHERE discount_pct BETWEEN 0 AND 100)) AS bad_discount
 FROM facts GROUP BY 1"""

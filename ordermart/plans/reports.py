@@ -5,6 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from ordermart.jobs import publish
 from ordermart.jobs.dashboard import refresh_dashboard
 from ordermart.operators import customers, dashboard, products, reports, segments
+from ordermart.operators.facts import delivered
+from ordermart.operators.merge import replace_by_key
 from ordermart.plans.output import with_doubles
 from ordermart.plans.sales import Sales
 from ordermart.session import materialize, run_together, scratch_dir
@@ -15,6 +17,17 @@ def monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_doubles(reports.monthly_revenue(Sales(spark, data_dir).delivered_orders))
 
 
+def monthly_revenue_all_years(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One monthly trend over the legacy facts and today's. An order in both counts as of today."""
+    sales = Sales(spark, data_dir)
+    legacy, current = (
+        rows.select(*reports.ORDER_INPUT)
+        for rows in (delivered(sales.legacy_facts), sales.delivered_orders)
+    )
+    both = replace_by_key(legacy, current, sales.headers.select("order_id"))
+    return with_doubles(reports.monthly_revenue(both))
+
+
 def top_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every product's delivered revenue and share of the total, by falling revenue."""
     return with_doubles(_product_report(Sales(spark, data_dir)))

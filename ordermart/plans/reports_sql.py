@@ -25,7 +25,8 @@ stacked AS (
         NULL AS pct_share, NULL AS order_count, NULL AS revenue_rank FROM by_month
     UNION ALL SELECT 'top_products', *, NULL, NULL FROM by_product
     UNION ALL SELECT 'revenue_by_segment_channel', *, NULL, NULL, NULL FROM by_segment
-    UNION ALL SELECT 'customer_rank', customer_id, full_name, amount, NULL, order_count, revenue_rank
+    UNION ALL SELECT 'customer_rank', customer_id, full_name, amount, NULL, order_count,
+        revenue_rank
     FROM by_customer)"""
 
 _WITH = f"WITH {FACTS}, {PRODUCTS}, {VERSIONS}, {PUBLISHED_REPORTS}"
@@ -33,6 +34,14 @@ _WITH = f"WITH {FACTS}, {PRODUCTS}, {VERSIONS}, {PUBLISHED_REPORTS}"
 MONTHLY_REVENUE = f"""{_WITH}
 SELECT sales_month, amount::DOUBLE AS total_revenue_usd FROM by_month ORDER BY 1 NULLS FIRST"""
 
+MONTHLY_REVENUE_ALL_YEARS = f"""WITH {FACTS}
+SELECT strftime(order_date_key, '%Y-%m') AS sales_month, sum(usd)::DOUBLE AS total_revenue_usd
+FROM (
+    SELECT order_date_key, usd FROM delivered
+    UNION ALL SELECT order_date_key, line_revenue_usd
+    FROM legacy_facts ANTI JOIN order_headers USING (order_id) WHERE status = 'Delivered')
+GROUP BY 1 ORDER BY 1 NULLS FIRST"""
+
 TOP_PRODUCTS = f"""{_WITH}
 SELECT product_id, product_name, amount::DOUBLE AS revenue, pct_share
 FROM by_product ORDER BY amount DESC"""
@@ -45,7 +54,8 @@ SELECT customer_id, full_name, order_count, amount::DOUBLE AS total_revenue, rev
 FROM by_customer ORDER BY amount DESC"""
 
 PRODUCT_SHARE_ALL_STATUSES = f"""WITH {FACTS}
-SELECT product_id, sum(usd)::DOUBLE AS product_revenue, {_SHARE} AS pct_share FROM facts GROUP BY 1"""
+SELECT product_id, sum(usd)::DOUBLE AS product_revenue, {_SHARE} AS pct_share
+FROM facts GROUP BY 1"""
 
 REVENUE_BY_HISTORICAL_SEGMENT = f"""WITH {FACTS}, {VERSIONS}
 SELECT coalesce(segment, 'Unknown') AS segment, coalesce(channel, 'Unknown') AS channel,
@@ -75,7 +85,8 @@ FROM by_customer QUALIFY position <= 10"""
 
 SEGMENT_CHANNEL_PIVOT = f"""{_WITH},
 shown AS (SELECT * FROM by_segment WHERE segment != '' AND channel != ''),
-segments AS (SELECT segment, rank() OVER (ORDER BY segment)::INT AS segment_pos FROM shown GROUP BY 1),
+segments AS (SELECT segment, rank() OVER (ORDER BY segment)::INT AS segment_pos
+    FROM shown GROUP BY 1),
 channels AS (
     SELECT channel, rank() OVER (ORDER BY max(amount) DESC, channel)::INT AS channel_pos
     FROM by_segment SEMI JOIN shown USING (channel) GROUP BY 1),

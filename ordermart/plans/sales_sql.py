@@ -20,7 +20,8 @@ def title(text: str) -> str:
 
 def clean(category: str) -> str:
     """The cleaned form of a category."""
-    return title(f"regexp_replace(coalesce({category}, 'Unknown'), '^{_SPACE}+|{_SPACE}+$', '', 'g')")
+    label = f"coalesce({category}, 'Unknown')"
+    return title(f"regexp_replace({label}, '^{_SPACE}+|{_SPACE}+$', '', 'g')")
 
 
 def dollars(amount: str) -> str:
@@ -31,7 +32,8 @@ def dollars(amount: str) -> str:
 def share(part: str, whole: str) -> str:
     """A percentage to two decimals, halves away from zero, in exact integer arithmetic."""
     p, w = (f"(({amount}) * 1000000000000)::HUGEINT" for amount in (part, whole))
-    return f"sign({p}) * sign({w}) * ((20000 * abs({p}) + abs({w})) // nullif(2 * abs({w}), 0)) / 100"
+    hundredths = f"(20000 * abs({p}) + abs({w})) // nullif(2 * abs({w}), 0)"
+    return f"sign({p}) * sign({w}) * ({hundredths}) / 100"
 
 
 def priced(lines: str) -> str:
@@ -92,7 +94,8 @@ labelled AS (
     WHERE product_id IS NOT NULL),
 products AS (
     SELECT * FROM (
-        SELECT product_id, coalesce(first(product_name ORDER BY line_id), product_id) AS product_name
+        SELECT product_id, coalesce(first(product_name ORDER BY line_id), product_id)
+            AS product_name
         FROM order_lines GROUP BY product_id)
     JOIN (
         SELECT product_id, first(category ORDER BY votes DESC, category) AS category

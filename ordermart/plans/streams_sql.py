@@ -41,6 +41,7 @@ SELECT customer_id, row_number() OVER ({_BY_ORDER_DATE}) AS version_no, segment,
 FROM starts"""
 
 STREAM_SEGMENT_LOOKUP = f"""WITH {FEED}, {VERSIONS}
-SELECT feed_id, order_id, f.customer_id, customer_segment AS feed_segment, segment AS stored_segment,
+SELECT feed_id, order_id, f.customer_id, customer_segment AS feed_segment,
+    segment AS stored_segment,
     coalesce(customer_segment != segment, false) AS differs
 FROM (SELECT *, {day("order_date")} AS order_date_key FROM copies) f {HELD_VERSION}"""

@@ -247,7 +247,9 @@ def _in_months(months: Iterable[int]) -> Column:
 
 def _clustered(table: Table, rows: DataFrame) -> DataFrame:
     """Gather each month into few files. Rebalancing splits a month too large for one task."""
-    return rows.withColumn(MONTH, table.month()).hint("rebalance", MONTH) if table.month_of else rows
+    if not table.month_of:
+        return rows
+    return rows.withColumn(MONTH, table.month()).hint("rebalance", MONTH)
 
 
 def _writer(table: Table, arranged: DataFrame) -> DataFrameWriter:

@@ -32,7 +32,9 @@ STATUS_WINDOWS = Table(
 )
 
 
-def track_order_states(warehouse: Warehouse, feed_path: str, pace: Pace = CATCH_UP) -> StreamingQuery:
+def track_order_states(
+    warehouse: Warehouse, feed_path: str, pace: Pace = CATCH_UP
+) -> StreamingQuery:
     """Keep each order's newest state in `order_states`. A stale copy counts, but never wins."""
     copies = stream_feed(warehouse.spark, feed_path, pace).where("order_id IS NOT NULL")
     states = last_copy(

@@ -59,7 +59,7 @@ WRITTEN_TIMES = [
     "",
     None,
 ]
-UNREADABLE_BODIES = [None, "", "null", "7", '{"orders": null}', '{"orders": {}}', "[1]", "[{}, null]"]
+UNREADABLE = [None, "", "null", "7", '{"orders": null}', '{"orders": {}}', "[1]", "[{}, null]"]
 
 
 def tables(seed):
@@ -208,7 +208,8 @@ class _Maker(random.Random):
     def body(self):
         orders = [self.exported_order() for _ in range(self.randrange(8))]
         metadata = self.as_json({"source_system": "Till", "record_count": self.randrange(8)})
-        document = self.choice([orders, self.as_json({"export_metadata": metadata, "orders": orders})])
+        envelope = self.as_json({"export_metadata": metadata, "orders": orders})
+        document = self.choice([orders, envelope])
         return json.dumps(document, indent=self.choice([None, 1]), ensure_ascii=self.random() < 0.5)
 
     def exports(self):
@@ -218,8 +219,9 @@ class _Maker(random.Random):
             for bad in ("2,5", "3 pcs", True, [], {})
         ]
         broken = [bodies[0][:-1], bodies[1] + " x", bodies[2] * 2, '[{"shipping_cost": "n/a"}]']
-        everything = bodies + bodies[:3] + spoiled + broken + UNREADABLE_BODIES
+        everything = bodies + bodies[:3] + spoiled + broken + UNREADABLE
+        received = at("2025-01-01")
         return [
-            {"export_id": n, "file_name": f"{n}.json", "received_at": at("2025-01-01"), "body": body}
+            {"export_id": n, "file_name": f"{n}.json", "received_at": received, "body": body}
             for n, body in enumerate(self.sample(everything, len(everything)))
         ]

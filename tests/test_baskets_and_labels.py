@@ -44,7 +44,8 @@ def test_a_basket_of_the_whole_catalogue_is_not_paired_up(spark):
 def test_bundles_of_every_size(spark):
     orders = random_orders([1, 2, 4, 6, 8] * 6, catalogue=9) + [["rare", "P1"]]
     bundles = tuples(baskets.frequent_bundles(items(spark, orders), min_orders=3))
-    assert {tuple(products): count for products, _, count in bundles} == subsets(orders, range(2, 9), 3)
+    found = {tuple(products): count for products, _, count in bundles}
+    assert found == subsets(orders, range(2, 9), 3)
 
 
 def test_bundles_beside_a_basket_of_all_frequent_products(spark):

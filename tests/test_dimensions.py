@@ -51,7 +51,9 @@ def test_a_return_to_a_segment_shows_in_the_audit_trail_only(spark):
 
 
 def test_the_later_of_two_versions_of_one_day_takes_the_whole_day(spark):
-    history = orders(spark, ("2024-01-05T08:00", "Z"), ("2024-01-05T09:00", "A"), ("2024-01-01", None))
+    history = orders(
+        spark, ("2024-01-05T08:00", "Z"), ("2024-01-05T09:00", "A"), ("2024-01-01", None)
+    )
     versions = customers.dim_customer(history)
     assert periods(versions) == [(january(5), "A", None), (january(5), "Z", january(4))]
     days = [(1, "C", january(4)), (2, "C", january(5)), (3, "C", None), (4, None, january(5))]

@@ -20,7 +20,7 @@ ESTIMATES = [query for query in named_queries().values() if query.__module__ ==
 
 @pytest.fixture(params=["large", "awkward"])
 def tables(request, spark, data_root):
-    """A folder of tables, and whether it is large enough to judge a model's accuracy by."""
+    """A folder of tables, and whether it is large enough to measure a model's accuracy on."""
     if request.param == "large":
         return str(data_root / "sf0.1"), True
     request.getfixturevalue("cluster_like")
@@ -54,7 +54,8 @@ def test_order_value_quantiles(spark, tables):
     for channel, value in tuples(exact(folder, orders)):
         values[channel].append(float(value))
     found = tuples(estimates.approx_order_value_quantiles(spark, folder))
-    assert sorted(row[:2] for row in found) == [(c, p) for c in sorted(values) for p in (50, 90, 99)]
+    wanted = [(channel, percentile) for channel in sorted(values) for percentile in (50, 90, 99)]
+    assert sorted(row[:2] for row in found) == wanted
     for channel, percentile, count, estimate in found:
         assert count == len(values[channel])
         assert sum(v <= estimate for v in values[channel]) >= count * (percentile - 0.5) / 100 - 1
@@ -63,7 +64,8 @@ def test_order_value_quantiles(spark, tables):
 
 def test_frequent_products(spark, tables):
     folder, _ = tables
-    counting = "SELECT product_id, count(*) FROM order_lines WHERE product_id IS NOT NULL GROUP BY 1"
+    counting = """SELECT product_id, count(*) FROM order_lines
+        WHERE product_id IS NOT NULL GROUP BY 1"""
     counts = dict(tuples(exact(folder, counting)))
     total, found = sum(counts.values()), tuples(estimates.approx_frequent_products(spark, folder))
     assert {p for p, count in counts.items() if count >= total * 0.005} <= {row[0] for row in found}
@@ -76,14 +78,15 @@ def test_categories_of_held_out_products(spark, tables):
     folder, is_large = tables
     found = tuples(estimates.category_prediction(spark, folder))
     products = dict(tuples(run_sql(folder, DIM_PRODUCT), "product_id", "category"))
-    training = {p: c for p, c in products.items() if c not in ("Unknown", "") and p[-1:] not in ("0", "1")}
+    known = {p: c for p, c in products.items() if c not in ("Unknown", "")}
+    training = {p: c for p, c in known.items() if not p.endswith(("0", "1"))}
     assert sorted(row[0] for row in found) == sorted(products.keys() - training.keys())
     assert {row[3] for row in found} <= set(training.values())
     if is_large:
         ((commonest, _),) = Counter(training.values()).most_common(1)
         tested = [(actual, predicted) for _, role, actual, predicted in found if role == "test"]
-        right, by_guessing = (sum(a == p for a, p in tested), sum(a == commonest for a, _ in tested))
-        print("categories right:", right / len(tested), "by guessing:", by_guessing / len(tested))
+        right = sum(actual == predicted for actual, predicted in tested)
+        by_guessing = sum(actual == commonest for actual, _ in tested)
         assert right >= 4 * by_guessing
 
 
@@ -98,7 +101,6 @@ def test_returned_orders_get_higher_risks(spark, tables):
     if is_large:
         kept = np.sort(risk[~returned])
         pairs_won = np.searchsorted(kept, risk[returned]).mean() / len(kept)
-        print("pairs won:", pairs_won)
         assert pairs_won >= 0.66
         assert risk.mean() == pytest.approx(returned.mean(), rel=0.15)
 
@@ -119,7 +121,6 @@ def test_clusters_are_compact(spark, tables):
         means = np.array([points[cluster == k].mean(axis=0) for k in range(5)])
         nearest = np.linalg.norm(points[:, None] - means, axis=2).argmin(axis=1)
         unexplained = ((points - means[cluster]) ** 2).sum() / (points**2).sum()
-        print("nearest own mean:", (nearest == cluster).mean(), "unexplained:", unexplained)
         assert (nearest == cluster).mean() >= 0.97 and unexplained <= 0.35
 
 
@@ -140,15 +141,21 @@ def test_forecasts_beat_the_monthly_mean(spark, tables):
     assert np.isfinite(forecast).all()
     if is_large:
         error = np.abs(forecast - actual).sum() / np.abs(baseline - actual).sum()
-        print("error against the baseline's:", error)
         assert error <= 0.6
 
 
-def test_a_straight_trend_is_continued(spark):
-    sales = [("Web", date(2023, month, 9), 100.0 + 10 * month) for month in range(1, 13)]
-    facts = frame(spark, "channel STRING, order_date_key DATE, line_revenue_usd DOUBLE", sales)
-    found = tuples(forecast_revenue(facts, date(2024, 1, 1), 2), "sales_month", "forecast_revenue")
-    assert dict(found) == pytest.approx({"2024-01": 230, "2024-02": 240})
+def test_growth_and_season_are_continued_despite_one_enormous_order(spark):
+    sales = [
+        (channel, date(2020 + year, month, 9), size * (10 + month) * 1.5**year)
+        for channel, size in [("Web", 3), (None, 1)]
+        for year in range(4)
+        for month in range(1, 13)
+    ]
+    columns = "channel STRING, order_date_key DATE, line_revenue_usd DOUBLE"
+    facts = frame(spark, columns, [*sales, ("Web", date(2023, 1, 1), 1e9)])
+    found = forecast_revenue(facts, date(2024, 1, 1), 2).orderBy("channel", "sales_month")
+    expected = [size * season * 1.5**4 for size in (1, 3) for season in (11, 12)]
+    assert [amount for (amount,) in tuples(found, "forecast_revenue")] == pytest.approx(expected)
 
 
 def test_recommendations_beat_the_best_sellers(spark, tables):
@@ -173,7 +180,6 @@ def test_recommendations_beat_the_best_sellers(spark, tables):
             not after[customer].isdisjoint(islice((p for p in popular if p not in owned), 10))
             for customer, owned in before.items()
         )
-        print("hits:", hits, "with best sellers:", popular_hits)
         assert hits >= 1.1 * popular_hits
 
 
@@ -183,10 +189,12 @@ def test_no_data_gives_no_rows(spark, empty_dir, query):
 
 
 def test_a_single_order_is_too_little_to_learn_from(spark, tmp_path):
-    header = {"order_id": "O", "customer_id": "C", "status": "Delivered", "order_date": at("2024-02-01")}
+    placed = at("2024-02-01")
+    header = {"order_id": "O", "customer_id": "C", "status": "Delivered", "order_date": placed}
     line = {"line_id": 1, "order_id": "O", "product_id": "P"}
     folder = write_tables(tmp_path, order_headers=[header], order_lines=[line])
-    assert tuples(estimates.category_prediction(spark, folder)) == [("P", "unknown", "Unknown", None)]
+    predicted = tuples(estimates.category_prediction(spark, folder))
+    assert predicted == [("P", "unknown", "Unknown", None)]
     assert tuples(estimates.return_risk_model(spark, folder)) == [("O", False, None)]
     assert tuples(estimates.customer_clusters(spark, folder)) == [("C", 0, 1, 0, 0)]
     assert tuples(estimates.revenue_forecast(spark, folder), "forecast_revenue") == [(0,)] * 3

@@ -28,7 +28,8 @@ def test_only_complete_lists_of_objects_are_readable(spark):
         ' \n[{"customer": "text", "lines": {}}]\n': "array",
         '[{"id": "a", "id": "b"}]': "array",
         '{"orders": []}': "envelope",
-        **dict.fromkeys([None, "", "[{}", '{"orders": [{}]', "[] x", "[][]", "[]]", "[],0", "[{},]"]),
+        **dict.fromkeys([None, "", "[{}", '{"orders": [{}]', "[{},]"]),
+        **dict.fromkeys(["[] x", "[][]", "[]]", "[],0"]),
         **dict.fromkeys(["[null]", "[[]]", "{}", '{"Orders": []}', "[{'id': 1}]", '"[]"']),
     }
     found = tuples(exports.validate(documents(spark, *shapes)), "shape", "verdict")
@@ -52,7 +53,8 @@ def test_aliases_stand_in_for_missing_and_empty_fields(spark):
     aliased = {"order_id": "", "id": "A", "created_at": "2024-01-02", "customer_id": "C"}
     direct = {**aliased, "order_id": "B", "order_date": "soon", "customer": {"customer_id": "D"}}
     headers = exports.orders(exports.parse(documents(spark, [aliased, direct, {"id": ""}])))
-    assert tuples(headers, "order_id", "customer_id", "order_date", "currency", "shipping_cost") == [
+    columns = ("order_id", "customer_id", "order_date", "currency", "shipping_cost")
+    assert tuples(headers, *columns) == [
         ("A", "C", at("2024-01-02"), "USD", 0),
         ("B", "D", None, "USD", 0),
         ("", None, None, "USD", 0),
@@ -94,7 +96,8 @@ def test_all_file_forms_give_the_same_lines(spark, tmp_path):
     write_export(tmp_path, "3_lines.jsonl", one_per_line)
     (tmp_path / "4_packed.jsonl.gz").write_bytes(gzip.compress(one_per_line.encode()))
     write_export(tmp_path, "5_notes.txt", "not an export")
-    lines = exports.priced_lines(exports.orders(exports.parse(read_documents(spark, str(tmp_path)))))
+    parsed = exports.parse(read_documents(spark, str(tmp_path)))
+    lines = exports.priced_lines(exports.orders(parsed))
     found = tuples(lines, "export_id", "order_id", "line_pos", "line_revenue_usd")
     first = [row[1:] for row in found if row[0] == 1]
     assert len(first) == 20

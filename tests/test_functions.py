@@ -29,7 +29,8 @@ def decimals(digits, places):
 @example(["usb-c hubs", "men's wear", "4k tv", " two  gaps ", "ΟΔΟΣ", "x" + " " * 200_000 + "y"])
 def test_labels_are_cleaned_like_python_strings(spark, values):
     assert apply(spark, text.title_case, "STRING", values) == [v.title() for v in values]
-    assert apply(spark, text.clean_category, "STRING", values) == [v.strip().title() for v in values]
+    cleaned = [value.strip().title() for value in values]
+    assert apply(spark, text.clean_category, "STRING", values) == cleaned
 
 
 def test_only_a_null_category_is_unknown(spark):

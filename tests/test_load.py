@@ -47,7 +47,11 @@ def test_batches_in_any_order_equal_one_load(warehouse, awkward_dir, tmp_path):
 
 
 def test_resent_orders_replace_their_facts_and_the_logs_start_afresh(warehouse, tmp_path):
-    first = [order("A", "2024-01-01", "x", "y"), order("B", "2024-02-01", "x"), order("C", None, "z")]
+    first = [
+        order("A", "2024-01-01", "x", "y"),
+        order("B", "2024-02-01", "x"),
+        order("C", None, "z"),
+    ]
     write_export(tmp_path / "first", "1.json", [*first, {"lines": [{"product_id": "unpriced"}]}])
     write_export(tmp_path / "first", "2.json", '[{"order_id": "cut off')
     load_exports(warehouse, str(tmp_path / "first"))
@@ -55,7 +59,11 @@ def test_resent_orders_replace_their_facts_and_the_logs_start_afresh(warehouse,
     assert rejected == [(2, "2.json", "unreadable", '[{"order_id": "cut off')]
     assert tuples(warehouse.read(star.DQ_ISSUES), "product_id") == [("unpriced",)]
 
-    resent = [order("A", "2024-03-01", "v"), order("A", "2024-04-01", "w"), order("B", "2024-02-01")]
+    resent = [
+        order("A", "2024-03-01", "v"),
+        order("A", "2024-04-01", "w"),
+        order("B", "2024-02-01"),
+    ]
     load_exports(warehouse, write_export(tmp_path, "3.json", resent))
     assert facts(warehouse, "order_id", "product_id") == [("A", "w"), ("C", "z")]
     assert sorted(tuples(warehouse.read(star.ORDERS), "order_id")) == [("A",), ("B",), ("C",)]

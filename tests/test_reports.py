@@ -74,7 +74,8 @@ def test_the_status_filter_and_the_columns_reach_the_scan(spark, awkward_dir, ca
 
 
 def test_any_text_survives_csv(spark, tmp_path):
-    texts = [None, "", " a ", "a,b", '"', '""', "\\", 'a\\"b', "a\nb", "a\r\nb", "\r", "é漢", "#", "id"]
+    texts = [None, "", " a ", "a,b", '"', '""', "\\", 'a\\"b']
+    texts += ["a\nb", "a\r\nb", "\r", "é漢", "#", "id"]
     rows = frame(spark, "id STRING, name STRING", [(text, text) for text in texts])
     write_csv(rows, str(tmp_path / "out"))
     assert_same_rows(read_csv(spark, str(tmp_path / "out")), rows)
@@ -89,7 +90,8 @@ def test_columns_are_found_under_older_names_in_any_order(spark, tmp_path, name)
 
 def test_a_file_without_a_needed_column_is_rejected_with_what_it_has(spark, tmp_path):
     (tmp_path / "odd.csv").write_text("tier,channel,revenue\nA,Web,1\n")
-    with pytest.raises(ReportFormatError, match=r"odd.csv.*'segment'.*'tier', 'channel', 'revenue'"):
+    message = r"odd.csv.*'segment'.*'tier', 'channel', 'revenue'"
+    with pytest.raises(ReportFormatError, match=message):
         read_report(spark, str(tmp_path / "odd.csv"), "revenue_by_segment_channel")
 
 

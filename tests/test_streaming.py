@@ -52,7 +52,8 @@ def forget_last_commit(warehouse):
 )
 def test_feed_jobs(warehouse, awkward_dir, tmp_path, monkeypatch, job, result, written_last, sql):
     if job is customers.check_segments:
-        job = partial(job, versions=held_versions(SourceTables(warehouse.spark, awkward_dir).headers))
+        headers = SourceTables(warehouse.spark, awkward_dir).headers
+        job = partial(job, versions=held_versions(headers))
     rows, folder = awkward.tables(seed=1)["order_feed"], tmp_path / "feed"
 
     def catch_up():
