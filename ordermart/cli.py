@@ -15,6 +15,7 @@ from ordermart.functions.money import USD_RATES, Rates
 from ordermart.jobs import bootstrap, dashboard, dimensions, load, publish, refresh, sync
 from ordermart.jobs.audit import audit_warehouse
 from ordermart.plans.catalog import named_queries
+from ordermart.plans.output import with_doubles
 from ordermart.session import build_session
 from ordermart.sources.csv_files import ReportFormatError
 from ordermart.sources.tables import SourceTables, read_feed
@@ -76,7 +77,7 @@ def _report(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _dashboard(spark: SparkSession, args: argparse.Namespace) -> None:
     """Derive the dashboard's data from the published reports."""
-    dashboard.refresh_dashboard(spark, args.reports).show(truncate=False)
+    with_doubles(dashboard.refresh_dashboard(spark, args.reports)).show(truncate=False)
 
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermart import star
+from ordermart.operators.facts import FACT_COLUMNS
 from ordermart.operators.ranking import greatest_key, number_rows
 from ordermart.session import run_together
 from ordermart.sources.warehouse import Table, Warehouse
@@ -21,24 +22,10 @@ def stage(
     Lines get their `line_id` and `fact_sales_id` here, counting on from the stored ones in the
     order of the `arrival` columns. Returns both tables as stored.
     """
-
-    def stage_lines() -> None:
-        numbered, last_line, last_fact = run_together(
-            warehouse.spark,
-            lambda: number_rows(lines.select(*wanted), [*arrival, "line_pos"], "number"),
-            lambda: greatest_key(warehouse.read(star.ORDER_LINES), "line_id"),
-            lambda: greatest_key(warehouse.read(star.FACT_SALES), "fact_sales_id"),
-        )
-        number = F.col("number")
-        keyed = numbered.withColumns(
-            {"line_id": number + last_line, "fact_sales_id": number + last_fact}
-        )
-        warehouse.overwrite(star.ORDER_LINES_STAGING, keyed.drop("number", *arrival))
-
-    needed = {*star.ORDER_LINES.schema.names, *star.FACT_SALES.schema.names, *arrival}
-    wanted = [name for name in lines.columns if name in needed]
     run_together(
-        warehouse.spark, stage_lines, lambda: warehouse.overwrite(star.ORDERS_STAGING, orders)
+        warehouse.spark,
+        lambda: warehouse.overwrite(star.ORDERS_STAGING, orders),
+        lambda: warehouse.overwrite(star.ORDER_LINES_STAGING, _keyed(warehouse, lines, arrival)),
     )
     return warehouse.read(star.ORDERS_STAGING), warehouse.read(star.ORDER_LINES_STAGING)
 
@@ -46,7 +33,8 @@ def stage(
 def replace_orders(warehouse: Warehouse, orders: DataFrame, lines: DataFrame) -> None:
     """Upsert staged orders, and replace all their lines and facts, be it with none.
 
-    Everything is replaced by order id, so doing it twice changes only surrogate keys.
+    A table in an older layout gains the columns it lacks. Everything is replaced by order id, so
+    doing it twice changes only surrogate keys.
     """
     keys = orders.select("order_id")
     run_together(
@@ -72,3 +60,15 @@ def append_orders(warehouse: Warehouse, orders: DataFrame, lines: DataFrame) ->
         lambda: append_lines(star.FACT_SALES),
     )
     warehouse.append_new(star.ORDERS, orders, ["order_id"])
+
+
+def _keyed(warehouse: Warehouse, lines: DataFrame, arrival: Sequence[str]) -> DataFrame:
+    columns = (*arrival, "line_pos", "product_name", "category", *FACT_COLUMNS)
+    numbered, last_line, last_fact = run_together(
+        warehouse.spark,
+        lambda: number_rows(lines.select(*columns), [*arrival, "line_pos"], "number"),
+        lambda: greatest_key(warehouse.read(star.ORDER_LINES), "line_id"),
+        lambda: greatest_key(warehouse.read(star.FACT_SALES), "fact_sales_id"),
+    )
+    keys = {"line_id": F.col("number") + last_line, "fact_sales_id": F.col("number") + last_fact}
+    return numbered.withColumns(keys).drop("number", *arrival)

@@ -17,7 +17,7 @@ TOLERANCE = 0.005
 
 def best_products(product_report: DataFrame, size: int = TOP_SIZE) -> DataFrame:
     """The best-selling products with the labels of their chart bars."""
-    return top(product_report, [F.desc("revenue"), "product_id"], size).select(
+    return top(product_report, "revenue", "product_id", size).select(
         "position",
         "product_id",
         "product_name",
@@ -29,7 +29,7 @@ def best_products(product_report: DataFrame, size: int = TOP_SIZE) -> DataFrame:
 
 def best_customers(customer_report: DataFrame, size: int = TOP_SIZE) -> DataFrame:
     """The customers with the most revenue, cut by row count and not by rank."""
-    best = top(customer_report, [F.desc("total_revenue"), "customer_id"], size)
+    best = top(customer_report, "total_revenue", "customer_id", size)
     return best.select("position", "customer_id", "full_name", "total_revenue")
 
 

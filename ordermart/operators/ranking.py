@@ -70,10 +70,12 @@ def dense_rank(rows: DataFrame, measure: str, name: str, spread_by: str) -> Data
     return sliced.withColumn(name, _by_slice(offsets, "BIGINT") + within).drop(SLICE)
 
 
-def top(rows: DataFrame, order_by: SortOrder, size: int) -> DataFrame:
-    """The first `size` rows with their `position`. The window sees only those rows."""
-    best = rows.orderBy(*order_by).limit(size)
-    return best.select(F.row_number().over(Window.orderBy(*order_by)).alias("position"), "*")
+def top(rows: DataFrame, measure: str, tiebreak: str, size: int) -> DataFrame:
+    """The `size` rows with the greatest `measure`, and their `position` from 1."""
+    best = rows.orderBy(F.desc(measure), tiebreak).limit(size)
+    entry = F.struct(F.isnull(measure), -F.col(measure), tiebreak, F.struct("*").alias("row"))
+    listed = best.agg(F.sort_array(F.collect_list(entry)).alias("entries"))
+    return listed.select(F.posexplode("entries")).selectExpr("pos + 1 AS position", "col.row.*")
 
 
 def greatest_key(rows: DataFrame, key: str) -> int:

@@ -66,7 +66,7 @@ def broadcast_if_few(keys: DataFrame, row_count: int) -> DataFrame:
     return F.broadcast(keys) if row_count <= MAX_BROADCAST_KEYS else keys
 
 
-def use_all_cores(rows: DataFrame, spread_by: str) -> DataFrame:
-    """Spread a scan with fewer splits than cores before costly row work; leave larger ones be."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, spread_by) if len(rows.inputFiles()) < cores else rows
+def use_all_cores(scan: DataFrame, spread_by: str) -> DataFrame:
+    """Even out a small scan before costly work per row. One with splits to spare is left alone."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores, spread_by) if scan.rdd.getNumPartitions() <= cores else scan

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, StructType
 
 from ordermart.functions.money import USD_AMOUNT
+from ordermart.sources.files import Files
 
 # RFC 4180: quotes are doubled and backslashes are ordinary characters.
 _DIALECT = {
@@ -74,7 +75,7 @@ def write_csv(rows: DataFrame, path: str) -> None:
 def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """Read CSV in a known layout, or else as text columns named by its header."""
     options = {"multiLine": True, "nullValue": _NULL_MARKER, "mode": "FAILFAST"}
-    return spark.read.options(**_DIALECT, **options).csv(path, schema)
+    return spark.read.options(**_DIALECT, **options).csv(Files(spark).require(path), schema)
 
 
 def read_report(spark: SparkSession, path: str, report: str) -> DataFrame:
@@ -92,5 +93,5 @@ def read_report(spark: SparkSession, path: str, report: str) -> DataFrame:
 
 
 def _without_trailing_zeros(name: str) -> Column:
-    digits = F.col(name).try_cast("string")
-    return F.rtrim(F.rtrim(digits, F.lit("0")), F.lit("."))
+    digits = f"try_cast(`{name.replace('`', '``')}` AS STRING)"
+    return F.expr(f"trim(TRAILING '.' FROM trim(TRAILING '0' FROM {digits}))")

@@ -53,9 +53,7 @@ def empty_documents(spark: SparkSession, path: str) -> DataFrame:
 
 def _require(spark: SparkSession, path: str) -> None:
     files = Files(spark)
-    if not files.exists(path):
-        raise FileNotFoundError(f"No exports at {path}")
-    if files.is_file(path) and not path.endswith(_SUFFIXES):
+    if files.is_file(files.require(path)) and not path.endswith(_SUFFIXES):
         raise FileNotFoundError(f"No exports at {path}: their names end in one of {_SUFFIXES}")
 
 

@@ -25,6 +25,12 @@ class Files:
         system, path = self._locate(pattern)
         return bool(system.globStatus(path))
 
+    def require(self, pattern: str) -> str:
+        """The path or pattern itself; `FileNotFoundError` if nothing is there."""
+        if not self.exists(pattern):
+            raise FileNotFoundError(f"No such file or folder: {pattern}")
+        return pattern
+
     def is_file(self, location: str) -> bool:
         """Whether the path is that of a single file."""
         system, path = self._locate(location)

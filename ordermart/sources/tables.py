@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ordermart.operators import feed
 from ordermart.schemas import SOURCE_TABLES
 from ordermart.session import configure
+from ordermart.sources.files import Files
 
 
 class SourceTables:
@@ -51,9 +52,13 @@ class SourceTables:
         return self._read("legacy_customers")
 
     def _read(self, table: str) -> DataFrame:
-        return self.spark.read.schema(SOURCE_TABLES[table]).parquet(self.path(table))
+        return _read_table(self.spark, table, self.path(table))
 
 
 def read_feed(spark: SparkSession, path: str) -> DataFrame:
     """The order feed at `path`, with its headers flattened."""
-    return feed.flatten(spark.read.schema(SOURCE_TABLES["order_feed"]).parquet(path))
+    return feed.flatten(_read_table(spark, "order_feed", path))
+
+
+def _read_table(spark: SparkSession, table: str, path: str) -> DataFrame:
+    return spark.read.schema(SOURCE_TABLES[table]).parquet(Files(spark).require(path))

@@ -123,7 +123,8 @@ class Warehouse:
     def replace(self, table: Table, rows: DataFrame, keys: DataFrame) -> None:
         """Remove the stored rows that match `keys` and add `rows`.
 
-        Both are read more than once, so pass stored or materialized data.
+        Both are read more than once, so pass stored or materialized data. If `rows` has columns
+        that the table lacks, all of it is rewritten once, with nulls in the old rows.
         """
         stored = self._scan(table)
         current, incoming = stored.drop(MONTH), table.conform(rows)

@@ -14,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ordermart.operators import feed
 from ordermart.schemas import SOURCE_TABLES
+from ordermart.sources.files import Files
 from ordermart.sources.warehouse import Table, Warehouse
 
 _LANES = 32
@@ -43,9 +44,9 @@ CATCH_UP = Pace()
 
 def stream_feed(spark: SparkSession, path: str, pace: Pace) -> DataFrame:
     """The order feed as a stream, headers flattened, with a `lane` that spreads equal rows."""
+    files = Files(spark)
     # The file source takes a single file only as a pattern, so the last letter is made one.
-    path = path.rstrip("/")
-    pattern = f"{path[:-1]}[{path[-1]}]" if path[-1].isalnum() else path
+    pattern = f"{path[:-1]}[{path[-1]}]" if files.is_file(files.require(path)) else path
     reader = spark.readStream.schema(SOURCE_TABLES["order_feed"]).options(**pace.limits)
     lane = F.pmod(F.xxhash64("_metadata.file_name", "_metadata.row_index"), _LANES)
     return feed.flatten(reader.parquet(pattern).withColumn("lane", lane))

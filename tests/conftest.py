@@ -4,10 +4,9 @@ from pathlib import Path
 import pytest
 
 from ordermart import Warehouse, build_session
-from ordermart.operators.skew import HOT_KEY_ROWS
 from ordermart.session import shared_dir
 from tests import awkward
-from tests.support import settings, write_tables
+from tests.support import CLUSTER_LIKE, settings, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -28,17 +27,7 @@ def spark():
 
 @pytest.fixture
 def cluster_like(spark):
-    """Make tiny tables take the routes of huge ones, in a session far from UTC."""
-    with settings(
-        spark,
-        {
-            HOT_KEY_ROWS: "4",
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.shuffle.partitions": "4",
-            "spark.sql.session.timeZone": "Pacific/Auckland",
-        },
-    ):
+    with settings(spark, CLUSTER_LIKE):
         yield spark
 
 

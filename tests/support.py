@@ -13,8 +13,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from ordermart.operators.skew import HOT_KEY_ROWS
 from ordermart.schemas import SOURCE_TABLES
 
+# Makes tiny tables take the routes of huge ones, in a session far from UTC.
+CLUSTER_LIKE = {
+    HOT_KEY_ROWS: "4",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.shuffle.partitions": "4",
+    "spark.sql.session.timeZone": "Pacific/Auckland",
+}
+
 
 class Stopped(Exception):
     """Stands for a job being killed."""

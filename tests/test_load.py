@@ -114,8 +114,18 @@ def test_the_command_line_takes_further_rates(warehouse, tmp_path):
     assert revenue == [("EUR", Decimal("10.8")), ("GBP", Decimal("12.5"))]
 
 
-@pytest.mark.parametrize(("command", "option"), [("load", "--exports"), ("report", "--reports")])
-def test_a_mistyped_path_fails_and_writes_nothing(spark, tmp_path, capsys, command, option):
-    assert main([command, "--warehouse", f"{tmp_path}/typo", option, f"{tmp_path}/other"]) == 1
-    assert str(tmp_path) in capsys.readouterr().err
+@pytest.mark.parametrize(
+    "command",
+    [
+        "load --warehouse {0}/mart --exports {0}/typo",
+        "report --warehouse {0}/typo --reports {0}/reports",
+        "dashboard --reports {0}/typo",
+        "sync --warehouse {0}/mart --feed {0}/typo --reports {0}/reports",
+        "watch-feed quality --warehouse {0}/mart --feed {0}/typo",
+        "query dim_date --tables {0}/typo",
+    ],
+)
+def test_a_mistyped_path_fails_and_writes_nothing(spark, tmp_path, capsys, command):
+    assert main([word.format(tmp_path) for word in command.split()]) == 1
+    assert f"{tmp_path}/typo" in capsys.readouterr().err
     assert list(tmp_path.iterdir()) == []

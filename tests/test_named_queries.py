@@ -1,12 +1,13 @@
 """Every named query with an exact result, against the plain SQL that states that result."""
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 
 import pytest
 
 from ordermart.plans import estimates
 from ordermart.plans.catalog import named_queries
-from tests.support import assert_same_rows, run_sql, tuples
+from tests.support import CLUSTER_LIKE, assert_same_rows, run_sql, settings, tuples
 
 QUERIES = named_queries()
 EXACT = [name for name, query in QUERIES.items() if query.__module__ != estimates.__name__]
@@ -14,34 +15,42 @@ EXACT = [name for name, query in QUERIES.items() if query.__module__ != estimate
 UNSCALABLE = ("EvalPython", "InPandas", "InArrow", "CartesianProduct", "BroadcastNestedLoopJoin")
 
 
-def check(spark, name, folder):
+def check(session, name, folder, has_rows):
     query = QUERIES[name]
     expected = run_sql(folder, getattr(import_module(f"{query.__module__}_sql"), name.upper()))
-    result = query(spark, folder)
+    result = query(session, folder)
     actual = result.toArrow()
     if name == "fact_sales_build":
         keys = [key for (key,) in tuples(actual, "fact_sales_id")]
         assert len(set(keys)) == len(keys) and all(key > 0 for key in keys)
         actual = actual.drop_columns("fact_sales_id")
     assert_same_rows(actual, expected)
-    return result, actual.num_rows
-
-
-@pytest.mark.parametrize("name", EXACT)
-def test_on_realistic_tables(spark, data_root, name):
-    _, row_count = check(spark, name, str(data_root / "sf0.001"))
-    assert row_count > 0
+    assert actual.num_rows > 0 or not has_rows
+    plan = result._jdf.queryExecution().executedPlan().toString()
+    assert [node for node in UNSCALABLE if node in plan] == []
 
 
-@pytest.mark.parametrize("name", EXACT)
-def test_on_awkward_tables_with_hot_keys_split(cluster_like, awkward_dir, name, capsys):
-    result, row_count = check(cluster_like, name, awkward_dir)
-    assert row_count > 0
-    result.explain()
-    plan = capsys.readouterr().out
-    assert [node for node in UNSCALABLE if node in plan] == []
+@pytest.fixture(scope="module", params=["realistic", "awkward", "empty"])
+def checks(request, spark, data_root, awkward_dir, empty_dir):
+    """The checks of the selected queries on one set of tables, running side by side."""
+    folder, changes = {
+        "realistic": (str(data_root / "sf0.001"), {}),
+        "awkward": (awkward_dir, CLUSTER_LIKE),
+        "empty": (empty_dir, {}),
+    }[request.param]
+    selected = {
+        item.callspec.params["name"]
+        for item in request.session.items
+        if item.module is request.module and item.callspec.params["checks"] == request.param
+    }
+    with settings(spark, changes), ThreadPoolExecutor(5) as pool:
+        yield {
+            name: pool.submit(check, spark, name, folder, has_rows=folder != empty_dir)
+            for name in sorted(selected)
+        }
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", EXACT)
-def test_on_empty_tables(spark, empty_dir, name):
-    check(spark, name, empty_dir)
+def test_query_equals_its_sql(checks, name):
+    checks[name].result()
