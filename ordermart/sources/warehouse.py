@@ -7,6 +7,7 @@ One job at a time may write a table.
 """
 
 import json
+import secrets
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
@@ -153,7 +154,11 @@ class Warehouse:
         stored = self.read(table, months)
         fresh = incoming.join(stored, list(key), "left_anti")
         padded = stored.limit(0).unionByName(fresh, allowMissingColumns=True)
-        _writer(table, _clustered(table, padded)).mode("append").parquet(self.path(table))
+        # Hadoop commits whatever finished tasks it finds under the attempt's number. With the
+        # default number, that would include those of an append that was killed.
+        attempt = {"mapreduce.job.application.attempt.id": 1 + secrets.randbits(30)}
+        writer = _writer(table, _clustered(table, padded)).options(**attempt)
+        writer.parquet(self.path(table), "append")
 
     def overwrite_batch(self, table: Table, rows: DataFrame, batch_id: int) -> None:
         """Store a micro-batch's rows as a partition of their own, which a replay replaces."""

@@ -79,6 +79,14 @@ def test_appending_skips_stored_keys_and_leaves_files_alone(warehouse, table):
     assert before < data_files(warehouse.location)
 
 
+def test_files_left_by_a_killed_append_are_not_committed_by_the_next(warehouse):
+    warehouse.create(FLAT)
+    unfinished = f"{warehouse.path(FLAT)}/_temporary/0/task_202401010000_0001_m_000000"
+    rows_of(warehouse, ROWS[:1]).write.parquet(unfinished)
+    warehouse.append_new(FLAT, rows_of(warehouse, ROWS[:1]), ["id"])
+    assert stored(warehouse, FLAT) == ROWS[:1]
+
+
 def test_an_older_table_gains_only_the_missing_columns_and_only_once(warehouse):
     older = frame(warehouse.spark, "id STRING, day DATE, note STRING", [("a", JANUARY, "kept")])
     older.write.parquet(warehouse.path(SALES))
