@@ -8,7 +8,6 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordermart.functions.text import strip_space
 from ordermart.operators.facts import DELIVERED, RETURNED
 from ordermart.session import materialize
 
@@ -22,7 +21,7 @@ MAX_ITERATIONS = 15
 def score_returns(headers: DataFrame, lines: DataFrame, split: datetime) -> DataFrame:
     """Learn from delivered and returned orders placed before `split`, and score the later ones."""
     hasher = HashingTF(numFeatures=FEATURES, binary=True, inputCol="traits", outputCol="features")
-    orders = hasher.transform(materialize(_describe_orders(headers, lines)))
+    orders = materialize(hasher.transform(_describe_orders(headers, lines)).drop("traits"))
     past = orders.where(F.col("order_date") < split)
     recent = orders.where(F.col("order_date") >= split)
     if past.select("returned").distinct().count() < 2:
@@ -39,7 +38,7 @@ def score_returns(headers: DataFrame, lines: DataFrame, split: datetime) -> Data
 def _describe_orders(headers: DataFrame, lines: DataFrame) -> DataFrame:
     """Each settled order with its outcome and the traits known when it was placed."""
     # Hashing first bounds the set of an order's categories by the number of features.
-    category = F.pmod(F.hash(F.lower(strip_space("category"))), FEATURES)
+    category = F.pmod(F.hash(F.lower(F.trim("category"))), FEATURES)
     contents = lines.groupBy("order_id").agg(
         F.floor(F.max("discount_pct") / DISCOUNT_STEP).alias("top_discount"),
         F.floor(F.avg("discount_pct") / DISCOUNT_STEP).alias("mean_discount"),

@@ -119,7 +119,7 @@ def priced_lines(headers: DataFrame, rates: Rates = USD_RATES) -> DataFrame:
         "quantity": quantity,
         "unit_price_local": money.or_zero(price),
         "discount_pct": money.or_zero(_amount(item, "discount_pct")),
-        "price_given": _as_text(item["unit_price"]).isNotNull(),
+        "price_given": item["unit_price"].cast("string").isNotNull(),
     }
     return facts.price_lines(
         facts.price_orders(headers, rates)
@@ -209,17 +209,13 @@ def _unwrap(documents: DataFrame, orders_type: str) -> DataFrame:
     )
 
 
-def _as_text(value: Column) -> Column:
-    return F.try_variant_get(value, "$", "STRING")
-
-
 def _amount(owner: Column, name: str) -> Column:
     """An amount, quoted or not; null when it is missing or is no number that can be stored."""
-    return _as_text(owner[name]).try_cast(schemas.AMOUNT_TYPES[name])
+    return owner[name].cast("string").try_cast(schemas.AMOUNT_TYPES[name])
 
 
 def _is_bad(owner: Column, name: str) -> Column:
-    return is_filled(_as_text(owner[name])) & _amount(owner, name).isNull()
+    return _amount(owner, name).isNull() & is_filled(owner[name].cast("string"))
 
 
 def _has_bad_amount(order: Column) -> Column:

@@ -9,7 +9,8 @@ HOT_KEY_ROWS = "spark.ordermart.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 50_000
 MAX_HOT_KEYS = 2_000
 MAX_SALTS = 1_024
-MAX_BROADCAST_KEYS = 200_000
+# About 100 MB as a hash table of business keys.
+MAX_BROADCAST_KEYS = 1_000_000
 # The sample is sized so that a key which is just hot shows up this many times.
 _SIGHTINGS = 100
 

@@ -27,13 +27,14 @@ AMOUNT_TYPES = {
     "shipping_cost": "DECIMAL(16,6)",
 }
 
-# Amounts stay VARIANT until they are checked: that tells absent from null and quoted from bare.
+# Amounts stay text until they are checked, or VARIANT where their default depends on telling
+# absent from null or quoted from bare.
 _EXPORT_LINES = """ARRAY<STRUCT<product_id: STRING, product_name: STRING, category: STRING,
-    quantity: VARIANT, unit_price: VARIANT, unit_price_local: VARIANT, discount_pct: VARIANT>>"""
+    quantity: VARIANT, unit_price: VARIANT, unit_price_local: STRING, discount_pct: STRING>>"""
 EXPORT_ORDER = f"""STRUCT<order_id: STRING, id: STRING, order_date: STRING, created_at: STRING,
     updated_at: STRING, status: STRING, channel: STRING, customer: {CUSTOMER},
     customer_id: STRING, sales_rep: {SALES_REP}, lines: {_EXPORT_LINES},
-    order_lines: {_EXPORT_LINES}, line_items: {_EXPORT_LINES}, shipping_cost: VARIANT,
+    order_lines: {_EXPORT_LINES}, line_items: {_EXPORT_LINES}, shipping_cost: STRING,
     currency: STRING, payment_method: STRING>"""
 EXPORT_METADATA = "STRUCT<source_system: STRING, record_count: BIGINT>"
 

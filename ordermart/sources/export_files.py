@@ -20,6 +20,9 @@ from ordermart.sources.files import Files, listed_files
 
 Reader = DataFrameReader | DataStreamReader
 
+# Spark parses no larger JSON value, and merely reading one could bring an executor down.
+MAX_DOCUMENT_BYTES = 128 << 20
+
 _SUFFIXES = (".json", ".jsonl", ".jsonl.gz")
 _BINARY_FILE = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
 
@@ -46,8 +49,8 @@ def with_part(documents: DataFrame) -> DataFrame:
     return documents.withColumn("part", part).drop("block")
 
 
-def empty_documents(spark: SparkSession, path: str) -> DataFrame:
-    """Files of zero bytes. Spark lists them but never scans them, so they would go unreported."""
+def unread_documents(spark: SparkSession, path: str) -> DataFrame:
+    """Empty and oversized files, which are never read, with an empty body so they get reported."""
     return _unscanned(_whole_files(spark.read, path))
 
 
@@ -58,7 +61,8 @@ def _require(spark: SparkSession, path: str) -> None:
 
 
 def _whole_files(reader: Reader, path: str) -> DataFrame:
-    return reader.load(path, format="binaryFile", schema=_BINARY_FILE, pathGlobFilter="*.json")
+    files = reader.load(path, format="binaryFile", schema=_BINARY_FILE, pathGlobFilter="*.json")
+    return files.where(F.col("length") <= MAX_DOCUMENT_BYTES)
 
 
 def _line_documents(reader: Reader, path: str) -> DataFrame:

@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ordermart.operators.merge import replace_by_key
-from ordermart.session import configure, scratch_dir
+from ordermart.operators.skew import MAX_BROADCAST_KEYS
+from ordermart.session import configure, materialize, scratch_dir
 from ordermart.sources.files import Files
 
 # The partition column: the month as the number YYYYMM, and 0 for rows without a date.
@@ -131,14 +132,11 @@ class Warehouse:
         current, incoming = stored.drop(MONTH), table.conform(rows)
         merged = table.conform(replace_by_key(table.conform(current), incoming, keys))
         if stored.isEmpty():
-            self.overwrite(table, replace_by_key(merged.limit(0), incoming, keys))
+            self.overwrite(table, merged.limit(0).unionByName(incoming, allowMissingColumns=True))
         elif MONTH not in stored.columns or merged.dtypes != current.dtypes:
-            self._rewrite(table, merged)
+            self._rewrite(table, _clustered(table, merged))
         else:
-            touched, emptied = _months_affected(table, stored, incoming, keys)
-            if touched:
-                in_touched = stored.where(_in_months(touched)).drop(MONTH)
-                self._rewrite(table, replace_by_key(in_touched, incoming, keys), emptied)
+            self._replace_in_months(table, stored, incoming, keys)
 
     def append_new(self, table: Table, rows: DataFrame, key: Sequence[str]) -> None:
         """Add the rows whose key is not stored yet, which makes appending safe to repeat.
@@ -176,7 +174,7 @@ class Warehouse:
         widened = table.conform(current).unionByName(wanted, allowMissingColumns=True)
         unpartitioned = table.month_of and MONTH not in stored.columns
         if unpartitioned or dict(widened.dtypes) != dict(current.dtypes):
-            self._rewrite(table, table.conform(widened))
+            self._rewrite(table, _clustered(table, table.conform(widened)))
         return [name for name in widened.columns if name not in current.columns]
 
     def _scan(self, table: Table) -> DataFrame:
@@ -197,23 +195,46 @@ class Warehouse:
         if not self._files.exists(f"{self.path(table)}/[!_.]*"):
             self._store_empty(table, arranged, UNDATED)
 
-    def _rewrite(self, table: Table, rows: DataFrame, emptied: list[int] | None = None) -> None:
-        """Overwrite the whole table, or with `emptied` those months and the months of `rows`."""
+    def _replace_in_months(
+        self, table: Table, stored: DataFrame, incoming: DataFrame, keys: DataFrame
+    ) -> None:
+        """Rewrite the months that gain or lose rows.
+
+        Most incoming keys are new. If the others are few enough to broadcast, the surviving rows
+        stay grouped by month as they are read, and are never shuffled.
+        """
+        located = stored.select(*keys.columns, MONTH).distinct()
+        hits = materialize(located.join(keys, keys.columns, "left_semi"))
+        hits_by_month = dict(hits.groupBy(MONTH).count().collect())
+        months = sorted({*hits_by_month, *months_of(table, incoming)})
+        if not months:
+            return
+        affected, outgoing = stored.where(_in_months(months)), hits.drop(MONTH)
+        if sum(hits_by_month.values()) <= MAX_BROADCAST_KEYS:
+            arranged = replace_by_key(affected, _clustered(table, incoming), F.broadcast(outgoing))
+        else:
+            arranged = _clustered(table, replace_by_key(affected, incoming, outgoing))
+        self._rewrite(table, arranged, months)
+
+    def _rewrite(self, table: Table, arranged: DataFrame, months: list[int] | None = None) -> None:
+        """Overwrite some months, or the whole table, with rows that derive from it."""
         with self._files.working_folder(f"{self.location}/_staging/{table.name}") as staging:
             # These files are read once, so dictionaries would cost more than they save.
-            rows.write.option("parquet.enable.dictionary", "false").parquet(f"{staging}/rows")
-            self._files.write_text(f"{staging}/PENDING", json.dumps({"emptied_months": emptied}))
+            arranged.write.option("parquet.enable.dictionary", "false").parquet(f"{staging}/rows")
+            self._files.write_text(f"{staging}/PENDING", json.dumps({"months": months}))
             self._publish(table, staging)
 
     def _publish(self, table: Table, staging: str) -> None:
-        emptied = json.loads(self._files.read_text(f"{staging}/PENDING"))["emptied_months"]
-        arranged = _clustered(table, self.spark.read.parquet(f"{staging}/rows"))
-        if emptied is None:
+        months = json.loads(self._files.read_text(f"{staging}/PENDING"))["months"]
+        arranged = self.spark.read.parquet(f"{staging}/rows")
+        if months is None:
             self._overwrite_all(table, arranged)
         else:
             writer = _writer(table, arranged).option("partitionOverwriteMode", "dynamic")
             writer.parquet(self.path(table), "overwrite")
-            for month in emptied:
+            # A dynamic overwrite leaves a month alone that has lost its last row.
+            refilled = {row[MONTH] for row in arranged.select(MONTH).distinct().collect()}
+            for month in set(months) - refilled:
                 self._store_empty(table, arranged, month)
         self._files.rename(f"{staging}/PENDING", f"{staging}/PUBLISHED")
 
@@ -229,24 +250,6 @@ def months_of(table: Table, rows: DataFrame) -> list[int]:
     return [row[0] for row in rows.select(table.month()).distinct().collect()]
 
 
-def _months_affected(
-    table: Table, stored: DataFrame, incoming: DataFrame, keys: DataFrame
-) -> tuple[list[int], list[int]]:
-    """The months that a replacement changes, and those of them that it leaves without rows."""
-    marked = stored.join(keys.withColumn("_goes", F.lit(True)), keys.columns, "left")
-    old = marked.select(MONTH, F.isnotnull("_goes"), F.isnull("_goes"))
-    new = incoming.select(table.month(), F.lit(True), F.lit(True))
-    months = (
-        old.union(new)
-        .toDF(MONTH, "changes", "remains")
-        .groupBy(MONTH)
-        .agg(F.bool_or("changes").alias("changes"), F.bool_or("remains").alias("remains"))
-        .where("changes")
-        .collect()
-    )
-    return [row[MONTH] for row in months], [row[MONTH] for row in months if not row.remains]
-
-
 def _in_months(months: Iterable[int]) -> Column:
     return F.col(MONTH).isin(list(months))
 

@@ -10,14 +10,14 @@ from ordermart.functions.money import USD_RATES, Rates
 from ordermart.jobs import load
 from ordermart.operators import exports
 from ordermart.session import run_together
-from ordermart.sources.export_files import empty_documents, stream_documents, with_part
+from ordermart.sources.export_files import unread_documents, stream_documents, with_part
 from ordermart.sources.warehouse import Warehouse
 from ordermart.streaming.runner import CATCH_UP, Pace, start
 
 # Unlike the logs of a batch load, these keep the entries of every micro-batch.
 REJECTED = replace(star.REJECTED_EXPORTS, name="stream_rejected_exports")
 ISSUES = replace(star.DQ_ISSUES, name="stream_dq_issues")
-# Files of zero bytes are in no micro-batch, and are logged under this batch id.
+# Empty and oversized files are in no micro-batch, and are logged under this batch id.
 NO_BATCH = -1
 
 
@@ -37,7 +37,7 @@ def load_exports(
             lambda: load.store_documents(warehouse, parsed, rates),
             lambda: warehouse.overwrite_batch(ISSUES, load.quality_issues(parsed), batch_id),
             lambda: set_aside(parsed, batch_id),
-            lambda: set_aside(exports.parse(empty_documents(spark, landing_dir)), NO_BATCH),
+            lambda: set_aside(exports.parse(unread_documents(spark, landing_dir)), NO_BATCH),
         )
 
     documents = stream_documents(spark, landing_dir, **pace.limits)

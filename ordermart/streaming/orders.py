@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ordermart.functions.dates import month_label, month_start, utc_day
-from ordermart.functions.money import USD_AMOUNT
+from ordermart.functions.money import USD_AMOUNT, USD_RATES, Rates
 from ordermart.functions.text import or_unknown
 from ordermart.operators import feed
 from ordermart.operators.facts import DELIVERED
@@ -52,11 +52,11 @@ def track_order_states(
 
 
 def track_monthly_revenue(
-    warehouse: Warehouse, feed_path: str, pace: Pace = CATCH_UP
+    warehouse: Warehouse, feed_path: str, pace: Pace = CATCH_UP, rates: Rates = USD_RATES
 ) -> StreamingQuery:
     """Keep delivered revenue per month in `live_monthly_revenue`, by each order's last copy."""
     counts = (F.col("status") == DELIVERED) & (F.col("line_count") > 0)
-    contributions = feed.with_totals(stream_feed(warehouse.spark, feed_path, pace)).select(
+    contributions = feed.with_totals(stream_feed(warehouse.spark, feed_path, pace), rates).select(
         "order_id",
         "feed_id",
         month_start("order_date_key").alias("month"),

@@ -104,7 +104,9 @@ def test_all_file_forms_give_the_same_lines(spark, tmp_path):
     assert sorted(found) == [(number, *row) for number in (1, 2, 3, 4) for row in sorted(first)]
 
 
-def test_every_file_is_accounted_for(spark, tmp_path):
+def test_every_file_is_accounted_for(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("ordermart.sources.export_files.MAX_DOCUMENT_BYTES", 100)
+    write_export(tmp_path, "6_oversized.json", [{}] * 50)
     write_export(tmp_path, "7_no text+100%.json", "")
     write_export(tmp_path, "8_ünï+100% ok.json", "[]")
     (tmp_path / "9_latin1.json").write_bytes(b'[{"id": "\xe9"}]')
@@ -112,6 +114,7 @@ def test_every_file_is_accounted_for(spark, tmp_path):
     parsed = exports.parse(read_documents(spark, str(tmp_path)))
     assert in_any_order(tuples(parsed.select("export_id", "file_name", "verdict"))) == [
         (50_000, "unnumbered.json", "accepted"),
+        (6, "6_oversized.json", "unreadable"),
         (7, "7_no text+100%.json", "unreadable"),
         (8, "8_ünï+100% ok.json", "accepted"),
         (9, "9_latin1.json", "unreadable"),

@@ -45,12 +45,15 @@ def test_replacing_removes_all_rows_of_a_key(warehouse, table):
     assert stored(warehouse, table) == []
 
 
-def test_untouched_months_keep_their_files(warehouse):
+@pytest.mark.parametrize("broadcast_limit", [0, 10])
+def test_untouched_months_keep_their_files(warehouse, monkeypatch, broadcast_limit):
+    monkeypatch.setattr("ordermart.sources.warehouse.MAX_BROADCAST_KEYS", broadcast_limit)
     warehouse.overwrite(SALES, rows_of(warehouse, ROWS))
     before = data_files(warehouse.location)
     replace(warehouse, SALES, [("b", FEBRUARY, 9)], "b")
     changed = before ^ data_files(warehouse.location)
     assert {path.parent.name for path in changed} == {"year_month=202402"}
+    assert stored(warehouse, SALES) == [ROWS[0], ("b", FEBRUARY, 9), ROWS[3]]
 
 
 @both_layouts
