@@ -6,6 +6,7 @@ from decimal import Decimal
 import pytest
 
 from ordermart import Warehouse, star
+from ordermart.cli import main
 from ordermart.jobs import dimensions, sync
 from ordermart.jobs.audit import audit_warehouse
 from ordermart.jobs.publish import read_reports
@@ -98,6 +99,13 @@ def test_a_sync_survives_stops_and_moves_its_checkpoint_last(started, tmp_path,
     assert data_files(started.path(star.FACT_SALES)) == facts
 
 
+def test_importing_again_winds_the_checkpoint_back(warehouse, awkward_dir):
+    sync.write_checkpoint(warehouse, sync.Checkpoint(7, at("2025-03-01"), 1))
+    command = ["import", "--tables", awkward_dir, "--as-of", "2025-01-01"]
+    assert main([*command, "--warehouse", warehouse.location]) == 0
+    assert sync.read_checkpoint(warehouse) == sync.Checkpoint(0, START, 90)
+
+
 def test_appending_adds_new_orders_once_despite_a_stop(started, monkeypatch):
     before = data_files(started.location)
     on_orders = stopping(monkeypatch, Warehouse, "append_new", lambda _, t, *a: t is star.ORDERS)
