@@ -8,7 +8,7 @@ from itertools import accumulate, groupby
 import pytest
 from pyspark.sql import functions as F
 
-from ordermart.operators import ordered, ranking, skew
+from ordermart.operators import facts, ordered, ranking, reports, skew
 from tests.support import frame, in_any_order, settings, tuples
 
 COLUMNS = "key STRING, tick INT, value INT"
@@ -110,6 +110,27 @@ def test_a_salted_lookup_spreads_the_hot_key(cluster_like, rows):
     assert max(tasks.values()) < len(rows) / 4
 
 
+def test_the_join_of_an_oversized_order_is_split(cluster_like, capsys):
+    headers = cluster_like.range(5_000).selectExpr(
+        "string(id) AS order_id", "'EUR' AS currency", "0.0 AS shipping_cost", "now() AS order_date"
+    )
+    lines = cluster_like.range(60_000, numPartitions=8).selectExpr(
+        "string(if(id % 3 = 0, 0, id % 5000)) AS order_id",
+        "string(id % 100) AS product_id",
+        *("1.0 AS quantity", "decimal(id) AS unit_price", "0.0 AS discount_pct"),
+    )
+    in_miniature = {
+        "spark.sql.shuffle.partitions": "32",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+    }
+    with settings(cluster_like, in_miniature):
+        revenue = facts.line_facts(headers, lines).groupBy("product_id").agg(reports.revenue())
+        assert len(revenue.collect()) == 100
+        revenue.explain()
+    assert "skew=true" in capsys.readouterr().out
+
+
 def test_hot_keys_beyond_the_fetched_ones_lose_no_rows(cluster_like, rows, monkeypatch):
     table = frame(cluster_like, COLUMNS, rows)
     expected = tuples(ordered.runs(table, ["key"], ["tick"], ["value"]))
