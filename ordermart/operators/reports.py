@@ -16,6 +16,7 @@ from ordermart.functions.dates import calendar_parts, month_label, month_start
 from ordermart.functions.text import or_unknown
 from ordermart.operators.calendar import CALENDAR_LEVELS, subtotals
 from ordermart.operators.ranking import dense_rank
+from ordermart.session import materialize
 
 Reports = Mapping[str, DataFrame]
 
@@ -59,7 +60,7 @@ def top_products(facts: DataFrame, products: DataFrame) -> DataFrame:
         .groupBy("product_id", "product_name")
         .agg(F.sum("revenue").alias("revenue"))
     )
-    return _with_share(named, of=sold).orderBy(F.desc("revenue"), "product_id")
+    return _with_share(named).orderBy(F.desc("revenue"), "product_id")
 
 
 def revenue_by_segment_channel(facts: DataFrame, current_customers: DataFrame) -> DataFrame:
@@ -147,6 +148,8 @@ def stack(reports: Reports) -> DataFrame:
     return stacked.select(*(name for name in layout if name in stacked.columns))
 
 
-def _with_share(rows: DataFrame, of: DataFrame | None = None) -> DataFrame:
-    total = (rows if of is None else of).agg(F.sum("revenue")).scalar()
+def _with_share(sums: DataFrame) -> DataFrame:
+    # Left lazy, the subquery would join the facts a second time, and without splitting hot keys.
+    rows = materialize(sums)
+    total = rows.agg(F.sum("revenue")).scalar()
     return rows.withColumn("pct_share", money.rounded_percent_of(F.col("revenue"), total))

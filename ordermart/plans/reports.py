@@ -91,14 +91,17 @@ def customer_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
 def report_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The total of each of the four reports, reconciled with the monthly one."""
     sales = Sales(spark, data_dir)
-    orders = materialize(sales.delivered_orders.select(*reports.ORDER_INPUT))
+    orders, current, product_report = run_together(
+        spark,
+        lambda: materialize(sales.delivered_orders.select(*reports.ORDER_INPUT)),
+        lambda: materialize(sales.current_customers),
+        lambda: _product_report(sales),
+    )
     panels = {
         "monthly_revenue": reports.monthly_revenue(orders),
-        "top_products": _product_report(sales),
-        "revenue_by_segment_channel": reports.revenue_by_segment_channel(
-            orders, sales.current_customers
-        ),
-        "customer_rank": reports.customer_totals(orders, sales.current_customers),
+        "top_products": product_report,
+        "revenue_by_segment_channel": reports.revenue_by_segment_channel(orders, current),
+        "customer_rank": reports.customer_totals(orders, current),
     }
     return with_doubles(dashboard.report_totals(panels))
 
