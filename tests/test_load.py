@@ -1,6 +1,10 @@
-"""What must hold for the export load and the jobs around it, whatever the batches are."""
+"""What must hold for the export load and the jobs around it, whatever the batches are.
+
+The cut-off and damaged files are made up for the tests.
+"""
 
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 
@@ -94,6 +98,14 @@ def test_a_legacy_warehouse_is_completed_modelled_and_migrated(warehouse, awkwar
     assert facts(warehouse, "fact_sales_id", "order_id")[-1] == (3 * 79 + 1, "new")
 
 
+def test_lines_that_cannot_be_opened_count_as_missing(warehouse, caplog):
+    damaged = Path(warehouse.path(star.ORDER_LINES), "part-0.parquet")
+    damaged.parent.mkdir(parents=True)
+    damaged.write_text("not Parquet")
+    assert dimensions.stored_lines(warehouse) is None
+    assert "Cannot open" in caplog.text
+
+
 def test_a_refresh_that_stopped_can_be_run_again(warehouse, tmp_path, monkeypatch):
     export = write_export(tmp_path, "1.json", sample_orders.exported())
     arguments = (warehouse, export, str(tmp_path / "reports"))
