@@ -62,7 +62,7 @@ def _init(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load JSON exports into the stored orders and facts."""
-    load.load_exports(Warehouse(spark, args.warehouse), args.exports, _rates(args))
+    load.load_exports(Warehouse(spark, args.warehouse), args.exports, _rules(args))
 
 
 def _model(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -82,7 +82,7 @@ def _dashboard(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run init, load, model and report in one go."""
-    refresh.refresh_all(Warehouse(spark, args.warehouse), args.exports, args.reports, _rates(args))
+    refresh.refresh_all(Warehouse(spark, args.warehouse), args.exports, args.reports, _rules(args))
 
 
 def _import(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -148,6 +148,10 @@ def _deliver(rows: DataFrame, args: argparse.Namespace) -> None:
         rows.show(args.rows, truncate=False)
 
 
+def _rules(args: argparse.Namespace) -> load.LoadRules:
+    return load.LoadRules(_rates(args), args.drop_duplicate_lines)
+
+
 def _rates(args: argparse.Namespace) -> Rates:
     return {**USD_RATES, **dict(args.rate)}
 
@@ -170,10 +174,13 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--master", help="Spark master, unless spark-submit sets it")
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    priced, paced, shown = (argparse.ArgumentParser(add_help=False) for _ in range(3))
+    priced, strict, paced, shown = (argparse.ArgumentParser(add_help=False) for _ in range(4))
     priced.add_argument(
         "--rate", type=_rate, action="append", default=[], help="dollars per unit, as in GBP=1.27"
     )
+    strict.add_argument(
+        "--drop-duplicate-lines", action="store_true", help="load an order's repeated lines once"
+    )
     paced.add_argument("--every", help="keep running at this interval, such as '5 minutes'")
     paced.add_argument("--max-files", type=int, help="most files per micro-batch")
     shown.add_argument("--output", help="write the result to this new Parquet folder")
@@ -187,11 +194,11 @@ def _parser() -> argparse.ArgumentParser:
         return command
 
     add("init", _init, "warehouse")
-    add("load", _load, "exports warehouse", priced)
+    add("load", _load, "exports warehouse", priced, strict)
     add("model", _model, "warehouse")
     add("report", _report, "warehouse reports")
     add("dashboard", _dashboard, "reports")
-    add("refresh", _refresh, "exports warehouse reports", priced)
+    add("refresh", _refresh, "exports warehouse reports", priced, strict)
     add("import", _import, "tables warehouse", priced).add_argument(
         "--as-of", type=_instant, required=True, help="when the tables were taken, in ISO 8601"
     )

@@ -1,6 +1,7 @@
 """The load job: from JSON export files to stored orders, lines and sales facts."""
 
 import logging
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,12 +21,24 @@ DELIVERY = ("export_id", "file_name")
 ARRIVAL = (*DELIVERY, "part", "order_pos")
 
 
-def load_exports(warehouse: Warehouse, export_path: str, rates: Rates = USD_RATES) -> None:
+@dataclass(frozen=True)
+class LoadRules:
+    """The choices that a load leaves open."""
+
+    rates: Rates = field(default_factory=lambda: USD_RATES)
+    # Off unless asked for, since an order may well list a product twice on purpose.
+    drop_duplicate_lines: bool = False
+
+
+STANDARD = LoadRules()
+
+
+def load_exports(warehouse: Warehouse, export_path: str, rules: LoadRules = STANDARD) -> None:
     """Load the export files at `export_path`; raise `FileNotFoundError` if it does not exist."""
-    load_documents(warehouse, read_documents(warehouse.spark, export_path), rates)
+    load_documents(warehouse, read_documents(warehouse.spark, export_path), rules)
 
 
-def load_documents(warehouse: Warehouse, documents: DataFrame, rates: Rates = USD_RATES) -> None:
+def load_documents(warehouse: Warehouse, documents: DataFrame, rules: LoadRules = STANDARD) -> None:
     """Check documents, upsert their orders and replace those orders' lines and facts.
 
     Nothing is loaded from a rejected document. It is set aside in `rejected_exports`, which like
@@ -34,7 +47,7 @@ def load_documents(warehouse: Warehouse, documents: DataFrame, rates: Rates = US
     parsed = parse_once(documents)
     run_together(
         warehouse.spark,
-        lambda: store_documents(warehouse, parsed, rates),
+        lambda: store_documents(warehouse, parsed, rules),
         lambda: warehouse.overwrite(star.DQ_ISSUES, quality_issues(parsed)),
         lambda: set_aside_rejected(warehouse, parsed),
     )
@@ -60,13 +73,24 @@ def set_aside_rejected(warehouse: Warehouse, parsed: DataFrame) -> None:
         log.warning("%d export document(s) rejected as %s; see %s", count, verdict, location)
 
 
-def store_documents(warehouse: Warehouse, parsed: DataFrame, rates: Rates = USD_RATES) -> None:
+def store_documents(warehouse: Warehouse, parsed: DataFrame, rules: LoadRules) -> None:
     """Store the last copy of each order, unless the warehouse has it from a later delivery."""
     copies = last_copy(exports.orders(parsed), "order_id", ARRIVAL)
     orders = materialize(_without_stale(copies, warehouse.read(star.ORDERS)))
     headers = orders.drop("line_items", "part", "order_pos")
-    staged = store.stage(warehouse, headers, exports.priced_lines(orders, rates), ARRIVAL)
-    store.replace_orders(warehouse, *staged)
+    priced = exports.priced_lines(orders, rules.rates)
+    staged_orders, staged_lines = store.stage(warehouse, headers, priced, ARRIVAL)
+    if rules.drop_duplicate_lines:
+        staged_lines = _without_duplicates(warehouse, staged_lines)
+    store.replace_orders(warehouse, staged_orders, staged_lines)
+
+
+def _without_duplicates(warehouse: Warehouse, staged_lines: DataFrame) -> DataFrame:
+    """Drop lines that repeat an order's product at the same loaded price, and log them."""
+    lines = staged_lines.withColumn("unit_price", F.col("unit_price_local"))
+    kept = materialize(quality.deduplicate_lines(lines))
+    warehouse.overwrite(star.DQ_DUPLICATE_LINES, quality.duplicate_issues(lines, kept))
+    return kept
 
 
 def _without_stale(copies: DataFrame, stored_orders: DataFrame) -> DataFrame:

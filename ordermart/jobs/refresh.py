@@ -1,18 +1,17 @@
 """Everything in one go, from JSON exports to published reports."""
 
-from ordermart.functions.money import USD_RATES, Rates
 from ordermart.jobs.bootstrap import create_tables
 from ordermart.jobs.dimensions import build_dimensions
-from ordermart.jobs.load import load_exports
+from ordermart.jobs.load import STANDARD, LoadRules, load_exports
 from ordermart.jobs.publish import publish_reports
 from ordermart.sources.warehouse import Warehouse
 
 
 def refresh_all(
-    warehouse: Warehouse, export_path: str, report_dir: str, rates: Rates = USD_RATES
+    warehouse: Warehouse, export_path: str, report_dir: str, rules: LoadRules = STANDARD
 ) -> None:
     """Create, load, model and report. Every stage can be repeated, so after a stop run it again."""
     create_tables(warehouse)
-    load_exports(warehouse, export_path, rates)
+    load_exports(warehouse, export_path, rules)
     build_dimensions(warehouse)
     publish_reports(warehouse, report_dir)

@@ -76,6 +76,7 @@ QUERYABLE = (
     ORDER_LINES_STAGING,
     REJECTED_EXPORTS,
     DQ_ISSUES,
+    DQ_DUPLICATE_LINES,
     DQ_CATEGORY_CONFLICTS,
     SYNC_LOG,
 )

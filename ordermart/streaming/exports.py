@@ -34,7 +34,7 @@ def load_exports(
         parsed = load.parse_once(with_part(documents))
         run_together(
             parsed.sparkSession,
-            lambda: load.store_documents(warehouse, parsed, rates),
+            lambda: load.store_documents(warehouse, parsed, load.LoadRules(rates)),
             lambda: warehouse.overwrite_batch(ISSUES, load.quality_issues(parsed), batch_id),
             lambda: set_aside(parsed, batch_id),
             lambda: set_aside(exports.parse(unread_documents(spark, landing_dir)), NO_BATCH),

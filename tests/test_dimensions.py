@@ -3,6 +3,9 @@
 from datetime import date
 
 from ordermart.operators import customers, products
+from ordermart.operators.customer_merge import mend_intervals
+from ordermart.operators.integrity import interval_faults
+from ordermart.sources.tables import SourceTables
 from tests.support import at, frame, tuples
 
 
@@ -66,3 +69,10 @@ def test_a_version_still_holds_on_the_day_it_expires(spark):
     versions = customers.dim_customer(orders(spark, ("2024-01-01", "A"), ("2024-01-10", "B")))
     held = [tuples(customers.as_of(versions, january(day)), "segment") for day in (9, 10)]
     assert held == [[("A",)], [("B",)]]
+
+
+def test_a_mended_dimension_has_no_overlaps_or_gaps(spark, awkward_dir):
+    legacy = SourceTables(spark, awkward_dir).legacy_customers
+    faulty = "overlap_count + gap_days > 0 OR current_count > 1"
+    assert not interval_faults(legacy).where(faulty).isEmpty()
+    assert tuples(interval_faults(mend_intervals(legacy)).where(faulty)) == []

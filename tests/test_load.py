@@ -126,6 +126,15 @@ def test_the_command_line_takes_further_rates(warehouse, tmp_path):
     assert revenue == [("EUR", Decimal("10.8")), ("GBP", Decimal("12.5"))]
 
 
+def test_repeated_lines_are_dropped_on_request(warehouse, tmp_path):
+    orders = [order("A", "2024-01-01", "x", "y", "x"), order("B", "2024-01-01", "x")]
+    command = ["load", "--exports", write_export(tmp_path, "1.json", orders)]
+    assert main([*command, "--warehouse", warehouse.location, "--drop-duplicate-lines"]) == 0
+    assert facts(warehouse, "order_id", "line_pos") == [("A", 0), ("A", 1), ("B", 0)]
+    logged = tuples(warehouse.read(star.DQ_DUPLICATE_LINES), "detail")
+    assert logged == [("Duplicate line for product x in order A",)]
+
+
 @pytest.mark.parametrize(
     "command",
     [

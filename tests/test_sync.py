@@ -10,7 +10,7 @@ from ordermart.cli import main
 from ordermart.jobs import dimensions, sync
 from ordermart.jobs.audit import audit_warehouse
 from ordermart.jobs.publish import read_reports
-from ordermart.operators import customer_merge, feed, products
+from ordermart.operators import customer_merge, feed, merge, products
 from ordermart.schemas import SOURCE_TABLES
 from ordermart.session import materialize
 from ordermart.sources.tables import SourceTables
@@ -131,3 +131,17 @@ def test_correcting_products_again_changes_nothing(spark, awkward_dir):
     once = products.apply_corrections(products.dim_product(source.lines), corrections)
     twice = products.apply_corrections(once.drop("action"), corrections)
     assert set(tuples(twice, "action")) == {("kept",)}
+
+
+def test_a_partial_upsert_takes_nulls_and_can_be_repeated(spark):
+    columns = "id INT, status STRING, channel STRING"
+    stored = frame(spark, columns, [(1, "Open", "Web"), (2, "Open", "Web")])
+    incoming = frame(spark, columns, [(2, None, "Shop"), (3, "Open", "Shop")])
+    once = merge.upsert(stored, incoming, ["id"], update=["status"])
+    assert tuples(once.orderBy("id")) == [
+        (1, "Open", "Web", "kept"),
+        (2, None, "Web", "updated"),
+        (3, "Open", "Shop", "inserted"),
+    ]
+    twice = merge.upsert(once.drop("action"), incoming, ["id"], update=["status"])
+    assert_same_rows(twice.drop("action"), once.drop("action"))
