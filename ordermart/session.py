@@ -11,6 +11,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+# These cannot be changed once a session runs.
+STARTUP_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Beyond 2,000 partitions Spark averages block sizes, which would hide skew from itself.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Split a skewed join even where that costs the following step a shuffle.
@@ -43,14 +53,8 @@ def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start a session. Without `master`, spark-submit decides where it runs."""
-    builder = (
-        SparkSession.builder.appName("ordermart")
-        .config("spark.ui.enabled", "false")
-        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
-        .config("spark.sql.codegen.cache.maxEntries", "2000")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .config(map=dict(settings or {}))
-    )
+    chosen = STARTUP_SETTINGS | dict(settings or {})
+    builder = SparkSession.builder.appName("ordermart").config(map=chosen)
     if master:
         builder = builder.master(master)
     return configure(builder.getOrCreate())
