@@ -7,7 +7,7 @@ import pytest
 
 from ordermart import Warehouse, star
 from ordermart.cli import main
-from ordermart.jobs import dimensions, sync
+from ordermart.jobs import dimensions, store, sync
 from ordermart.jobs.audit import audit_warehouse
 from ordermart.jobs.publish import read_reports
 from ordermart.operators import customer_merge, feed, merge, products
@@ -99,6 +99,21 @@ def test_a_sync_survives_stops_and_moves_its_checkpoint_last(started, tmp_path,
     assert data_files(started.path(star.FACT_SALES)) == facts
 
 
+def test_a_copy_overtaken_during_a_stop_leaves_no_version(started, tmp_path, monkeypatch):
+    first = copy(1, "N", "2025-01-02", "2025-01-02", "mistyped", "Home", 5)
+    corrected = copy(2, "N", "2025-01-03", "2025-01-02", "cy", "Home", 5)
+
+    def run(*rows):
+        arrived = feed.flatten(frame(started.spark, SOURCE_TABLES["order_feed"], rows))
+        sync.sync(started, arrived, str(tmp_path / "reports"), enrich=False)
+
+    with stopping(monkeypatch, store, "replace_orders"), pytest.raises(Stopped):
+        run(first)
+    run(first, corrected)
+    known = sorted(tuples(started.read(star.DIM_CUSTOMER), "customer_id"))
+    assert known == [("ann",), ("bo",), ("cy",)]
+
+
 def test_importing_again_winds_the_checkpoint_back(warehouse, awkward_dir):
     sync.write_checkpoint(warehouse, sync.Checkpoint(7, at("2025-03-01"), 1))
     command = ["import", "--tables", awkward_dir, "--as-of", "2025-01-01"]
