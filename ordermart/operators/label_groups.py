@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermart.functions.text import UNKNOWN
+from ordermart.operators.components import connected_components
 from ordermart.operators.products import product_categories
 from ordermart.session import materialize
 
@@ -26,41 +27,3 @@ def label_groups(lines: DataFrame) -> DataFrame:
         F.count("*").alias("group_size"),
     )
     return labels.join(groups, "root").drop("root")
-
-
-def connected_components(links: DataFrame) -> DataFrame:
-    """For a graph given as two columns: each `node` with its component's smallest node, `parent`.
-
-    The smallest nodes themselves have no row. This is the alternating large-star and small-star
-    algorithm (Kiveris et al., 2014), whose passes grow with the logarithm of a chain's length.
-    """
-    edges = materialize(_downward(links))
-    while not _only_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)))
-    return edges
-
-
-def _downward(links: DataFrame) -> DataFrame:
-    ends = links.columns
-    edges = links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("parent"))
-    return edges.where("node != parent").distinct()
-
-
-def _large_star(edges: DataFrame) -> DataFrame:
-    """Attach each node's larger neighbours to its smallest neighbour."""
-    lowest = edges.groupBy("node").agg(F.min("parent")).toDF("parent", "lowest")
-    moved = edges.join(lowest, "parent", "left")
-    return moved.select("node", F.coalesce("lowest", "parent").alias("parent"))
-
-
-def _small_star(edges: DataFrame) -> DataFrame:
-    """Attach each node and its smaller neighbours to the smallest of them."""
-    lowest = edges.groupBy("node").agg(F.min("parent").alias("lowest"))
-    return _downward(edges.join(lowest, "node").select("parent", "lowest").union(lowest))
-
-
-def _only_stars(edges: DataFrame) -> bool:
-    """True when every node that has a parent has no other edge."""
-    ends = edges.selectExpr("stack(2, node, true, parent, false) AS (node, is_child)")
-    unsettled = F.bool_or("is_child") & (F.count("*") > 1)
-    return ends.groupBy("node").agg(unsettled.alias("unsettled")).where("unsettled").isEmpty()

@@ -7,7 +7,7 @@ from itertools import combinations, pairwise
 import pytest
 
 from ordermart.operators import baskets
-from ordermart.operators.label_groups import connected_components
+from ordermart.operators.components import connected_components
 from tests.support import frame, tuples
 
 
