@@ -7,15 +7,13 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ordermart.operators import skew
 from ordermart.session import configure, shared_dir
 from ordermart.sources.files import Files
 
 ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
-# Narrow rows up to this number are broadcast; more are joined by a shuffle.
-BROADCAST_ROWS = 1_000_000
-
 Store = Callable[[DataFrame], DataFrame]
 
 
@@ -30,13 +28,17 @@ def row_id() -> Column:
 
 
 def texts(docs: DataFrame, *columns: Column | str) -> DataFrame:
-    """`columns` and the whole text, ready to be handed to Python tasks in small batches."""
-    spark = configure(docs.sparkSession)
-    if spark.conf.get(ARROW_BATCH_BYTES, None) is None:
-        spark.conf.set(ARROW_BATCH_BYTES, "4m")
+    """`columns` and the whole text, ready to be handed to Python tasks."""
+    use_small_batches(docs.sparkSession)
     return docs.select(*columns, whole_text().alias("text"))
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Bound the Arrow batches of long texts by bytes, unless the session's owner has."""
+    if configure(spark).conf.get(ARROW_BATCH_BYTES, None) is None:
+        spark.conf.set(ARROW_BATCH_BYTES, "4m")
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that the session's owner wants a shuffle to have."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -49,17 +51,17 @@ def uniform(*columns: Column | str) -> Column:
 
 def broadcast_if_few(narrow: DataFrame) -> DataFrame:
     """Count a stored table of narrow rows, and mark it for broadcast if it is small enough."""
-    return F.broadcast(narrow) if narrow.count() <= BROADCAST_ROWS else narrow
+    return skew.broadcast_if_few(narrow, narrow.count())
 
 
-def with_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The rows of `docs` whose `row_id` is in the one column of `ids`."""
-    return _join_ids(docs, ids, "left_semi")
+def with_ids(docs: DataFrame, ids: DataFrame, key: Column) -> DataFrame:
+    """The rows of `docs` whose `key` is in the one column of `ids`."""
+    return _join_ids(docs, ids, key, "left_semi")
 
 
-def without_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The rows of `docs` whose `row_id` is not in the one column of `ids`."""
-    return _join_ids(docs, ids, "left_anti")
+def without_ids(docs: DataFrame, ids: DataFrame, key: Column) -> DataFrame:
+    """The rows of `docs` whose `key` is not in the one column of `ids`."""
+    return _join_ids(docs, ids, key, "left_anti")
 
 
 @contextmanager
@@ -84,6 +86,6 @@ def scratch_tables(spark: SparkSession) -> Iterator[Store]:
         yield store
 
 
-def _join_ids(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
+def _join_ids(docs: DataFrame, ids: DataFrame, key: Column, how: str) -> DataFrame:
     listed = broadcast_if_few(ids.toDF("listed_id"))
-    return docs.join(listed, row_id() == listed["listed_id"], how)
+    return docs.join(listed, key == listed["listed_id"], how)

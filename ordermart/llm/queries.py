@@ -6,10 +6,22 @@ them, and `benchmark` (item_id, text), each as `<name>.parquet`.
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermart.llm import bpe, licenses, quality_rules, sharding
+from ordermart.llm import (
+    bpe,
+    decontamination,
+    jaccard_join,
+    licenses,
+    lm_scoring,
+    quality_classifier,
+    quality_rules,
+    sharding,
+    toxicity,
+)
+from ordermart.llm.frames import broadcast_if_few
+from ordermart.llm.sentence_svm import Machine
 from ordermart.session import configure
 
 SHARDS = 8
@@ -26,6 +38,71 @@ def word_vocabulary(tokenizer_dir: str | None = None) -> bpe.Vocabulary:
     return bpe.load_vocabulary(f"{tokenizer_dir or os.environ['TOKENIZER_DIR']}/{VOCABULARY_FILE}")
 
 
+def labelled_documents(spark: SparkSession, folder: str, label: str) -> DataFrame:
+    """The documents that have this label: `doc_id`, `text`, `lang` and the label."""
+    labels = read_table(spark, folder, "labels").select("doc_id", label).dropna()
+    documents = read_table(spark, folder, "documents").select("doc_id", "text", "lang")
+    return documents.join(broadcast_if_few(labels), "doc_id")
+
+
+def trusted_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents that are labelled as of good quality."""
+    return labelled_documents(spark, folder, "quality").where("quality = 1")
+
+
+def fold() -> Column:
+    """Which of five folds a document is in; one without an id is in none."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5, F.lit(-1))
+
+
+def toxicity_machine(spark: SparkSession, folder: str) -> Machine:
+    """The toxicity model, fitted on the labels outside fold 0."""
+    return toxicity.fit_toxicity(labelled_documents(spark, folder, "toxic").where(fold() != 0))
+
+
+def perplexity_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's perplexity under a model of the good documents, and whether it is kept."""
+    documents, trusted = read_table(spark, folder, "documents"), trusted_documents(spark, folder)
+    return quality_classifier.classify_quality(documents, trusted).drop("fingerprint")
+
+
+def similarity_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's group under links of Jaccard similarity 0.9 on three-word shingles."""
+    documents = read_table(spark, folder, "documents")
+    return jaccard_join.jaccard_components(documents, width=3, threshold=0.9)
+
+
+def contamination_flags(spark: SparkSession, folder: str) -> DataFrame:
+    """For every document, whether and which benchmark items have leaked into it."""
+    documents, items = (read_table(spark, folder, name) for name in ("documents", "benchmark"))
+    return decontamination.flag_contamination(documents, items)
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's toxicity. The labels of the `held_out` fold were not learned from."""
+    documents, machine = read_table(spark, folder, "documents"), toxicity_machine(spark, folder)
+    scored = toxicity.score_toxicity(documents, machine)
+    return scored.select("doc_id", (fold() == 0).alias("held_out"), "score", "predicted")
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's log probability by context mixing and by unigrams, with a fold held out."""
+    documents, held_out = read_table(spark, folder, "documents"), fold() == 1
+    training = documents.where(~held_out)
+    baseline = lm_scoring.unigram_scores(documents, training)
+    mixed = lm_scoring.mixing_scores(documents, lm_scoring.fit_mixing_model(training))
+    return mixed.join(baseline, "row_id").select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        "train_tokens",
+        "base_score",
+        "score",
+        "bits_per_byte",
+    )
+
+
 def balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's place in eight shards of near-equal bytes, with a checksum of its text."""
     manifest = read_table(spark, folder, "documents").select(
