@@ -33,6 +33,7 @@ MAX_TOXIC_SENTENCES = 2_000
 CLEAN_SENTENCES_PER_PASS = 1_500
 MINING_PASSES = 2
 COST = 10.0
+ALLOWANCES = np.linspace(0, 1, 21)
 
 
 class Sentences(NamedTuple):
@@ -49,11 +50,17 @@ class Sentences(NamedTuple):
 
 
 class Machine(NamedTuple):
-    """A sentence's margin is `bias` plus its kernels with the `landmarks` times `coefficients`."""
+    """A sentence's margin is `bias` plus its kernels with the `landmarks` times `coefficients`.
+
+    A text's margin is the sum of its sentences' positive margins, or else the highest, less
+    `allowance` times the logarithm of their number. The allowance is 0 unless the labels show that
+    long clean texts hold an offending word now and then.
+    """
 
     landmarks: list[str]
     coefficients: np.ndarray
     bias: float
+    allowance: float = 0.0
 
 
 def split_sentences(texts: pa.Array) -> Sentences:
@@ -76,13 +83,12 @@ def split_sentences(texts: pa.Array) -> Sentences:
     return Sentences(words, entries.astype(np.int32), bounds, raw.rows[opens])
 
 
-def worst_margins(texts: pa.Array, machine: Machine, landmarks: Landmarks) -> np.ndarray:
-    """For each text the highest margin of its sentences, and at least that of an empty one."""
+def text_margins(texts: pa.Array, machine: Machine, landmarks: Landmarks) -> np.ndarray:
+    """The margin of each text. That of an empty one is the bias."""
     sentences = split_sentences(texts)
     sums = sentences.sums(landmarks.weigh(sentences.words, machine.coefficients))
-    highest = np.zeros(len(texts))
-    np.maximum.at(highest, sentences.rows, sums)
-    return highest + machine.bias
+    evidence, length = _pool(sentences.rows, sums, machine.bias, len(texts))
+    return evidence - machine.allowance * length
 
 
 def train(texts: pa.Array, toxic: np.ndarray, n_landmarks: int) -> Machine:
@@ -107,13 +113,24 @@ def train(texts: pa.Array, toxic: np.ndarray, n_landmarks: int) -> Machine:
     toxic_rows = np.vstack([_kernels(sentences, positives, landmarks), disguised]) @ whitening
     negatives = random.permutation(clean)[:CLEAN_SENTENCES_PER_PASS]
     hardness = np.maximum.reduceat(likeness[sentences.codes], sentences.bounds[:-1])
-    for passes_left in range(MINING_PASSES, -1, -1):
+    for _ in range(MINING_PASSES):
         negatives = np.union1d(negatives, _highest(clean, hardness, CLEAN_SENTENCES_PER_PASS))
         weights, bias = _solve(toxic_rows, _kernels(sentences, negatives, landmarks) @ whitening)
         coefficients = (whitening @ weights).astype(np.float32)
-        if passes_left:
-            hardness = sentences.sums(landmarks.weigh(sentences.words, coefficients))
-    return Machine(landmarks.words, coefficients, bias)
+        hardness = sentences.sums(landmarks.weigh(sentences.words, coefficients))
+
+    evidence, length = _pool(sentences.rows, hardness, bias, len(texts))
+    errors = [np.sum((evidence >= allowance * length) != toxic) for allowance in ALLOWANCES]
+    return Machine(landmarks.words, coefficients, bias, float(ALLOWANCES[np.argmin(errors)]))
+
+
+def _pool(rows: np.ndarray, sums: np.ndarray, bias: float, n_texts: int) -> tuple[np.ndarray, ...]:
+    """Per text: the evidence of its sentences, and the logarithm of their number."""
+    highest = np.zeros(n_texts)
+    np.maximum.at(highest, rows, sums)
+    offences = np.bincount(rows, np.maximum(sums + bias, 0), n_texts)
+    length = np.log(np.maximum(np.bincount(rows, minlength=n_texts), 1))
+    return np.where(offences > 0, offences, highest + bias), length
 
 
 def _toxic_sentences(sentences: Sentences, toxic: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -153,7 +170,9 @@ def _telling_odds(sentences: Sentences, toxic: np.ndarray) -> np.ndarray:
     owner = np.repeat(np.arange(len(n_toxic)), [len(word) + 2 for word in sentences.words])
     inside = owner[: len(runs)] == owner[TELLING_RUN - 1 :]
     owner, runs = owner[: len(runs)][inside], np.unique(runs[inside], return_inverse=True)[1]
-    by_run = odds(np.bincount(runs, n_toxic[owner]), np.bincount(runs, n_clean[owner]))
+    # A word has three votes at most, so a run tells only if many words share it, as a stem does.
+    votes = 3 / np.maximum(n_toxic + n_clean, 3)
+    by_run = odds(*(np.bincount(runs, (n * votes)[owner]) for n in (n_toxic, n_clean)))
     by_word = odds(n_toxic, n_clean)
     np.maximum.at(by_word, owner, by_run[runs])
     return by_word

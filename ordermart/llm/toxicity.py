@@ -44,9 +44,9 @@ def fit_toxicity(
 
 
 def toxicity_score(machine: Machine) -> Column:
-    """The score of the column `text`, from 0 to 1: that of its worst sentence. Toxic is from 0.5.
+    """The score of the column `text`, from 0 to 1, by its worst sentences. Toxic is from 0.5.
 
-    A null text is empty and gets the lowest score. Texts of any length are read whole.
+    A null text is empty, which scores near 0. Texts of any length are read whole.
     """
 
     @F.arrow_udf("double")
@@ -54,7 +54,7 @@ def toxicity_score(machine: Machine) -> Column:
         landmarks = Landmarks(machine.landmarks)
         batches = (pa.record_batch({"text": column}) for column in columns)
         for block in text_blocks(batches, BLOCK_BYTES):
-            margins = sentence_svm.worst_margins(block["text"], machine, landmarks)
+            margins = sentence_svm.text_margins(block["text"], machine, landmarks)
             yield pa.array(0.5 + 0.5 * np.tanh(STEEPNESS / 2 * margins))
 
     return score(whole_text())
