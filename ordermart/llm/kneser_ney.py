@@ -74,6 +74,10 @@ def perplexities(docs: DataFrame, model: Model, text_bytes: int) -> DataFrame:
         keys = [extend_hash(HASH_SEED, tokens)]
         for n in range(1, order):
             keys.append(extend_hash(keys[-1][:-1], tokens[n:]))
+        # Only the last START of a text is the context of anything.
+        padding = np.append((tokens[:-1] == START) & (tokens[1:] == START), False)
+        for n, of_order in enumerate(keys):
+            of_order[padding[n:]] = 0
         masked = np.concatenate(keys) & np.int64(KEY_MASK).view(np.uint64)
         return lengths - (order - 1), np.concatenate([rows[n:] for n in range(order)]), masked
 

@@ -35,6 +35,9 @@ MINING_PASSES = 2
 COST = 10.0
 ALLOWANCES = np.linspace(0, 1, 21)
 
+# The bias is fixed, so that a sentence which resembles nothing in the training text is clean.
+BIAS = -1.0
+
 
 class Sentences(NamedTuple):
     """Sentence `i`, of text `rows[i]`, has the words `codes[bounds[i]:bounds[i + 1]]`, once each."""
@@ -50,7 +53,7 @@ class Sentences(NamedTuple):
 
 
 class Machine(NamedTuple):
-    """A sentence's margin is `bias` plus its kernels with the `landmarks` times `coefficients`.
+    """A sentence's margin is `BIAS` plus its kernels with the `landmarks` times `coefficients`.
 
     A text's margin is the sum of its sentences' positive margins, or else the highest, less
     `allowance` times the logarithm of their number. The allowance is 0 unless the labels show that
@@ -59,7 +62,6 @@ class Machine(NamedTuple):
 
     landmarks: list[str]
     coefficients: np.ndarray
-    bias: float
     allowance: float = 0.0
 
 
@@ -87,7 +89,7 @@ def text_margins(texts: pa.Array, machine: Machine, landmarks: Landmarks) -> np.
     """The margin of each text. That of an empty one is the bias."""
     sentences = split_sentences(texts)
     sums = sentences.sums(landmarks.weigh(sentences.words, machine.coefficients))
-    evidence, length = _pool(sentences.rows, sums, machine.bias, len(texts))
+    evidence, length = _pool(sentences.rows, sums, len(texts))
     return evidence - machine.allowance * length
 
 
@@ -96,7 +98,7 @@ def train(texts: pa.Array, toxic: np.ndarray, n_landmarks: int) -> Machine:
     sentences = split_sentences(texts)
     in_toxic = toxic[sentences.rows]
     if in_toxic.all() or not in_toxic.any():
-        return Machine([], np.empty(0, np.float32), -1.0)
+        return Machine([], np.empty(0, np.float32))
     random = np.random.default_rng(0)
     positives, culprits, ranked = _toxic_sentences(sentences, toxic)
     clean = np.flatnonzero(~in_toxic)
@@ -115,22 +117,22 @@ def train(texts: pa.Array, toxic: np.ndarray, n_landmarks: int) -> Machine:
     hardness = np.maximum.reduceat(likeness[sentences.codes], sentences.bounds[:-1])
     for _ in range(MINING_PASSES):
         negatives = np.union1d(negatives, _highest(clean, hardness, CLEAN_SENTENCES_PER_PASS))
-        weights, bias = _solve(toxic_rows, _kernels(sentences, negatives, landmarks) @ whitening)
+        weights = _solve(toxic_rows, _kernels(sentences, negatives, landmarks) @ whitening)
         coefficients = (whitening @ weights).astype(np.float32)
         hardness = sentences.sums(landmarks.weigh(sentences.words, coefficients))
 
-    evidence, length = _pool(sentences.rows, hardness, bias, len(texts))
+    evidence, length = _pool(sentences.rows, hardness, len(texts))
     errors = [np.sum((evidence >= allowance * length) != toxic) for allowance in ALLOWANCES]
-    return Machine(landmarks.words, coefficients, bias, float(ALLOWANCES[np.argmin(errors)]))
+    return Machine(landmarks.words, coefficients, float(ALLOWANCES[np.argmin(errors)]))
 
 
-def _pool(rows: np.ndarray, sums: np.ndarray, bias: float, n_texts: int) -> tuple[np.ndarray, ...]:
+def _pool(rows: np.ndarray, sums: np.ndarray, n_texts: int) -> tuple[np.ndarray, ...]:
     """Per text: the evidence of its sentences, and the logarithm of their number."""
     highest = np.zeros(n_texts)
     np.maximum.at(highest, rows, sums)
-    offences = np.bincount(rows, np.maximum(sums + bias, 0), n_texts)
+    offences = np.bincount(rows, np.maximum(sums + BIAS, 0), n_texts)
     length = np.log(np.maximum(np.bincount(rows, minlength=n_texts), 1))
-    return np.where(offences > 0, offences, highest + bias), length
+    return np.where(offences > 0, offences, highest + BIAS), length
 
 
 def _toxic_sentences(sentences: Sentences, toxic: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -195,23 +197,24 @@ def _whitening(gram: np.ndarray) -> np.ndarray:
     return (vectors[:, solid] / np.sqrt(values[solid])).astype(np.float32)
 
 
-def _solve(toxic_rows: np.ndarray, clean_rows: np.ndarray) -> tuple[np.ndarray, float]:
-    """Weights and bias under the squared hinge loss, by Newton steps (Keerthi and DeCoste 2005)."""
-    signs = np.repeat(np.float32([1, -1]), [len(toxic_rows), len(clean_rows)])
-    signed = np.column_stack([np.vstack([toxic_rows, -clean_rows]), signs])
+def _solve(toxic_rows: np.ndarray, clean_rows: np.ndarray) -> np.ndarray:
+    """The weights under the squared hinge loss, by Newton steps (Keerthi and DeCoste 2005)."""
+    signed = np.vstack([toxic_rows, -clean_rows])
+    needed = np.repeat(np.float32([1 - BIAS, 1 + BIAS]), [len(toxic_rows), len(clean_rows)])
 
     def loss(weights: np.ndarray) -> float:
-        return weights @ weights + COST * np.square(np.maximum(1 - signed @ weights, 0)).sum()
+        return weights @ weights + COST * np.square(np.maximum(needed - signed @ weights, 0)).sum()
 
     weights = np.zeros(signed.shape[1], np.float32)
     for _ in range(50):
-        support = signed[signed @ weights < 1]
+        inside = signed @ weights <= needed
+        support = signed[inside]
         curvature = support.T @ support + np.eye(len(weights)) / COST
-        step = np.linalg.solve(curvature, support.sum(axis=0)).astype(np.float32) - weights
+        step = np.linalg.solve(curvature, needed[inside] @ support).astype(np.float32) - weights
         before, weights = loss(weights), min((weights + step / 2**k for k in range(8)), key=loss)
         if loss(weights) > 0.999 * before:
             break
-    return weights[:-1], float(weights[-1])
+    return weights
 
 
 def _positions(sentences: Sentences, chosen: np.ndarray) -> np.ndarray:
