@@ -1,6 +1,7 @@
 """Products that are bought together: pairs, and bundles of any size."""
 
 import math
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, Window
@@ -40,12 +41,14 @@ def product_pairs(
     return pairs.select(*PAIR, "pair_orders", "orders_a", "orders_b", lift.alias("lift"))
 
 
-def frequent_bundles(items: DataFrame, one_in: int = 1_000, min_orders: int = 5) -> DataFrame:
+def frequent_bundles(
+    items: DataFrame, one_in: int = 1_000, min_orders: int = 5, ordinary_size: int = ORDINARY_BASKET
+) -> DataFrame:
     """All sets of two or more products found in one of `one_in` baskets, and in `min_orders`.
 
     Sets grow by one product per pass, and only out of frequent sets. The first pass leaves at most
-    `one_in` times the mean basket size in products, which bounds the work on any one basket.
-    MLlib's FP-growth is no option: its trees overflow the stack on a basket of that size.
+    `one_in` times the mean basket size in products, which bounds any one basket, and large baskets
+    are paired up in tiles. MLlib's FP-growth is no option: its trees overflow the stack on them.
     """
     threshold = max(math.ceil(items.select("order_id").distinct().count() / one_in), min_orders)
     bundle = ["prefix", "product_id"]
@@ -62,7 +65,7 @@ def frequent_bundles(items: DataFrame, one_in: int = 1_000, min_orders: int = 5)
             .agg(F.collect_list("product_id").alias("products"))
             .where("size(products) > 1")
         )
-        seen = _pairs_between(extensions, "products", "products", "order_id", "prefix").select(
+        seen = _extend(extensions, ordinary_size).select(
             "order_id",
             F.array_append("prefix", F.col("product_a")).alias("prefix"),
             F.col("product_b").alias("product_id"),
@@ -76,6 +79,17 @@ def frequent_bundles(items: DataFrame, one_in: int = 1_000, min_orders: int = 5)
     )
 
 
+def _extend(extensions: DataFrame, ordinary_size: int) -> DataFrame:
+    """The pairs among the `products` that extend one prefix in one basket."""
+    basket, size = ("order_id", "prefix"), F.size("products")
+    pairs = _pairs_between(extensions.where(size <= ordinary_size), "products", "products", *basket)
+    large = extensions.where(size > ordinary_size)
+    if large.isEmpty():
+        return pairs
+    members = large.select(*basket, size.alias("size"), F.explode("products").alias("product_id"))
+    return pairs.union(tiled_pairs(members, ordinary_size, basket))
+
+
 def _count_around_oversized(
     items: DataFrame, oversized: DataFrame, min_orders: int, ordinary_size: int
 ) -> DataFrame:
@@ -96,7 +110,7 @@ def _count_around_oversized(
     )
     taking_part = large.join(sat_out, sat_out.columns, "left_anti")
     ordinary = _ordinary_pairs(sized.where("size IS NULL"))
-    seen = materialize(_count_pairs(ordinary.union(_tiled_pairs(taking_part, ordinary_size))))
+    seen = materialize(_count_pairs(ordinary.union(tiled_pairs(taking_part, ordinary_size))))
 
     def missed_by(absent: str, partner: str) -> DataFrame:
         probes = seen.join(sat_out.withColumnRenamed("product_id", absent), absent)
@@ -110,19 +124,25 @@ def _count_around_oversized(
 
 def _ordinary_pairs(items: DataFrame) -> DataFrame:
     baskets = items.groupBy("order_id").agg(F.collect_list("product_id").alias("products"))
-    return _pairs_between(baskets, "products", "products")
+    return _pairs_between(baskets, "products", "products", "order_id")
 
 
-def _tiled_pairs(items: DataFrame, tile_size: int) -> DataFrame:
-    """Pairs of large baskets, which are cut into tiles so that no task holds a whole one."""
+def tiled_pairs(
+    items: DataFrame, tile_size: int, basket: Sequence[str] = ("order_id",)
+) -> DataFrame:
+    """The pairs of large baskets of a given `size`, cut into tiles that many tasks pair up."""
     tiles = (
         items.withColumn("tiles", F.ceil(F.col("size") / tile_size))
-        .groupBy("order_id", "tiles", F.pmod(F.xxhash64("product_id"), "tiles").alias("tile"))
+        .groupBy(*basket, "tiles", F.pmod(F.xxhash64("product_id"), "tiles").alias("tile"))
         .agg(F.collect_list("product_id").alias("products"))
     )
-    every_tile = F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)).alias("tile")
-    partners = tiles.select("order_id", F.col("products").alias("partners"), every_tile)
-    return _pairs_between(tiles.join(partners, ["order_id", "tile"]), "products", "partners")
+    # Tiles are tiny until they are exploded, so adaptive execution would put them in one task.
+    tasks = int(items.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    every_tile, cell = F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)), [*basket, "x", "y"]
+    across = tiles.select(*basket, "tile", every_tile, "products").toDF(*cell, "products")
+    down = tiles.select(*basket, every_tile, "tile", "products").toDF(*cell, "partners")
+    grid = across.repartition(tasks, *cell).join(down.repartition(tasks, *cell), cell)
+    return _pairs_between(grid, "products", "partners", *basket)
 
 
 def _pairs_between(rows: DataFrame, left: str, right: str, *carried: str) -> DataFrame:

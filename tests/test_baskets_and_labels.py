@@ -5,6 +5,7 @@ from collections import Counter
 from itertools import combinations, pairwise
 
 import pytest
+from pyspark.sql import functions as F
 
 from ordermart.operators import baskets
 from ordermart.operators.components import connected_components
@@ -41,10 +42,19 @@ def test_a_basket_of_the_whole_catalogue_is_not_paired_up(spark):
     assert tuples(pairs) == [("P1", "P2", 3, 3, 3, 1.0)]
 
 
-def test_bundles_of_every_size(spark):
+def test_the_pairs_of_one_large_basket_come_from_many_tasks(spark):
+    assert spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled") == "true"
+    basket = items(spark, [[f"P{n}" for n in range(3_000)]]).withColumn("size", F.lit(3_000))
+    pairs = baskets.tiled_pairs(basket, baskets.ORDINARY_BASKET)
+    per_task = [count for _, count in tuples(pairs.groupBy(F.spark_partition_id()).count())]
+    assert sum(per_task) == 3_000 * 2_999 // 2 and max(per_task) < sum(per_task) / 3
+
+
+@pytest.mark.parametrize("ordinary_size", [3, 400])
+def test_bundles_of_every_size(spark, ordinary_size):
     orders = random_orders([1, 2, 4, 6, 8] * 6, catalogue=9) + [["rare", "P1"]]
-    bundles = tuples(baskets.frequent_bundles(items(spark, orders), min_orders=3))
-    found = {tuple(products): count for products, _, count in bundles}
+    bundles = baskets.frequent_bundles(items(spark, orders), 1_000, 3, ordinary_size)
+    found = {tuple(products): count for products, _, count in tuples(bundles)}
     assert found == subsets(orders, range(2, 9), 3)
 
 
