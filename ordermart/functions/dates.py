@@ -7,24 +7,22 @@ from ordermart.functions.text import filled_or
 
 SECONDS_PER_DAY = 86_400
 
-# Groups: date, hours and minutes, seconds, offset.
+# Groups: year, month, day, hours, minutes, seconds, fraction, offset. Separators are optional.
 _ISO_8601 = (
-    r"\A(\d{4}-\d\d-\d\d)"
-    r"(?:[T ](\d\d:\d\d)(:\d\d(?:\.\d+)?)?(Z|[+-]\d\d(?::?\d\d)?)?)?\z"
+    r"\A(\d{4})-?(\d\d)-?(\d\d)"
+    r"(?:[T ](\d\d)(?::?(\d\d)(?::?(\d\d)(?:[.,](\d+))?)?)?(Z|[+-]\d\d(?::?\d\d)?)?)?\z"
 )
 
 
 def parse_timestamp(text: Column | str) -> Column:
     """Read ISO 8601 text: no offset means UTC, no time means midnight, other text is null."""
-    date, minutes, seconds, offset = (F.regexp_extract(text, _ISO_8601, n) for n in range(1, 5))
-    complete = F.concat(
-        F.nullif(date, F.lit("")),
-        F.lit("T"),
-        filled_or(minutes, F.lit("00:00")),
-        filled_or(seconds, F.lit(":00")),
-        filled_or(offset, F.lit("Z")),
-    )
-    return complete.try_cast("timestamp")
+
+    def part(number: int, default: str = "00") -> Column:
+        return filled_or(F.regexp_extract(text, _ISO_8601, number), F.lit(default))
+
+    day = F.concat_ws("-", part(1), part(2), part(3))
+    time = F.concat_ws(":", part(4), part(5), part(6))
+    return F.concat(day, F.lit("T"), time, F.lit("."), part(7), part(8, "Z")).try_cast("timestamp")
 
 
 def utc_day(instant: Column | str) -> Column:
