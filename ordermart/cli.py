@@ -5,21 +5,35 @@ import inspect
 import logging
 import sys
 from collections.abc import Callable, Sequence
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 from decimal import Decimal, InvalidOperation
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ordermart import star
 from ordermart.functions.money import USD_RATES, Rates
-from ordermart.jobs import bootstrap, dashboard, dimensions, load, publish, refresh, sync
+from ordermart.jobs import (
+    bootstrap,
+    daily_load,
+    dashboard,
+    dimensions,
+    fact_history,
+    load,
+    merges,
+    publish,
+    refresh,
+    sync,
+)
 from ordermart.jobs.audit import audit_warehouse
+from ordermart.jobs.dimensions import StaleModelError
+from ordermart.jobs.model_updates import update_model
 from ordermart.plans.catalog import named_queries
 from ordermart.plans.output import with_doubles
 from ordermart.session import build_session
 from ordermart.sources.csv_files import ReportFormatError
+from ordermart.sources.files import Files
 from ordermart.sources.tables import SourceTables, read_feed
-from ordermart.sources.warehouse import TableInFluxError, Warehouse
+from ordermart.sources.warehouse import Table, TableInFluxError, Warehouse
 from ordermart.streaming import customers, exports, orders, quality
 from ordermart.streaming.runner import Pace
 
@@ -34,6 +48,16 @@ FEED_STREAMS = {
     "segment-checks": customers.check_segments,
 }
 
+# The tables that jobs merge into, and that therefore gather revisions.
+REVISED_TABLES = (
+    *star.QUERYABLE,
+    orders.ORDER_STATES,
+    orders.ORDER_REVENUE,
+    orders.STATUS_WINDOWS,
+    quality.FEED_QUALITY,
+    customers.SEGMENT_HISTORY,
+)
+
 _PATHS = {
     "warehouse": "folder of the warehouse tables",
     "exports": "JSON export file, or folder of them",
@@ -50,7 +74,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("ordermart").setLevel(logging.INFO)
     try:
         return args.run(SparkSession.getActiveSession() or build_session(args.master), args) or 0
-    except (FileNotFoundError, ReportFormatError, TableInFluxError) as problem:
+    except (FileNotFoundError, ReportFormatError, StaleModelError, TableInFluxError) as problem:
         print(f"ordermart: {problem}", file=sys.stderr)
         return 1
 
@@ -67,7 +91,24 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _model(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rebuild the dimensions and the enriched facts."""
-    dimensions.build_dimensions(_existing(spark, args))
+    dimensions.build_dimensions(_existing(spark, args, recover=True), args.geography)
+
+
+def _update_model(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Update the dimensions and the enriched facts for just what loads have changed."""
+    update_model(_existing(spark, args, recover=True))
+
+
+def _add_geography(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Add region, city and country to the customer history and re-key the enriched facts."""
+    dimensions.add_geography(_existing(spark, args, recover=True))
+
+
+def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Fold the revisions that merges have appended into their tables."""
+    warehouse = Warehouse(spark, Files(spark).require(args.warehouse))
+    for table in REVISED_TABLES:
+        warehouse.compact(table)
 
 
 def _report(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -75,6 +116,11 @@ def _report(spark: SparkSession, args: argparse.Namespace) -> None:
     publish.publish_reports(_existing(spark, args), args.reports)
 
 
+def _history_report(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Publish revenue by the segment at sale time, the customers of a day and the drill-down."""
+    publish.publish_history_reports(_existing(spark, args), args.as_of, args.reports)
+
+
 def _dashboard(spark: SparkSession, args: argparse.Namespace) -> None:
     """Derive the dashboard's data from the published reports."""
     with_doubles(dashboard.refresh_dashboard(spark, args.reports)).show(truncate=False)
@@ -94,7 +140,57 @@ def _import(spark: SparkSession, args: argparse.Namespace) -> None:
 def _sync(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge the orders changed since the checkpoint and republish the reports."""
     warehouse, copies = Warehouse(spark, args.warehouse), read_feed(spark, args.feed)
-    sync.sync(warehouse, copies, args.reports, _rates(args), enrich=not args.no_enrich)
+    sync.sync(warehouse, copies, args.reports, _rates(args))
+
+
+def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Repair the orders that arrived behind the checkpoint or without an update time."""
+    _deliver(sync.backfill(*_batch(spark, args), args.reports, _rates(args)), args)
+
+
+def _load_feed(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Apply the feed's new days, skip stale copies, and enter each day in the ledger."""
+    daily_load.load_deliveries(*_batch(spark, args), _rates(args))
+
+
+def _merge(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Upsert facts line by line, version customers and correct products."""
+    merges.merge_batch(*_batch(spark, args), args.only or merges.STAR_MERGES, _rates(args))
+
+
+def _upsert_orders(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Store the last copy of each order as its header, and nothing else."""
+    merges.upsert_orders(*_batch(spark, args))
+
+
+def _reload_facts(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Replace the facts of resent orders, migrating an older fact table on the way."""
+    merges.reload_facts(*_batch(spark, args), _rates(args))
+
+
+def _repair_customers(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Upsert the headers and rebuild the versions of their customers."""
+    _deliver(merges.repair_customers(*_batch(spark, args)), args)
+
+
+def _restate(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Reload the facts, republish the monthly report and show how each month changed."""
+    _deliver(merges.restate_monthly_report(*_batch(spark, args), args.reports, _rates(args)), args)
+
+
+def _record_history(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Add the feed's copies to the fact history, which --tables starts if there is none."""
+    warehouse, copies = Warehouse(spark, args.warehouse), read_feed(spark, args.feed)
+    if args.tables and not warehouse.exists(star.ORDER_VERSIONS):
+        source = SourceTables(spark, args.tables)
+        fact_history.start_history(warehouse, source.headers, source.lines, _rates(args))
+    fact_history.record_deliveries(warehouse, copies, _rates(args))
+
+
+def _facts_after(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Give the facts as they stood after a day's delivery."""
+    warehouse = _existing(spark, args, table=star.ORDER_VERSIONS)
+    _deliver(fact_history.facts_after(warehouse, args.day), args)
 
 
 def _append(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -113,7 +209,8 @@ def _audit(spark: SparkSession, args: argparse.Namespace) -> int:
 def _watch_exports(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load JSON exports as they land in a folder."""
     warehouse, pace = Warehouse(spark, args.warehouse), Pace(args.every, args.max_files)
-    exports.load_exports(warehouse, args.exports, pace, _rates(args)).awaitTermination()
+    rules = load.LoadRules(_rates(args), numbering=args.numbering)
+    exports.load_exports(warehouse, args.exports, pace, rules).awaitTermination()
 
 
 def _watch_feed(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -133,14 +230,23 @@ def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
     _deliver(spark.sql(args.statement), args)
 
 
-def _existing(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
+def _existing(
+    spark: SparkSession,
+    args: argparse.Namespace,
+    recover: bool = False,
+    table: Table = star.FACT_SALES,
+) -> Warehouse:
     """A mistyped location must not pass for an empty warehouse and blank the reports."""
-    warehouse = Warehouse(spark, args.warehouse, recover=False)
-    if not warehouse.exists(star.FACT_SALES):
-        raise FileNotFoundError(f"No warehouse at {warehouse.location}")
+    warehouse = Warehouse(spark, args.warehouse, recover)
+    if not warehouse.exists(table):
+        raise FileNotFoundError(f"No warehouse with {table.name} at {warehouse.location}")
     return warehouse
 
 
+def _batch(spark: SparkSession, args: argparse.Namespace) -> tuple[Warehouse, DataFrame]:
+    return Warehouse(spark, Files(spark).require(args.warehouse)), read_feed(spark, args.feed)
+
+
 def _deliver(rows: DataFrame, args: argparse.Namespace) -> None:
     if args.output:
         rows.write.parquet(args.output)
@@ -149,7 +255,7 @@ def _deliver(rows: DataFrame, args: argparse.Namespace) -> None:
 
 
 def _rules(args: argparse.Namespace) -> load.LoadRules:
-    return load.LoadRules(_rates(args), args.drop_duplicate_lines)
+    return load.LoadRules(_rates(args), args.drop_duplicate_lines, args.numbering)
 
 
 def _rates(args: argparse.Namespace) -> Rates:
@@ -174,7 +280,14 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--master", help="Spark master, unless spark-submit sets it")
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    priced, strict, paced, shown = (argparse.ArgumentParser(add_help=False) for _ in range(4))
+    priced, strict, named, paced, shown = (
+        argparse.ArgumentParser(add_help=False) for _ in range(5)
+    )
+    named.add_argument(
+        "--numbering",
+        default=load.STANDARD.numbering,
+        help="regular expression that matches the delivery number in a file's name",
+    )
     priced.add_argument(
         "--rate", type=_rate, action="append", default=[], help="dollars per unit, as in GBP=1.27"
     )
@@ -194,20 +307,39 @@ def _parser() -> argparse.ArgumentParser:
         return command
 
     add("init", _init, "warehouse")
-    add("load", _load, "exports warehouse", priced, strict)
-    add("model", _model, "warehouse")
+    add("load", _load, "exports warehouse", priced, strict, named)
+    add("model", _model, "warehouse").add_argument(
+        "--geography", action="store_true", help="let region, city and country open versions too"
+    )
+    add("update-model", _update_model, "warehouse")
+    add("add-geography", _add_geography, "warehouse")
+    add("compact", _compact, "warehouse")
     add("report", _report, "warehouse reports")
+    add("history-report", _history_report, "warehouse reports").add_argument(
+        "--as-of", type=date.fromisoformat, required=True, help="the day of the customer snapshot"
+    )
     add("dashboard", _dashboard, "reports")
-    add("refresh", _refresh, "exports warehouse reports", priced, strict)
+    add("refresh", _refresh, "exports warehouse reports", priced, strict, named)
     add("import", _import, "tables warehouse", priced).add_argument(
         "--as-of", type=_instant, required=True, help="when the tables were taken, in ISO 8601"
     )
-    add("sync", _sync, "feed warehouse reports", priced).add_argument(
-        "--no-enrich", action="store_true", help="do not rebuild fact_sales_enriched"
+    add("sync", _sync, "feed warehouse reports", priced)
+    add("backfill", _backfill, "feed warehouse reports", priced, shown)
+    add("load-feed", _load_feed, "feed warehouse", priced)
+    add("merge", _merge, "feed warehouse", priced).add_argument(
+        "--only", choices=merges.STAR_MERGES, action="append", help="merge into this table only"
+    )
+    add("upsert-orders", _upsert_orders, "feed warehouse")
+    add("reload-facts", _reload_facts, "feed warehouse", priced)
+    add("repair-customers", _repair_customers, "feed warehouse", shown)
+    add("restate", _restate, "feed warehouse reports", priced, shown)
+    add("record-history", _record_history, "feed warehouse", priced).add_argument(
+        "--tables", help=_PATHS["tables"]
     )
+    add("facts-after", _facts_after, "warehouse", shown).add_argument("day", type=date.fromisoformat)
     add("append", _append, "feed warehouse", priced)
     add("audit", _audit, "warehouse", shown)
-    add("watch-exports", _watch_exports, "exports warehouse", priced, paced)
+    add("watch-exports", _watch_exports, "exports warehouse", priced, paced, named)
     add("watch-feed", _watch_feed, "feed warehouse", paced).add_argument(
         "view", choices=FEED_STREAMS
     )

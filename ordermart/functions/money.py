@@ -15,6 +15,10 @@ from ordermart.functions.text import filled_or
 LOCAL_AMOUNT = "DECIMAL(30,10)"
 RATE = "DECIMAL(9,6)"
 USD_AMOUNT = "DECIMAL(38,14)"
+SHARE = "DECIMAL(38,2)"
+
+# The quantity, price and discount whose product `LOCAL_AMOUNT` holds without rounding.
+_EXACT_FACTORS = ("DECIMAL(10,2)", "DECIMAL(14,4)", "DECIMAL(5,2)")
 
 Rates = Mapping[str, Decimal]
 
@@ -57,6 +61,24 @@ def to_usd(local_amount: Column, rate: Column) -> Column:
     return local_amount.cast(LOCAL_AMOUNT) * rate
 
 
+def floating_revenue(
+    quantity: Column, unit_price: Column, discount_pct: Column, rate: Column
+) -> Column:
+    """A struct of a line's `local` and `usd` revenue, from and as doubles of any size.
+
+    Ordinary amounts are multiplied as decimals, so that their revenue has no binary noise.
+    """
+    factors = (quantity, unit_price, discount_pct)
+    decimals = [factor.try_cast(kind) for factor, kind in zip(factors, _EXACT_FACTORS)]
+    ordinary = F.array(*decimals).cast("ARRAY<DOUBLE>") == F.array(*factors)
+
+    def both(local: Column) -> Column:
+        return F.struct(local.cast("double").alias("local"), (local * rate).cast("double").alias("usd"))
+
+    floating = quantity * unit_price * (1 - discount_pct / 100)
+    return F.when(ordinary, both(net_amount(*decimals))).otherwise(both(floating))
+
+
 def percent_of(part: Column, whole: Column) -> Column:
     """An unrounded percentage; null when the whole is 0."""
     return F.try_divide(part.cast("double"), whole.cast("double")) * 100
@@ -66,11 +88,15 @@ def rounded_percent_of(part: Column, whole: Column) -> Column:
     """A percentage to two decimals, halves away from zero; null when the whole is 0.
 
     A decimal quotient is rounded already, which can push a value just under a half over it.
-    Integer division cuts off instead, so the one rounding that follows is exact.
+    Integer division cuts off instead, so the one rounding that follows is exact. Amounts and
+    shares too large for that are divided as doubles.
     """
     scaled = part.cast("DECIMAL(31,14)") * 100_000
     thousandths = F.call_function("div", scaled, F.nullif(whole, F.lit(0)))
-    return F.round(thousandths * F.lit(Decimal("0.001")), 2)
+    exact = F.round(thousandths * F.lit(Decimal("0.001")), 2)
+    rough = percent_of(part, whole)
+    in_range = (F.abs(part.cast("double")) < 1e17) & (F.abs(rough) < 1e15)
+    return F.when(in_range, exact).otherwise(rough.cast(SHARE))
 
 
 def dollar_label(amount: Column | str) -> Column:

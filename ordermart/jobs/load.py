@@ -1,23 +1,25 @@
 """The load job: from JSON export files to stored orders, lines and sales facts."""
 
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass, field
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermart import star
 from ordermart.functions.money import USD_RATES, Rates
 from ordermart.jobs import store
+from ordermart.jobs.store import DELIVERY
 from ordermart.operators import exports, quality
-from ordermart.operators.merge import last_copy
+from ordermart.operators.skew import use_all_cores
 from ordermart.session import materialize, run_together
-from ordermart.sources.export_files import read_documents
+from ordermart.sources.export_files import DELIVERY_NUMBER, read_documents
 from ordermart.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-DELIVERY = ("export_id", "file_name")
 ARRIVAL = (*DELIVERY, "part", "order_pos")
 
 
@@ -28,6 +30,8 @@ class LoadRules:
     rates: Rates = field(default_factory=lambda: USD_RATES)
     # Off unless asked for, since an order may well list a product twice on purpose.
     drop_duplicate_lines: bool = False
+    # A regular expression that matches the delivery number in a file's name.
+    numbering: str = DELIVERY_NUMBER
 
 
 STANDARD = LoadRules()
@@ -35,19 +39,25 @@ STANDARD = LoadRules()
 
 def load_exports(warehouse: Warehouse, export_path: str, rules: LoadRules = STANDARD) -> None:
     """Load the export files at `export_path`; raise `FileNotFoundError` if it does not exist."""
-    load_documents(warehouse, read_documents(warehouse.spark, export_path), rules)
+    load_documents(warehouse, read_documents(warehouse.spark, export_path, rules.numbering), rules)
+
+
+def load_archive(warehouse: Warehouse, archive: DataFrame, rules: LoadRules = STANDARD) -> None:
+    """Load exports that are kept as rows of `export_id`, `file_name`, `received_at` and `body`."""
+    documents = use_all_cores(archive.select(*DELIVERY, "body"), "export_id")
+    load_documents(warehouse, documents.withColumn("part", F.lit(0)), rules)
 
 
 def load_documents(warehouse: Warehouse, documents: DataFrame, rules: LoadRules = STANDARD) -> None:
     """Check documents, upsert their orders and replace those orders' lines and facts.
 
     Nothing is loaded from a rejected document. It is set aside in `rejected_exports`, which like
-    the quality log `dq_issues` describes the latest run.
+    `stale_export_copies` and the quality log `dq_issues` describes the latest run.
     """
     parsed = parse_once(documents)
     run_together(
         warehouse.spark,
-        lambda: store_documents(warehouse, parsed, rules),
+        lambda: store_documents(warehouse, parsed, rules, partial(_log_stale, warehouse)),
         lambda: warehouse.overwrite(star.DQ_ISSUES, quality_issues(parsed)),
         lambda: set_aside_rejected(warehouse, parsed),
     )
@@ -68,18 +78,28 @@ def set_aside_rejected(warehouse: Warehouse, parsed: DataFrame) -> None:
     """Store the rejected documents unchanged, and warn about them."""
     warehouse.overwrite(star.REJECTED_EXPORTS, exports.rejected(parsed).hint("rebalance"))
     location = warehouse.path(star.REJECTED_EXPORTS)
-    verdicts = warehouse.read(star.REJECTED_EXPORTS).groupBy("verdict").count()
+    verdicts = warehouse.read(star.REJECTED_EXPORTS).where("piece = 0").groupBy("verdict").count()
     for verdict, count in sorted(verdicts.collect()):
         log.warning("%d export document(s) rejected as %s; see %s", count, verdict, location)
 
 
-def store_documents(warehouse: Warehouse, parsed: DataFrame, rules: LoadRules) -> None:
-    """Store the last copy of each order, unless the warehouse has it from a later delivery."""
-    copies = last_copy(exports.orders(parsed), "order_id", ARRIVAL)
-    orders = materialize(_without_stale(copies, warehouse.read(star.ORDERS)))
+def store_documents(
+    warehouse: Warehouse,
+    parsed: DataFrame,
+    rules: LoadRules,
+    log_stale: Callable[[DataFrame], None],
+) -> None:
+    """Store the last copy of each order. If the warehouse has a later state, log it as stale."""
+    copies = _last_copies(exports.orders(parsed))
+    judged = materialize(_with_staleness(copies, warehouse.read(star.ORDERS)))
+    orders = judged.where("kept_from IS NULL").drop("kept_from")
+    stale = star.STALE_EXPORT_COPIES.declared_part(judged.where("kept_from IS NOT NULL"))
     headers = orders.drop("line_items", "part", "order_pos")
-    priced = exports.priced_lines(orders, rules.rates)
-    staged_orders, staged_lines = store.stage(warehouse, headers, priced, ARRIVAL)
+    (staged_orders, staged_lines), _ = run_together(
+        parsed.sparkSession,
+        lambda: store.stage(warehouse, headers, exports.priced_lines(orders, rules.rates), ARRIVAL),
+        lambda: log_stale(stale),
+    )
     if rules.drop_duplicate_lines:
         staged_lines = _without_duplicates(warehouse, staged_lines)
     store.replace_orders(warehouse, staged_orders, staged_lines)
@@ -93,10 +113,56 @@ def _without_duplicates(warehouse: Warehouse, staged_lines: DataFrame) -> DataFr
     return kept
 
 
-def _without_stale(copies: DataFrame, stored_orders: DataFrame) -> DataFrame:
-    """A copy from the very delivery that is stored passes, so a broken-off load can be redone."""
+def _log_stale(warehouse: Warehouse, stale: DataFrame) -> None:
+    table = star.STALE_EXPORT_COPIES
+    warehouse.overwrite(table, stale)
+    if count := warehouse.read(table).count():
+        log.warning("%d order(s) are stored in a later state; see %s", count, warehouse.path(table))
+
+
+def _is_later(one: Column, other: Column) -> Column:
+    """Two deliveries go by their numbers if both have one, then by their times, then by name."""
+
+    def place(delivery: Column) -> Column:
+        numbered = one["export_id"].isNotNull() & other["export_id"].isNotNull()
+        number = F.when(numbered, delivery["export_id"]).alias("number")
+        return F.struct(number, *(delivery[name].alias(name) for name in DELIVERY[1:]))
+
+    return place(one) > place(other)
+
+
+def _last_copies(copies: DataFrame) -> DataFrame:
+    def last(among: Column) -> Column:
+        return F.max_by(F.struct("*"), F.when(among, F.struct(*ARRIVAL)))
+
+    numbered, timed = F.col("numbered"), F.col("timed")
+    timed_wins = numbered.isNull() | (timed.isNotNull() & _is_later(timed, numbered))
+    return (
+        copies.where("order_id IS NOT NULL")
+        .groupBy("order_id")
+        .agg(
+            last(F.isnotnull("export_id")).alias("numbered"),
+            last(F.isnull("export_id")).alias("timed"),
+        )
+        .select(F.when(timed_wins, timed).otherwise(numbered).alias("copy"))
+        .select("copy.*")
+    )
+
+
+def _with_staleness(copies: DataFrame, stored_orders: DataFrame) -> DataFrame:
+    """Add `kept_from`, the origin of the stored order if that is later than the copy.
+
+    The delivery that is stored passes again, so a broken-off load can be redone, unless the feed
+    has changed the order since.
+    """
     if "export_id" not in stored_orders.columns:
-        return copies
-    stored = stored_orders.select("order_id", F.struct(*DELIVERY).alias("_stored"))
-    is_current = F.isnull("_stored") | (F.struct(*DELIVERY) >= F.col("_stored"))
-    return copies.join(stored, "order_id", "left").where(is_current).drop("_stored")
+        return copies.withColumn("kept_from", F.lit(None).cast("string"))
+    blank = copies.select(*DELIVERY, F.lit(0).alias("feed_id")).limit(0)
+    origins = stored_orders.unionByName(blank, allowMissingColumns=True).select(
+        "order_id", F.struct(*DELIVERY, "feed_id").alias("_stored")
+    )
+    incoming, stored = F.struct(*DELIVERY), F.col("_stored")
+    is_repeat = stored["export_id"] == F.col("export_id")
+    superseded = stored["feed_id"].isNotNull() & (is_repeat | ~_is_later(incoming, stored))
+    kept_from = F.when(superseded, "feed").when(_is_later(stored, incoming), stored["file_name"])
+    return copies.join(origins, "order_id", "left").withColumn("kept_from", kept_from).drop("_stored")

@@ -6,12 +6,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermart import star
-from ordermart.operators.facts import FACT_COLUMNS
+from ordermart.functions.money import Rates
+from ordermart.jobs.model_updates import note_changes
+from ordermart.operators import feed
+from ordermart.operators.facts import FACT_COLUMNS, with_fact_totals, with_order_defaults
 from ordermart.operators.ranking import greatest_key, number_rows
 from ordermart.session import run_together
 from ordermart.sources.warehouse import Table, Warehouse
 
 LINE_KEY = ("order_id", "line_pos")
+# The columns of a stored order that name the last export which was loaded for it.
+DELIVERY = ("export_id", "received_at", "file_name")
 
 
 def stage(
@@ -30,19 +35,42 @@ def stage(
     return warehouse.read(star.ORDERS_STAGING), warehouse.read(star.ORDER_LINES_STAGING)
 
 
+def stage_copies(
+    warehouse: Warehouse, copies: DataFrame, rates: Rates
+) -> tuple[DataFrame, DataFrame]:
+    """Stage one feed copy per order."""
+    lines = feed.priced_lines(copies, rates)
+    return stage(warehouse, as_headers(warehouse, copies), lines, feed.BY_ARRIVAL)
+
+
+def as_headers(warehouse: Warehouse, copies: DataFrame) -> DataFrame:
+    """One feed copy per order, as rows of `orders`.
+
+    Each inherits the delivery of the order it replaces, so loading that again does not undo it.
+    """
+    headers = with_order_defaults(copies).drop("line_items", "batch_date")
+    stored = warehouse.read(star.ORDERS)
+    if recorded := [name for name in DELIVERY if name in stored.columns]:
+        replaced = stored.join(copies, "order_id", "left_semi").select("order_id", *recorded)
+        headers = headers.join(replaced, "order_id", "left")
+    return headers
+
+
 def replace_orders(warehouse: Warehouse, orders: DataFrame, lines: DataFrame) -> None:
     """Upsert staged orders, and replace all their lines and facts, be it with none.
 
     A table in an older layout gains the columns it lacks. Everything is replaced by order id, so
-    doing it twice changes only surrogate keys.
+    doing it twice changes only surrogate keys. The headers go last: a job that goes by them takes
+    the orders up again after a stop.
     """
+    note_changes(warehouse, orders, lines)
     keys = orders.select("order_id")
     run_together(
         warehouse.spark,
-        lambda: warehouse.replace(star.ORDERS, orders, keys),
         lambda: warehouse.replace(star.ORDER_LINES, star.ORDER_LINES.declared_part(lines), keys),
         lambda: warehouse.replace(star.FACT_SALES, star.FACT_SALES.declared_part(lines), keys),
     )
+    warehouse.replace(star.ORDERS, orders, keys)
 
 
 def append_orders(warehouse: Warehouse, orders: DataFrame, lines: DataFrame) -> None:
@@ -54,6 +82,7 @@ def append_orders(warehouse: Warehouse, orders: DataFrame, lines: DataFrame) ->
     def append_lines(table: Table) -> None:
         warehouse.append_new(table, table.declared_part(lines), LINE_KEY)
 
+    note_changes(warehouse, orders, lines)
     run_together(
         warehouse.spark,
         lambda: append_lines(star.ORDER_LINES),
@@ -62,6 +91,18 @@ def append_orders(warehouse: Warehouse, orders: DataFrame, lines: DataFrame) ->
     warehouse.append_new(star.ORDERS, orders, ["order_id"])
 
 
+def stored_states(warehouse: Warehouse, copies: DataFrame) -> DataFrame:
+    """The `status`, `updated_at`, `line_count` and `revenue_usd` stored for the copies' orders."""
+    ids = copies.select("order_id").distinct()
+    orders, facts = (
+        warehouse.read(table).join(ids, "order_id", "left_semi")
+        for table in (star.ORDERS, star.FACT_SALES)
+    )
+    if "updated_at" not in orders.columns:
+        orders = orders.withColumn("updated_at", F.lit(None).cast("timestamp"))
+    return with_fact_totals(orders.select("order_id", "status", "updated_at"), facts)
+
+
 def _keyed(warehouse: Warehouse, lines: DataFrame, arrival: Sequence[str]) -> DataFrame:
     columns = (*arrival, "line_pos", "product_name", "category", *FACT_COLUMNS)
     numbered, last_line, last_fact = run_together(

@@ -1,26 +1,31 @@
 """JSON order exports: validating documents, flattening their orders and pricing their lines.
 
-A document is a row with an `export_id` and the JSON text in `body`: an array of orders, or an
-envelope that holds one under `orders`. Any further columns are carried along.
+A document is a row with an `export_id`, a `file_name` and the JSON text in `body`: an array of
+orders, or an envelope that holds one under `orders`. Any further columns are carried along. Large
+documents are parsed in pieces, by many tasks. Amounts are doubles, like the numbers of JSON.
 """
 
-from decimal import Decimal
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermart import schemas
 from ordermart.functions import money
 from ordermart.functions.dates import parse_timestamp
 from ordermart.functions.money import USD_RATES, Rates
-from ordermart.functions.text import filled_or, is_filled
-from ordermart.operators import facts
+from ordermart.functions.text import filled_or
+from ordermart.operators import export_pieces, facts
 from ordermart.session import materialize
 
 ACCEPTED, BAD_AMOUNT, UNREADABLE = "accepted", "bad_amount", "unreadable"
 
+_NUMBER_OR_EMPTY = r"\A(?:[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?)?\z"
+
+# What parsing adds to a document. `first_pos` is the position of a piece's first order.
+_PARSED = ("piece", "first_pos", "orders", "order_count", "metadata", "shape", "verdict")
+
 # A JSON value's type by its first character; anything else starts a number.
 _JSON_TYPES = {
     "n": "null",
@@ -33,32 +38,21 @@ _JSON_TYPES = {
 
 
 def parse(documents: DataFrame) -> DataFrame:
-    """Add each document's `orders`, `metadata`, `shape` and `verdict`."""
-    typed = _unwrap(documents, f"ARRAY<{schemas.EXPORT_ORDER}>")
-    verdict = (
-        F.when(F.isnull("shape"), UNREADABLE)
-        .when(F.exists("orders", _has_bad_amount), BAD_AMOUNT)
-        .otherwise(ACCEPTED)
-    )
-    return typed.withColumn("verdict", verdict)
+    """One row per `piece`, with its `orders` and the `shape` and `verdict` of its document."""
+    verdict = F.when(F.exists("orders", _has_bad_amount), BAD_AMOUNT).otherwise(ACCEPTED)
+    return _read(documents, f"ARRAY<{schemas.EXPORT_ORDER}>", verdict)
 
 
-def validate(documents: DataFrame) -> DataFrame:
-    """One row per document: its form, its verdict and whether it holds the orders it declares.
-
-    A rejected document keeps its `body`, so that it can be set aside.
-    """
-    order_count = F.array_size("orders").cast("bigint")
-    return without_accepted_bodies(parse(documents)).select(
+def validate(parsed: DataFrame) -> DataFrame:
+    """One row per document: its form, its verdict and whether it holds the orders it declares."""
+    return parsed.where("piece = 0").select(
         "export_id",
         "shape",
         "verdict",
-        order_count.alias("order_count"),
+        "order_count",
         "metadata.source_system",
         "metadata.record_count",
-        (order_count == F.col("metadata.record_count")).alias("count_matches"),
-        "file_name",
-        "body",
+        (F.col("order_count") == F.col("metadata.record_count")).alias("count_matches"),
     )
 
 
@@ -70,20 +64,21 @@ def without_accepted_bodies(parsed: DataFrame) -> DataFrame:
 def rejected(parsed: DataFrame) -> DataFrame:
     """The documents that cannot be loaded, unchanged and with the reason."""
     refused = parsed.where(F.col("verdict") != ACCEPTED)
-    return refused.select("export_id", "file_name", "verdict", "body")
+    return refused.select("export_id", "file_name", "verdict", "piece", "body")
 
 
 def orders(parsed: DataFrame) -> DataFrame:
     """One header per order of the accepted documents, with its raw lines in `line_items`."""
     # A filter here would be pushed below the parsing and repeat it for every use of its result.
     loadable = F.when(F.col("verdict") == ACCEPTED, F.col("orders"))
-    carried = parsed.drop("body", "orders", "metadata", "shape", "verdict").columns
-    raw = parsed.select(*carried, F.posexplode(loadable).alias("order_pos", "raw"))
+    carried = parsed.drop("body", *_PARSED).columns
+    raw = parsed.select(*carried, "first_pos", F.posexplode(loadable).alias("order_pos", "raw"))
     fields = {name: F.col(f"raw.{path}") for name, path in schemas.NESTED_HEADER_FIELDS.items()}
     filled_lists = [
         F.when(F.array_size(f"raw.{name}") > 0, F.col(f"raw.{name}")) for name in schemas.LINE_LISTS
     ]
     fields |= {
+        "order_pos": (F.col("first_pos") + F.col("order_pos")).cast("int"),
         "order_id": filled_or("raw.order_id", "raw.id"),
         "customer_id": filled_or("raw.customer.customer_id", "raw.customer_id"),
         "order_date": parse_timestamp(filled_or("raw.order_date", "raw.created_at")),
@@ -95,7 +90,7 @@ def orders(parsed: DataFrame) -> DataFrame:
         "payment_method": F.col("raw.payment_method"),
         "line_items": F.coalesce(*filled_lists),
     }
-    return facts.with_order_defaults(raw.withColumns(fields).drop("raw"))
+    return facts.with_order_defaults(raw.withColumns(fields).drop("raw", "first_pos"))
 
 
 def priced_lines(headers: DataFrame, rates: Rates = USD_RATES) -> DataFrame:
@@ -108,7 +103,7 @@ def priced_lines(headers: DataFrame, rates: Rates = USD_RATES) -> DataFrame:
     item = F.col("item")
     stated = F.col("stated")
     is_bare_zero = (stated == 0) & ~F.to_json(item["quantity"]).startswith('"')
-    quantity = F.when(stated.isNull() | is_bare_zero, F.lit(Decimal(1))).otherwise(stated)
+    quantity = F.when(stated.isNull() | is_bare_zero, 1.0).otherwise(stated)
     price = F.when(item["unit_price"].isNull(), _amount(item, "unit_price_local")).otherwise(
         _amount(item, "unit_price")
     )
@@ -121,12 +116,17 @@ def priced_lines(headers: DataFrame, rates: Rates = USD_RATES) -> DataFrame:
         "discount_pct": money.or_zero(_amount(item, "discount_pct")),
         "price_given": item["unit_price"].cast("string").isNotNull(),
     }
-    return facts.price_lines(
+    factors = ("quantity", "unit_price_local", "discount_pct", "exchange_rate_usd")
+    shipping = money.floating_revenue(F.lit(1.0), F.col("shipping_cost"), F.lit(0.0), F.col(factors[3]))
+    return (
         facts.price_orders(headers, rates)
+        .withColumn("shipping_cost_usd", shipping["usd"])
         .select("*", F.posexplode("line_items").alias("line_pos", "item"))
         .withColumn("stated", _amount(item, "quantity"))
         .withColumns(fields)
-        .drop("line_items", "item", "stated")
+        .withColumn("revenue", money.floating_revenue(*map(F.col, factors)))
+        .withColumns({f"line_revenue_{unit}": F.col("revenue")[unit] for unit in ("local", "usd")})
+        .drop("line_items", "item", "stated", "revenue")
     )
 
 
@@ -151,7 +151,7 @@ def field_census(documents: DataFrame) -> DataFrame:
     initial = F.to_json("value").substr(1, 1)
     json_type = F.coalesce(F.try_element_at(types, initial), F.lit("number"))
     return (
-        _unwrap(documents, f"ARRAY<{any_object}>")
+        _read(documents, f"ARRAY<{any_object}>", F.lit(ACCEPTED))
         .select("export_id", F.explode_outer("orders").alias("raw"))
         .select("export_id", F.inline(F.concat(singles, lines)))
         .select("export_id", "level", F.explode("entries").alias("field", "value"))
@@ -183,14 +183,56 @@ def delivery_overlap(headers: DataFrame) -> DataFrame:
     )
 
 
-def _unwrap(documents: DataFrame, orders_type: str) -> DataFrame:
-    """Add `orders`, `metadata` and `shape`; all null unless the body lists objects."""
+def _read(documents: DataFrame, orders_type: str, verdict: Column) -> DataFrame:
+    """Add the `_PARSED` columns. `verdict` judges the `orders` of a readable piece."""
+
+    def judged(rows: DataFrame, text: Column) -> DataFrame:
+        return _unwrap(rows.drop("large_size"), text, orders_type).withColumns(
+            {
+                "verdict": F.when(F.isnull("shape"), UNREADABLE).otherwise(verdict),
+                "order_count": F.array_size("orders").cast("bigint"),
+            }
+        )
+
+    if "large_size" not in documents.columns:
+        size = F.octet_length("body")
+        documents = documents.withColumn("large_size", F.when(size > export_pieces.LARGE_BYTES, size))
+    whole = judged(documents.where("large_size IS NULL"), F.col("body"))
+    whole = whole.withColumns({"piece": F.lit(0), "first_pos": F.lit(0)})
+    large = documents.where("large_size IS NOT NULL")
+    if large.isEmpty():
+        return whole
+    pieces = judged(export_pieces.in_pieces(large), export_pieces.completed())
+    return whole.unionByName(_judged_together(materialize(pieces.drop("opening", "closing"))))
+
+
+def _judged_together(pieces: DataFrame) -> DataFrame:
+    """Give all pieces of a document its worst verdict, and count its orders across them."""
+    document = Window.partitionBy("export_id", "file_name")
+    earlier = document.orderBy("piece").rowsBetween(Window.unboundedPreceding, -1)
+    severity = F.array_position(F.lit([ACCEPTED, BAD_AMOUNT, UNREADABLE]), F.col("verdict"))
+    worst = F.max_by("verdict", severity).over(document)
+    readable, key = worst != UNREADABLE, F.struct("export_id", "file_name", "piece")
+    findings = pieces.select(
+        key.alias("_piece"),
+        worst.alias("verdict"),
+        F.when(readable, F.max("shape").over(document)).alias("shape"),
+        F.when(readable, F.max("metadata").over(document)).alias("metadata"),
+        F.when(readable, F.sum("order_count").over(document)).alias("order_count"),
+        F.zeroifnull(F.sum("order_count").over(earlier)).alias("first_pos"),
+    )
+    joined = pieces.drop(*findings.columns).withColumn("_piece", key).join(findings, "_piece")
+    return joined.withColumn("orders", F.when(F.isnotnull("shape"), F.col("orders"))).drop("_piece")
+
+
+def _unwrap(documents: DataFrame, text: Column, orders_type: str) -> DataFrame:
+    """Add `orders`, `metadata` and `shape`; all null unless the text lists objects."""
     # The parser stops after the first value. Reading the body as the first element of a pair
     # makes it stumble over trailing text as well.
-    paired = F.concat(F.lit("["), F.try_validate_utf8("body"), F.lit(",0]"))
+    paired = F.concat(F.lit("["), F.try_validate_utf8(text), F.lit(",0]"))
     second, third = (F.variant_get("_json", f"$[{index}]", "VARIANT") for index in (1, 2))
     complete = second.isNotNull() & third.isNull()
-    is_array = F.col("body").rlike(r"\A\s*\[")
+    is_array = text.rlike(r"\A\s*\[")
     listed = F.when(is_array, F.try_variant_get("_json", "$[0]", orders_type)).otherwise(
         F.try_variant_get("_json", "$[0].orders", orders_type)
     )
@@ -210,12 +252,12 @@ def _unwrap(documents: DataFrame, orders_type: str) -> DataFrame:
 
 
 def _amount(owner: Column, name: str) -> Column:
-    """An amount, quoted or not; null when it is missing or is no number that can be stored."""
-    return owner[name].cast("string").try_cast(schemas.AMOUNT_TYPES[name])
+    """An amount, quoted or not; null when it is missing."""
+    return owner[name].cast("string").try_cast("double")
 
 
 def _is_bad(owner: Column, name: str) -> Column:
-    return _amount(owner, name).isNull() & is_filled(owner[name].cast("string"))
+    return ~owner[name].cast("string").rlike(_NUMBER_OR_EMPTY)
 
 
 def _has_bad_amount(order: Column) -> Column:

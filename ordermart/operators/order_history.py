@@ -1,9 +1,17 @@
-"""The audit trail of order statuses, which upserting the orders would otherwise overwrite."""
+"""The audit trails of orders, which upserting them would otherwise overwrite."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordermart.operators.ordered import runs
+from ordermart.operators.facts import with_order_defaults
+from ordermart.operators.feed import once_each, raw_lines
+from ordermart.operators.ordered import OrderedGroups, previous, runs
+from ordermart.session import materialize
+
+# Two lines are the same if they agree in these.
+LINE_IDENTITY = ("product_id", "quantity", "unit_price", "discount_pct")
 
 
 def status_periods(headers: DataFrame, feed: DataFrame) -> DataFrame:
@@ -23,3 +31,58 @@ def status_periods(headers: DataFrame, feed: DataFrame) -> DataFrame:
         F.col("updated_at").alias("valid_from"),
         F.col("next_start").alias("valid_to"),
     )
+
+
+def captured_changes(
+    headers: DataFrame, lines: DataFrame, feed: DataFrame, fields: Sequence[str]
+) -> DataFrame:
+    """Per feed copy: which of `fields` differ from the copy before it, and how many lines do.
+
+    The stored header comes before all copies. Equal lines pair off one to one, in any order: each
+    counts plus one for its own copy and minus one for the next, and the sums tell what is left.
+    """
+    copies = materialize(once_each(feed.where("order_id IS NOT NULL")))
+    states = with_order_defaults(headers.unionByName(copies, allowMissingColumns=True))
+    scanned = OrderedGroups.of(
+        states.select("order_id", "feed_id", *fields), ["order_id"], ["feed_id"]
+    ).scan(before=previous(F.struct("feed_id", *fields)))
+    before = F.col("before")
+    differing = [
+        F.when(before.isNotNull() & ~F.col(name).eqNullSafe(before[name]), name)
+        for name in sorted(fields)
+    ]
+    earlier = F.when(before.isNotNull(), F.struct("order_id", "before.feed_id"))
+    compared = materialize(
+        scanned.rows.where("feed_id IS NOT NULL").select(
+            "feed_id",
+            "order_id",
+            earlier.alias("earlier"),
+            F.array_compact(F.array(*differing)).alias("changed_fields"),
+        )
+    )
+
+    delivered = raw_lines(copies).select("order_id", "feed_id", *LINE_IDENTITY)
+    superseded = (
+        lines.unionByName(delivered, allowMissingColumns=True)
+        .select(F.struct("order_id", "feed_id").alias("earlier"), *LINE_IDENTITY)
+        .join(compared, "earlier")
+    )
+    surplus = F.col("surplus")
+    unpaired = (
+        delivered.select("feed_id", *LINE_IDENTITY, F.lit(1).alias("surplus"))
+        .union(superseded.select("feed_id", *LINE_IDENTITY, F.lit(-1)))
+        .groupBy("feed_id", *LINE_IDENTITY)
+        .agg(F.sum(surplus).alias("surplus"))
+        .where(surplus != 0)
+        .groupBy("feed_id")
+        .agg(
+            F.sum(F.greatest(surplus, F.lit(0))).alias("lines_added"),
+            F.sum(F.greatest(-surplus, F.lit(0))).alias("lines_removed"),
+        )
+    )
+    unchanged = (F.size("changed_fields") == 0) & F.isnull("lines_added")
+    change = F.when(F.isnull("earlier"), "new").when(unchanged, "unchanged").otherwise("changed")
+    return compared.join(unpaired, "feed_id", "left").select(
+        *("feed_id", "order_id", change.alias("change_type"), "changed_fields"),
+        *(F.zeroifnull(name).alias(name) for name in ("lines_added", "lines_removed")),
+    )

@@ -53,6 +53,16 @@ def following(*columns: str) -> Scan:
     )
 
 
+def greatest_before(value: Column) -> Scan:
+    """The greatest value before the row; null on the group's first row."""
+    return Scan(
+        value,
+        over=lambda v, window: F.max(v).over(window.rowsBetween(*_BEFORE)),
+        summary=lambda v, _: F.max(v),
+        stitch=F.greatest,
+    )
+
+
 def total_before(value: Column) -> Scan:
     """The sum over the rows before this one; 0 on the group's first row."""
     return Scan(

@@ -28,6 +28,7 @@ STACKED_AS = {
     "customer_rank": {"customer_id": "item", "full_name": "detail", "total_revenue": "revenue"},
 }
 PUBLISHED = tuple(STACKED_AS)
+HISTORICAL = ("revenue_by_historical_segment", "customers_as_of", "date_drilldown")
 # The fact columns that the published reports read, apart from the product.
 ORDER_INPUT = ("order_id", "customer_id", "order_date_key", "channel", "line_revenue_usd")
 
@@ -148,6 +149,25 @@ def stack(reports: Reports) -> DataFrame:
     return stacked.select(*(name for name in layout if name in stacked.columns))
 
 
+def stack_history(reports: Reports) -> DataFrame:
+    """The rows of the `HISTORICAL` reports in one layout. Periods read 2024, 2024-Q2, 2024-06."""
+    level = F.col("level")
+    period = (
+        F.when(level == "year", F.format_string("%04d", "year"))
+        .when(level == "quarter", F.format_string("%04d-Q%d", "year", "quarter"))
+        .when(level == "month", F.format_string("%04d-%02d", "year", "month"))
+    )
+    labels = [("segment", F.col("channel")), ("customer_id", F.col("segment")), ("level", period)]
+    common = [
+        reports[name].withColumns({"report": F.lit(name), "item": F.col(item), "detail": detail})
+        for name, (item, detail) in zip(HISTORICAL, labels, strict=True)
+    ]
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), common).select(
+        *("report", "item", "detail", "revenue", "order_count"),
+        *("full_name", "effective_date", "expiration_date"),
+    )
+
+
 def _with_share(sums: DataFrame) -> DataFrame:
     # Left lazy, the subquery would join the facts a second time, and without splitting hot keys.
     rows = materialize(sums)

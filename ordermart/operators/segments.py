@@ -1,5 +1,7 @@
 """What the customer history tells about segments: revenue at sale time, moves and headcounts."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -10,6 +12,7 @@ from ordermart.operators import customers
 from ordermart.operators.facts import dated
 from ordermart.operators.ordered import OrderedGroups, previous
 from ordermart.operators.reports import revenue, sum_by_segment_channel
+from ordermart.session import materialize
 
 
 def revenue_at_sale_time(facts: DataFrame, versions: DataFrame) -> DataFrame:
@@ -18,6 +21,33 @@ def revenue_at_sale_time(facts: DataFrame, versions: DataFrame) -> DataFrame:
     return sum_by_segment_channel(customers.join_versions(daily, versions))
 
 
+def revenue_by_place(enriched: DataFrame, versions: DataFrame) -> DataFrame:
+    """Per place, its customer versions and the revenue of those who lived there then and live now.
+
+    Facts without such a version go to a row with null places, which is always there.
+    """
+    place = ["region", "country", "city"]
+    sums = materialize(enriched.groupBy("customer_id", "customer_key").agg(revenue()))
+    then = sums.join(versions, "customer_key", "left")
+    now = sums.join(customers.current(versions), "customer_id", "left")
+    parts = [
+        versions.select(*place, F.lit(1).alias("version_count"), "is_current"),
+        then.select(*place, F.col("revenue").alias("historical_revenue")),
+        now.select(*place, F.col("revenue").alias("current_revenue")),
+        versions.sparkSession.range(1).select(F.lit(0).alias("version_count")),
+    ]
+    return (
+        reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+        .groupBy(*place)
+        .agg(
+            F.sum("version_count").alias("version_count"),
+            F.count_if(F.col("is_current") == 1).alias("current_customers"),
+            money.or_zero(F.sum("historical_revenue")).alias("historical_revenue"),
+            money.or_zero(F.sum("current_revenue")).alias("current_revenue"),
+        )
+    )
+
+
 def restatement(facts: DataFrame, versions: DataFrame) -> DataFrame:
     """Each quarter's revenue by the segment held at the time, beside that by today's segment."""
     daily = dated(facts).groupBy("customer_id", "order_date_key").agg(revenue())

@@ -5,11 +5,12 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from ordermart import star
-from ordermart.jobs.dimensions import store_model
-from ordermart.operators import calendar, customers, facts, products, quality
+from ordermart.jobs.dimensions import add_geography, store_model
+from ordermart.operators import calendar, customers, facts, products, quality, segments
 from ordermart.operators.customer_merge import mend_intervals
 from ordermart.operators.customers import NAME_AND_SEGMENT, WITH_GEOGRAPHY
 from ordermart.plans.output import with_doubles
+from ordermart.session import materialize
 from ordermart.sources.tables import SourceTables
 from ordermart.sources.warehouse import Warehouse
 
@@ -18,9 +19,8 @@ SNAPSHOT_DAY = date(2024, 6, 30)
 
 def dimension_build(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the three dimensions, and return the stored facts with their customer versions."""
-    source, warehouse = SourceTables(spark, data_dir), Warehouse(spark, out_dir)
-    sales = facts.line_facts(source.headers, source.lines).select("line_id", *facts.FACT_COLUMNS)
-    store_model(warehouse, source.headers, source.lines, sales)
+    warehouse = Warehouse(spark, out_dir)
+    _model(warehouse, SourceTables(spark, data_dir))
     return with_doubles(
         warehouse.read(star.FACT_SALES_ENRICHED),
         *("line_id", "order_id", "customer_id", "product_id", "order_date"),
@@ -28,6 +28,19 @@ def dimension_build(spark: SparkSession, data_dir: str, out_dir: str | None = No
     )
 
 
+def warehouse_geography_upgrade(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Add places to the stored customer history; return revenue by place then and now."""
+    source, warehouse = SourceTables(spark, data_dir), Warehouse(spark, out_dir)
+    if not warehouse.exists(star.ORDERS):
+        _model(warehouse, source)
+        warehouse.overwrite(star.ORDERS, facts.with_order_defaults(source.headers))
+    add_geography(warehouse)
+    sales = facts.delivered(warehouse.read(star.FACT_SALES_ENRICHED))
+    return with_doubles(segments.revenue_by_place(sales, warehouse.read(star.DIM_CUSTOMER)))
+
+
 def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days on which facts occur."""
     source = SourceTables(spark, data_dir)
@@ -96,3 +109,8 @@ def legacy_version_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 def legacy_customers_mended(spark: SparkSession, data_dir: str) -> DataFrame:
     """The legacy customer dimension with its overlaps, gaps and current flags put right."""
     return mend_intervals(SourceTables(spark, data_dir).legacy_customers)
+
+
+def _model(warehouse: Warehouse, source: SourceTables) -> None:
+    sales = facts.line_facts(source.headers, source.lines).select("line_id", *facts.FACT_COLUMNS)
+    store_model(warehouse, source.headers, source.lines, materialize(sales))

@@ -16,6 +16,20 @@ SELECT line_id, order_id, f.customer_id, product_id, order_date_key AS order_dat
     usd::DOUBLE AS line_revenue_usd, status, channel, customer_key
 FROM facts f {HELD_VERSION}"""
 
+WAREHOUSE_GEOGRAPHY_UPGRADE = f"""WITH {FACTS},
+versions AS ({versions_of("order_headers", "region", "city", "country")})
+SELECT region, country, city, count(customer_key) AS version_count,
+    count(*) FILTER (is_current = 1) AS current_customers,
+    coalesce(sum(back_then), 0)::DOUBLE AS historical_revenue,
+    coalesce(sum(today), 0)::DOUBLE AS current_revenue
+FROM (
+    FROM versions
+    UNION ALL BY NAME SELECT region, country, city, usd AS back_then FROM delivered f {HELD_VERSION}
+    UNION ALL BY NAME SELECT region, country, city, usd AS today
+    FROM delivered LEFT JOIN (FROM versions WHERE is_current = 1) USING (customer_id)
+    UNION ALL BY NAME SELECT 0 AS today)
+GROUP BY ALL"""
+
 DIM_DATE = f"""WITH {FACTS}
 SELECT DISTINCT order_date_key AS date_key, order_date_key AS full_date,
     month(date_key)::INT AS month, quarter(date_key)::INT AS quarter, year(date_key)::INT AS year

@@ -1,55 +1,52 @@
 """Queries that merge the order feed into stored tables.
 
-The source tables are never changed: the merged table is stored in a warehouse at `out_dir`.
+The source tables are never changed. They fill those tables of the warehouse at `out_dir` that are
+absent; a table that is there is built on, so the feed may come in slices, or twice.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermart import star
-from ordermart.jobs import sync
-from ordermart.jobs.bootstrap import import_orders
-from ordermart.operators import customer_merge, customers, facts, feed, merge, products, reports
-from ordermart.operators.order_history import status_periods
-from ordermart.operators.ranking import greatest_key, number_rows
+from ordermart.jobs import daily_load, fact_history, merges, sync
+from ordermart.jobs.bootstrap import has_orders, import_orders
+from ordermart.jobs.merges import MUTABLE_FACT_COLUMNS
+from ordermart.jobs.store import LINE_KEY
+from ordermart.operators import customer_merge, customers, facts, feed, products
+from ordermart.operators.order_history import captured_changes, status_periods
+from ordermart.operators.skew import lookup
 from ordermart.plans.output import with_doubles
-from ordermart.plans.sales import Sales
-from ordermart.session import materialize, run_together
+from ordermart.session import run_together
 from ordermart.sources.tables import SourceTables
 from ordermart.sources.warehouse import Table, Warehouse
 
 # When the stored orders were last brought up to date from the source system.
 LAST_SYNC = datetime(2025, 1, 1, tzinfo=UTC)
-# The last day of delivery that each sync of `nightly_sync` gets to see.
-SYNC_NIGHTS = (date(2025, 2, 14), date.max)
-# The columns of a fact that can change after its order was placed.
-MUTABLE_FACT_COLUMNS = ("status", "line_revenue_usd", "shipping_cost_usd", "updated_at")
+# The last day of delivery that the first of two runs gets to see.
+FIRST_RUN_THROUGH = date(2025, 2, 14)
+SYNC_NIGHTS = (FIRST_RUN_THROUGH, date.max)
 
 
 def orders_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The orders after each one's last feed copy has replaced it or has been added."""
-    source, columns = SourceTables(spark, data_dir), star.ORDERS.schema.names
-    incoming = feed.latest_orders(source.feed.select(*columns, "feed_id"))
-    merged = merge.upsert(source.headers.select(*columns), incoming, ["order_id"])
-    stored = _store(facts.with_order_defaults(merged), star.ORDERS, out_dir)
-    as_delivered = source.headers.schema["shipping_cost"].dataType
-    return stored.withColumn("shipping_cost", F.col("shipping_cost").cast(as_delivered))
+    source, warehouse = SourceTables(spark, data_dir), Warehouse(spark, out_dir)
+    _seed(warehouse, star.ORDERS, lambda: facts.with_order_defaults(source.headers))
+    actions = merges.upsert_orders(warehouse, source.feed)
+    stored = star.ORDERS.declared_part(warehouse.read(star.ORDERS))
+    as_delivered = F.col("shipping_cost").cast(source.headers.schema["shipping_cost"].dataType)
+    return _with_actions(stored.withColumn("shipping_cost", as_delivered), actions)
 
 
 def fact_reload(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The facts after every resent order has lost its old lines and gained its new ones."""
-    source, columns = SourceTables(spark, data_dir), ("line_pos", *facts.FACT_COLUMNS)
-    resent = materialize(feed.latest_orders(source.feed))
-    merged = merge.replace_by_key(
-        _positioned_facts(source).select(*columns, F.lit(False).alias("reloaded")),
-        feed.priced_lines(resent).select(*columns, F.lit(True).alias("reloaded")),
-        resent.select("order_id"),
-    )
+    source, warehouse = SourceTables(spark, data_dir), Warehouse(spark, out_dir)
+    _seed_facts(warehouse, source)
+    resent = merges.reload_facts(warehouse, source.feed).withColumn("reloaded", F.lit(True))
     return with_doubles(
-        _store(merged, star.FACT_SALES, out_dir, identity="fact_sales_id"),
+        warehouse.read(star.FACT_SALES).join(resent, "order_id", "left").fillna({"reloaded": False}),
         *("order_id", "line_pos", "customer_id", "product_id", "order_date_key"),
         *("status", "line_revenue_usd", "reloaded"),
     )
@@ -59,33 +56,54 @@ def fact_schema_migration(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """The legacy facts in today's layout, with the feed's orders loaded under new keys."""
-    source = SourceTables(spark, data_dir)
-    resent = materialize(feed.latest_orders(source.feed))
-    added = number_rows(
-        feed.priced_lines(resent).select("line_pos", *facts.FACT_COLUMNS),
-        ["order_id", "line_pos"],
-        "fact_sales_id",
-        after=greatest_key(source.legacy_facts, "fact_sales_id"),
-    )
-    migrated = star.FACT_SALES.with_missing_columns(source.legacy_facts)
-    merged = merge.replace_by_key(migrated, added, resent.select("order_id"))
-    stored = _store(merged, star.FACT_SALES, out_dir)
-    return with_doubles(stored, "fact_sales_id", *facts.FACT_COLUMNS)
+    source, warehouse = SourceTables(spark, data_dir), Warehouse(spark, out_dir)
+    table = star.FACT_SALES
+    _seed(warehouse, table, lambda: table.with_missing_columns(source.legacy_facts))
+    merges.reload_facts(warehouse, source.feed)
+    return with_doubles(warehouse.read(table), "fact_sales_id", *facts.FACT_COLUMNS)
 
 
 def fact_partial_upsert(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """The facts after the feed has updated the mutable columns line by line, deleting nothing."""
-    source, key = SourceTables(spark, data_dir), ("order_id", "line_pos")
-    merged = merge.upsert(
-        _positioned_facts(source).select("line_pos", *facts.FACT_COLUMNS, "updated_at"),
-        feed.priced_lines(feed.latest_orders(source.feed)),
-        key,
-        update=MUTABLE_FACT_COLUMNS,
+    source, warehouse = SourceTables(spark, data_dir), Warehouse(spark, out_dir)
+    _seed_facts(warehouse, source, "updated_at")
+    actions = merges.upsert_facts(warehouse, source.feed)
+    stored = _with_actions(warehouse.read(star.FACT_SALES), actions)
+    return with_doubles(stored, *LINE_KEY, "product_id", "channel", *MUTABLE_FACT_COLUMNS, "action")
+
+
+def warehouse_merge(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Merge the feed into facts, customers and products in two runs; return the joined star."""
+    source, warehouse = SourceTables(spark, data_dir), Warehouse(spark, out_dir)
+    run_together(
+        spark,
+        lambda: _seed_facts(warehouse, source, "updated_at"),
+        lambda: _seed(warehouse, star.DIM_CUSTOMER, lambda: customers.dim_customer(source.headers)),
+        lambda: _seed(warehouse, star.DIM_PRODUCT, lambda: products.dim_product(source.lines)),
+    )
+    early = F.col("batch_date") <= FIRST_RUN_THROUGH
+    for arrived in (early, ~early):
+        merges.merge_batch(warehouse, source.feed.where(arrived))
+    sales, versions = warehouse.read(star.FACT_SALES), warehouse.read(star.DIM_CUSTOMER)
+    keyed = customers.with_version(sales, versions, ["customer_key", "segment"], "fact_sales_id")
+    return with_doubles(
+        lookup(keyed, warehouse.read(star.DIM_PRODUCT), ["product_id"], "fact_sales_id"),
+        *(*LINE_KEY, "customer_id", "order_date_key", "product_id", *MUTABLE_FACT_COLUMNS),
+        *("product_name", "category", "customer_key", "segment"),
     )
-    stored = _store(merged, star.FACT_SALES, out_dir, identity="fact_sales_id")
-    return with_doubles(stored, *key, "product_id", "channel", *MUTABLE_FACT_COLUMNS, "action")
+
+
+def incremental_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Load the feed's earlier days, then its last day; return the ledger of all deliveries."""
+    source, warehouse = SourceTables(spark, data_dir), Warehouse(spark, out_dir)
+    if not has_orders(warehouse):
+        import_orders(warehouse, source.headers, source.lines)
+    is_last = F.col("batch_date") == F.lit(source.feed.agg(F.max("batch_date")).first()[0])
+    for arrived in (~is_last, is_last):
+        daily_load.load_deliveries(warehouse, source.feed.where(arrived))
+    return with_doubles(warehouse.read(star.DELIVERY_LEDGER))
 
 
 def changed_orders(
@@ -99,7 +117,7 @@ def changed_orders(
 def new_orders_append(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Append the feed's never-seen orders to the stored ones, and return those that were added."""
     source, warehouse = SourceTables(spark, data_dir), Warehouse(spark, out_dir)
-    if not warehouse.exists(star.ORDERS):
+    if not has_orders(warehouse):
         import_orders(warehouse, source.headers, source.lines)
     added = feed.with_totals(sync.append_new_orders(warehouse, source.feed))
     return with_doubles(
@@ -114,66 +132,69 @@ def nightly_sync(
     nights: Sequence[date] = SYNC_NIGHTS,
 ) -> DataFrame:
     """Sync the stored orders once per night, and return each with the sync that last wrote it."""
-    source, warehouse = SourceTables(spark, data_dir), Warehouse(spark, out_dir)
-    if not warehouse.exists(star.SYNC_LOG):
-        sync.start_from(warehouse, source.headers, source.lines, LAST_SYNC)
-    for night in nights:
-        arrived = source.feed.where(F.col("batch_date") <= night)
-        sync.sync(warehouse, arrived, f"{warehouse.location}/reports", enrich=False)
+    warehouse = Warehouse(spark, out_dir)
+    _sync_nights(warehouse, SourceTables(spark, data_dir), nights)
     orders = warehouse.read(star.ORDERS).select("order_id", "status", "sync_no")
     totals = facts.with_fact_totals(orders, warehouse.read(star.FACT_SALES))
     return with_doubles(totals, "order_id", "status", "line_count", "revenue_usd", "sync_no")
 
 
+def sync_backfill(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The orders that the nightly syncs missed and a backfill repairs, before and after."""
+    source, warehouse = SourceTables(spark, data_dir), Warehouse(spark, out_dir)
+    _sync_nights(warehouse, source, SYNC_NIGHTS[sync.read_checkpoint(warehouse).sync_no :])
+    return with_doubles(sync.backfill(warehouse, source.feed, _report_dir(warehouse)))
+
+
 def customer_scd2_merge(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """The legacy customer dimension, extended by the segment changes that the feed shows."""
-    source = SourceTables(spark, data_dir)
-    merged = customer_merge.merge_segment_changes(source.legacy_customers, source.feed)
-    stored = _store(merged, star.DIM_CUSTOMER, out_dir)
+    source, warehouse = SourceTables(spark, data_dir), Warehouse(spark, out_dir)
+    _seed(warehouse, star.DIM_CUSTOMER, lambda: source.legacy_customers)
+    merges.version_customers(warehouse, source.feed)
+    stored = warehouse.read(star.DIM_CUSTOMER)
     return stored.select("customer_key", *customer_merge.VERSION_IDENTITY, *customers.VALIDITY)
 
 
 def product_scd1_merge(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The product dimension after the feed's newest names and categories have overwritten it."""
-    source = SourceTables(spark, data_dir)
-    stored = products.dim_product(source.lines)
-    merged = products.apply_corrections(stored, feed.raw_lines(source.feed))
-    return _store(merged, star.DIM_PRODUCT, out_dir)
+    source, warehouse = SourceTables(spark, data_dir), Warehouse(spark, out_dir)
+    _seed(warehouse, star.DIM_PRODUCT, lambda: products.dim_product(source.lines))
+    actions = merges.correct_products(warehouse, source.feed)
+    return _with_actions(warehouse.read(star.DIM_PRODUCT), actions)
 
 
 def monthly_revenue_restatement(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Each month's revenue before and after loading the feed. The new report is stored."""
-    sales = Sales(spark, data_dir)
-    columns = ("order_id", "feed_id", "order_date", "status", "currency", "shipping_cost")
-    resent = feed.latest_orders(sales.feed.select(*columns, "line_items"))
-    incoming = facts.delivered(feed.priced_lines(resent))
-    months = materialize(reports.restate_months(sales.delivered_orders, resent, incoming))
-    report = months.where("has_revenue_after").select(
-        "sales_month", F.col("revenue_after").alias("total_revenue_usd")
-    )
-    Warehouse(spark, out_dir).overwrite(star.MONTHLY_REVENUE, report.orderBy("sales_month"))
-    return with_doubles(months.drop("has_revenue_after"))
+    """Each month's revenue before and after loading the feed. The new report is published."""
+    source, warehouse = SourceTables(spark, data_dir), Warehouse(spark, out_dir)
+    _seed_facts(warehouse, source)
+    months = merges.restate_monthly_report(warehouse, source.feed, _report_dir(warehouse))
+    return with_doubles(months)
 
 
 def late_history_repair(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """The customer versions that the feed adds, removes or re-dates. The repair is stored."""
-    source = SourceTables(spark, data_dir)
-    copies = source.feed.select(*customer_merge.HISTORY_INPUT, "feed_id")
-    before, incoming = run_together(
+    source, warehouse = SourceTables(spark, data_dir), Warehouse(spark, out_dir)
+    run_together(
         spark,
-        lambda: materialize(customers.dim_customer(source.headers)),
-        lambda: materialize(feed.latest_orders(copies)),
+        lambda: _seed(warehouse, star.ORDERS, lambda: facts.with_order_defaults(source.headers)),
+        lambda: _seed(warehouse, star.DIM_CUSTOMER, lambda: customers.dim_customer(source.headers)),
     )
-    affected = materialize(customer_merge.affected_customers(source.headers, incoming))
-    rebuilt = customer_merge.rebuilt_versions(before, source.headers, incoming, affected)
-    after = _store(merge.replace_by_key(before, rebuilt, affected), star.DIM_CUSTOMER, out_dir)
-    return customer_merge.version_differences(before, after)
+    return merges.repair_customers(warehouse, source.feed)
+
+
+def fact_audit_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The stored facts of every copy that an order has had, with the days on which they held."""
+    source, warehouse = SourceTables(spark, data_dir), Warehouse(spark, out_dir)
+    if not warehouse.exists(star.ORDER_VERSIONS):
+        fact_history.start_history(warehouse, source.headers, source.lines)
+    fact_history.record_deliveries(warehouse, source.feed)
+    return with_doubles(fact_history.read_history(warehouse))
 
 
 def order_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -182,13 +203,38 @@ def order_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return status_periods(source.headers, source.feed)
 
 
-def _positioned_facts(source: SourceTables) -> DataFrame:
-    return facts.line_facts(source.headers, facts.with_line_positions(source.lines))
+def order_change_capture(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which header fields and how many lines each feed copy really changes."""
+    source, fields = SourceTables(spark, data_dir), star.ORDERS.schema.names[1:]
+    return captured_changes(source.headers, source.lines, source.feed, fields)
 
 
-def _store(
-    rows: DataFrame, table: Table, out_dir: str | None, identity: str | None = None
-) -> DataFrame:
-    warehouse = Warehouse(rows.sparkSession, out_dir)
-    warehouse.overwrite(table, rows, identity)
-    return warehouse.read(table)
+def _seed(
+    warehouse: Warehouse, table: Table, rows: Callable[[], DataFrame], identity: str | None = None
+) -> None:
+    if not warehouse.exists(table):
+        warehouse.overwrite(table, rows(), identity)
+
+
+def _seed_facts(warehouse: Warehouse, source: SourceTables, *further: str) -> None:
+    def rows() -> DataFrame:
+        priced = facts.line_facts(source.headers, facts.with_line_positions(source.lines))
+        return priced.select("line_pos", *facts.FACT_COLUMNS, *further)
+
+    _seed(warehouse, star.FACT_SALES, rows, identity="fact_sales_id")
+
+
+def _with_actions(stored: DataFrame, actions: DataFrame) -> DataFrame:
+    return stored.join(actions, actions.columns[:-1], "left").fillna({"action": "kept"})
+
+
+def _sync_nights(warehouse: Warehouse, source: SourceTables, nights: Sequence[date]) -> None:
+    if not warehouse.exists(star.SYNC_LOG):
+        sync.start_from(warehouse, source.headers, source.lines, LAST_SYNC)
+    for night in nights:
+        arrived = source.feed.where(F.col("batch_date") <= night)
+        sync.sync(warehouse, arrived, _report_dir(warehouse))
+
+
+def _report_dir(warehouse: Warehouse) -> str:
+    return f"{warehouse.location}/reports"

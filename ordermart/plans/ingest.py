@@ -1,7 +1,6 @@
 """Queries on incoming orders: the archive of JSON exports and the typed feed."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ordermart import star
 from ordermart.jobs import load
@@ -18,9 +17,10 @@ _LINE_COLUMNS = ("line_pos", "order_id", "product_id", "product_name", "category
 
 def export_validation(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Each export's form, verdict and record count. Rejected exports are set aside unchanged."""
-    checked = materialize(exports.validate(_documents(spark, data_dir)))
+    parsed = exports.parse(_documents(spark, data_dir))
+    checked = materialize(exports.without_accepted_bodies(parsed).drop("orders"))
     Warehouse(spark, out_dir).overwrite(star.REJECTED_EXPORTS, exports.rejected(checked))
-    return checked.drop("file_name", "body")
+    return exports.validate(checked)
 
 
 def export_order_headers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,7 +57,7 @@ def dq_log(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> Da
 def archive_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load the archived exports into a warehouse, as after a loss, and return the stored facts."""
     warehouse = Warehouse(spark, out_dir)
-    load.load_documents(warehouse, _documents(spark, data_dir).withColumn("part", F.lit(0)))
+    load.load_archive(warehouse, SourceTables(spark, data_dir).exports)
     return with_doubles(warehouse.read(star.FACT_SALES))
 
 

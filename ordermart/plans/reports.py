@@ -1,15 +1,20 @@
 """Queries for the revenue reports and for the dashboard that is drawn from them."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
-from ordermart.jobs import publish
+from ordermart.jobs import load, publish
 from ordermart.jobs.dashboard import refresh_dashboard
+from ordermart.jobs.dimensions import build_dimensions
 from ordermart.operators import customers, dashboard, products, reports, segments
 from ordermart.operators.facts import delivered
 from ordermart.operators.merge import replace_by_key
+from ordermart.plans.dimensions import SNAPSHOT_DAY
 from ordermart.plans.output import with_doubles
 from ordermart.plans.sales import Sales
 from ordermart.session import materialize, run_together, scratch_dir
+from ordermart.sources.warehouse import Warehouse
 
 
 def monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,6 +117,19 @@ def report_export(spark: SparkSession, data_dir: str, out_dir: str | None = None
     return with_doubles(reports.stack(publish.read_reports(spark, report_dir)))
 
 
+def history_report_export(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, as_of: date = SNAPSHOT_DAY
+) -> DataFrame:
+    """Load and model the archived exports, publish the historical reports and read them back."""
+    warehouse = Warehouse(spark, out_dir)
+    report_dir = f"{warehouse.location}/reports"
+    load.load_archive(warehouse, Sales(spark, data_dir).exports)
+    build_dimensions(warehouse)
+    publish.publish_history_reports(warehouse, as_of, report_dir)
+    published = publish.read_reports(spark, report_dir, reports.HISTORICAL)
+    return with_doubles(reports.stack_history(published))
+
+
 def dashboard_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish the reports, derive every panel's data from the files, and return the headline."""
     return with_doubles(refresh_dashboard(spark, _publish(Sales(spark, data_dir), out_dir)))

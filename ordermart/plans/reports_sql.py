@@ -1,6 +1,15 @@
 """The results of the report and dashboard queries in DuckDB SQL."""
 
-from ordermart.plans.sales_sql import FACTS, HELD_VERSION, PRODUCTS, VERSIONS, dollars, share
+from ordermart.plans.ingest_sql import EXPORTS
+from ordermart.plans.sales_sql import (
+    FACTS,
+    HELD_VERSION,
+    PRODUCTS,
+    VERSIONS,
+    dollars,
+    share,
+    versions_of,
+)
 
 _SHARE = share("sum(usd)", "sum(sum(usd)) OVER ()")
 
@@ -72,6 +81,24 @@ FROM (
     FROM delivered WHERE order_date_key IS NOT NULL)
 GROUP BY ROLLUP (y, q, m) HAVING count(*) > 0"""
 
+HISTORY_REPORT_EXPORT = f"""WITH {EXPORTS},
+delivered AS (FROM loaded_lines WHERE status = 'Delivered'),
+versions AS ({versions_of("loaded_orders")}),
+periods AS (
+    SELECT order_id, usd, unnest(['total', 'year', 'quarter', 'month']) AS item,
+        unnest([NULL, strftime(d, '%Y'), strftime(d, '%Y-Q') || quarter(d), strftime(d, '%Y-%m')])
+            AS detail
+    FROM (SELECT order_id, usd, order_date_key AS d FROM delivered) WHERE d IS NOT NULL)
+SELECT 'revenue_by_historical_segment' AS report, coalesce(segment, 'Unknown') AS item,
+    coalesce(channel, 'Unknown') AS detail, sum(usd)::DOUBLE AS revenue
+FROM delivered f {HELD_VERSION} GROUP BY 2, 3
+UNION ALL BY NAME SELECT 'date_drilldown' AS report, item, detail, sum(usd)::DOUBLE AS revenue,
+    count(DISTINCT order_id) AS order_count
+FROM periods GROUP BY 2, 3
+UNION ALL BY NAME SELECT 'customers_as_of' AS report, customer_id AS item, segment AS detail,
+    full_name, effective_date, expiration_date
+FROM versions WHERE '2024-06-30' BETWEEN effective_date AND coalesce(expiration_date, 'infinity')"""
+
 TOP_TEN_PRODUCTS = f"""{_WITH}
 SELECT row_number() OVER (ORDER BY amount DESC, product_id NULLS FIRST)::INT AS position,
     product_id, product_name, amount::DOUBLE AS revenue, {dollars("amount")} AS revenue_label,

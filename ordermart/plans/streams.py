@@ -13,7 +13,7 @@ from ordermart.operators.customers import held_versions
 from ordermart.plans.output import with_doubles
 from ordermart.session import materialize
 from ordermart.sources.tables import SourceTables
-from ordermart.sources.warehouse import Table, Warehouse
+from ordermart.sources.warehouse import BATCH, Table, Warehouse
 from ordermart.streaming import customers, orders, quality
 
 
@@ -23,7 +23,7 @@ def stream_monthly_revenue(
     """Delivered revenue per month, with resent, returned and re-dated orders taken back."""
     source = SourceTables(spark, data_dir)
     report = _catch_up(source, orders.track_monthly_revenue, orders.LIVE_MONTHLY_REVENUE, out_dir)
-    return with_doubles(report.drop("month_key"))
+    return with_doubles(report)
 
 
 def stream_order_state(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -37,7 +37,8 @@ def stream_status_windows(
 ) -> DataFrame:
     """Rolling seven-day counts of order updates by channel and status."""
     source = SourceTables(spark, data_dir)
-    return _catch_up(source, orders.count_status_windows, orders.STATUS_WINDOWS, out_dir)
+    counts = _catch_up(source, orders.count_status_windows, orders.STATUS_WINDOWS, out_dir)
+    return counts.drop(BATCH)
 
 
 def stream_quality_monitor(

@@ -19,13 +19,6 @@ NESTED_HEADER_FIELDS = {
 # The keys under which an exported order may list its lines, in order of preference.
 LINE_LISTS = ("lines", "order_lines", "line_items")
 LINE_AMOUNTS = ("quantity", "unit_price", "unit_price_local", "discount_pct")
-AMOUNT_TYPES = {
-    "quantity": "DECIMAL(14,6)",
-    "unit_price": "DECIMAL(16,6)",
-    "unit_price_local": "DECIMAL(16,6)",
-    "discount_pct": "DECIMAL(10,6)",
-    "shipping_cost": "DECIMAL(16,6)",
-}
 
 # Amounts stay text until they are checked, or VARIANT where their default depends on telling
 # absent from null or quoted from bare.

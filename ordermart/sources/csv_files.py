@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, StructType
 
-from ordermart.functions.money import USD_AMOUNT
+from ordermart.functions.money import SHARE, USD_AMOUNT
 from ordermart.sources.files import Files
 
 # RFC 4180: quotes are doubled and backslashes are ordinary characters.
@@ -41,7 +41,7 @@ REPORT_COLUMNS = {
         ReportColumn("product_id"),
         ReportColumn("product_name", needed=False),
         ReportColumn("revenue", USD_AMOUNT, ["revenue_usd"]),
-        ReportColumn("pct_share", "DECIMAL(24,2)", ["percent_share"], needed=False),
+        ReportColumn("pct_share", SHARE, ["percent_share"], needed=False),
     ),
     "revenue_by_segment_channel": (
         ReportColumn("segment", older_names=["customer_segment"]),
@@ -55,6 +55,22 @@ REPORT_COLUMNS = {
         ReportColumn("total_revenue", USD_AMOUNT, ["total_revenue_usd", "totalRevenue"]),
         ReportColumn("revenue_rank", "BIGINT", needed=False),
     ),
+    "revenue_by_historical_segment": (
+        ReportColumn("segment"),
+        ReportColumn("channel"),
+        ReportColumn("revenue", USD_AMOUNT),
+    ),
+    "customers_as_of": (
+        *map(ReportColumn, ("customer_id", "full_name", "segment")),
+        ReportColumn("effective_date", "DATE"),
+        ReportColumn("expiration_date", "DATE"),
+    ),
+    "date_drilldown": (
+        ReportColumn("level"),
+        *(ReportColumn(name, "INT") for name in ("year", "quarter", "month")),
+        ReportColumn("revenue", USD_AMOUNT),
+        ReportColumn("order_count", "BIGINT"),
+    ),
 }
 
 

@@ -1,57 +1,66 @@
-"""JSON export files as documents: `export_id`, `file_name`, `part` and `body`.
+"""JSON export files as documents: `export_id`, `file_name`, `received_at`, `part` and `body`.
 
-`export_id` orders deliveries. It is the number that the file name starts with, as in
-`1042_orders.json`, or else the file's modification time in milliseconds. A landing folder should
-use one of the two throughout.
+`file_name` is the full path, and subfolders are read too. `export_id` is the delivery number in the
+name, or null if it has none. `received_at` is the modification time.
 
-A `.json` file is one document and is read by one task. A `.jsonl` file holds one order per line
-and is split among tasks, which suits very large exports: each line is a document of its own, and
-`part` keeps the lines of a file in order.
+A `.json` file is one document. A large one is read by many tasks as stretches of text, which carry
+its size in `large_size` and are kept in order by `part`. A `.jsonl` file holds one order per line,
+and each line is a document of its own. Any other file, and an empty one, gets an empty body, so
+that the load reports it. Names that start with a dot or an underscore are hidden, as in all Spark.
 """
 
-from urllib.parse import unquote
+from collections.abc import Callable
+from functools import reduce
+from operator import or_
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from ordermart.operators import export_pieces
 from ordermart.sources.files import Files, listed_files
 
-Reader = DataFrameReader | DataStreamReader
-
-# Spark parses no larger JSON value, and merely reading one could bring an executor down.
-MAX_DOCUMENT_BYTES = 128 << 20
+# Matches the delivery number in 1042_orders.json, or else in orders_2024-05-01_1042.json.
+DELIVERY_NUMBER = r"\A-?\d+(?=[_.])|(?<=_)-?\d+(?=\.json)"
 
 _SUFFIXES = (".json", ".jsonl", ".jsonl.gz")
 _BINARY_FILE = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
 
+NewReader = Callable[[], DataFrameReader | DataStreamReader]
+
+
+def read_documents(spark: SparkSession, path: str, numbering: str = DELIVERY_NUMBER) -> DataFrame:
+    """All documents in a file, folder or glob. A path that does not exist is an error.
 
-def read_documents(spark: SparkSession, path: str) -> DataFrame:
-    """All documents in a file, folder or glob. A path that does not exist is an error."""
+    `numbering` is a regular expression that matches the delivery number in a file's name.
+    """
     _require(spark, path)
-    files = _whole_files(spark.read, path)
-    with_text = _documents(files, F.col("content")).unionByName(_line_documents(spark.read, path))
-    return with_part(with_text).unionByName(_unscanned(files), allowMissingColumns=True)
+    small, large = _scans(lambda: spark.read, path)
+    return _named(_together(with_part(small), with_part(large)), numbering).unionByName(
+        empty_documents(spark, path, numbering), allowMissingColumns=True
+    )
 
 
-def stream_documents(spark: SparkSession, path: str, **limits: int) -> DataFrame:
-    """Documents as they land in a folder. Apply `with_part` to each micro-batch."""
+def stream_documents(
+    spark: SparkSession, path: str, numbering: str = DELIVERY_NUMBER, **limits: int
+) -> DataFrame:
+    """Documents as they land in a folder, but no empty ones. Apply `with_part` to each batch."""
     _require(spark, path)
-    files = _whole_files(spark.readStream.options(**limits), path)
-    lines = _line_documents(spark.readStream.options(**limits), path)
-    return _documents(files, F.col("content")).unionByName(lines)
+    return _named(_together(*_scans(lambda: spark.readStream.options(**limits), path)), numbering)
 
 
 def with_part(documents: DataFrame) -> DataFrame:
-    """Record the order of documents within their file. This must come before any shuffle."""
+    """Record the order of rows within their file. This must come before any shuffle."""
     part = F.struct("block", F.monotonically_increasing_id().alias("row"))
     return documents.withColumn("part", part).drop("block")
 
 
-def unread_documents(spark: SparkSession, path: str) -> DataFrame:
-    """Empty and oversized files, which are never read, with an empty body so they get reported."""
-    return _unscanned(_whole_files(spark.read, path))
+def empty_documents(spark: SparkSession, path: str, numbering: str = DELIVERY_NUMBER) -> DataFrame:
+    """The empty files, which Spark lists but never scans."""
+    files = _all_files(spark.read, path)
+    scanned = files.select(_plain_uri("_metadata.file_path"))
+    empty = listed_files(files).select(_plain_uri("uri")).join(scanned, "uri", "left_anti")
+    return _named(empty.withColumns({"body": F.lit(""), "large_size": _no_size()}), numbering)
 
 
 def _require(spark: SparkSession, path: str) -> None:
@@ -60,40 +69,55 @@ def _require(spark: SparkSession, path: str) -> None:
         raise FileNotFoundError(f"No exports at {path}: their names end in one of {_SUFFIXES}")
 
 
-def _whole_files(reader: Reader, path: str) -> DataFrame:
-    files = reader.load(path, format="binaryFile", schema=_BINARY_FILE, pathGlobFilter="*.json")
-    return files.where(F.col("length") <= MAX_DOCUMENT_BYTES)
+def _all_files(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
+    return reader.load(path, format="binaryFile", schema=_BINARY_FILE, recursiveFileLookup=True)
 
 
-def _line_documents(reader: Reader, path: str) -> DataFrame:
-    lines = reader.text(path, pathGlobFilter="*.{jsonl,jsonl.gz}")
-    filled = lines.where(F.col("value").rlike(r"\S"))
-    return _documents(filled, F.concat(F.lit("["), "value", F.lit("]")))
+def _scans(new_reader: NewReader, path: str) -> tuple[DataFrame, DataFrame]:
+    """The rows that are whole documents, and the stretches of large ones."""
+    name, size = F.col("_metadata.file_name"), F.col("_metadata.file_size")
+    files = _all_files(new_reader(), path)
+    whole = files.where(name.endswith(".json") & (size <= export_pieces.LARGE_BYTES))
+    foreign = files.where(~reduce(or_, map(name.endswith, _SUFFIXES)))
+    lines = new_reader().text(path, pathGlobFilter="*.{jsonl,jsonl.gz}", recursiveFileLookup=True)
+    small = (
+        _located(whole, F.col("content"))
+        .union(_located(foreign, F.lit("")))
+        .union(_located(lines.where(F.col("value").rlike(r"\S")), F.expr("'[' || value || ']'")))
+    )
+    stretches = new_reader().text(
+        path, lineSep=export_pieces.JOINT, pathGlobFilter="*.json", recursiveFileLookup=True
+    )
+    large = stretches.where(size > export_pieces.LARGE_BYTES)
+    return small, _located(large, F.col("value"), size.alias("large_size"))
 
 
-def _documents(scan: DataFrame, body: Column) -> DataFrame:
-    modified = F.unix_millis("_metadata.file_modification_time")
+def _located(scan: DataFrame, body: Column, *further: Column) -> DataFrame:
     return scan.select(
-        F.coalesce(_leading_number(_file_name()), modified).alias("export_id"),
-        _file_name().alias("file_name"),
+        _plain_uri("_metadata.file_path"),
+        F.col("_metadata.file_modification_time").alias("received_at"),
         F.col("_metadata.file_block_start").alias("block"),
         body.cast("string").alias("body"),
+        *further,
     )
 
 
-def _unscanned(files: DataFrame) -> DataFrame:
-    names = pa.array((unquote(uri.rpartition("/")[2]) for uri in listed_files(files)), pa.string())
-    listed = files.sparkSession.createDataFrame(pa.table({"file_name": names}))
-    empty = listed.join(files.select(_file_name().alias("file_name")), "file_name", "left_anti")
-    return empty.select(
-        _leading_number(F.col("file_name")).alias("export_id"), "file_name", F.lit("").alias("body")
-    )
+def _together(small: DataFrame, large: DataFrame) -> DataFrame:
+    return small.withColumn("large_size", _no_size()).unionByName(large)
+
+
+def _no_size() -> Column:
+    return F.lit(None).cast("bigint")
 
 
-def _file_name() -> Column:
-    """Spark reports the name as part of a URI, where a plus sign stands for itself."""
-    return F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+def _named(documents: DataFrame, numbering: str) -> DataFrame:
+    # In a URI, a plus sign stands for itself.
+    full_path = F.url_decode(F.replace("uri", F.lit("+"), F.lit("%2B")))
+    number = F.regexp_extract(F.substring_index(full_path, "/", -1), numbering, 0)
+    named = {"export_id": number.try_cast("bigint"), "file_name": full_path}
+    return documents.withColumns(named).drop("uri")
 
 
-def _leading_number(file_name: Column) -> Column:
-    return F.regexp_extract(file_name, r"\A(\d+)[_.]", 1).try_cast("bigint")
+def _plain_uri(column: str) -> Column:
+    """Spark writes a local path now with one slash after the scheme and now with three."""
+    return F.regexp_replace(column, r"\Afile:/+", "/").alias("uri")

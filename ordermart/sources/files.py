@@ -7,10 +7,12 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 
-def listed_files(scan: DataFrame) -> list[str]:
-    """`scan.inputFiles()`, fetched in one call to the JVM instead of one per file."""
-    strings = scan.sparkSession._jvm.org.apache.hadoop.util.StringUtils
-    return [uri for uri in strings.join("\n", scan._jdf.inputFiles()).split("\n") if uri]
+def listed_files(scan: DataFrame) -> DataFrame:
+    """The `uri` of every file that Spark has listed for a scan, without leaving the JVM."""
+    spark = scan.sparkSession
+    listing = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
+    as_text = spark._jvm.org.apache.spark.sql.Encoders.STRING()
+    return DataFrame(spark._jsparkSession.createDataset(listing, as_text).toDF(), spark).toDF("uri")
 
 
 class Files:
@@ -41,25 +43,15 @@ class Files:
         system, path = self._locate(pattern)
         return [status.getPath().toString() for status in system.globStatus(path) or ()]
 
-    def read_text(self, location: str) -> str:
-        """The content of a small text file."""
+    def qualified(self, location: str) -> str:
+        """The absolute path with the scheme of its file system."""
         system, path = self._locate(location)
-        stream = system.open(path)
-        try:
-            return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
-
-    def write_text(self, location: str, text: str) -> None:
-        """Create a small text file that appears whole or not at all."""
-        draft = f"{location}.draft"
-        system, path = self._locate(draft)
-        stream = system.create(path, False)
-        try:
-            stream.write(text.encode())
-        finally:
-            stream.close()
-        self.rename(draft, location)
+        return system.makeQualified(path).toString()
+
+    def touch(self, location: str) -> None:
+        """Create an empty marker file."""
+        system, path = self._locate(location)
+        system.create(path, False).close()
 
     def rename(self, source: str, target: str) -> None:
         """Give a file another name."""

@@ -1,24 +1,25 @@
-"""The warehouse: a folder of plain Parquet tables that any Parquet reader can open.
+"""The warehouse: a folder of Parquet tables, the large ones partitioned by month.
 
-Large tables are partitioned by month, and a merge rewrites only the months it touches. Rows that
-derive from the table they replace are written to a staging folder first, so a job that stops in
-the middle of overwriting loses nothing: the next use of the table finishes the overwrite.
-One job at a time may write a table.
+A merge rewrites nothing. It appends a revision, which is its rows and the keys that they replace,
+and reading the table leaves the replaced rows out by an anti-join. Compacting folds the revisions
+in, after which any Parquet reader sees the current rows. Rows that derive from the table they
+overwrite are staged first, so a job that stops meanwhile loses nothing: the next use of the table
+finishes the overwrite. One job at a time may write a table.
 """
 
-import json
 import secrets
+import uuid
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ordermart.operators.merge import replace_by_key
-from ordermart.operators.skew import MAX_BROADCAST_KEYS
-from ordermart.session import configure, materialize, scratch_dir
+from ordermart.session import configure, run_together, scratch_dir
 from ordermart.sources.files import Files
 
 # The partition column: the month as the number YYYYMM, and 0 for rows without a date.
@@ -26,6 +27,10 @@ MONTH = "year_month"
 UNDATED = 0
 BATCH = "batch_id"
 
+REVISION = "_revision"
+# Every read lists the revisions, so a table that nobody compacts does it itself at this number.
+MAX_REVISIONS = 200
+
 
 @dataclass(frozen=True)
 class Table:
@@ -67,6 +72,12 @@ class Table:
         return {field.name: field.dataType.simpleString() for field in self.schema}
 
 
+class _Revision(NamedTuple):
+    number: int
+    key: tuple[str, ...]
+    folder: str
+
+
 class TableInFluxError(RuntimeError):
     """A table is being overwritten, or the job that was overwriting it has stopped."""
 
@@ -108,7 +119,11 @@ class Warehouse:
     def create(self, table: Table) -> None:
         """Store the table empty, with its declared columns, unless it exists."""
         if not self.exists(table):
-            self._store_empty(table, self._empty(table), UNDATED)
+            self._store_empty(table, self._empty(table))
+
+    def clear(self, table: Table) -> None:
+        """Store the table empty, with its declared columns."""
+        self.overwrite(table, self._empty(table))
 
     def overwrite(self, table: Table, rows: DataFrame, identity: str | None = None) -> None:
         """Replace the table with rows that do not derive from it.
@@ -122,21 +137,42 @@ class Warehouse:
         self._finish_interrupted(table)
         self._overwrite_all(table, arranged)
 
+    def rewrite(self, table: Table, rows: DataFrame) -> None:
+        """Replace the table with rows that derive from it."""
+        arranged = _clustered(table, table.conform(rows))
+        with self._files.working_folder(f"{self.location}/_staging/{table.name}") as staging:
+            # These files are read once, so dictionaries would cost more than they save.
+            arranged.write.option("parquet.enable.dictionary", "false").parquet(f"{staging}/rows")
+            self._files.touch(f"{staging}/PENDING")
+            self._publish(table, staging)
+
     def replace(self, table: Table, rows: DataFrame, keys: DataFrame) -> None:
-        """Remove the stored rows that match `keys` and add `rows`.
+        """Remove the stored rows that match `keys` and add `rows`, both at once or not at all.
 
-        Both are read more than once, so pass stored or materialized data. If `rows` has columns
-        that the table lacks, all of it is rewritten once, with nulls in the old rows.
+        Only `rows` and `keys` are written, unless the table is in an older layout than the
+        declared one; then it is rewritten once, with nulls in the columns that it gains.
         """
         stored = self._scan(table)
         current, incoming = stored.drop(MONTH), table.conform(rows)
         merged = table.conform(replace_by_key(table.conform(current), incoming, keys))
-        if stored.isEmpty():
-            self.overwrite(table, merged.limit(0).unionByName(incoming, allowMissingColumns=True))
-        elif MONTH not in stored.columns or merged.dtypes != current.dtypes:
-            self._rewrite(table, _clustered(table, merged))
+        padded = merged.limit(0).unionByName(incoming, allowMissingColumns=True)
+        required = {*table.schema.names, *current.columns}
+        layout = {name: kind for name, kind in merged.dtypes if name in required}
+        outdated = layout != dict(current.dtypes) or bool(table.month_of) != (MONTH in stored.columns)
+        revisions = self._revisions(table)
+        if not revisions and stored.isEmpty():
+            self.overwrite(table, padded)
+        elif outdated or len(revisions) >= MAX_REVISIONS:
+            self.rewrite(table, merged)
         else:
-            self._replace_in_months(table, stored, incoming, keys)
+            self._revise(table, padded, keys)
+
+    def compact(self, table: Table) -> bool:
+        """Fold the table's revisions into it, and tell whether it had any."""
+        revised = self.exists(table) and bool(self._revisions(table))
+        if revised:
+            self.rewrite(table, self.read(table))
+        return revised
 
     def append_new(self, table: Table, rows: DataFrame, key: Sequence[str]) -> None:
         """Add the rows whose key is not stored yet, which makes appending safe to repeat.
@@ -149,9 +185,15 @@ class Warehouse:
             return
         self.add_columns(table, incoming)
         months = months_of(table, incoming) if table.month_of else None
-        stored = self.read(table, months)
-        fresh = incoming.join(stored, list(key), "left_anti")
-        padded = stored.limit(0).unionByName(fresh, allowMissingColumns=True)
+        self.append(table, incoming.join(self.read(table, months), list(key), "left_anti"))
+
+    def append(self, table: Table, rows: DataFrame) -> None:
+        """Add rows to a table that exists and has all their columns."""
+        layout = self.read(table).limit(0)
+        padded = layout.unionByName(table.conform(rows), allowMissingColumns=True)
+        if revisions := self._revisions(table):
+            self._revise(table, padded, layout.select(*revisions[-1].key))
+            return
         # Hadoop commits whatever finished tasks it finds under the attempt's number. With the
         # default number, that would include those of an append that was killed.
         attempt = {"mapreduce.job.application.attempt.id": 1 + secrets.randbits(30)}
@@ -174,68 +216,63 @@ class Warehouse:
         widened = table.conform(current).unionByName(wanted, allowMissingColumns=True)
         unpartitioned = table.month_of and MONTH not in stored.columns
         if unpartitioned or dict(widened.dtypes) != dict(current.dtypes):
-            self._rewrite(table, _clustered(table, table.conform(widened)))
+            self.rewrite(table, widened)
         return [name for name in widened.columns if name not in current.columns]
 
     def _scan(self, table: Table) -> DataFrame:
-        if self.exists(table):
-            return self.spark.read.parquet(self.path(table))
-        return self._empty(table)
+        if not self.exists(table):
+            return self._empty(table)
+        compacted = self.spark.read.parquet(self.path(table))
+        if not (revisions := self._revisions(table)):
+            return compacted
+        # Each revision has all columns of those before it.
+        layout = self.spark.read.parquet(f"{revisions[-1].folder}/rows").schema
+        added = self.spark.read.schema(layout).parquet(*(f"{r.folder}/rows" for r in revisions))
+        for key in sorted({revision.key for revision in revisions}):
+            folders = [f"{revision.folder}/keys" for revision in revisions if revision.key == key]
+            key_layout = StructType([layout[name] for name in (*key, REVISION)])
+            replaced = self.spark.read.schema(key_layout).parquet(*folders)
+            same_key = [added[name] == replaced[name] for name in key]
+            added = added.join(replaced, [*same_key, added[REVISION] < replaced[REVISION]], "anti")
+            compacted = compacted.join(replaced, list(key), "anti")
+        return added.drop(REVISION).unionByName(compacted, allowMissingColumns=True)
+
+    def _revisions(self, table: Table) -> list[_Revision]:
+        found = []
+        for marker in self._files.glob(f"{self.path(table)}/_revisions/*/COMPLETE"):
+            folder = marker.rpartition("/")[0]
+            number, _, *key = folder.rpartition("/")[2].split("-")
+            found.append(_Revision(int(number), tuple(key), folder))
+        return sorted(found)
+
+    def _revise(self, table: Table, rows: DataFrame, keys: DataFrame) -> None:
+        number = len(self._revisions(table)) + 1
+        name = "-".join([str(number), uuid.uuid4().hex, *keys.columns])
+        folder = f"{self.path(table)}/_revisions/{name}"
+
+        def write(part: str, content: DataFrame) -> None:
+            numbered = content.withColumn(REVISION, F.lit(number)).hint("rebalance")
+            numbered.write.parquet(f"{folder}/{part}")
+
+        dated = rows.withColumn(MONTH, table.month()) if table.month_of else rows
+        run_together(self.spark, lambda: write("rows", dated), lambda: write("keys", keys))
+        self._files.touch(f"{folder}/COMPLETE")
 
     def _empty(self, table: Table) -> DataFrame:
         return table.with_missing_columns(self.spark.range(0).select()).limit(0)
 
-    def _store_empty(self, table: Table, like: DataFrame, month: int) -> None:
-        folder = f"{self.path(table)}/{MONTH}={month}" if table.month_of else self.path(table)
+    def _store_empty(self, table: Table, like: DataFrame) -> None:
+        folder = f"{self.path(table)}/{MONTH}={UNDATED}" if table.month_of else self.path(table)
         like.drop(MONTH).limit(0).write.parquet(folder, "overwrite")
 
     def _overwrite_all(self, table: Table, arranged: DataFrame) -> None:
         writer = _writer(table, arranged).option("partitionOverwriteMode", "static")
         writer.parquet(self.path(table), "overwrite")
         if not self._files.exists(f"{self.path(table)}/[!_.]*"):
-            self._store_empty(table, arranged, UNDATED)
-
-    def _replace_in_months(
-        self, table: Table, stored: DataFrame, incoming: DataFrame, keys: DataFrame
-    ) -> None:
-        """Rewrite the months that gain or lose rows.
-
-        Most incoming keys are new. If the others are few enough to broadcast, the surviving rows
-        stay grouped by month as they are read, and are never shuffled.
-        """
-        located = stored.select(*keys.columns, MONTH).distinct()
-        hits = materialize(located.join(keys, keys.columns, "left_semi"))
-        hits_by_month = dict(hits.groupBy(MONTH).count().collect())
-        months = sorted({*hits_by_month, *months_of(table, incoming)})
-        if not months:
-            return
-        affected, outgoing = stored.where(_in_months(months)), hits.drop(MONTH)
-        if sum(hits_by_month.values()) <= MAX_BROADCAST_KEYS:
-            arranged = replace_by_key(affected, _clustered(table, incoming), F.broadcast(outgoing))
-        else:
-            arranged = _clustered(table, replace_by_key(affected, incoming, outgoing))
-        self._rewrite(table, arranged, months)
-
-    def _rewrite(self, table: Table, arranged: DataFrame, months: list[int] | None = None) -> None:
-        """Overwrite some months, or the whole table, with rows that derive from it."""
-        with self._files.working_folder(f"{self.location}/_staging/{table.name}") as staging:
-            # These files are read once, so dictionaries would cost more than they save.
-            arranged.write.option("parquet.enable.dictionary", "false").parquet(f"{staging}/rows")
-            self._files.write_text(f"{staging}/PENDING", json.dumps({"months": months}))
-            self._publish(table, staging)
+            self._store_empty(table, arranged)
 
     def _publish(self, table: Table, staging: str) -> None:
-        months = json.loads(self._files.read_text(f"{staging}/PENDING"))["months"]
-        arranged = self.spark.read.parquet(f"{staging}/rows")
-        if months is None:
-            self._overwrite_all(table, arranged)
-        else:
-            writer = _writer(table, arranged).option("partitionOverwriteMode", "dynamic")
-            writer.parquet(self.path(table), "overwrite")
-            # A dynamic overwrite leaves a month alone that has lost its last row.
-            refilled = {row[MONTH] for row in arranged.select(MONTH).distinct().collect()}
-            for month in set(months) - refilled:
-                self._store_empty(table, arranged, month)
+        self._overwrite_all(table, self.spark.read.parquet(f"{staging}/rows"))
         self._files.rename(f"{staging}/PENDING", f"{staging}/PUBLISHED")
 
     def _finish_interrupted(self, table: Table) -> None:

@@ -1,19 +1,17 @@
 """The tables of the warehouse: the star schema, and the logs and staging tables around it."""
 
-from ordermart.functions.money import LOCAL_AMOUNT, RATE, USD_AMOUNT
-from ordermart.schemas import AMOUNT_TYPES
+from ordermart.functions.money import RATE, USD_AMOUNT
 from ordermart.sources.warehouse import Table
 
 _ORDER_COLUMNS = f"""order_id STRING, customer_id STRING, customer_full_name STRING,
     customer_segment STRING, customer_region STRING, customer_city STRING,
     customer_country STRING, order_date TIMESTAMP, currency STRING,
-    shipping_cost {AMOUNT_TYPES["shipping_cost"]}, status STRING, channel STRING"""
+    shipping_cost {USD_AMOUNT}, status STRING, channel STRING"""
+# Exports may write amounts of any size and precision. Those that get summed are stored as decimals.
 _FACT_COLUMNS = f"""fact_sales_id BIGINT, order_id STRING, line_pos INT, customer_id STRING,
-    product_id STRING, order_date_key DATE, quantity {AMOUNT_TYPES["quantity"]},
-    unit_price_local {AMOUNT_TYPES["unit_price_local"]},
-    discount_pct {AMOUNT_TYPES["discount_pct"]}, line_revenue_local {LOCAL_AMOUNT},
-    currency STRING, exchange_rate_usd {RATE}, line_revenue_usd {USD_AMOUNT},
-    shipping_cost_usd DECIMAL(26,12), status STRING, channel STRING"""
+    product_id STRING, order_date_key DATE, quantity DOUBLE, unit_price_local DOUBLE,
+    discount_pct DOUBLE, line_revenue_local DOUBLE, currency STRING, exchange_rate_usd {RATE},
+    line_revenue_usd {USD_AMOUNT}, shipping_cost_usd {USD_AMOUNT}, status STRING, channel STRING"""
 
 ORDERS = Table("orders", _ORDER_COLUMNS, month_of="order_date")
 FACT_SALES = Table("fact_sales", _FACT_COLUMNS, month_of="order_date_key")
@@ -43,8 +41,13 @@ FACT_SALES_ENRICHED = Table(
 ORDERS_STAGING = Table("orders_staging", _ORDER_COLUMNS)
 ORDER_LINES_STAGING = Table("order_lines_staging", _FACT_COLUMNS)
 
+# A large document takes several rows, whose bodies make up its text in the order of `piece`.
 REJECTED_EXPORTS = Table(
-    "rejected_exports", "export_id BIGINT, file_name STRING, verdict STRING, body STRING"
+    "rejected_exports", "export_id BIGINT, file_name STRING, verdict STRING, piece INT, body STRING"
+)
+# The orders of the latest load that the warehouse already had in a later state.
+STALE_EXPORT_COPIES = Table(
+    "stale_export_copies", "order_id STRING, export_id BIGINT, file_name STRING, kept_from STRING"
 )
 DQ_ISSUES = Table(
     "dq_issues",
@@ -62,7 +65,35 @@ DQ_CATEGORY_CONFLICTS = Table(
 
 # One row per completed sync; the newest holds the checkpoint.
 SYNC_LOG = Table("sync_log", "sync_no INT, synced_through TIMESTAMP, order_count BIGINT")
-MONTHLY_REVENUE = Table("monthly_revenue", f"sales_month STRING, total_revenue_usd {USD_AMOUNT}")
+# One row per day of the feed that the daily load has taken, and the copies that it did not store.
+DELIVERY_LEDGER = Table(
+    "delivery_ledger",
+    f"""batch_date DATE, new_count BIGINT, replacing_count BIGINT, stale_count BIGINT,
+    rejected_count BIGINT, fact_count BIGINT, delivered_revenue {USD_AMOUNT}""",
+)
+SKIPPED_COPIES = Table(
+    "skipped_copies",
+    "feed_id BIGINT, batch_date DATE, order_id STRING, updated_at TIMESTAMP, reason STRING",
+    month_of="batch_date",
+)
+# The keys that loads have touched since the dimensions were last brought up to date.
+UNMODELLED_KEYS = Table(
+    "unmodelled_keys", "order_id STRING, customer_id STRING, product_id STRING, order_date_key DATE"
+)
+
+# Every copy that an order has had, and the facts of each. The first may have no `feed_id`.
+ORDER_VERSIONS = Table(
+    "order_versions",
+    "order_id STRING, version_no BIGINT, feed_id BIGINT, loaded_on DATE, replaced_on DATE",
+    month_of="loaded_on",
+)
+FACT_VERSIONS = Table(
+    "fact_versions",
+    f"""order_id STRING, feed_id BIGINT, line_pos INT, product_id STRING, order_date_key DATE,
+    status STRING, line_revenue_usd {USD_AMOUNT}, loaded_on DATE""",
+    month_of="loaded_on",
+)
+
 MONTHLY_CUSTOMER_SKETCHES = Table(
     "monthly_customer_sketches",
     "year INT, quarter INT, month INT, order_count BIGINT, customers BINARY",
@@ -75,8 +106,13 @@ QUERYABLE = (
     ORDERS_STAGING,
     ORDER_LINES_STAGING,
     REJECTED_EXPORTS,
+    STALE_EXPORT_COPIES,
     DQ_ISSUES,
     DQ_DUPLICATE_LINES,
     DQ_CATEGORY_CONFLICTS,
     SYNC_LOG,
+    DELIVERY_LEDGER,
+    SKIPPED_COPIES,
+    ORDER_VERSIONS,
+    FACT_VERSIONS,
 )

@@ -37,14 +37,15 @@ def track_segment_history(
 ) -> StreamingQuery:
     """Keep one version per change of segment in `segment_history`, however late orders arrive."""
 
-    def handle(batch: DataFrame) -> None:
+    def handle(batch: DataFrame, _: int) -> None:
         warehouse.append_new(SEGMENT_OBSERVATIONS, feed.once_each(batch), ["feed_id"])
         touched = batch.select("customer_id").distinct()
         stored = warehouse.read(SEGMENT_OBSERVATIONS)
         theirs = materialize(lookup(stored, touched, ["customer_id"], "feed_id", "left_semi"))
         history = customers.change_history(theirs, ["segment"], "feed_id").drop("order_count")
         # More observations never mean fewer versions, so writing the changed ones is enough.
-        changed = materialize(history.subtract(warehouse.read(SEGMENT_HISTORY)))
+        before = warehouse.read(SEGMENT_HISTORY).join(touched, "customer_id", "left_semi")
+        changed = materialize(history.subtract(before))
         warehouse.replace(SEGMENT_HISTORY, changed, changed.select("customer_id", "version_no"))
 
     copies = stream_feed(warehouse.spark, feed_path, pace)
@@ -63,7 +64,7 @@ def check_segments(
     The record is `versions` if given, and else the warehouse's customer dimension.
     """
 
-    def handle(batch: DataFrame) -> None:
+    def handle(batch: DataFrame, _: int) -> None:
         history = warehouse.read(star.DIM_CUSTOMER) if versions is None else versions
         found = customers.with_version(feed.once_each(batch), history, ["segment"], "feed_id")
         checked = found.withColumnsRenamed(

@@ -1,28 +1,32 @@
 """Keeping the warehouse current from JSON export files as they land in a folder."""
 
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from ordermart import star
-from ordermart.functions.money import USD_RATES, Rates
 from ordermart.jobs import load
 from ordermart.operators import exports
 from ordermart.session import run_together
-from ordermart.sources.export_files import unread_documents, stream_documents, with_part
+from ordermart.sources.export_files import empty_documents, stream_documents, with_part
 from ordermart.sources.warehouse import Warehouse
 from ordermart.streaming.runner import CATCH_UP, Pace, start
 
 # Unlike the logs of a batch load, these keep the entries of every micro-batch.
 REJECTED = replace(star.REJECTED_EXPORTS, name="stream_rejected_exports")
 ISSUES = replace(star.DQ_ISSUES, name="stream_dq_issues")
-# Empty and oversized files are in no micro-batch, and are logged under this batch id.
+STALE = replace(star.STALE_EXPORT_COPIES, name="stream_stale_export_copies")
+# Empty files are in no micro-batch. They are logged under this batch id whenever the job starts.
 NO_BATCH = -1
 
 
 def load_exports(
-    warehouse: Warehouse, landing_dir: str, pace: Pace = CATCH_UP, rates: Rates = USD_RATES
+    warehouse: Warehouse,
+    landing_dir: str,
+    pace: Pace = CATCH_UP,
+    rules: load.LoadRules = load.STANDARD,
 ) -> StreamingQuery:
     """Load each new file as the batch load would. A late file never undoes a later delivery."""
     spark = warehouse.spark
@@ -32,13 +36,14 @@ def load_exports(
 
     def handle(documents: DataFrame, batch_id: int) -> None:
         parsed = load.parse_once(with_part(documents))
+        log_stale = partial(warehouse.overwrite_batch, STALE, batch_id=batch_id)
         run_together(
             parsed.sparkSession,
-            lambda: load.store_documents(warehouse, parsed, load.LoadRules(rates)),
+            lambda: load.store_documents(warehouse, parsed, rules, log_stale),
             lambda: warehouse.overwrite_batch(ISSUES, load.quality_issues(parsed), batch_id),
             lambda: set_aside(parsed, batch_id),
-            lambda: set_aside(exports.parse(unread_documents(spark, landing_dir)), NO_BATCH),
         )
 
-    documents = stream_documents(spark, landing_dir, **pace.limits)
+    documents = stream_documents(spark, landing_dir, rules.numbering, **pace.limits)
+    set_aside(exports.parse(empty_documents(spark, landing_dir, rules.numbering)), NO_BATCH)
     return start(documents, warehouse, "export_load", handle, pace)

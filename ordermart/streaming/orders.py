@@ -1,4 +1,4 @@
-"""Live views of the order feed whose running state is kept in Spark's state store."""
+"""Live views of the order feed. A micro-batch writes only the rows that it changes."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,8 +9,9 @@ from ordermart.functions.money import USD_AMOUNT, USD_RATES, Rates
 from ordermart.functions.text import or_unknown
 from ordermart.operators import feed
 from ordermart.operators.facts import DELIVERED
-from ordermart.operators.merge import last_copy, replace_by_key
-from ordermart.sources.warehouse import Table, Warehouse, months_of
+from ordermart.operators.merge import last_copy
+from ordermart.session import materialize
+from ordermart.sources.warehouse import BATCH, Table, Warehouse, months_of
 from ordermart.streaming.runner import CATCH_UP, Pace, first_deliveries, start_staged, stream_feed
 
 ORDER_STATES = Table(
@@ -23,12 +24,22 @@ ORDER_STATES = Table(
 ORDER_REVENUE = Table(
     "order_revenue", f"order_id STRING, month DATE, revenue_usd {USD_AMOUNT}", month_of="month"
 )
+# What each micro-batch added to or took from each month.
+REVENUE_CHANGES = Table(
+    "revenue_changes", f"{BATCH} BIGINT, month DATE, order_count BIGINT, revenue_usd {USD_AMOUNT}"
+)
 LIVE_MONTHLY_REVENUE = Table(
-    "live_monthly_revenue",
-    f"month_key INT, sales_month STRING, order_count BIGINT, total_revenue_usd {USD_AMOUNT}",
+    "live_monthly_revenue", f"sales_month STRING, order_count BIGINT, total_revenue_usd {USD_AMOUNT}"
+)
+# A redelivered row keeps its `batch_date`, so one month of these tells whether it was counted.
+STATUS_UPDATES = Table(
+    "status_updates",
+    f"feed_id BIGINT, batch_date DATE, day DATE, channel STRING, status STRING, {BATCH} BIGINT",
+    month_of="batch_date",
 )
 STATUS_WINDOWS = Table(
-    "status_windows", "window_start DATE, channel STRING, status STRING, update_count BIGINT"
+    "status_windows",
+    f"window_start DATE, channel STRING, status STRING, update_count BIGINT, {BATCH} BIGINT",
 )
 
 
@@ -45,7 +56,7 @@ def track_order_states(
         F.min("batch_date").alias("first_batch_date"),
     ).drop("batch_date")
 
-    def handle(changed: DataFrame) -> None:
+    def handle(changed: DataFrame, _: int) -> None:
         warehouse.replace(ORDER_STATES, changed, changed.select("order_id"))
 
     return start_staged(states, warehouse, ORDER_STATES.name, handle, pace)
@@ -63,18 +74,19 @@ def track_monthly_revenue(
         F.when(counts, F.col("revenue_usd")).alias("revenue_usd"),
     )
 
-    def handle(changed: DataFrame) -> None:
+    def handle(changed: DataFrame, batch_id: int) -> None:
         keys, counted = changed.select("order_id"), changed.where("revenue_usd IS NOT NULL")
         withdrawn = warehouse.read(ORDER_REVENUE).join(keys, "order_id", "left_semi")
-        months = months_of(ORDER_REVENUE, withdrawn.unionByName(counted))
-        after = replace_by_key(warehouse.read(ORDER_REVENUE, months), counted, keys)
-        report = after.groupBy(
-            ORDER_REVENUE.month().alias("month_key"), month_label("month").alias("sales_month")
-        ).agg(F.count("*").alias("order_count"), F.sum("revenue_usd").alias("total_revenue_usd"))
-        month_keys = F.explode(F.lit(months).cast("ARRAY<INT>")).alias("month_key")
-        # The report goes first, since only the old contributions tell which months lose revenue.
-        warehouse.replace(LIVE_MONTHLY_REVENUE, report, warehouse.spark.range(1).select(month_keys))
+        signed = counted.selectExpr("month", "1 AS order_count", "revenue_usd").union(
+            withdrawn.selectExpr("month", "-1", "-revenue_usd")
+        )
+        # The changes go first and stay as first stored, since only the old contributions tell them.
+        changes = _by_month(signed).withColumn(BATCH, F.lit(batch_id))
+        warehouse.append_new(REVENUE_CHANGES, changes.coalesce(1), [BATCH])
         warehouse.replace(ORDER_REVENUE, counted, keys)
+        months = _by_month(warehouse.read(REVENUE_CHANGES)).where("order_count > 0")
+        report = months.withColumn("month", month_label("month"))
+        warehouse.overwrite(LIVE_MONTHLY_REVENUE, report.toDF(*LIVE_MONTHLY_REVENUE.schema.names))
 
     latest = feed.latest_orders(contributions).drop("feed_id")
     return start_staged(latest, warehouse, LIVE_MONTHLY_REVENUE.name, handle, pace)
@@ -84,16 +96,35 @@ def count_status_windows(
     warehouse: Warehouse, feed_path: str, pace: Pace = CATCH_UP, days: int = 7
 ) -> StreamingQuery:
     """Count order updates by channel and status in `status_windows`, one starting each UTC day."""
-    copies = stream_feed(warehouse.spark, feed_path, pace)
-    updates = first_deliveries(feed.changes_since(copies, None), "updated_at", "channel", "status")
-    labels = [or_unknown(name).alias(name) for name in ("channel", "status")]
-    counts = (
-        updates.groupBy(F.window("updated_at", f"{days} days", "1 day"), *labels)
-        .agg(F.count("*").alias("update_count"))
-        .select(utc_day("window.start").alias("window_start"), "channel", "status", "update_count")
+    key = ["window_start", "channel", "status"]
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        marked = feed.once_each(batch).withColumn(BATCH, F.lit(batch_id))
+        warehouse.append_new(STATUS_UPDATES, marked, ["feed_id"])
+        of_this_batch = F.col(BATCH) == batch_id
+        starts = F.explode(F.sequence(F.date_sub("day", days - 1), "day"))
+        added = materialize(
+            warehouse.read(STATUS_UPDATES, months_of(STATUS_UPDATES, batch))
+            .where(of_this_batch)
+            .withColumn("window_start", starts)
+            .groupBy(*key, BATCH)
+            .agg(F.count("*").alias("update_count"))
+        )
+        stored = warehouse.read(STATUS_WINDOWS).join(added, key, "left_semi")
+        if stored.where(of_this_batch).isEmpty():
+            totals = stored.unionByName(added).groupBy(*key).agg(
+                F.sum("update_count").alias("update_count"), F.max(BATCH).alias(BATCH)
+            )
+            warehouse.replace(STATUS_WINDOWS, materialize(totals), added.select(*key))
+
+    updates = feed.changes_since(stream_feed(warehouse.spark, feed_path, pace), None).select(
+        "feed_id",
+        "batch_date",
+        utc_day("updated_at").alias("day"),
+        *(or_unknown(name).alias(name) for name in ("channel", "status")),
     )
+    return start_staged(updates, warehouse, STATUS_WINDOWS.name, handle, pace)
 
-    def handle(changed: DataFrame) -> None:
-        warehouse.replace(STATUS_WINDOWS, changed, changed.drop("update_count"))
 
-    return start_staged(counts, warehouse, STATUS_WINDOWS.name, handle, pace)
+def _by_month(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("month").agg(*(F.sum(n).alias(n) for n in ("order_count", "revenue_usd")))

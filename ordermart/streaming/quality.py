@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ordermart.operators import feed, quality
-from ordermart.session import run_together
+from ordermart.session import materialize, run_together
 from ordermart.sources.warehouse import Table, Warehouse, months_of
 from ordermart.streaming.runner import CATCH_UP, Pace, start_staged, stream_feed
 
@@ -34,7 +34,7 @@ FEED_QUALITY = Table(
 def monitor_quality(warehouse: Warehouse, feed_path: str, pace: Pace = CATCH_UP) -> StreamingQuery:
     """Log each issue once in `feed_issues`, and keep the counts per day in `feed_quality`."""
 
-    def handle(batch: DataFrame) -> None:
+    def handle(batch: DataFrame, _: int) -> None:
         copies = feed.once_each(batch)
         receipts = copies.withColumn("line_count", F.zeroifnull(F.array_size("line_items")))
         lines = feed.raw_lines(copies).withColumn("price_given", F.isnotnull("unit_price"))
@@ -45,8 +45,8 @@ def monitor_quality(warehouse: Warehouse, feed_path: str, pace: Pace = CATCH_UP)
             lambda: warehouse.append_new(FEED_RECEIPTS, receipts.drop("line_items"), ["feed_id"]),
             lambda: warehouse.append_new(FEED_ISSUES, issues, ["feed_id", "line_pos", "rule"]),
         )
-        counts = daily_counts(
-            warehouse.read(FEED_RECEIPTS, months), warehouse.read(FEED_ISSUES, months)
+        counts = materialize(
+            daily_counts(warehouse.read(FEED_RECEIPTS, months), warehouse.read(FEED_ISSUES, months))
         )
         warehouse.replace(FEED_QUALITY, counts, counts.select("batch_date"))
 

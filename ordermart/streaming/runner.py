@@ -83,7 +83,7 @@ def start_staged(
     stream: DataFrame,
     warehouse: Warehouse,
     name: str,
-    handle: Callable[[DataFrame], None],
+    handle: Callable[[DataFrame, int], None],
     pace: Pace,
 ) -> StreamingQuery:
     """Like `start`, for handlers that read their batch several times.
@@ -93,8 +93,8 @@ def start_staged(
     """
     staging = Table(f"_batches/{name}", stream.schema.toDDL())
 
-    def stage_and_handle(batch: DataFrame, _: int) -> None:
+    def stage_and_handle(batch: DataFrame, batch_id: int) -> None:
         warehouse.overwrite(staging, batch)
-        handle(warehouse.read(staging))
+        handle(warehouse.read(staging), batch_id)
 
     return start(stream, warehouse, name, stage_and_handle, pace)

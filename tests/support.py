@@ -110,6 +110,10 @@ def data_files(folder):
     return set(Path(folder).rglob("*.parquet"))
 
 
+def rows_in(files):
+    return sum(pq.read_metadata(path).num_rows for path in files)
+
+
 @contextmanager
 def settings(spark, changes):
     """Change session settings for a while."""

@@ -2,14 +2,13 @@
 
 import gzip
 import json
-import os
 
 import pytest
 
-from ordermart.operators import exports, quality
+from ordermart.operators import export_pieces, exports, quality
 from ordermart.sources.export_files import read_documents
-from tests import sample_orders
-from tests.support import at, frame, in_any_order, tuples, write_export
+from tests import awkward, sample_orders
+from tests.support import assert_same_rows, at, frame, in_any_order, settings, tuples, write_export
 
 
 def documents(spark, *bodies):
@@ -18,6 +17,10 @@ def documents(spark, *bodies):
     return frame(spark, "export_id BIGINT, file_name STRING, body STRING", rows)
 
 
+def validated(spark, *bodies):
+    return exports.validate(exports.parse(documents(spark, *bodies)))
+
+
 def lines_of(spark, *orders):
     return exports.priced_lines(exports.orders(exports.parse(documents(spark, list(orders)))))
 
@@ -32,20 +35,20 @@ def test_only_complete_lists_of_objects_are_readable(spark):
         **dict.fromkeys(["[] x", "[][]", "[]]", "[],0"]),
         **dict.fromkeys(["[null]", "[[]]", "{}", '{"Orders": []}', "[{'id': 1}]", '"[]"']),
     }
-    found = tuples(exports.validate(documents(spark, *shapes)), "shape", "verdict")
+    found = tuples(validated(spark, *shapes), "shape", "verdict")
     assert found == [(shape, "accepted" if shape else "unreadable") for shape in shapes.values()]
 
 
 def test_one_bad_amount_rejects_the_document_even_in_an_unused_list(spark):
     good, bad = [3, -2.5, 1e2, "3.5", "", None], ["x", "1,5", "3 pcs", "NaN", " ", True, [], {}]
     bodies = [[{}, {"lines": [{}], "line_items": [{"discount_pct": v}]}] for v in good + bad]
-    verdicts = tuples(exports.validate(documents(spark, *bodies)), "verdict", "order_count")
+    verdicts = tuples(validated(spark, *bodies), "verdict", "order_count")
     assert verdicts == [("accepted", 2)] * len(good) + [("bad_amount", 2)] * len(bad)
 
 
 def test_a_wrong_record_count_is_reported_but_accepted(spark):
     bodies = [{"export_metadata": {"record_count": n}, "orders": [{}]} for n in (1, 2, None)]
-    found = tuples(exports.validate(documents(spark, *bodies)), "verdict", "count_matches")
+    found = tuples(validated(spark, *bodies), "verdict", "count_matches")
     assert found == [("accepted", True), ("accepted", False), ("accepted", None)]
 
 
@@ -88,6 +91,54 @@ def test_discounts_have_no_range_check(spark):
     assert found == [(10,), (0,), (-5,), (-190,)]
 
 
+def test_amounts_of_any_size_and_precision_are_kept(spark):
+    revenue = {
+        (1, 12_000_000_000, 0): 12_000_000_000,
+        (100_000_000, 2, 0): 200_000_000,
+        (1, 10, 10_000): -990,
+        (0.0000004, 500, 0): 0.0002,
+        (1_000_000, "0.0012345678", 0): 1234.5678,
+        (3, 1e40, 50): 1.5e40,
+        (1e-30, 2, 0): 2e-30,
+        (3, 19.99, 10): 53.973,
+    }
+    lines = [dict(zip(("quantity", "unit_price", "discount_pct"), line)) for line in revenue]
+    priced = lines_of(spark, {"shipping_cost": 1e12, "currency": "EUR", "lines": lines})
+    found = tuples(priced, "line_revenue_local", "line_revenue_usd", "shipping_cost_usd")
+    expected = [(local, local * 1.08, 1.08e12) for local in revenue.values()]
+    assert found == [pytest.approx(amounts, rel=1e-15, abs=0) for amounts in expected]
+    assert found[-1][:2] == (53.973, 58.29084)
+
+
+def test_documents_in_pieces_equal_whole_ones(spark, tmp_path, monkeypatch):
+    tricky = [{"id": '}, {"\\', "orders": [{}, {}]}, {"id": "é]}"}] * 3
+    bodies = [document["body"] or "" for document in awkward.tables(seed=1)["order_exports"]]
+    bodies += [json.dumps({"other": tricky, 'x"orders': tricky, "orders": tricky, "last": tricky})]
+    bodies += [json.dumps(tricky) + ending for ending in ("", "{", ",{}]")] + ["[{},{},,{},{}]" * 2]
+    for number, body in enumerate(bodies):
+        write_export(tmp_path, f"{number}.json", body)
+
+    def findings(rows):
+        parsed = exports.parse(rows)
+        lines = exports.priced_lines(exports.orders(parsed))
+        refused = {}
+        for number, _, body in sorted(tuples(exports.rejected(parsed), "export_id", "piece", "body")):
+            refused[number] = refused.get(number, "") + body
+        assert refused == {number: bodies[number] for number in refused}
+        return (
+            exports.validate(parsed).toArrow(),
+            exports.orders(parsed).select("export_id", "order_pos", "order_id").toArrow(),
+            lines.select("export_id", "order_pos", "line_pos", "line_revenue_usd").toArrow(),
+        )
+
+    whole = findings(documents(spark, *bodies))
+    monkeypatch.setattr(export_pieces, "LARGE_BYTES", 8)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "8k"}):
+        for rows in (documents(spark, *bodies), read_documents(spark, str(tmp_path))):
+            for found, expected in zip(findings(rows), whole, strict=True):
+                assert_same_rows(found, expected)
+
+
 def test_all_file_forms_give_the_same_lines(spark, tmp_path):
     orders = sample_orders.exported()
     write_export(tmp_path, "1_array.json", json.dumps(orders, indent=2))
@@ -104,20 +155,26 @@ def test_all_file_forms_give_the_same_lines(spark, tmp_path):
     assert sorted(found) == [(number, *row) for number in (1, 2, 3, 4) for row in sorted(first)]
 
 
-def test_every_file_is_accounted_for(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr("ordermart.sources.export_files.MAX_DOCUMENT_BYTES", 100)
-    write_export(tmp_path, "6_oversized.json", [{}] * 50)
-    write_export(tmp_path, "7_no text+100%.json", "")
-    write_export(tmp_path, "8_ünï+100% ok.json", "[]")
-    (tmp_path / "9_latin1.json").write_bytes(b'[{"id": "\xe9"}]')
-    os.utime(write_export(tmp_path, "unnumbered.json", "[]"), (50, 50))
-    parsed = exports.parse(read_documents(spark, str(tmp_path)))
-    assert in_any_order(tuples(parsed.select("export_id", "file_name", "verdict"))) == [
-        (50_000, "unnumbered.json", "accepted"),
-        (6, "6_oversized.json", "unreadable"),
+def test_every_file_is_accounted_for(spark, tmp_path):
+    expected = [
+        (-1, "-1_orders.json", "accepted"),
+        (5, "monday/5_orders.json", "accepted"),
+        (5, "tuesday/5_orders.json", "unreadable"),
+        (6, "orders_2022-01-01_0000006.json", "accepted"),
         (7, "7_no text+100%.json", "unreadable"),
         (8, "8_ünï+100% ok.json", "accepted"),
         (9, "9_latin1.json", "unreadable"),
+        (None, "notes.txt", "unreadable"),
+        (None, "unnumbered.json", "accepted"),
+    ]
+    for _, name, verdict in expected:
+        path = tmp_path / name
+        write_export(path.parent, path.name, "[]" if verdict == "accepted" else "")
+    (tmp_path / "9_latin1.json").write_bytes(b'[{"id": "\xe9"}]')
+    (tmp_path / "notes.txt").write_text("[]")
+    parsed = exports.parse(read_documents(spark, str(tmp_path)))
+    assert in_any_order(tuples(parsed.select("export_id", "file_name", "verdict"))) == [
+        (number, str(tmp_path / name), verdict) for number, name, verdict in expected
     ]
 
 

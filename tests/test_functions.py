@@ -44,6 +44,9 @@ def test_timestamps_are_read_as_utc_in_any_session(cluster_like):
         "2020-01-31T23:30+01": at("2020-01-31T22:30:00"),
         "2020-01-31T23:30:00.125Z": at("2020-01-31T23:30:00.125"),
         "2020-01-31 23:30:00": at("2020-01-31T23:30:00"),
+        "20240105T101500Z": at("2024-01-05T10:15:00"),
+        "2024-01-05T10Z": at("2024-01-05T10:00:00"),
+        "2024-01-05T10:15:00,5+01:00": at("2024-01-05T09:15:00.5"),
         "2020-01-31": at("2020-01-31T00:00:00"),
         **dict.fromkeys(["2020", "2020-02-30", "31/01/2020", "2020-01-31T25:00", "now", "", None]),
     }
@@ -86,6 +89,8 @@ def test_shares_are_rounded_once_with_halves_away_from_zero(spark):
         ("1", "-3"): "-33.33%",
         ("-0.001", "100"): "0.00%",
         ("5", "0"): "0.00%",
+        ("999999989900000001", "2999999969700000003"): "33.33%",
+        ("1000000", "0.00000000001"): "10000000000000000000.00%",
     }
     columns = f"part {money.USD_AMOUNT}, whole {money.USD_AMOUNT}"
     rows = frame(spark, columns, [tuple(map(Decimal, case)) for case in cases])

@@ -3,6 +3,8 @@
 The cut-off and damaged files are made up for the tests.
 """
 
+import json
+import os
 from decimal import Decimal
 from pathlib import Path
 
@@ -60,7 +62,7 @@ def test_resent_orders_replace_their_facts_and_the_logs_start_afresh(warehouse,
     write_export(tmp_path / "first", "2.json", '[{"order_id": "cut off')
     load_exports(warehouse, str(tmp_path / "first"))
     rejected = tuples(warehouse.read(star.REJECTED_EXPORTS))
-    assert rejected == [(2, "2.json", "unreadable", '[{"order_id": "cut off')]
+    assert rejected == [(2, f"{tmp_path}/first/2.json", "unreadable", 0, '[{"order_id": "cut off')]
     assert tuples(warehouse.read(star.DQ_ISSUES), "product_id") == [("unpriced",)]
 
     resent = [
@@ -75,6 +77,43 @@ def test_resent_orders_replace_their_facts_and_the_logs_start_afresh(warehouse,
     assert warehouse.read(star.DQ_ISSUES).isEmpty()
 
 
+def test_numbered_and_unnumbered_files_lose_no_update_silently(warehouse, tmp_path):
+    def load(folder, files):
+        for name, modified in files.items():
+            path = write_export(tmp_path / folder, name, [order("A", "2024-01-01", name)])
+            os.utime(path, (modified, modified))
+        load_exports(warehouse, str(tmp_path / folder))
+        return facts(warehouse, "product_id"), warehouse.read(star.STALE_EXPORT_COPIES).count()
+
+    assert load("a", {"-1_a.json": 300, "5_a.json": 200, "a.json": 100}) == ([("5_a.json",)], 0)
+    assert load("b", {"orders.json": 400}) == ([("orders.json",)], 0)
+    assert load("c", {"1043_orders.json": 500}) == ([("1043_orders.json",)], 0)
+    assert load("d", {"1042_orders.json": 600}) == ([("1043_orders.json",)], 1)
+
+
+@pytest.fixture(scope="module")
+def huge_exports(tmp_path_factory):
+    """An array and an envelope, each larger than any JSON value that Spark parses whole."""
+    folder, note = tmp_path_factory.mktemp("huge"), "padding " * 8_500
+    for name, frame in [("1.json", "%s"), ("2.json", '{"orders": %s}')]:
+        orders = [order(f"{name}-{n}", "2024-01-01", "x", note=note) for n in range(2_000)]
+        assert os.path.getsize(write_export(folder, name, frame % json.dumps(orders))) > 128 << 20
+    return str(folder)
+
+
+@pytest.mark.parametrize("command", ["load", "watch-exports"])
+def test_exports_of_any_size_are_loaded(warehouse, huge_exports, command):
+    assert main([command, "--exports", huge_exports, "--warehouse", warehouse.location]) == 0
+    assert facts(warehouse, "line_revenue_usd") == [(10,)] * 4_000
+
+
+def test_large_and_tiny_amounts_are_stored(warehouse, tmp_path):
+    lines = [{"unit_price": 12_000_000_000, "quantity": 10**8}, {"unit_price": 500, "quantity": 4e-7}]
+    load_exports(warehouse, write_export(tmp_path, "1.json", [{"id": "A", "lines": lines}]))
+    stored = facts(warehouse, "quantity", "line_revenue_usd")
+    assert stored == [(4e-7, Decimal("0.0002")), (10**8, 12 * 10**17)]
+
+
 def test_a_legacy_warehouse_is_completed_modelled_and_migrated(warehouse, awkward_dir, tmp_path):
     legacy = SourceTables(warehouse.spark, awkward_dir).legacy_facts
     legacy.write.parquet(warehouse.path(star.FACT_SALES))
@@ -94,10 +133,26 @@ def test_a_legacy_warehouse_is_completed_modelled_and_migrated(warehouse, awkwar
     load_exports(warehouse, write_export(tmp_path, "1.json", [order("new", "2024-01-01", "x")]))
     migrated = warehouse.read(star.FACT_SALES)
     assert migrated.columns == star.FACT_SALES.schema.names
-    assert_same_rows(migrated.where("currency IS NULL").select(*legacy.columns), legacy)
+    old_rows = with_doubles(migrated.where("currency IS NULL"), *legacy.columns)
+    assert_same_rows(old_rows, with_doubles(legacy))
     assert facts(warehouse, "fact_sales_id", "order_id")[-1] == (3 * 79 + 1, "new")
 
 
+def test_geography_is_tracked_on_request_and_stays_tracked(warehouse, tmp_path):
+    def move_to(number, city):
+        buyer = {"customer_id": "C", "full_name": "Cy", "segment": "Home", "city": city}
+        placed = order(city, f"2024-0{number}-01", "x", customer=buyer | {"region": "", "country": "N"})
+        load_exports(warehouse, write_export(tmp_path, f"{number}.json", [placed]))
+
+    move_to(1, "Oldtown")
+    assert main(["model", "--geography", "--warehouse", warehouse.location]) == 0
+    move_to(2, "Newtown")
+    assert main(["update-model", "--warehouse", warehouse.location]) == 0
+    keyed = warehouse.read(star.FACT_SALES_ENRICHED).join(warehouse.read(star.DIM_CUSTOMER), "customer_key")
+    found = sorted(tuples(keyed.select("order_id", "city", "is_current")))
+    assert found == [("Newtown", "Newtown", 1), ("Oldtown", "Oldtown", 0)]
+
+
 def test_lines_that_cannot_be_opened_count_as_missing(warehouse, caplog):
     damaged = Path(warehouse.path(star.ORDER_LINES), "part-0.parquet")
     damaged.parent.mkdir(parents=True)

@@ -134,6 +134,20 @@ def test_revenue_by_the_segment_at_sale_time(mart):
     ]
 
 
+def test_historical_reports_by_command(root):
+    folders = ["--warehouse", f"{root}/mart", "--reports", f"{root}/reports"]
+    assert main(["history-report", "--as-of", "2024-11-14", *folders]) == 0
+    at_sale_time = published(root, "revenue_by_historical_segment", "segment", "channel", "revenue")
+    assert "Premium Online 1848.52096" in at_sale_time
+    assert "1042 Premium" in published(root, "customers_as_of", "customer_id", "segment")
+    assert published(root, "date_drilldown", "level", "year", "month", "revenue")[:4] == [
+        "total   9994.62406",
+        "year 2024  9994.62406",
+        "quarter 2024  4786.2821",
+        "month 2024 1 1339.938",
+    ]
+
+
 def test_product_shares_over_every_status(mart):
     shares = reports.product_shares(mart.read(star.FACT_SALES))
     assert sorted(tuples(with_doubles(shares))) == [

@@ -4,6 +4,7 @@ import time
 from functools import partial
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -16,7 +17,16 @@ from ordermart.sources.tables import SourceTables
 from ordermart.streaming import customers, exports, orders, quality
 from ordermart.streaming.runner import Pace
 from tests import awkward
-from tests.support import assert_same_rows, run_sql, stopping, tuples, write_export, write_table
+from tests.support import (
+    assert_same_rows,
+    data_files,
+    rows_in,
+    run_sql,
+    stopping,
+    tuples,
+    write_export,
+    write_table,
+)
 
 # Each job, the table that holds its result, the table it writes last, and the expected result.
 FEED_JOBS = [
@@ -77,6 +87,21 @@ def test_feed_jobs(warehouse, awkward_dir, tmp_path, monkeypatch, job, result, w
         assert len(logged) == len(set(logged)) > 0
 
 
+@pytest.mark.parametrize(
+    "job", [orders.track_order_states, orders.track_monthly_revenue, customers.track_segment_history]
+)
+def test_a_micro_batch_writes_in_proportion_to_its_rows(warehouse, data_root, tmp_path, job):
+    copies = pq.read_table(data_root / "sf0.01/order_feed.parquet").to_pylist()
+    last_day, folder = max(copy["batch_date"] for copy in copies), tmp_path / "feed"
+    for is_last in (False, True):
+        arrived = [copy for copy in copies if (copy["batch_date"] == last_day) == is_last]
+        write_table(folder / f"{is_last}.parquet", "order_feed", arrived)
+        before = data_files(warehouse.location)
+        job(warehouse, str(folder)).awaitTermination()
+    report = data_files(warehouse.path(orders.LIVE_MONTHLY_REVENUE))
+    assert 0 < rows_in(data_files(warehouse.location) - before - report) <= 6 * len(arrived)
+
+
 def test_export_files_landing_out_of_order(warehouse, awkward_dir, tmp_path):
     documents, landing = awkward.tables(seed=1)["order_exports"], tmp_path / "landing"
     command = ["watch-exports", "--exports", str(landing), "--warehouse", warehouse.location]

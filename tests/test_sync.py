@@ -7,14 +7,26 @@ import pytest
 
 from ordermart import Warehouse, star
 from ordermart.cli import main
-from ordermart.jobs import dimensions, store, sync
+from ordermart.jobs import daily_load, dimensions, sync
 from ordermart.jobs.audit import audit_warehouse
-from ordermart.jobs.publish import read_reports
-from ordermart.operators import customer_merge, feed, merge, products
+from ordermart.jobs.load import load_exports
+from ordermart.jobs.publish import publish_reports, read_reports
+from ordermart.operators import customers, feed, merge, products
+from ordermart.operators.calendar import dim_date
+from ordermart.plans import incremental
 from ordermart.schemas import SOURCE_TABLES
-from ordermart.session import materialize
 from ordermart.sources.tables import SourceTables
-from tests.support import Stopped, assert_same_rows, at, data_files, frame, stopping, tuples
+from tests.support import (
+    Stopped,
+    assert_same_rows,
+    at,
+    data_files,
+    frame,
+    rows_in,
+    stopping,
+    tuples,
+    write_export,
+)
 
 START = at("2025-01-01")
 
@@ -22,6 +34,7 @@ START = at("2025-01-01")
 def copy(feed_id, order_id, updated, placed, customer, segment, price):
     return {
         "feed_id": feed_id,
+        "batch_date": date(2025, 1, 4),
         "order_id": order_id,
         "updated_at": at(updated),
         "order_date": at(placed),
@@ -38,7 +51,11 @@ def copies(warehouse):
         copy(3, "B", "2025-01-01", "2024-02-01", "behind", "Home", 99),
         copy(4, "N", "2025-01-03T00:00:00.000001", "2025-01-03", "cy", "Home", 5),
     ]
-    return feed.flatten(frame(warehouse.spark, SOURCE_TABLES["order_feed"], rows + rows[-1:]))
+    return delivery(warehouse, *rows, rows[-1])
+
+
+def delivery(warehouse, *rows):
+    return feed.flatten(frame(warehouse.spark, SOURCE_TABLES["order_feed"], rows))
 
 
 @pytest.fixture
@@ -69,7 +86,6 @@ def started(warehouse):
 
 
 def test_a_sync_survives_stops_and_moves_its_checkpoint_last(started, tmp_path, monkeypatch):
-    dimensions.build_dimensions(started)
     arguments = (started, copies(started), str(tmp_path / "reports"))
     for stop in [
         stopping(monkeypatch, Warehouse, "replace", lambda _, table, *a: table is star.FACT_SALES),
@@ -104,16 +120,86 @@ def test_a_copy_overtaken_during_a_stop_leaves_no_version(started, tmp_path, mon
     corrected = copy(2, "N", "2025-01-03", "2025-01-02", "cy", "Home", 5)
 
     def run(*rows):
-        arrived = feed.flatten(frame(started.spark, SOURCE_TABLES["order_feed"], rows))
-        sync.sync(started, arrived, str(tmp_path / "reports"), enrich=False)
+        sync.sync(started, delivery(started, *rows), str(tmp_path / "reports"))
 
-    with stopping(monkeypatch, store, "replace_orders"), pytest.raises(Stopped):
+    with stopping(monkeypatch, Warehouse, "clear"), pytest.raises(Stopped):
         run(first)
     run(first, corrected)
     known = sorted(tuples(started.read(star.DIM_CUSTOMER), "customer_id"))
     assert known == [("ann",), ("bo",), ("cy",)]
 
 
+def test_a_night_without_changes_publishes_the_whole_product_report(started, tmp_path):
+    sync.sync(started, delivery(started), str(tmp_path / "reports"))
+    published = read_reports(started.spark, str(tmp_path / "reports"))
+    assert tuples(published["top_products"]) == [("P1", "P1", 3, 100)]
+
+
+def test_loading_an_export_again_does_not_undo_a_sync(started, tmp_path):
+    def load(name):
+        load_exports(started, write_export(tmp_path, name, [{"order_id": "A", "status": "Open"}]))
+        return dict(tuples(started.read(star.ORDERS), "order_id", "status"))["A"]
+
+    assert load("1.json") == "Open"
+    with pytest.raises(dimensions.StaleModelError):
+        publish_reports(started, str(tmp_path / "reports"))
+    sync.sync(started, copies(started), str(tmp_path / "reports"))
+    assert load("1.json") == "Delivered"
+    assert tuples(started.read(star.STALE_EXPORT_COPIES), "order_id", "kept_from") == [("A", "feed")]
+    assert load("2.json") == "Open"
+
+
+def test_a_day_writes_in_proportion_and_leaves_the_model_of_a_rebuild(warehouse, data_root, tmp_path):
+    source = SourceTables(warehouse.spark, str(data_root / "sf0.01"))
+    sync.start_from(warehouse, source.headers, source.lines, incremental.LAST_SYNC)
+    before, day = data_files(warehouse.location), source.feed.where("batch_date = '2025-01-20'")
+    sync.sync(warehouse, day, str(tmp_path / "reports"))
+    delivered = day.count() + feed.raw_lines(day).count()
+    assert 0 < rows_in(data_files(warehouse.location) - before) < 15 * delivered
+
+    facts, versions = warehouse.read(star.FACT_SALES), warehouse.read(star.DIM_CUSTOMER)
+    rebuilt = customers.dim_customer(warehouse.read(star.ORDERS)).drop("customer_key")
+    assert_same_rows(versions.select(*rebuilt.columns), rebuilt)
+    assert_same_rows(warehouse.read(star.DIM_DATE), dim_date(facts))
+    named = products.dim_product(warehouse.read(star.ORDER_LINES))
+    assert_same_rows(warehouse.read(star.DIM_PRODUCT), named)
+    enriched = customers.enrich_facts(facts, versions)
+    assert_same_rows(warehouse.read(star.FACT_SALES_ENRICHED), enriched)
+
+
+def test_a_backfill_survives_a_stop_and_repairs_only_once(started, tmp_path, monkeypatch):
+    late = copy(1, "L", "2024-12-30", "2024-01-15", "bo", "Trade", 7)
+    arguments = (started, delivery(started, late), str(tmp_path / "reports"))
+    with stopping(monkeypatch, sync, "update_model"), pytest.raises(Stopped):
+        sync.backfill(*arguments)
+    assert sync.backfill(*arguments).isEmpty()
+    monthly = read_reports(started.spark, arguments[2])["monthly_revenue"]
+    assert sorted(tuples(monthly)) == [("2024-01", 9), ("2024-02", 1)]
+    assert ("bo", "Trade") in tuples(started.read(star.DIM_CUSTOMER), "customer_id", "segment")
+    assert sync.read_checkpoint(started) == sync.Checkpoint(0, START, 2)
+
+
+def test_the_daily_load_accounts_for_every_copy_once_despite_stops(started, monkeypatch):
+    nameless = copy(5, None, "2025-01-05", "2025-01-05", "di", "Home", 1)
+    later = delivery(started, nameless | {"batch_date": date(2025, 1, 5)})
+    for stop in [
+        stopping(monkeypatch, Warehouse, "replace", lambda _, table, *a: table is star.ORDERS),
+        stopping(monkeypatch, Warehouse, "append_new", lambda _, t, *a: t is star.DELIVERY_LEDGER),
+    ]:
+        with stop, pytest.raises(Stopped):
+            daily_load.load_deliveries(started, copies(started))
+    for _ in range(2):
+        daily_load.load_deliveries(started, copies(started).union(later))
+    assert sorted(tuples(started.read(star.DELIVERY_LEDGER))) == [
+        (date(2025, 1, 4), 1, 2, 1, 0, 3, 124),
+        (date(2025, 1, 5), 0, 0, 0, 1, 3, 124),
+    ]
+    skipped = tuples(started.read(star.SKIPPED_COPIES), "feed_id", "reason")
+    assert sorted(skipped) == [(2, "stale"), (5, "rejected")]
+    facts = tuples(started.read(star.FACT_SALES), "order_id", "line_revenue_usd")
+    assert sorted(facts) == [("A", 20), ("B", 99), ("N", 5)]
+
+
 def test_importing_again_winds_the_checkpoint_back(warehouse, awkward_dir):
     sync.write_checkpoint(warehouse, sync.Checkpoint(7, at("2025-03-01"), 1))
     command = ["import", "--tables", awkward_dir, "--as-of", "2025-01-01"]
@@ -133,13 +219,6 @@ def test_appending_adds_new_orders_once_despite_a_stop(started, monkeypatch):
     assert before < data_files(started.location)
 
 
-def test_merging_segment_changes_again_changes_nothing(spark, awkward_dir):
-    source = SourceTables(spark, awkward_dir)
-    once = materialize(customer_merge.merge_segment_changes(source.legacy_customers, source.feed))
-    assert once.count() > source.legacy_customers.count()
-    assert_same_rows(customer_merge.merge_segment_changes(once, source.feed), once)
-
-
 def test_correcting_products_again_changes_nothing(spark, awkward_dir):
     source = SourceTables(spark, awkward_dir)
     corrections = feed.raw_lines(source.feed)

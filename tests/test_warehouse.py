@@ -3,8 +3,9 @@ from datetime import date
 import pytest
 
 from ordermart import Warehouse
+from ordermart.sources.files import Files
 from ordermart.sources.warehouse import Table, TableInFluxError
-from tests.support import Stopped, data_files, frame, in_any_order, stopping, tuples
+from tests.support import Stopped, data_files, frame, in_any_order, rows_in, stopping, tuples
 
 SALES = Table("sales", "id STRING, day DATE, amount BIGINT", month_of="day")
 FLAT = Table("flat", SALES.columns)
@@ -45,22 +46,51 @@ def test_replacing_removes_all_rows_of_a_key(warehouse, table):
     assert stored(warehouse, table) == []
 
 
-@pytest.mark.parametrize("broadcast_limit", [0, 10])
-def test_untouched_months_keep_their_files(warehouse, monkeypatch, broadcast_limit):
-    monkeypatch.setattr("ordermart.sources.warehouse.MAX_BROADCAST_KEYS", broadcast_limit)
+def test_a_merge_leaves_all_files_alone_and_writes_only_its_rows_and_keys(warehouse):
     warehouse.overwrite(SALES, rows_of(warehouse, ROWS))
     before = data_files(warehouse.location)
-    replace(warehouse, SALES, [("b", FEBRUARY, 9)], "b")
-    changed = before ^ data_files(warehouse.location)
-    assert {path.parent.name for path in changed} == {"year_month=202402"}
-    assert stored(warehouse, SALES) == [ROWS[0], ("b", FEBRUARY, 9), ROWS[3]]
+    replace(warehouse, SALES, [("b", MARCH, 9)], "b")
+    after = data_files(warehouse.location)
+    assert before < after and rows_in(after - before) == 2
+    assert stored(warehouse, SALES) == [ROWS[0], ("b", MARCH, 9), ROWS[3]]
+    assert tuples(warehouse.read(SALES, [202402, 202403])) == [("b", MARCH, 9)]
+
+
+@both_layouts
+def test_compacting_changes_no_row_and_leaves_plain_parquet(warehouse, table):
+    warehouse.overwrite(table, rows_of(warehouse, ROWS))
+    replace(warehouse, table, [("b", MARCH, 9), ("b", MARCH, 8)], "a", "b")
+    by_amount = rows_of(warehouse, [("b", JANUARY, 8)])
+    warehouse.replace(table, by_amount, by_amount.select("id", "amount"))
+    warehouse.append_new(table, rows_of(warehouse, ROWS[:1]), ["id"])
+    expected = [ROWS[0], ("b", JANUARY, 8), ("b", MARCH, 9), ROWS[3]]
+    assert stored(warehouse, table) == expected
+    assert warehouse.compact(table) and not warehouse.compact(table)
+    plain = warehouse.spark.read.parquet(warehouse.path(table))
+    assert in_any_order(tuples(plain, "id", "day", "amount")) == expected
+
+
+def test_a_table_with_many_revisions_compacts_itself(warehouse, monkeypatch):
+    monkeypatch.setattr("ordermart.sources.warehouse.MAX_REVISIONS", 2)
+    for amount in range(4):
+        replace(warehouse, FLAT, [("a", JANUARY, amount)], "a")
+    assert stored(warehouse, FLAT) == [("a", JANUARY, 3)] and not warehouse.compact(FLAT)
+
+
+def test_a_merge_that_stops_has_no_effect(warehouse, monkeypatch):
+    warehouse.overwrite(SALES, rows_of(warehouse, ROWS))
+    with stopping(monkeypatch, Files, "touch"), pytest.raises(Stopped):
+        replace(warehouse, SALES, [("b", MARCH, 9)], "b")
+    replace(warehouse, SALES, [], "c")
+    assert stored(warehouse, SALES) == ROWS[:3]
 
 
 @both_layouts
 def test_a_stop_in_mid_overwrite_loses_nothing(warehouse, table, monkeypatch):
     warehouse.overwrite(table, rows_of(warehouse, [("a", JANUARY, 1), ("b", JANUARY, 2)]))
+    replace(warehouse, table, [("b", MARCH, 9)], "b")
     with stopping(monkeypatch, Warehouse, "_publish"), pytest.raises(Stopped):
-        replace(warehouse, table, [("b", MARCH, 9)], "b")
+        warehouse.compact(table)
     # The worst moment: the old files are gone and the new ones are not there yet.
     for path in data_files(warehouse.path(table)):
         path.unlink()
