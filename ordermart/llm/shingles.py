@@ -9,9 +9,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from ordermart.llm.blocks import (
+    HASH_SEED,
+    extend_hash,
     offsets_of,
     ranges,
     run_starts,
@@ -21,7 +22,7 @@ from ordermart.llm.blocks import (
 )
 
 # The census cuts the global order so finely that a task holds about this many shingles at a time.
-CENSUS_FRAGMENT_SHINGLES = 2_000_000
+CENSUS_FRAGMENT_SHINGLES = 1_000_000
 
 
 def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -85,7 +86,8 @@ def count_unshared(docs: DataFrame, width: int, n_shingles: int) -> DataFrame:
     """Per `id`: `unshared`, the number of its shingles that no other row has, if there are any.
 
     A block sends each of its shingles once, with an owner only if one row has it. So a fragment
-    gets at most one entry per block for even the commonest shingle.
+    gets at most one entry per block for even the commonest shingle. Its counts go on the same way,
+    as one list per bucket of owners, and are added up there.
     """
     fragments = max(1, math.ceil(n_shingles / CENSUS_FRAGMENT_SHINGLES))
     fragments = max(fragments, docs.sparkSession.sparkContext.defaultParallelism)
@@ -113,15 +115,29 @@ def count_unshared(docs: DataFrame, width: int, n_shingles: int) -> DataFrame:
         )
         lone, _ = _lone_and_repeated(np.concatenate([candidates, repeated]))
         ids, counts = np.unique(owners[lone[lone < len(owners)]], return_counts=True)
-        return pa.table({"id": ids, "unshared": counts})
+        buckets = _fragment_of(extend_hash(HASH_SEED, ids.view(np.uint64)), fragments)
+        order = np.argsort(buckets, kind="stable")
+        starts = run_starts(buckets[order])
+        return pa.table(
+            {
+                "bucket": buckets[order][starts],
+                "ids": _lists(ids[order], starts),
+                "counts": _lists(counts[order], starts),
+            }
+        )
+
+    def add_up(bucket: pa.Table) -> pa.Table:
+        entries = pa.table({name: pc.list_flatten(bucket[name]) for name in ("ids", "counts")})
+        totals = entries.group_by("ids", use_threads=False).aggregate([("counts", "sum")])
+        return pa.table({"id": totals["ids"], "unshared": totals["counts_sum"]})
 
     schema = "fragment int, lone array<long>, owners array<long>, repeated array<long>"
     return (
         docs.mapInArrow(deal, schema)
         .groupBy("fragment")
-        .applyInArrow(count, "id long, unshared long")
-        .groupBy("id")
-        .agg(F.sum("unshared").alias("unshared"))
+        .applyInArrow(count, "bucket int, ids array<long>, counts array<long>")
+        .groupBy("bucket")
+        .applyInArrow(add_up, "id long, unshared long")
     )
 
 
