@@ -336,7 +336,9 @@ def _parser() -> argparse.ArgumentParser:
     add("record-history", _record_history, "feed warehouse", priced).add_argument(
         "--tables", help=_PATHS["tables"]
     )
-    add("facts-after", _facts_after, "warehouse", shown).add_argument("day", type=date.fromisoformat)
+    add("facts-after", _facts_after, "warehouse", shown).add_argument(
+        "day", type=date.fromisoformat
+    )
     add("append", _append, "feed warehouse", priced)
     add("audit", _audit, "warehouse", shown)
     add("watch-exports", _watch_exports, "exports warehouse", priced, paced, named)

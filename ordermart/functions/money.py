@@ -73,7 +73,7 @@ def floating_revenue(
     ordinary = F.array(*decimals).cast("ARRAY<DOUBLE>") == F.array(*factors)
 
     def both(local: Column) -> Column:
-        return F.struct(local.cast("double").alias("local"), (local * rate).cast("double").alias("usd"))
+        return F.struct(local, local * rate).cast("STRUCT<local: DOUBLE, usd: DOUBLE>")
 
     floating = quantity * unit_price * (1 - discount_pct / 100)
     return F.when(ordinary, both(net_amount(*decimals))).otherwise(both(floating))

@@ -50,13 +50,15 @@ def load_deliveries(warehouse: Warehouse, copies: DataFrame, rates: Rates = USD_
 def _decide(copies: DataFrame, stored: DataFrame, rates: Rates) -> DataFrame:
     """Each copy's `kind`, and the facts and delivered revenue that it adds to the warehouse."""
     # The order that is stored at any moment is the greatest of its states so far.
-    state = F.struct("updated_at", *ARRIVAL, "line_count", _delivered("revenue_usd").alias("revenue"))
+    revenue = _delivered("revenue_usd").alias("revenue")
+    state = F.struct("updated_at", *ARRIVAL, "line_count", revenue)
     states = materialize(
         feed.with_totals(copies, rates)
         .unionByName(stored, allowMissingColumns=True)
         .select("order_id", *ARRIVAL, state.alias("new"))
     )
-    scanned = OrderedGroups.of(states, ["order_id"], ARRIVAL).scan(old=greatest_before(F.col("new")))
+    by_order = OrderedGroups.of(states, ["order_id"], ARRIVAL)
+    scanned = by_order.scan(old=greatest_before(F.col("new")))
     kind = (
         F.when(F.isnull("order_id"), "rejected")
         .when(F.isnull("old"), "new")

@@ -50,7 +50,9 @@ def record_deliveries(warehouse: Warehouse, copies: DataFrame, rates: Rates = US
 def read_history(warehouse: Warehouse) -> DataFrame:
     """One row per line of every version, with the days on which it was loaded and replaced."""
     copy = F.struct("order_id", "feed_id")
-    versions = warehouse.read(star.ORDER_VERSIONS).select(copy.alias("copy"), "version_no", "replaced_on")
+    versions = warehouse.read(star.ORDER_VERSIONS).select(
+        copy.alias("copy"), "version_no", "replaced_on"
+    )
     lines = warehouse.read(star.FACT_VERSIONS).withColumn("copy", copy)
     return lines.join(versions, "copy").select(
         *("order_id", "version_no", "line_pos", "product_id", "order_date_key", "status"),

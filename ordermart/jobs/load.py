@@ -165,4 +165,5 @@ def _with_staleness(copies: DataFrame, stored_orders: DataFrame) -> DataFrame:
     is_repeat = stored["export_id"] == F.col("export_id")
     superseded = stored["feed_id"].isNotNull() & (is_repeat | ~_is_later(incoming, stored))
     kept_from = F.when(superseded, "feed").when(_is_later(stored, incoming), stored["file_name"])
-    return copies.join(origins, "order_id", "left").withColumn("kept_from", kept_from).drop("_stored")
+    compared = copies.join(origins, "order_id", "left")
+    return compared.withColumn("kept_from", kept_from).drop("_stored")

@@ -71,7 +71,9 @@ def upsert_facts(warehouse: Warehouse, copies: DataFrame, rates: Rates = USD_RAT
     """
     lines = feed.priced_lines(feed.latest_orders(copies), rates)
     incoming = materialize(
-        star.FACT_SALES.with_missing_columns(lines.select("line_pos", *facts.FACT_COLUMNS, "updated_at"))
+        star.FACT_SALES.with_missing_columns(lines).select(
+            *star.FACT_SALES.schema.names, "updated_at"
+        )
     )
     stored = star.FACT_SALES.with_missing_columns(warehouse.read(star.FACT_SALES))
     matched = stored.join(incoming, list(LINE_KEY), "left_semi")
@@ -106,7 +108,10 @@ def repair_customers(warehouse: Warehouse, copies: DataFrame) -> DataFrame:
     ids = incoming.select("order_id")
     affected = materialize(customer_merge.affected_customers(orders, incoming))
     rebuilt = customer_merge.rebuilt_versions(
-        dimension, merge.replace_by_key(orders, incoming, ids), affected, tracked_attributes(warehouse)
+        dimension,
+        merge.replace_by_key(orders, incoming, ids),
+        affected,
+        tracked_attributes(warehouse),
     )
     before = dimension.join(affected, "customer_id", "left_semi")
     differences = materialize(customer_merge.version_differences(before, rebuilt))

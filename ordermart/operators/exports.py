@@ -117,7 +117,9 @@ def priced_lines(headers: DataFrame, rates: Rates = USD_RATES) -> DataFrame:
         "price_given": item["unit_price"].cast("string").isNotNull(),
     }
     factors = ("quantity", "unit_price_local", "discount_pct", "exchange_rate_usd")
-    shipping = money.floating_revenue(F.lit(1.0), F.col("shipping_cost"), F.lit(0.0), F.col(factors[3]))
+    shipping = money.floating_revenue(
+        F.lit(1.0), F.col("shipping_cost"), F.lit(0.0), F.col("exchange_rate_usd")
+    )
     return (
         facts.price_orders(headers, rates)
         .withColumn("shipping_cost_usd", shipping["usd"])
@@ -196,7 +198,8 @@ def _read(documents: DataFrame, orders_type: str, verdict: Column) -> DataFrame:
 
     if "large_size" not in documents.columns:
         size = F.octet_length("body")
-        documents = documents.withColumn("large_size", F.when(size > export_pieces.LARGE_BYTES, size))
+        large_size = F.when(size > export_pieces.LARGE_BYTES, size)
+        documents = documents.withColumn("large_size", large_size)
     whole = judged(documents.where("large_size IS NULL"), F.col("body"))
     whole = whole.withColumns({"piece": F.lit(0), "first_pos": F.lit(0)})
     large = documents.where("large_size IS NOT NULL")

@@ -104,7 +104,10 @@ def deduplicate_lines(lines: DataFrame) -> DataFrame:
 
 def duplicate_issues(lines: DataFrame, kept: DataFrame) -> DataFrame:
     """One log row for each line that `deduplicate_lines` removed."""
-    return lines.join(kept, "line_id", "left_anti").select(
+    key = F.struct(*DUPLICATE_KEY)
+    firsts = kept.where("removed_count > 0").select(key, "line_id").toDF("_key", "_first")
+    repeats = lines.withColumn("_key", key).join(firsts, "_key").where("line_id != _first")
+    return repeats.select(
         F.lit("duplicate_line").alias("rule"),
         "line_id",
         "order_id",

@@ -46,7 +46,7 @@ def fact_reload(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     _seed_facts(warehouse, source)
     resent = merges.reload_facts(warehouse, source.feed).withColumn("reloaded", F.lit(True))
     return with_doubles(
-        warehouse.read(star.FACT_SALES).join(resent, "order_id", "left").fillna({"reloaded": False}),
+        warehouse.read(star.FACT_SALES).join(resent, "order_id", "left").fillna(False, "reloaded"),
         *("order_id", "line_pos", "customer_id", "product_id", "order_date_key"),
         *("status", "line_revenue_usd", "reloaded"),
     )

@@ -272,7 +272,9 @@ written AS (
         SELECT order_id, feed_id, unnest(line_items, recursive := true) FROM copies)),
 bags AS (
     SELECT order_id, feed_id, list(line || repeat_no) AS bag
-    FROM (SELECT *, row_number() OVER (PARTITION BY order_id, feed_id, line) AS repeat_no FROM written)
+    FROM (
+        SELECT *, row_number() OVER (PARTITION BY order_id, feed_id, line) AS repeat_no
+        FROM written)
     GROUP BY ALL),
 states AS (
     SELECT s.* REPLACE (upper(coalesce(nullif(currency, ''), 'USD')) AS currency,

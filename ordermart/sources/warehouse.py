@@ -158,7 +158,8 @@ class Warehouse:
         padded = merged.limit(0).unionByName(incoming, allowMissingColumns=True)
         required = {*table.schema.names, *current.columns}
         layout = {name: kind for name, kind in merged.dtypes if name in required}
-        outdated = layout != dict(current.dtypes) or bool(table.month_of) != (MONTH in stored.columns)
+        unpartitioned = table.month_of and MONTH not in stored.columns
+        outdated = unpartitioned or layout != dict(current.dtypes)
         revisions = self._revisions(table)
         if not revisions and stored.isEmpty():
             self.overwrite(table, padded)

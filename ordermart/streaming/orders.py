@@ -29,7 +29,8 @@ REVENUE_CHANGES = Table(
     "revenue_changes", f"{BATCH} BIGINT, month DATE, order_count BIGINT, revenue_usd {USD_AMOUNT}"
 )
 LIVE_MONTHLY_REVENUE = Table(
-    "live_monthly_revenue", f"sales_month STRING, order_count BIGINT, total_revenue_usd {USD_AMOUNT}"
+    "live_monthly_revenue",
+    f"sales_month STRING, order_count BIGINT, total_revenue_usd {USD_AMOUNT}",
 )
 # A redelivered row keeps its `batch_date`, so one month of these tells whether it was counted.
 STATUS_UPDATES = Table(

@@ -122,7 +122,8 @@ def test_documents_in_pieces_equal_whole_ones(spark, tmp_path, monkeypatch):
         parsed = exports.parse(rows)
         lines = exports.priced_lines(exports.orders(parsed))
         refused = {}
-        for number, _, body in sorted(tuples(exports.rejected(parsed), "export_id", "piece", "body")):
+        pieces = tuples(exports.rejected(parsed), "export_id", "piece", "body")
+        for number, _, body in sorted(pieces):
             refused[number] = refused.get(number, "") + body
         assert refused == {number: bodies[number] for number in refused}
         return (

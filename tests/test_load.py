@@ -108,7 +108,7 @@ def test_exports_of_any_size_are_loaded(warehouse, huge_exports, command):
 
 
 def test_large_and_tiny_amounts_are_stored(warehouse, tmp_path):
-    lines = [{"unit_price": 12_000_000_000, "quantity": 10**8}, {"unit_price": 500, "quantity": 4e-7}]
+    lines = [{"unit_price": 12 * 10**9, "quantity": 10**8}, {"unit_price": 500, "quantity": 4e-7}]
     load_exports(warehouse, write_export(tmp_path, "1.json", [{"id": "A", "lines": lines}]))
     stored = facts(warehouse, "quantity", "line_revenue_usd")
     assert stored == [(4e-7, Decimal("0.0002")), (10**8, 12 * 10**17)]
@@ -141,14 +141,16 @@ def test_a_legacy_warehouse_is_completed_modelled_and_migrated(warehouse, awkwar
 def test_geography_is_tracked_on_request_and_stays_tracked(warehouse, tmp_path):
     def move_to(number, city):
         buyer = {"customer_id": "C", "full_name": "Cy", "segment": "Home", "city": city}
-        placed = order(city, f"2024-0{number}-01", "x", customer=buyer | {"region": "", "country": "N"})
+        buyer |= {"region": "", "country": "N"}
+        placed = order(city, f"2024-0{number}-01", "x", customer=buyer)
         load_exports(warehouse, write_export(tmp_path, f"{number}.json", [placed]))
 
     move_to(1, "Oldtown")
     assert main(["model", "--geography", "--warehouse", warehouse.location]) == 0
     move_to(2, "Newtown")
     assert main(["update-model", "--warehouse", warehouse.location]) == 0
-    keyed = warehouse.read(star.FACT_SALES_ENRICHED).join(warehouse.read(star.DIM_CUSTOMER), "customer_key")
+    versions = warehouse.read(star.DIM_CUSTOMER)
+    keyed = warehouse.read(star.FACT_SALES_ENRICHED).join(versions, "customer_key")
     found = sorted(tuples(keyed.select("order_id", "city", "is_current")))
     assert found == [("Newtown", "Newtown", 1), ("Oldtown", "Oldtown", 0)]
 

@@ -21,7 +21,10 @@ def slices(spark, tmp_path_factory):
     """The awkward tables twice, with the earlier and with the later half of the feed."""
     tables = awkward.tables(seed=1)
     halves = [[c for c in tables["order_feed"] if (c["feed_id"] >= 45) == late] for late in (0, 1)]
-    return [write_tables(tmp_path_factory.mktemp("slice"), **tables | {"order_feed": h}) for h in halves]
+    return [
+        write_tables(tmp_path_factory.mktemp("slice"), **tables | {"order_feed": half})
+        for half in halves
+    ]
 
 
 def without_labels(table):
@@ -49,7 +52,8 @@ def test_slices_and_repeats_equal_one_merge(warehouse, awkward_dir, slices, name
 
 @pytest.mark.parametrize("name", ["fact_partial_upsert", "customer_scd2_merge"])
 def test_merging_again_changes_nothing(warehouse, awkward_dir, name):
-    runs = [getattr(incremental, name)(warehouse.spark, awkward_dir, warehouse.location) for _ in "12"]
+    query = getattr(incremental, name)
+    runs = [query(warehouse.spark, awkward_dir, warehouse.location) for _ in range(2)]
     assert_same_rows(*(run.drop(*RUN_LABELS) for run in runs))
     keys = tuples(warehouse.read(star.FACT_SALES), "fact_sales_id")
     assert len(set(keys)) == len(keys) and (None,) not in keys
@@ -62,9 +66,11 @@ def test_a_second_repair_finds_nothing(warehouse, awkward_dir):
 
 
 def test_a_restatement_updates_the_published_report(warehouse, awkward_dir):
-    months = incremental.monthly_revenue_restatement(warehouse.spark, awkward_dir, warehouse.location)
-    (report,) = read_reports(warehouse.spark, f"{warehouse.location}/reports", ["monthly_revenue"]).values()
-    after = {month: total for month, total in tuples(months, "sales_month", "revenue_after") if total}
+    spark, folder = warehouse.spark, warehouse.location
+    months = incremental.monthly_revenue_restatement(spark, awkward_dir, folder)
+    (report,) = read_reports(spark, f"{folder}/reports", ["monthly_revenue"]).values()
+    restated = tuples(months, "sales_month", "revenue_after")
+    after = {month: total for month, total in restated if total}
     assert {month: total for month, total in tuples(with_doubles(report)) if total} == after
 
 

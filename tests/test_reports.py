@@ -88,6 +88,19 @@ def test_columns_are_found_under_older_names_in_any_order(spark, tmp_path, name)
     assert tuples(report) == [("007", None, None, Decimal("3269.8910000000005"), None)]
 
 
+@pytest.mark.parametrize(
+    ("report", "header", "row"),
+    [
+        ("monthly_revenue", "sales_month,total_revenue", ("2024-01", 5)),
+        ("top_products", "product_id,product_name,revenue_usd,percent_share", ("P", "Pen", 5, 100)),
+        ("revenue_by_segment_channel", "customer_segment,channel,revenue_usd", ("Home", "Web", 5)),
+    ],
+)
+def test_the_other_reports_are_read_under_older_names_too(spark, tmp_path, report, header, row):
+    (tmp_path / "old.csv").write_text(f"{header}\n{','.join(map(str, row))}\n")
+    assert tuples(read_report(spark, str(tmp_path / "old.csv"), report)) == [row]
+
+
 def test_a_file_without_a_needed_column_is_rejected_with_what_it_has(spark, tmp_path):
     (tmp_path / "odd.csv").write_text("tier,channel,revenue\nA,Web,1\n")
     message = r"odd.csv.*'segment'.*'tier', 'channel', 'revenue'"

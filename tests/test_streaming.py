@@ -88,7 +88,8 @@ def test_feed_jobs(warehouse, awkward_dir, tmp_path, monkeypatch, job, result, w
 
 
 @pytest.mark.parametrize(
-    "job", [orders.track_order_states, orders.track_monthly_revenue, customers.track_segment_history]
+    "job",
+    [orders.track_order_states, orders.track_monthly_revenue, customers.track_segment_history],
 )
 def test_a_micro_batch_writes_in_proportion_to_its_rows(warehouse, data_root, tmp_path, job):
     copies = pq.read_table(data_root / "sf0.01/order_feed.parquet").to_pylist()

@@ -145,11 +145,12 @@ def test_loading_an_export_again_does_not_undo_a_sync(started, tmp_path):
         publish_reports(started, str(tmp_path / "reports"))
     sync.sync(started, copies(started), str(tmp_path / "reports"))
     assert load("1.json") == "Delivered"
-    assert tuples(started.read(star.STALE_EXPORT_COPIES), "order_id", "kept_from") == [("A", "feed")]
+    stale = started.read(star.STALE_EXPORT_COPIES)
+    assert tuples(stale, "order_id", "kept_from") == [("A", "feed")]
     assert load("2.json") == "Open"
 
 
-def test_a_day_writes_in_proportion_and_leaves_the_model_of_a_rebuild(warehouse, data_root, tmp_path):
+def test_a_day_writes_in_proportion_and_equals_a_rebuild(warehouse, data_root, tmp_path):
     source = SourceTables(warehouse.spark, str(data_root / "sf0.01"))
     sync.start_from(warehouse, source.headers, source.lines, incremental.LAST_SYNC)
     before, day = data_files(warehouse.location), source.feed.where("batch_date = '2025-01-20'")
