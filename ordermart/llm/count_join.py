@@ -7,13 +7,13 @@ as the corpus needs, so a very frequent key never meets in one task.
 """
 
 import math
-import zlib
 from collections.abc import Callable, Iterable, Iterator
 from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
 import zstandard
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -61,11 +61,13 @@ def sum_weights(
             )
 
     def send_occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Going by the partition, a task that is run again sends every row the same way as before.
+        own_task = TaskContext.get().partitionId() % (shards * replicas)
+        replica = own_task % replicas
         for block in text_blocks(batches, BLOCK_BYTES):
             ids = block["row_id"].to_numpy().view(np.uint64)
-            replica = zlib.crc32(ids) % replicas
             sizes, rows, keys = _likely_occurrences(block, occurrences, in_table.value)
-            yield _messages([(zlib.crc32(ids) % (shards * replicas), SIZES, [_gaps(ids), sizes])])
+            yield _messages([(own_task, SIZES, [_gaps(ids), sizes])])
             yield _messages(
                 (shard * replicas + replica, OCCURRENCES, arrays)
                 for shard, arrays in _inverted_lists(ids, rows, keys, shards)
@@ -194,7 +196,7 @@ def _gaps(values: np.ndarray) -> np.ndarray:
 
 
 def _pack(values: np.ndarray) -> bytes:
-    """Compress unsigned integers by byte planes, leaving out the planes that are zero throughout."""
+    """Compress unsigned integers by byte planes, leaving out the upper ones that are all zero."""
     width = max(1, (int(values.max()).bit_length() + 7) // 8)
     planes = values.astype("<u8").view(np.uint8).reshape(-1, 8).T[:width]
     return bytes([width]) + zstandard.compress(np.ascontiguousarray(planes), 1)
