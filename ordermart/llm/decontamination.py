@@ -4,9 +4,6 @@ Items and documents become templates, whose windows are hashed and joined. Windo
 same offset between an item and a document form an alignment. It counts only if its slots are
 consistent: what is one name or unit in the item is one in the document, and different names stay
 different. Numbers are free, since two equal numbers in a question need not be the same quantity.
-
-Texts are read twice, with and without slots for names, because capitals say nothing about names in
-a copy that was put in upper or lower case.
 """
 
 from collections.abc import Iterator
@@ -20,13 +17,17 @@ from pyspark.sql import functions as F
 from ordermart.llm.blocks import offsets_of, text_blocks
 from ordermart.llm.frames import row_id, scratch_tables, texts, whole_text, without_ids
 from ordermart.llm.key_filter import build_filter, may_contain
-from ordermart.llm.templates import LITERAL, NAME, UNIT, Windows, template_windows, tokenize
+from ordermart.llm.templates import LITERAL, NAME, NUMBER, UNIT, Windows, template_windows, tokenize
 from ordermart.session import materialize
 
 WINDOW = 6
 PASSAGE_TOKENS = 13
 ITEM_SHARE = 0.7
 
+# The kinds of slot in each reading of a text. Capitals say nothing about names in a copy that was
+# put in upper or lower case, and an item that is nearly all slots is known only by its values.
+READINGS = ((NUMBER, UNIT, NAME), (NUMBER, UNIT), ())
+
 
 def find_leaks(
     docs: DataFrame,
@@ -50,13 +51,13 @@ def find_leaks(
     items = texts(benchmark, F.col("item_id").cast("long").alias("id"), variant).distinct()
     with scratch_tables(docs.sparkSession) as store:
         asked = store(_windows(items, window))
-        in_benchmark = build_filter(asked, asked.count())
+        in_benchmark = build_filter(asked.select("key").distinct(), asked.count())
         seen = _windows(texts(docs, row_id().alias("id"), variant), window, in_benchmark)
         alignments = _alignments(seen.alias("doc"), asked.alias("item"), window)
         n_covered = F.size(F.array_distinct(F.flatten(F.collect_set("covered"))))
         return materialize(
             alignments.where(_consistent(F.col("bindings")))
-            .groupBy("row_id", "item_id", "item_variant", "with_names", "n_tokens")
+            .groupBy("row_id", "item_id", "item_variant", "reading", "n_tokens")
             .agg(
                 (n_covered / F.col("n_tokens")).alias("coverage"),
                 F.max(F.size("covered")).alias("longest"),
@@ -101,21 +102,21 @@ def _windows(rows: DataFrame, width: int, wanted: Broadcast | None = None) -> Da
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches):
             tokens = tokenize(block["text"])
-            for with_names in (False, True):
-                found = template_windows(tokens, width, with_names)
+            for reading, slot_kinds in enumerate(READINGS):
+                found = template_windows(tokens, width, slot_kinds)
                 if wanted is not None:
                     likely = may_contain(wanted.value, found.keys)
                     found = Windows(found.tokens, found.starts[likely], found.keys[likely])
-                yield _describe(block, found, width, with_names)
+                yield _describe(block, found, width, reading)
 
     return rows.mapInArrow(
         cut,
-        "id long, variant long, with_names boolean, key long, position long, n_tokens long, "
+        "id long, variant long, reading long, key long, position long, n_tokens long, "
         "slots array<struct<kind: byte, value: long>>",
     )
 
 
-def _describe(block: pa.RecordBatch, found: Windows, width: int, with_names: bool) -> pa.RecordBatch:
+def _describe(block: pa.RecordBatch, found: Windows, width: int, reading: int) -> pa.RecordBatch:
     tokens, starts, keys = found
     n_tokens = np.bincount(tokens.rows, minlength=len(block))
     rows = tokens.rows[starts]
@@ -129,7 +130,7 @@ def _describe(block: pa.RecordBatch, found: Windows, width: int, with_names: boo
         {
             "id": block["id"].take(rows),
             "variant": block["variant"].take(rows),
-            "with_names": np.full(len(rows), with_names),
+            "reading": np.full(len(rows), reading),
             "key": keys.view(np.int64),
             "position": starts - offsets_of(n_tokens)[rows],
             "n_tokens": n_tokens[rows],
@@ -139,7 +140,7 @@ def _describe(block: pa.RecordBatch, found: Windows, width: int, with_names: boo
 
 
 def _alignments(doc: DataFrame, item: DataFrame, width: int) -> DataFrame:
-    """Per alignment: the item's positions that it has `covered`, and the `bindings` of its slots."""
+    """Per alignment: the item's positions that it has `covered`, and its slots' `bindings`."""
 
     def bind(old: Column, new: Column) -> Column:
         return F.struct(old.kind.alias("kind"), old.value.alias("old"), new.value.alias("new"))
@@ -147,14 +148,14 @@ def _alignments(doc: DataFrame, item: DataFrame, width: int) -> DataFrame:
     spans = F.transform(F.collect_set("item.position"), lambda at: F.sequence(at, at + width - 1))
     bindings = F.collect_set(F.zip_with("item.slots", "doc.slots", bind))
     return (
-        doc.join(item, ["with_names", "key"])
+        doc.join(item, ["reading", "key"])
         .groupBy(
             F.col("doc.id").alias("row_id"),
             F.col("doc.variant").alias("doc_variant"),
             F.col("item.id").alias("item_id"),
             F.col("item.variant").alias("item_variant"),
             F.col("item.n_tokens").alias("n_tokens"),
-            "with_names",
+            "reading",
             (F.col("doc.position") - F.col("item.position")).alias("offset"),
         )
         .agg(

@@ -1,5 +1,6 @@
 """Texts as templates: words, with typed placeholders for numbers, units and names."""
 
+from collections.abc import Collection
 from typing import NamedTuple
 
 import numpy as np
@@ -70,15 +71,14 @@ def tokenize(texts: pa.Array) -> Tokens:
     return Tokens(words.rows, kinds[words.codes], values[words.codes])
 
 
-def template_windows(tokens: Tokens, width: int, with_names: bool) -> Windows:
+def template_windows(tokens: Tokens, width: int, slot_kinds: Collection[int]) -> Windows:
     """The windows that stay inside one text and are at least half literal.
 
-    Adjacent names or numbers are one slot ("Mary Ann", "two hundred"). Without `with_names`, names
-    are literals, which makes the windows blind to case.
+    Tokens of other kinds than `slot_kinds` are literals. Adjacent names or numbers are one slot,
+    as in "Mary Ann" or "two hundred".
     """
     rows, kinds, values = tokens
-    if not with_names:
-        kinds = np.where(kinds == NAME, np.int8(LITERAL), kinds)
+    kinds = np.int8([kind if kind in slot_kinds else LITERAL for kind in range(4)])[kinds]
     opens = np.ones(len(rows), bool)
     opens[1:] = (kinds[1:] != kinds[:-1]) | (kinds[1:] == LITERAL) | (rows[1:] != rows[:-1])
     rows, kinds, values = rows[opens], kinds[opens], values[opens]

@@ -10,8 +10,14 @@ from tests.llm.corpus import Prose, by_id, documents, with_clashing_columns
 from tests.support import frame, in_any_order, tuples
 
 ITEM_COLUMNS = "item_id LONG, text STRING"
-WALK = "{0} walks {2} {3} to see {1}, and {1} walks {4} {5} to see {0}. How much further than {1} did {0} go?"
-PRICE = "A shop sells every lamp for {} and gives {} off on the first day of the sale. What is the new price?"
+WALK = (
+    "{0} walks {2} {3} to see {1}, and {1} walks {4} {5} to see {0}. "
+    "How much further than {1} did {0} go?"
+)
+PRICE = (
+    "A shop sells every lamp for {} and gives {} off on the first day of the sale. "
+    "What is the new price?"
+)
 FACT = (
     "The river rises in the northern hills, runs through three lakes and a long gorge, turns east "
     "below the old mill and reaches the sea beside a town that was once known for its salt."
@@ -23,6 +29,7 @@ ITEMS = [
     (3, FACT),
     (4, "Too short."),
     (5, None),
+    (6, "Solve: 17 + 4 * (93 - 8) / 51 - 2"),
     (None, "Which planet has the longest day of them all?"),
 ]
 
@@ -34,6 +41,7 @@ CASES = {
     "part of an item": (" ".join(FACT.split()[8:22]), 3, False),
     "new values": (WALK.format("Mary Ann", "Zoë", "two hundred", "miles", 1.5, "miles"), 1, True),
     "attached units": (PRICE.format("€1,299.50", "5 percent"), 2, True),
+    "only numbers": (ITEMS[-2][1], 6, False),
     "item without id": (ITEMS[-1][1], None, False),
 }
 CLEAN = {
@@ -42,6 +50,7 @@ CLEAN = {
     "a common phrase": "It was on the first day of the year.",
     "a short item": "Too short.",
     "only slots": "Ann 3 km Bo 4 km Cy 5 km Di 6 km Ed 7 km",
+    "another sum": "Solve: 1 + 2 * (3 - 4) / 5 - 6",
     "shuffled words": " ".join(sorted(FACT.split())),
 }
 
@@ -50,7 +59,7 @@ CLEAN = {
 def flags(spark):
     prose = Prose(1)
     passages = {name: case[0] for name, case in CASES.items()} | CLEAN
-    docs = documents(spark, [f"{prose.text(3)} {text} {prose.text(3)}" for text in passages.values()])
+    docs = documents(spark, [f"{prose.text(3)} {p} {prose.text(3)}" for p in passages.values()])
     found = by_id(flag_contamination(docs, frame(spark, ITEM_COLUMNS, ITEMS)))
     return {name: found[number] for number, name in enumerate(passages)}
 
@@ -88,6 +97,7 @@ def test_the_query_flags_the_documents_that_quote_an_item(spark, data_root):
         return {number: " ".join(re.findall(r"\w+", text.casefold())) for number, text in rows}
 
     items = plain("benchmark", "item_id").values()
-    expected = {n: any(i in text for i in items) for n, text in plain("documents", "doc_id").items()}
+    docs = plain("documents", "doc_id")
+    expected = {n: any(item in text for item in items) for n, text in docs.items()}
     found = tuples(queries.contamination_flags(spark, folder), "doc_id", "contaminated")
     assert dict(found) == expected and any(expected.values())
