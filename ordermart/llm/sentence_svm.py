@@ -5,7 +5,7 @@ Projected on landmark words, the machine is linear and is solved in the primal.
 sentence is a sum over words, so scoring evaluates the kernel once per distinct word of a block.
 
 A labelled text may be one sentence or many. Every sentence of a clean text is clean. Of a toxic
-text, those are taken as toxic that hold its most telling word, or any very telling one.
+text, those are taken as toxic that hold a telling word, one that is far likelier in toxic texts.
 """
 
 import re
@@ -24,7 +24,7 @@ WORD_LETTERS = 32
 
 SPELLED_OUT = r"(?:^|\s)\pL(?: \pL){3,}(?:\PL|$)"
 
-# A word is very telling if a run of this many of its letters is this much likelier in toxic text.
+# A word is telling if a run of this many of its letters is this much likelier in toxic text.
 TELLING_RUN = 5
 TELLING_ODDS = 15.0
 
@@ -40,7 +40,7 @@ BIAS = -1.0
 
 
 class Sentences(NamedTuple):
-    """Sentence `i`, of text `rows[i]`, has the words `codes[bounds[i]:bounds[i + 1]]`, once each."""
+    """Sentence `i`, of text `rows[i]`, has the distinct words `codes[bounds[i]:bounds[i + 1]]`."""
 
     words: np.ndarray
     codes: np.ndarray
@@ -123,7 +123,8 @@ def train(texts: pa.Array, toxic: np.ndarray, n_landmarks: int) -> Machine:
 
     evidence, length = _pool(sentences.rows, hardness, len(texts))
     errors = [np.sum((evidence >= allowance * length) != toxic) for allowance in ALLOWANCES]
-    return Machine(landmarks.words, coefficients, float(ALLOWANCES[np.argmin(errors)]))
+    best = ALLOWANCES[errors == min(errors)]
+    return Machine(landmarks.words, coefficients, float(np.median(best)) if best[0] else 0.0)
 
 
 def _pool(rows: np.ndarray, sums: np.ndarray, n_texts: int) -> tuple[np.ndarray, ...]:
@@ -136,15 +137,18 @@ def _pool(rows: np.ndarray, sums: np.ndarray, n_texts: int) -> tuple[np.ndarray,
 
 
 def _toxic_sentences(sentences: Sentences, toxic: np.ndarray) -> tuple[np.ndarray, ...]:
-    """A varied choice of toxic sentences, the culprit in each, and all culprits, commonest first."""
+    """A varied choice of toxic sentences, the culprit in each, and all culprits by frequency."""
     odds = _telling_odds(sentences, toxic)[sentences.codes]
     starts, lengths = sentences.bounds[:-1], np.diff(sentences.bounds)
     top = np.maximum.reduceat(odds, starts)
     culprits = np.maximum.reduceat(sentences.codes * (odds == np.repeat(top, lengths)), starts)
     top_of_text = np.zeros(len(toxic), top.dtype)
     np.maximum.at(top_of_text, sentences.rows, top)
-    needed = np.minimum(top_of_text, TELLING_ODDS)[sentences.rows]
-    found = np.flatnonzero(toxic[sentences.rows] & (top >= needed))
+    # In a small sample no word reaches the telling odds, so each text's best may have to do.
+    least = np.median(top_of_text[toxic]) / 2
+    needed = np.minimum(np.maximum(top_of_text, least), TELLING_ODDS)
+    needed[np.bincount(sentences.rows, minlength=len(toxic)) == 1] = 0
+    found = np.flatnonzero(toxic[sentences.rows] & (top >= needed[sentences.rows]))
     found = found[np.argsort(culprits[found], kind="stable")]
     firsts = run_starts(culprits[found])
     counts = np.diff(firsts, append=len(found))
@@ -191,7 +195,7 @@ def _kernels(sentences: Sentences, chosen: np.ndarray, landmarks: Landmarks) ->
 
 
 def _whitening(gram: np.ndarray) -> np.ndarray:
-    """The Nyström map: the inverse square root of the landmarks' kernel matrix, where it has one."""
+    """The Nyström map: the square root of the pseudo-inverse of the landmarks' kernel matrix."""
     values, vectors = np.linalg.eigh(gram.astype(np.float64))
     solid = values > 1e-4
     return (vectors[:, solid] / np.sqrt(values[solid])).astype(np.float32)

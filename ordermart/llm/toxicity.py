@@ -40,7 +40,8 @@ def fit_toxicity(
     )
     drawn = rows.where(uniform("text") < rate * training_bytes)
     sample = drawn.groupBy("text").agg(F.max("toxic").alias("toxic")).toArrow().sort_by("text")
-    return sentence_svm.train(sample["text"].combine_chunks(), sample["toxic"].to_numpy(), landmarks)
+    toxic = sample["toxic"].to_numpy()
+    return sentence_svm.train(sample["text"].combine_chunks(), toxic, landmarks)
 
 
 def toxicity_score(machine: Machine) -> Column:
