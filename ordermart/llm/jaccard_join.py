@@ -183,7 +183,8 @@ class _Join:
         def tiled(side: str, chosen: DataFrame, own: str, every: str) -> DataFrame:
             place = F.pmod(F.xxhash64(kind), F.col(own)).alias(own)
             across = F.explode(F.sequence(F.lit(0), F.col(every) - 1)).alias(every)
-            spread = chosen.join(grids, "shingle").select("shingle", kind.alias(side), place, across)
+            placed = chosen.join(grids, "shingle")
+            spread = placed.select("shingle", kind.alias(side), place, across)
             return spread.repartition(tasks, *tile)
 
         def ids(side: str, name: str) -> DataFrame:
@@ -240,7 +241,7 @@ class _Join:
         return self._store(segments.select("id", "size", "fragment", "shingles"))
 
     def _take_prefixes(self) -> DataFrame:
-        """Each set's rarest shingles that others hold too; `rest` counts its shingles from there."""
+        """Each set's rarest shingles that others hold too; `rest` counts its own from there."""
         postings = self._segments.select("id", "size", F.explode("shingles").alias("shingle"))
         holders = self._store(postings.groupBy("shingle").count().where("count > 1"))
         commonest_first = Window.partitionBy("id").orderBy(F.desc("count"), "shingle")

@@ -125,5 +125,6 @@ def _units(rows: DataFrame) -> DataFrame:
         .withColumn("body", without_reservation)
         .select(*others, F.posexplode(by_scope).alias("scope", "units"))
         .select(*others, "scope", F.explode("units").alias("unit"))
-        .select(*others, "scope", F.sha2(unit, 256).alias("digest"), F.length(unit).alias("n_chars"))
+        .withColumns({"digest": F.sha2(unit, 256), "n_chars": F.length(unit)})
+        .drop("unit")
     )

@@ -26,7 +26,8 @@ links AS (
     SELECT a, b FROM shared JOIN sizes x ON x.doc_id = a JOIN sizes y ON y.doc_id = b
     WHERE 100 * common >= 90 * (x.n_shingles + y.n_shingles - common)),
 reached(doc_id, other) AS (
-    SELECT doc_id, doc_id FROM documents UNION SELECT doc_id, b FROM reached JOIN links ON a = other)
+    SELECT doc_id, doc_id FROM documents
+    UNION SELECT doc_id, b FROM reached JOIN links ON a = other)
 SELECT doc_id, n_shingles, min(other) AS component_id
 FROM reached JOIN sizes USING (doc_id) GROUP BY ALL"""
 
@@ -45,7 +46,8 @@ repeated AS (
         QUALIFY count(*) OVER (PARTITION BY doc_id, spelled) > 1)
     GROUP BY 1),
 measured AS (
-    SELECT doc_id, len(words) AS n_words, len(regexp_replace(body, '[ \t-\r]', '', 'g')) AS word_chars,
+    SELECT doc_id, len(words) AS n_words,
+        len(regexp_replace(body, '[ \t-\r]', '', 'g')) AS word_chars,
         len(regexp_extract_all(body, '[#*$%&|<>]')) AS n_symbols,
         len(lines) - len(list_distinct(lines)) AS n_dup_lines,
         coalesce(n_repeats, 0) AS n_repeat_words,

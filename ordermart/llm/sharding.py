@@ -112,7 +112,7 @@ def _find_splitters(
 
 
 def _overfull(measured: list[Row], shards: int, tolerance: float, tasks: int) -> dict[Row, int]:
-    """The ranges that are too much for a task or too coarse for a shard's end, with their pieces."""
+    """The ranges too large for a task or too coarse for a shard's end, with their pieces."""
     size, rows = sum(span.size for span in measured), sum(span.rows for span in measured)
     excess = {}
     for span, end in zip(measured, accumulate(span.size for span in measured)):

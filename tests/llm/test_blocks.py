@@ -66,7 +66,11 @@ def test_the_sharded_join_equals_a_lookup_whatever_the_shards_and_replicas(spark
     for word, weight in entries:
         weights[word] += weight
     assert {row[0]: row[1:] for row in found} == {
-        n: (len(words), sum(w in weights for w in words), pytest.approx(sum(weights[w] for w in words)))
+        n: (
+            len(words),
+            sum(word in weights for word in words),
+            pytest.approx(sum(weights[word] for word in words)),
+        )
         for n, words in docs.items()
     }
 

@@ -15,7 +15,7 @@ from tests.support import frame, in_any_order, tuples
 SCRAPS = [
     *["the", "Don't", "WE'LL", "aaaa", "a", "2024", "...", "'s", "<|endoftext|>", "<|ENDOFTEXT|>"],
     *["<|startoftext|>", "</w>", "ΟΔΟΣ", "İ", "ß", "e\u0301", "\u0301", "漢字", "한", "😀", "½", "\0"],
-    *[" ", " ", "  ", "\n", "\n\n", "\t", "\r\n", "\xa0", "\x85", "\x1c", "\u2003", "\u200b", "\ufeff"],
+    *["  ", "\n\n", "\r\n", *"  \n\t\xa0\x85\x1c ​﻿"],
 ]
 
 
@@ -51,13 +51,15 @@ def test_blank_texts_empty_tables_and_unknown_ids(spark):
     vocabulary = queries.word_vocabulary()
     assert tuples(bpe.encode(documents(spark, [None, " "]), vocabulary), "token_ids") == [([],)] * 2
     assert bpe.encode(documents(spark, []), vocabulary).isEmpty()
-    lists = frame(spark, "doc_id LONG, token_ids ARRAY<INT>", [(1, None), (2, [None, -1, 64, 10**6])])
+    rows = [(1, None), (2, [None, -1, 64, 10**6])]
+    lists = frame(spark, "doc_id LONG, token_ids ARRAY<INT>", rows)
     assert tuples(bpe.decode(lists, vocabulary)) == [(1, ""), (2, "a")]
 
 
 def test_other_kinds_of_tokenizer_are_refused(tmp_path):
     spec = json.loads(Path(vocabulary_path("word_bpe_49k.json")).read_text(encoding="utf-8"))
-    (tmp_path / "other.json").write_text(json.dumps(spec | {"pre_tokenizer": {"type": "Whitespace"}}))
+    spec["pre_tokenizer"] = {"type": "Whitespace"}
+    (tmp_path / "other.json").write_text(json.dumps(spec))
     with pytest.raises(ValueError, match="byte-level"):
         bpe.load_vocabulary(str(tmp_path / "other.json"))
 

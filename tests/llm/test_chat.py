@@ -8,7 +8,8 @@ from ordermart.llm.chat import Template, format_conversations
 from tests.llm.corpus import plan_of, with_clashing_columns
 from tests.support import frame, tuples
 
-EVENT_COLUMNS = "conv_id LONG, turn LONG, message_id LONG, seq LONG, kind STRING, role STRING, text STRING"
+EVENT_COLUMNS = """conv_id LONG, turn LONG, message_id LONG, seq LONG, kind STRING, role STRING,
+    text STRING"""
 TEMPLATE = Template()
 
 

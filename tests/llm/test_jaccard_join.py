@@ -29,9 +29,9 @@ def brute_force(texts, width, threshold):
 
 
 def families(seed):
-    """Texts edited again and again, so that many pairs lie close to either side of any threshold."""
+    """Texts edited again and again, so that many pairs lie close to any threshold."""
     prose = Prose(seed)
-    texts = [None, "", " \n", "One", "one", "one two", "ONE\ttwo", "É", "é", "a a a a a a a", "a a a a a"]
+    texts = [None, "", " \n", "One", "one", "one two", "ONE\ttwo", "É", "é", "a " * 7, "a " * 5]
     passage = prose.words(60)
     for length in (12, 25, 60, 60, 150, 400):
         versions = [prose.words(length)]
@@ -46,12 +46,15 @@ def families(seed):
     return prose.sample(texts, len(texts))
 
 
-@pytest.mark.parametrize(("width", "threshold", "fragments"), [(3, 0.9, 8), (5, 0.8, 3), (1, 0.5, 1)])
+@pytest.mark.parametrize(
+    ("width", "threshold", "fragments"), [(3, 0.9, 8), (5, 0.8, 3), (1, 0.5, 1)]
+)
 def test_components_equal_brute_force(cluster_like, monkeypatch, width, threshold, fragments):
     monkeypatch.setattr(jaccard_join, "TILE_SIDE", 3)
     texts = families(seed=width)
     sets, _, component = brute_force(texts, width, threshold)
-    found = jaccard_join.jaccard_components(documents(cluster_like, texts), width, threshold, fragments)
+    docs = documents(cluster_like, texts)
+    found = jaccard_join.jaccard_components(docs, width, threshold, fragments)
     assert sorted(tuples(found)) == [(n, len(s), component[n]) for n, s in enumerate(sets)]
 
 

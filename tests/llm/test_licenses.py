@@ -16,14 +16,18 @@ BULLETED = BSD.replace("1. ", " * ").replace("2. ", "(b) ").replace("3. ", "- ")
 RESPELLED = license_texts.APACHE_HEADER.replace("License", "Licence").replace("http:", "https:")
 
 CASES = {
-    "with title and holder": (f"MIT License\n\nCopyright (c) 2021 Ann Example\n{MIT}", "MIT", "text"),
-    "upper case, rewrapped": (textwrap.fill(MIT.upper(), 23, break_on_hyphens=False), "MIT", "text"),
+    "title and holder": (f"MIT License\n\nCopyright (c) 2021 Ann Example\n{MIT}", "MIT", "text"),
+    "rewrapped capitals": (textwrap.fill(MIT.upper(), 23, break_on_hyphens=False), "MIT", "text"),
     "ampersands": (MIT.replace(" and ", " & ").replace("\n", "\r\n"), "MIT", "text"),
-    "rights reserved": (f"© 1999 Example. All rights reserved.\n{BULLETED}", "BSD-3-Clause", "text"),
+    "other bullets": (f"© 1999 Example. All rights reserved.\n{BULLETED}", "BSD-3-Clause", "text"),
     "a clause fewer": (FULL_TEXTS["BSD-2-Clause"], "BSD-2-Clause", "text"),
     "as a comment": (textwrap.indent(f"Copyright 2020 Bo{RESPELLED}", "# "), "Apache-2.0", "text"),
     "inside a document": (f"A tool.\n{MIT}\nThanks.", "MIT", "paragraph"),
-    "a notice": ("A photo.\nLicenced under CC-BY-SA 4.0\nAll rights reserved", "CC-BY-SA-4.0", "line"),
+    "a notice": (
+        "A photo.\nLicenced under CC-BY-SA 4.0\nAll rights reserved",
+        "CC-BY-SA-4.0",
+        "line",
+    ),
     "no grant": ("A poem.\nCopyright 2020 Cy. All Rights Reserved.", ALL_RIGHTS_RESERVED, "line"),
     "another version": ("Licensed under the Apache License, Version 1.1.", None, None),
     "a denial": ("This is not released under the MIT License.", None, None),

@@ -63,7 +63,8 @@ def test_counts_added_across_tasks_equal_those_of_one_pass(spark, model, monkeyp
 
 
 def test_odd_rows(spark, model):
-    rows = [(1, None), (2, ""), (3, "Ka lo"), (4, "ka LO"), (4, "ka LO"), (None, "mi"), (None, "é\0")]
+    rows = [(1, None), (2, ""), (3, "Ka lo"), (4, "ka LO"), (4, "ka LO")]
+    rows += [(None, "mi"), (None, "é\0")]
     docs = with_clashing_columns(documents(spark, [*rows, (5, "ka " * 200_000)]))
     baseline = lm_scoring.unigram_scores(docs, documents(spark, ["ka ka mi", None]))
     joined = records(lm_scoring.mixing_scores(docs, model).join(baseline, "row_id"))

@@ -1,4 +1,4 @@
-"""The whole pipeline on a small corpus. Its junk, insults and benchmark are made up for the test."""
+"""The whole pipeline. The junk, the insults and the benchmark are made up for the test."""
 
 import pyarrow.parquet as pq
 import pytest

@@ -67,7 +67,8 @@ def test_junk_goes_and_odd_rows_get_their_own_verdicts(spark):
     # The junk is made up for the test.
     junk = [" ".join(f"{w}###" for w in xa.words(80)), " ".join(f"{w} " * 30 for w in xa.words(30))]
     good = [(1, xa.text(10), "xa"), (2, yo.text(10), "yo"), (3, xa.text(10), None), twice, twice]
-    good += [(4, xa.text(30_000), "xa"), (None, xa.text(10), "xa"), (6, "ein ganz neues Wort", "de")]
+    good += [(4, xa.text(30_000), "xa"), (None, xa.text(10), "xa")]
+    good += [(6, "ein ganz neues Wort", "de")]
     bad = [(1, junk[0], "xa"), (None, junk[1], "xa"), (7, None, None), (8, " \n", "xa")]
     docs = with_clashing_columns(documents(spark, good + bad))
     found = records(classify_quality(docs, documents(spark, trusted)))

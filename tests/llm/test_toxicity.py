@@ -46,13 +46,14 @@ def test_gapped_and_padded_insults_are_caught(spark, machine):
     disguised += ["numb7sk_ull", "nitzwit", "dunnce"]
     harmless = ["block", "ahead", "number", "dance", "with"]
     docs = documents(spark, [f"Ka lo {word} mi ne." for word in disguised + harmless])
-    predicted = [label for _, label in sorted(tuples(score_toxicity(docs, machine), "doc_id", "predicted"))]
-    assert dict(zip(disguised + harmless, predicted)) == dict.fromkeys(disguised, 1) | dict.fromkeys(harmless, 0)
+    scored = by_id(score_toxicity(docs, machine))
+    caught = [word for n, word in enumerate(disguised + harmless) if scored[n]["predicted"]]
+    assert caught == disguised
 
 
 def test_odd_rows_and_the_end_of_a_long_text(spark, machine):
     long = Prose(2).text(30_000)
-    stay = [(1, None), (2, ""), (None, "Ka lo."), (3, long), (4, "x" * 500_000), (5, "..."), (5, "...")]
+    stay = [(1, None), (2, ""), (None, "Ka lo."), (3, long), (4, "x" * 500_000), *[(5, "...")] * 2]
     go = [(3, f"{long} You blockhead."), (None, "numbskull")]
     docs = with_clashing_columns(documents(spark, stay + go))
     kept = drop_toxic(docs, machine)
@@ -72,5 +73,6 @@ def test_held_out_documents_are_classified_well(spark, data_root):
     scored = by_id(queries.toxicity_scores(spark, folder))
     assert all(row["held_out"] == (zlib.crc32(b"%d" % n) % 5 == 0) for n, row in scored.items())
     labels = tuples(queries.read_table(spark, folder, "labels"), "doc_id", "toxic")
-    outcomes = Counter((toxic, scored[n]["predicted"]) for n, toxic in labels if scored[n]["held_out"])
+    held_out = [(toxic, scored[n]) for n, toxic in labels if scored[n]["held_out"]]
+    outcomes = Counter((toxic, row["predicted"]) for toxic, row in held_out)
     assert outcomes[1, 1] >= 9 * outcomes[1, 0] and outcomes[0, 0] >= 50 * outcomes[0, 1]
