@@ -9,6 +9,8 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ordermart.llm.frames import scratch_tables
+
 BITS_PER_KEY = 16
 
 # Spark builds bitmaps in pages of 2^15 bits. The whole has at most 2^28 bits, which is 32 MiB.
@@ -18,20 +20,20 @@ MIN_ADDRESS_BITS = 24
 
 
 def build_filter(keys: DataFrame, n_keys: int) -> Broadcast:
-    """The bitmap of the hashes in the column `key`, addressed by their leading bits."""
+    """The bitmap of the column `key`, addressed by its leading bits. No key may be very common."""
     bits = min(max((n_keys * BITS_PER_KEY).bit_length(), MIN_ADDRESS_BITS), MAX_ADDRESS_BITS)
     address = F.shiftrightunsigned("key", 64 - bits)
     page, bit = F.shiftright(address, PAGE_ADDRESS_BITS), address % (1 << PAGE_ADDRESS_BITS)
     pages = (
         keys.select(page.alias("page"), bit.alias("bit"))
-        .distinct()
         .repartition("page")
         .groupBy("page")
         .agg(F.bitmap_construct_agg("bit"))
     )
     bitmap = np.zeros((1 << (bits - PAGE_ADDRESS_BITS), 1 << (PAGE_ADDRESS_BITS - 3)), np.uint8)
-    for number, content in pages.collect():
-        bitmap[number] = np.frombuffer(content, np.uint8)
+    with scratch_tables(keys.sparkSession) as store:
+        for number, content in store(pages).collect():
+            bitmap[number] = np.frombuffer(content, np.uint8)
     return keys.sparkSession.sparkContext.broadcast(bitmap.ravel())
 
 
