@@ -52,7 +52,8 @@ def accumulate(rows: DataFrame, order_by: SortOrder, amount: str) -> DataFrame:
 def dense_rank(rows: DataFrame, measure: str, name: str, spread_by: str) -> DataFrame:
     """Rank by falling `measure`; ties share a rank and no rank is skipped.
 
-    `spread_by` lets a very large tie span several slices. It does not influence the rank.
+    `spread_by` lets a very large tie span several slices. It does not influence the rank. The
+    rows come sorted by rank and then by `spread_by`.
     """
     sliced = slice_in_order(rows, [F.desc(measure), spread_by])
     value = F.struct(measure)
@@ -67,7 +68,13 @@ def dense_rank(rows: DataFrame, measure: str, name: str, spread_by: str) -> Data
         offsets[piece[SLICE]] = taken - 1 if piece.first == last else taken
         taken, last = offsets[piece[SLICE]] + piece.ranks, piece.last
     within = F.dense_rank().over(Window.partitionBy(SLICE).orderBy(F.desc(measure)))
-    return sliced.withColumn(name, _by_slice(offsets, "BIGINT") + within).drop(SLICE)
+    # Each slice goes to the partition of its own number, which spares another sort of the whole.
+    return (
+        sliced.repartitionById(max(offsets, default=0) + 1, SLICE)
+        .withColumn(name, _by_slice(offsets, "BIGINT") + within)
+        .sortWithinPartitions(name, spread_by)
+        .drop(SLICE)
+    )
 
 
 def top(rows: DataFrame, measure: str, tiebreak: str, size: int) -> DataFrame:

@@ -92,8 +92,7 @@ def customer_totals(facts: DataFrame, current_customers: DataFrame) -> DataFrame
 def customer_rank(facts: DataFrame, current_customers: DataFrame) -> DataFrame:
     """All customers by falling revenue, densely ranked."""
     totals = customer_totals(facts, current_customers)
-    ranked = dense_rank(totals, "total_revenue", "revenue_rank", spread_by="customer_id")
-    return ranked.orderBy("revenue_rank", "customer_id")
+    return dense_rank(totals, "total_revenue", "revenue_rank", spread_by="customer_id")
 
 
 def date_drilldown(facts: DataFrame) -> DataFrame:

@@ -137,13 +137,13 @@ def dashboard_refresh(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def _publish(sales: Sales, out_dir: str | None) -> str:
     report_dir = out_dir or scratch_dir(sales.spark)
-    inputs = run_together(
+    orders, current = run_together(
         sales.spark,
-        lambda: materialize(sales.delivered_lines.select(*reports.ORDER_INPUT, "product_id")),
-        lambda: materialize(products.product_names(sales.lines)),
+        lambda: materialize(sales.delivered_orders.select(*reports.ORDER_INPUT)),
         lambda: materialize(sales.current_customers),
     )
-    publish.write_reports(*inputs, report_dir)
+    names = products.product_names(sales.lines)
+    publish.write_reports(orders, sales.delivered_lines, names, current, report_dir)
     return report_dir
 
 
