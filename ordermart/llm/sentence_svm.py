@@ -15,9 +15,18 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from ordermart.llm.blocks import offsets_of, ranges, run_starts, split_words, window_hashes
+from ordermart.llm.blocks import (
+    offsets_of,
+    ranges,
+    run_starts,
+    split_words,
+    text_blocks,
+    window_hashes,
+)
 from ordermart.llm.string_kernel import Landmarks
 
+SPLITTING_BYTES = 2 << 20
+
 # Longer runs of words or letters are cut into pieces of this size; none is left out.
 SENTENCE_WORDS = 32
 WORD_LETTERS = 32
@@ -86,11 +95,24 @@ def split_sentences(texts: pa.Array) -> Sentences:
 
 
 def text_margins(texts: pa.Array, machine: Machine, landmarks: Landmarks) -> np.ndarray:
-    """The margin of each text. That of an empty one is the bias."""
-    sentences = split_sentences(texts)
-    sums = sentences.sums(landmarks.weigh(sentences.words, machine.coefficients))
-    evidence, length = _pool(sentences.rows, sums, len(texts))
-    return evidence - machine.allowance * length
+    """The margin of each text. That of an empty one is the bias.
+
+    Splitting takes far more memory than its result, so it goes piece by piece. The kernel is then
+    evaluated once for the words of all pieces.
+    """
+    pieces, vocabularies = [], []
+    for piece in text_blocks([pa.record_batch({"text": texts})], SPLITTING_BYTES):
+        sentences = split_sentences(piece["text"])
+        vocabularies.append(pa.array(sentences.words, pa.string()))
+        pieces.append((sentences._replace(words=None), len(piece)))
+    words = pa.concat_arrays(vocabularies).dictionary_encode()
+    values = landmarks.weigh(words.dictionary.to_numpy(zero_copy_only=False), machine.coefficients)
+    by_piece = np.split(values[words.indices.to_numpy()], np.cumsum(list(map(len, vocabularies))))
+    margins = []
+    for (sentences, n_texts), word_values in zip(pieces, by_piece):
+        evidence, length = _pool(sentences.rows, sentences.sums(word_values), n_texts)
+        margins.append(evidence - machine.allowance * length)
+    return np.concatenate(margins)
 
 
 def train(texts: pa.Array, toxic: np.ndarray, n_landmarks: int) -> Machine:
