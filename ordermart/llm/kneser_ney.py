@@ -47,16 +47,20 @@ def fit(trusted: DataFrame, store: Store, order: int = 3) -> Model:
         total, backoff = unigrams.agg(*_context_sums(discounts(tally))).first()
         # The mass freed among words is spread evenly over them and one unknown word.
         unknown = (backoff or 1.0) / (tally.total() + 1)
-        shares = {"total": F.lit(total or 1), "backed_off": F.lit(unknown)}
-        level = interim(_interpolate(unigrams.withColumns(shares), discounts(tally)))
+        shares = {"own": _own_share(discounts(tally), F.lit(total or 1)), "lower": F.lit(unknown)}
+        level = interim(_interpolate(unigrams.withColumns(shares)))
         weights = level.drop("chance")
         for grams in longer:
             discount = discounts(_tally(grams))
             contexts = interim(grams.groupBy("context").agg(*_context_sums(discount)))
-            lower = level.select(F.col("key").alias("suffix"), "chance")
-            joined = grams.join(contexts, "context").join(lower, "suffix")
-            backed_off = F.col("backoff") * F.col("chance")
-            level = interim(_interpolate(joined.withColumn("backed_off", backed_off), discount))
+            own = _own_share(discount, F.col("total")).alias("own")
+            shared = grams.join(contexts, "context").select("key", "suffix", own, "backoff")
+            # With a table between the two joins, their shuffle files never exist together.
+            with scratch_tables(trusted.sparkSession) as between:
+                joined = between(shared).join(level.toDF("suffix", "chance", "_"), "suffix")
+                lower = F.col("backoff") * F.col("chance")
+                found = _interpolate(joined.withColumn("lower", lower))
+                level = interim(found.drop("chance") if grams is longer[-1] else found)
             backoffs = contexts.select("context", F.log("backoff"))
             weights = weights.union(level.drop("chance")).union(backoffs)
         weights = weights.withColumn("key", F.col("key").bitwiseAND(KEY_MASK))
@@ -146,8 +150,13 @@ def _context_sums(discount: tuple[float, ...]) -> list[Column]:
     return [F.sum("count").alias("total"), (freed / F.sum("count")).alias("backoff")]
 
 
-def _interpolate(grams: DataFrame, discount: tuple[float, ...]) -> DataFrame:
+def _own_share(discount: tuple[float, ...], total: Column) -> Column:
     taken = F.element_at(F.lit(list(discount)), F.least("count", F.lit(3)).cast("int"))
-    chance = (F.col("count") - taken) / F.col("total") + F.col("backed_off")
-    gain = F.log(chance / F.col("backed_off"))
+    return (F.col("count") - taken) / total
+
+
+def _interpolate(grams: DataFrame) -> DataFrame:
+    """Add an n-gram's `own` share of its context to what it gets from the `lower` order."""
+    chance = F.col("own") + F.col("lower")
+    gain = F.log(chance / F.col("lower"))
     return grams.select("key", chance.alias("chance"), gain.alias("weight"))
