@@ -4,6 +4,10 @@ Items and documents become templates, whose windows are hashed and joined. Windo
 same offset between an item and a document form an alignment. It counts only if its slots are
 consistent: what is one name or unit in the item is one in the document, and different names stay
 different. Numbers are free, since two equal numbers in a question need not be the same quantity.
+
+A stock phrase such as "which of the following statements is true" may open thousands of items and
+stand in millions of documents. It is too short to be a leak, so its windows are joined only for
+pairs of a document and an item that share another window too. No leak is lost by that.
 """
 
 from collections.abc import Iterator
@@ -11,11 +15,11 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermart.llm.blocks import offsets_of, text_blocks
-from ordermart.llm.frames import row_id, scratch_tables, texts, whole_text, without_ids
+from ordermart.llm.frames import Store, row_id, scratch_tables, texts, whole_text, without_ids
 from ordermart.llm.key_filter import build_filter, may_contain
 from ordermart.llm.templates import LITERAL, NAME, NUMBER, UNIT, Windows, template_windows, tokenize
 from ordermart.session import materialize
@@ -50,10 +54,10 @@ def find_leaks(
     variant = F.xxhash64(whole_text()).alias("variant")
     items = texts(benchmark, F.col("item_id").cast("long").alias("id"), variant).distinct()
     with scratch_tables(docs.sparkSession) as store:
-        asked = store(_windows(items, window))
+        asked = _mark_stock(_windows(items, window), window, passage_tokens, item_share, store)
         in_benchmark = build_filter(asked.select("key").distinct(), asked.count())
         seen = _windows(texts(docs, row_id().alias("id"), variant), window, in_benchmark)
-        alignments = _alignments(seen.alias("doc"), asked.alias("item"), window)
+        alignments = _alignments(_matches(seen, asked, store), window)
         n_covered = F.size(F.array_distinct(F.flatten(F.collect_set("covered"))))
         return materialize(
             alignments.where(_consistent(F.col("bindings")))
@@ -139,29 +143,68 @@ def _describe(block: pa.RecordBatch, found: Windows, width: int, reading: int) -
     )
 
 
-def _alignments(doc: DataFrame, item: DataFrame, width: int) -> DataFrame:
+def _mark_stock(
+    windows: DataFrame, width: int, passage_tokens: int, item_share: float, store: Store
+) -> DataFrame:
+    """Mark as `stock` each item's commonest windows, as many as make no leak by themselves."""
+    windows = store(windows)
+    repeated = store(windows.groupBy("reading", "key").count().where("count > 1"))
+    of_item = Window.partitionBy("id", "variant", "reading")
+    # More windows than a passage has tokens always cover a passage, so the frame can end there.
+    commoner = of_item.orderBy(F.desc("count"), "position").rowsBetween(-passage_tokens, 0)
+    n_covered = F.size(_covered(F.col("commoner"), width))
+    harmless = (n_covered < passage_tokens) & (n_covered / F.col("n_tokens") < item_share)
+    return store(
+        windows.join(repeated, ["reading", "key"], "left")
+        .withColumn("commoner", F.collect_list("position").over(commoner))
+        .select(*windows.columns, (F.isnotnull("count") & harmless).alias("stock"))
+    )
+
+
+def _matches(seen: DataFrame, asked: DataFrame, store: Store) -> DataFrame:
+    """The equal windows of a `doc` and an `item` in one `reading` that can be part of a leak.
+
+    In the first join a stock window stands once, without an item, for all items that have it.
+    """
+    place = F.struct("id", "variant", "position", "n_tokens", "slots")
+    telling, stock = (
+        asked.where(chosen).select("reading", "key", place.alias("item"))
+        for chosen in ("NOT stock", "stock")
+    )
+    index = store(telling.unionByName(stock.drop("item").distinct(), allowMissingColumns=True))
+    hits = store(seen.select("reading", "key", place.alias("doc")).join(index, ["reading", "key"]))
+    direct, deferred = hits.where("item IS NOT NULL"), hits.where("item IS NULL").drop("item")
+    holder, source = F.col("doc.id"), F.struct("item.id", "item.variant")
+    suspects = direct.select("reading", holder.alias("holder"), source.alias("source")).distinct()
+    wanted = suspects.join(stock.withColumn("source", source), ["reading", "source"])
+    completed = wanted.join(deferred.withColumn("holder", holder), ["reading", "key", "holder"])
+    return direct.unionByName(completed.drop("holder", "source"))
+
+
+def _covered(starts: Column, width: int) -> Column:
+    """The distinct positions inside the windows that begin at `starts`."""
+    spans = F.transform(starts, lambda at: F.sequence(at, at + width - 1))
+    return F.array_distinct(F.flatten(spans))
+
+
+def _alignments(matches: DataFrame, width: int) -> DataFrame:
     """Per alignment: the item's positions that it has `covered`, and its slots' `bindings`."""
 
     def bind(old: Column, new: Column) -> Column:
         return F.struct(old.kind.alias("kind"), old.value.alias("old"), new.value.alias("new"))
 
-    spans = F.transform(F.collect_set("item.position"), lambda at: F.sequence(at, at + width - 1))
     bindings = F.collect_set(F.zip_with("item.slots", "doc.slots", bind))
-    return (
-        doc.join(item, ["reading", "key"])
-        .groupBy(
-            F.col("doc.id").alias("row_id"),
-            F.col("doc.variant").alias("doc_variant"),
-            F.col("item.id").alias("item_id"),
-            F.col("item.variant").alias("item_variant"),
-            F.col("item.n_tokens").alias("n_tokens"),
-            "reading",
-            (F.col("doc.position") - F.col("item.position")).alias("offset"),
-        )
-        .agg(
-            F.array_distinct(F.flatten(spans)).alias("covered"),
-            F.array_distinct(F.flatten(bindings)).alias("bindings"),
-        )
+    return matches.groupBy(
+        F.col("doc.id").alias("row_id"),
+        F.col("doc.variant").alias("doc_variant"),
+        F.col("item.id").alias("item_id"),
+        F.col("item.variant").alias("item_variant"),
+        F.col("item.n_tokens").alias("n_tokens"),
+        "reading",
+        (F.col("doc.position") - F.col("item.position")).alias("offset"),
+    ).agg(
+        _covered(F.collect_set("item.position"), width).alias("covered"),
+        F.array_distinct(F.flatten(bindings)).alias("bindings"),
     )
 
 

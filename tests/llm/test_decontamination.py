@@ -4,8 +4,8 @@ import re
 
 import pytest
 
-from ordermart.llm import queries
-from ordermart.llm.decontamination import decontaminate, flag_contamination
+from ordermart.llm import decontamination, queries
+from ordermart.llm.decontamination import decontaminate, find_leaks, flag_contamination
 from tests.llm.corpus import Prose, by_id, documents, with_clashing_columns
 from tests.support import frame, in_any_order, tuples
 
@@ -84,6 +84,34 @@ def test_odd_rows_and_the_end_of_a_long_text(spark):
     assert in_any_order(tuples(kept, "doc_id", "text")) == in_any_order(stay)
 
 
+def test_a_stock_phrase_pairs_nothing_up_but_counts_towards_a_leak(spark, monkeypatch):
+    opening = "which of the following statements is true about".split()
+    topics = [f"topic{a}{b}" for a in "abcdefghij" for b in "abcdefghij"]
+    questions = [opening + [topic + letter for letter in "abcdefghijkl"] for topic in topics]
+    items = [(number or None, " ".join(words)) for number, words in enumerate(questions)]
+    quoted = [questions[0], questions[7][:13], questions[8][:12]]
+    docs = documents(spark, [" ".join(words) for words in quoted + [opening + ["it"]] * 200])
+    matches, sizes = decontamination._matches, []
+
+    def counted(*arguments):
+        found = matches(*arguments)
+        sizes.append(found.count())
+        return found
+
+    monkeypatch.setattr(decontamination, "_matches", counted)
+    leaks = find_leaks(docs, frame(spark, ITEM_COLUMNS, items))
+    assert sorted(tuples(leaks, "row_id", "item_id", "coverage")) == [(0, None, 1), (1, 7, 0.65)]
+    windows = sum(len(words) - decontamination.WINDOW + 1 for words in quoted)
+    assert sizes == [windows * len(decontamination.READINGS)]
+
+
+def test_items_that_share_all_their_windows_are_all_found(spark):
+    items = [(n, WALK.format("Alice", "Bob", n, "km", 2, "km")) for n in range(5)]
+    docs = documents(spark, [WALK.format("Eve", "Max", 70, "miles", 9, "miles")])
+    leaks = find_leaks(docs, frame(spark, ITEM_COLUMNS, items))
+    assert sorted(tuples(leaks, "item_id", "coverage")) == [(n, 1) for n in range(5)]
+
+
 def test_an_empty_benchmark_flags_nothing(spark):
     found = flag_contamination(documents(spark, [FACT]), frame(spark, ITEM_COLUMNS, []))
     assert tuples(found, "contaminated", "n_items") == [(False, 0)]
