@@ -20,10 +20,14 @@ DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE,
 OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE.
 """
 
-ISC = """
+ISC_GRANT = """
 Permission to use, copy, modify, and/or distribute this software for any purpose with or without
-fee is hereby granted, provided that the above copyright notice and this permission notice appear
-in all copies.
+fee is hereby granted"""
+
+ISC_CONDITION = """,
+provided that the above copyright notice and this permission notice appear in all copies."""
+
+ISC_DISCLAIMER = """
 
 THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS
 SOFTWARE INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE
@@ -93,18 +97,40 @@ the MPL was not distributed with this file, You can obtain one at https://mozill
 """
 
 FULL_TEXTS = {
+    "0BSD": ISC_GRANT + "." + ISC_DISCLAIMER,
     "Apache-2.0": APACHE_HEADER,
     "BSD-2-Clause": BSD_CONDITIONS + BSD_DISCLAIMER,
     "BSD-3-Clause": BSD_CONDITIONS + BSD_THIRD_CONDITION + BSD_DISCLAIMER,
     "GPL-2.0": GPL_HEADER.format(2),
     "GPL-3.0": GPL_HEADER.format(3),
-    "ISC": ISC,
+    "ISC": ISC_GRANT + ISC_CONDITION + ISC_DISCLAIMER,
     "MIT": MIT,
     "MPL-2.0": MPL_HEADER,
 }
 
+# Long public licences, by the `digest` that `scan_licenses` gives their published texts. Apache-2.0
+# comes with and without its closing line and appendix.
+LONG_TEXT_DIGESTS = {
+    "f60f8d2e92e99fe178d9276783a2fd857f8a3f6edf37446a099e0483cebce6d2": "Apache-2.0",
+    "e5973be2bfbeb124ea99d765ba259a425d123f4b33b3acb078ceb3a802d757fa": "Apache-2.0",
+    "4a5c997f699d48a9d5d896407c9483ff173d598244ff0c434b9d500b0a6e23c1": "Apache-2.0",
+    "e1fa9a11cce5cc6214496f02833af373a6b77897fa3287b804c2488f505d058c": "Artistic-1.0-Perl",
+    "2132d310533b586537ad67cc28b2334fc533ec4cf489177ae01f89954523c1de": "CC0-1.0",
+    "14e38fe255b8c3b46e4ef8f98d5e1b93ab1b52177615c0853879e38309be705c": "GFDL-1.2",
+    "c956c133b63da8eb5d66d4eadf1d9bc9c7adbdb4faaa4d86fa7deb7864c519c4": "GFDL-1.3",
+    "841e66f7614bf678ee540fc193654edc5fe67379e7645340d6e08b56e246b926": "GPL-1.0",
+    "8e82fba5a143a26bc28aa8637f3d6d50d4e1a5f2148954b0cd670a0b2e1632ae": "GPL-2.0",
+    "b689a527ff3330ae8fefb6c4db95a9e7c8268acb7d9938fae86558fb2dfd560e": "GPL-3.0",
+    "9c605ac1baafe7fecfa5992647a430501a3e1d758205af8d28443f7b487d6cd4": "LGPL-2.0",
+    "c3eb20dce867ac44c490f1c9e22a60be1d3e3d7a14e446559b536ed01e99edce": "LGPL-2.1",
+    "a998df015deafedebb3ccb9677c0a7656a455b5b9aac95fb4356cdc13ef54d98": "LGPL-3.0",
+    "cd0828ca197df301a180b07166d24f5f1589f29b3cdcbb064547da36b3897141": "MPL-1.1",
+    "8634c42508452655a2ebcde0805ce2f94498dba6c0d3d4c998a10575633b395d": "MPL-2.0",
+}
+
 # How licences are called in running text, besides by their identifier.
 NAMES = {
+    "0BSD": ("BSD Zero Clause", "Zero-Clause BSD"),
     "AGPL-3.0": ("GNU Affero General Public License, version 3", "AGPLv3"),
     "Apache-2.0": ("Apache License, Version 2.0", "Apache License 2.0"),
     "BSD-2-Clause": ("2-Clause BSD", "Simplified BSD"),

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermart.llm.frames import broadcast_if_few, row_id
-from ordermart.llm.license_texts import ALL_RIGHTS_RESERVED, known_texts
+from ordermart.llm.license_texts import ALL_RIGHTS_RESERVED, LONG_TEXT_DIGESTS, known_texts
 from ordermart.session import configure, materialize
 
 # From widest to narrowest; a wider match names the document's licence.
@@ -43,14 +43,37 @@ LINE_NOISE = (
 )
 RESERVATION = "allrightsreserved"
 
+# The words between which a licence names its holder, who differs from copy to copy.
+HOLDER_PLACES = (
+    ("neitherthename", "maybeusedtoendorse"),
+    ("softwareisprovidedby", "asisandany"),
+    ("innoeventshall", "beliablefor"),
+)
+HOLDER = ".{1,120}?"
+
 # A paragraph of a known licence identifies it only from this many letters and digits on.
 TELLING_PARAGRAPH_CHARS = 100
 
 
 def builtin_catalogue(spark: SparkSession) -> DataFrame:
-    """Common licences and their one-line notices, as rows of `license` and `text`."""
-    license_ids, wordings = zip(*known_texts())
-    return spark.createDataFrame(pa.table({"license": license_ids, "text": wordings}))
+    """Common licences and their one-line notices: rows of `license` with `text` or `digest`."""
+    rows = [(license_id, text, None) for license_id, text in known_texts()]
+    rows += [(license_id, None, digest) for digest, license_id in LONG_TEXT_DIGESTS.items()]
+    schema = pa.schema(dict.fromkeys(("license", "text", "digest"), pa.string()))
+    return spark.createDataFrame(pa.table(list(zip(*rows)), schema=schema))
+
+
+def read_catalogue(spark: SparkSession, path: str) -> DataFrame:
+    """A folder with one UTF-8 file per licence, in the columns of `builtin_catalogue`.
+
+    A licence is named as its file, without `.txt`, which is how the SPDX list is published.
+    """
+    name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+    return spark.read.text(path, wholetext=True).select(
+        F.regexp_replace(name, r"\.txt$", "").alias("license"),
+        F.col("value").alias("text"),
+        F.lit(None).cast("string").alias("digest"),
+    )
 
 
 def scan_licenses(docs: DataFrame, catalogue: DataFrame | None = None) -> DataFrame:
@@ -58,8 +81,8 @@ def scan_licenses(docs: DataFrame, catalogue: DataFrame | None = None) -> DataFr
 
     `digest` is the SHA-256 of the whole canonical text. `license` is that of the widest match,
     where a grant goes before a bare reservation of rights and ties go to the first name; it is
-    null without a match. `catalogue` has rows of `license` and `text`; a wording that it gives to
-    several licences identifies none.
+    null without a match. `catalogue` has rows of `license` and `text`, and may have a `digest` in
+    place of a text. A wording that it gives to several licences identifies none.
 
     A null text is empty and matches nothing. Texts of any length are scanned whole. Rows that
     share a `doc_id` are one document with the findings of all and the least digest; rows without
@@ -101,9 +124,12 @@ def canonical_lines(text: Column) -> Column:
 def _digests(catalogue: DataFrame) -> DataFrame:
     """The digests of entire texts and of long paragraphs that belong to exactly one licence."""
     telling = (F.col("scope") == 1) & (F.col("n_chars") >= TELLING_PARAGRAPH_CHARS)
+    units = _units(catalogue.select("license", "text").dropna())
+    known = units.where((F.col("n_chars") > 0) & ((F.col("scope") == 0) | telling))
+    given = F.col("digest") if "digest" in catalogue.columns else F.lit(None)
     return (
-        _units(catalogue.select("license", "text").dropna())
-        .where((F.col("n_chars") > 0) & ((F.col("scope") == 0) | telling))
+        known.select("license", "digest")
+        .union(catalogue.select("license", given.cast("string")).dropna())
         .groupBy("digest")
         .agg(F.min("license").alias("license"), F.max("license").alias("last"))
         .where(F.col("license") == F.col("last"))
@@ -112,7 +138,7 @@ def _digests(catalogue: DataFrame) -> DataFrame:
 
 
 def _units(rows: DataFrame) -> DataFrame:
-    """Replace `text` by one row for the whole, each paragraph and each line."""
+    """Replace `text` by a digest of the whole, each paragraph and each line, without holders."""
     others = [name for name in rows.columns if name != "text"]
     lines, body = F.col("lines"), F.col("body")
     # Beside other wording, a reservation of rights belongs to the copyright line.
@@ -120,6 +146,8 @@ def _units(rows: DataFrame) -> DataFrame:
     whole = F.when(body == "", lines).otherwise(body)
     by_scope = F.array(F.array(whole), F.split(body, "\n\n"), F.split(lines, "\n"))
     unit = F.replace(F.col("unit"), F.lit("\n"))
+    for before, after in HOLDER_PLACES:
+        unit = F.regexp_replace(unit, before + HOLDER + after, before + after)
     return (
         rows.select(*others, canonical_lines(F.col("text")).alias("lines"))
         .withColumn("body", without_reservation)

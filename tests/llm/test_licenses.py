@@ -1,18 +1,23 @@
 """Licence scans. The copyright holders are made up for the tests."""
 
 import hashlib
+import re
 import textwrap
+from pathlib import Path
 
 import pytest
 
 from ordermart.llm import license_texts, queries
 from ordermart.llm.license_texts import ALL_RIGHTS_RESERVED, FULL_TEXTS, MIT
-from ordermart.llm.licenses import scan_licenses
+from ordermart.llm.licenses import builtin_catalogue, read_catalogue, scan_licenses
 from tests.llm.corpus import Prose, by_id, documents, with_clashing_columns
 from tests.support import frame, in_any_order, tuples
 
+SYSTEM_LICENSES = Path("/usr/share/common-licenses")
+
 BSD = FULL_TEXTS["BSD-3-Clause"]
 BULLETED = BSD.replace("1. ", " * ").replace("2. ", "(b) ").replace("3. ", "- ")
+NAMED = re.sub(r"(?i)the\s+copyright\s+holders?", "Example\nWidgets Ltd.", BSD)
 RESPELLED = license_texts.APACHE_HEADER.replace("License", "Licence").replace("http:", "https:")
 
 CASES = {
@@ -20,6 +25,9 @@ CASES = {
     "rewrapped capitals": (textwrap.fill(MIT.upper(), 23, break_on_hyphens=False), "MIT", "text"),
     "ampersands": (MIT.replace(" and ", " & ").replace("\n", "\r\n"), "MIT", "text"),
     "other bullets": (f"© 1999 Example. All rights reserved.\n{BULLETED}", "BSD-3-Clause", "text"),
+    "its holder named": (f"© 2008 Example\nAll rights reserved.\n{NAMED}", "BSD-3-Clause", "text"),
+    "no condition": (FULL_TEXTS["0BSD"], "0BSD", "text"),
+    "a shared disclaimer": (license_texts.ISC_DISCLAIMER, None, None),
     "a clause fewer": (FULL_TEXTS["BSD-2-Clause"], "BSD-2-Clause", "text"),
     "as a comment": (textwrap.indent(f"Copyright 2020 Bo{RESPELLED}", "# "), "Apache-2.0", "text"),
     "inside a document": (f"A tool.\n{MIT}\nThanks.", "MIT", "paragraph"),
@@ -59,6 +67,25 @@ def test_a_catalogue_of_ones_own_on_odd_rows(spark):
     assert scan_licenses(documents(spark, []), catalogue.limit(0)).isEmpty()
 
 
+def test_a_folder_of_licence_files_extends_the_catalogue(spark, tmp_path):
+    terms = {"Own-1.0+": Prose(2).text(40), "House terms": Prose(3).text(40)}
+    for name, text in terms.items():
+        (tmp_path / f"{name}.txt").write_text(f"Copyright (c) <year> <owner>\n\n{text}")
+    catalogue = builtin_catalogue(spark).union(read_catalogue(spark, str(tmp_path)))
+    copies = [f"© 2020 Ann Example\n{text.upper()}" for text in terms.values()]
+    found = scan_licenses(documents(spark, [*copies, MIT]), catalogue).sort("doc_id")
+    assert tuples(found, "license", "scope") == [(name, "text") for name in (*terms, "MIT")]
+
+
+@pytest.mark.skipif(not SYSTEM_LICENSES.is_dir(), reason="the system ships no licence texts")
+def test_long_licences_are_known_by_their_digests(spark):
+    files = {"GPL-2": "GPL-2.0", "GPL-3": "GPL-3.0", "LGPL-3": "LGPL-3.0", "BSD": "BSD-3-Clause"}
+    files |= {name: name for name in ("Apache-2.0", "CC0-1.0", "LGPL-2.1", "MPL-2.0")}
+    copies = [(SYSTEM_LICENSES / name).read_text().upper().replace(",", " ;") for name in files]
+    found = scan_licenses(documents(spark, copies)).sort("doc_id")
+    assert tuples(found, "license", "scope") == [(name, "text") for name in files.values()]
+
+
 def test_the_query_finds_every_line_that_states_a_licence(spark, data_root):
     folder = str(data_root / "sf0.01")
     docs = tuples(queries.read_table(spark, folder, "documents"), "doc_id", "text")
