@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermart.functions import money
@@ -10,6 +10,7 @@ from ordermart.functions.dates import month_label, month_start, utc_day
 from ordermart.functions.money import USD_RATES, Rates
 from ordermart.functions.text import clean_category, is_filled, title_case
 from ordermart.operators.products import category_conflicts
+from ordermart.session import materialize
 
 DUPLICATE_KEY = ("order_id", "product_id", "unit_price")
 
@@ -141,47 +142,64 @@ def currency_exposure(order_facts: DataFrame, rates: Rates = USD_RATES) -> DataF
 
 
 def monthly_scorecard(headers: DataFrame, lines: DataFrame, rates: Rates = USD_RATES) -> DataFrame:
-    """Per month, the number of facts and how many of them have each of the six known issues."""
+    """Per month, the number of facts and how many of them have each of the six known issues.
+
+    Headers and lines are read once. The costly category rules then run on their tallies.
+    """
+    tallies = materialize(_tally_spellings(headers, lines, rates))
+    line_count = F.col("line_count")
+    counters = {
+        "line_count": line_count,
+        "casing_drift": F.when(has_casing_drift(F.col("category")), line_count),
+        "category_conflict": F.when(F.isnotnull("variant_count"), line_count),
+        "missing_price": F.col("missing_price"),
+        "duplicate_line": line_count - F.col("first_lines"),
+        "bad_currency": F.col("bad_currency"),
+        "bad_discount": F.col("bad_discount"),
+    }
+    return (
+        tallies.where("is_fact")
+        .join(category_conflicts(tallies), "product_id", "left")
+        .groupBy("month")
+        .agg(*(F.zeroifnull(F.sum(count)).alias(name) for name, count in counters.items()))
+        .select(month_label("month").alias("sales_month"), *counters)
+    )
+
+
+def _tally_spellings(headers: DataFrame, lines: DataFrame, rates: Rates) -> DataFrame:
+    """Counts per month, product and raw category.
+
+    Lines without a header are no facts, but are tallied too, since they can cause a conflict.
+    """
     orders = headers.select(
         "order_id",
+        F.lit(True).alias("is_fact"),
         month_start(utc_day("order_date")).alias("month"),
-        currency_rule(rates).alias("currency_rule"),
+        currency_rule(rates).isNotNull().alias("has_bad_currency"),
     )
-    unpriced = lacks_price(F.col("product_id"), F.isnotnull("unit_price"))
-    # Category rules are costly, so they run once per month, product and spelling.
-    groups = (
-        lines.join(orders, "order_id")
-        .groupBy("month", "product_id", "category")
+    alike = (
+        lines.join(orders, "order_id", "left")
+        .groupBy(*DUPLICATE_KEY, "category", "is_fact", "month", "has_bad_currency")
         .agg(
+            F.min("line_id").alias("line_id"),
             F.count("*").alias("line_count"),
-            F.count_if(unpriced).alias("missing_price"),
-            F.count("currency_rule").alias("bad_currency"),
             F.count(discount_rule()).alias("bad_discount"),
         )
-        .join(category_conflicts(lines), "product_id", "left")
-        .withColumns(
-            {
-                "casing_drift": F.when(has_casing_drift(F.col("category")), F.col("line_count")),
-                "category_conflict": F.when(F.isnotnull("variant_count"), F.col("line_count")),
-            }
-        )
-    )
-    repeats = deduplicate_lines(lines).where("removed_count > 0").join(orders, "order_id")
-    duplicates = repeats.select("month", F.col("removed_count").alias("duplicate_line"))
-    counters = (
-        "line_count",
-        "casing_drift",
-        "category_conflict",
-        "missing_price",
-        "duplicate_line",
-        "bad_currency",
-        "bad_discount",
     )
+    # However often a line is repeated, this window holds one row for each spelling of it.
+    is_first = F.row_number().over(Window.partitionBy(*DUPLICATE_KEY).orderBy("line_id")) == 1
+    unpriced = lacks_price(F.col("product_id"), F.isnotnull("unit_price"))
     return (
-        groups.unionByName(duplicates, allowMissingColumns=True)
-        .groupBy("month")
-        .agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in counters))
-        .select(month_label("month").alias("sales_month"), *counters)
+        alike.withColumn("is_first", is_first)
+        .groupBy("is_fact", "month", "product_id", "category")
+        .agg(
+            F.min("line_id").alias("line_id"),
+            F.sum("line_count").alias("line_count"),
+            F.count_if("is_first").alias("first_lines"),
+            F.sum(F.when(unpriced, F.col("line_count"))).alias("missing_price"),
+            F.sum(F.when(F.col("has_bad_currency"), F.col("line_count"))).alias("bad_currency"),
+            F.sum("bad_discount").alias("bad_discount"),
+        )
     )
 
 
