@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from ordermart.functions.text import UNKNOWN
 from ordermart.operators.components import connected_components
 from ordermart.operators.products import product_categories
+from ordermart.operators.skew import lookup
 from ordermart.session import materialize
 
 
@@ -15,8 +16,8 @@ def label_groups(lines: DataFrame) -> DataFrame:
     labelled = materialize(uses).where(~F.col("category").isin(UNKNOWN, ""))
     # Linking a product's labels to its smallest one connects them just as all pairs would.
     anchors = labelled.groupBy("product_id").agg(F.min("category").alias("anchor"))
-    links = labelled.join(anchors, "product_id").select("category", "anchor")
-    labels = (
+    links = lookup(labelled, anchors, ["product_id"], "category").select("category", "anchor")
+    labels = materialize(
         labelled.groupBy("category")
         .agg(F.count("*").alias("product_count"))
         .join(connected_components(links).toDF("category", "root"), "category", "left")
@@ -26,4 +27,4 @@ def label_groups(lines: DataFrame) -> DataFrame:
         F.min_by("category", F.struct(-F.col("product_count"), "category")).alias("group_label"),
         F.count("*").alias("group_size"),
     )
-    return labels.join(groups, "root").drop("root")
+    return lookup(labels, groups, ["root"], "category").drop("root")
