@@ -1,23 +1,28 @@
-"""Proposing categories for products from their names, with multinomial naive Bayes."""
+"""Proposing categories for products from their names, with multinomial naive Bayes.
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
-from pyspark.sql import DataFrame
+The model is two tables of counts that names are joined to, so it may have any number of words and
+categories.
+"""
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermart.functions.text import UNKNOWN
 from ordermart.session import materialize
 
-# Words are hashed into this many features, so the model does not grow with the catalogue.
-WORD_FEATURES = 1 << 13
 SMOOTHING = 0.05
 HELD_OUT_ENDINGS = ("0", "1")
 
+# Logarithms are added as whole multiples of this, so that the order of a sum cannot decide a tie.
+LOG_UNIT = 1e-9
+
 
 def predict_categories(products: DataFrame) -> DataFrame:
     """Predict a category for products that lack one, and for a held-out fifth of the others.
 
     `role` tells the two apart: the 'test' rows show how far the 'unknown' ones can be trusted.
+    A name gets the likeliest of the categories that share a word with it, and the commonest
+    category if none does. Ties go to the smallest.
     """
     role = (
         F.when(F.col("category").isin(UNKNOWN, ""), "unknown")
@@ -25,17 +30,48 @@ def predict_categories(products: DataFrame) -> DataFrame:
         .otherwise("train")
     )
     words = F.array_distinct(F.regexp_extract_all(F.lower("product_name"), F.lit(r"\p{L}+"), 0))
-    described = materialize(products.withColumns({"role": role, "words": words}))
-    hasher = HashingTF(numFeatures=WORD_FEATURES, inputCol="words", outputCol="features")
-    training = hasher.transform(described.where("role = 'train'"))
-    wanted = hasher.transform(described.where("role != 'train'"))
-    if training.isEmpty():
-        predicted = wanted.withColumn("predicted_category", F.lit(None).cast("string"))
-    else:
-        labels = StringIndexer(inputCol="category", outputCol="label").fit(training)
-        model = NaiveBayes(smoothing=SMOOTHING).fit(labels.transform(training))
-        names = IndexToString(
-            inputCol="prediction", outputCol="predicted_category", labels=labels.labelsArray[0]
+    described = materialize(products.withColumns({"role": role, "words": F.sort_array(words)}))
+    training, wanted = described.where("role = 'train'"), described.where("role != 'train'")
+    categories = materialize(
+        training.groupBy("category").agg(
+            F.count("*").alias("products"), F.sum(F.size("words")).alias("uses")
         )
-        predicted = names.transform(model.transform(wanted))
-    return predicted.select("product_id", "role", "category", "predicted_category")
+    )
+    commonest = categories.agg(_best(F.col("products"))).scalar()
+    likeliest = materialize(_likeliest(wanted.select("words").distinct(), training, categories))
+    return wanted.join(likeliest, "words", "left").select(
+        "product_id", "role", "category", F.coalesce("best", commonest).alias("predicted_category")
+    )
+
+
+def _likeliest(names: DataFrame, training: DataFrame, categories: DataFrame) -> DataFrame:
+    """The `best` category for each list of `words`. Words unseen in training are left out."""
+    word = F.explode("words").alias("word")
+    counts = materialize(training.select("category", word).groupBy("word", "category").count())
+    vocabulary = materialize(counts.select("word").distinct())
+    known = (
+        names.select("words", word)
+        .join(vocabulary, "word")
+        .groupBy("words")
+        .agg(F.collect_list("word").alias("known"))
+        .select("words", F.size("known").alias("n_known"), F.explode("known").alias("word"))
+    )
+    # Every word first counts as new to the category; those that it has seen add their gain.
+    if_new = _log(SMOOTHING / (F.col("uses") + SMOOTHING * vocabulary.count()))
+    gain = F.sum(_log(1 + F.col("count") / SMOOTHING)).alias("gain")
+    return (
+        known.join(counts, "word")
+        .groupBy("words", "n_known", "category")
+        .agg(gain)
+        .join(categories, "category")
+        .groupBy("words")
+        .agg(_best(_log(F.col("products")) + F.col("n_known") * if_new + F.col("gain")))
+    )
+
+
+def _best(score: Column) -> Column:
+    return F.min_by("category", F.struct(-score, "category")).alias("best")
+
+
+def _log(value: Column) -> Column:
+    return F.floor(F.log(value) / LOG_UNIT)

@@ -8,6 +8,7 @@ from itertools import islice
 import numpy as np
 import pytest
 
+from ordermart.models.categories import predict_categories
 from ordermart.models.forecast import forecast_revenue
 from ordermart.plans import estimates
 from ordermart.plans.catalog import named_queries
@@ -90,6 +91,19 @@ def test_categories_of_held_out_products(spark, tables):
         assert right >= 4 * by_guessing
 
 
+def test_categories_among_thousands_and_for_names_without_a_known_word(spark):
+    spell = str.maketrans("0123456789", "abcdefghij")
+    training = [(f"{n}x", f"plain {n}".translate(spell), f"C{n:04}") for n in range(3_000)]
+    training += [("y", "lamp", "C2000"), ("z", None, "C2000")]
+    training += [("u", "twin", "Left"), ("v", "twin", "Right")]
+    expected = {"PLAIN bcde!": "C1234", "twin": "Left", "unheard": "C2000", None: "C2000"}
+    asked = [(str(name), name, "Unknown") for name in expected]
+    columns = "product_id STRING, product_name STRING, category STRING"
+    found = predict_categories(frame(spark, columns, training + asked))
+    predicted = dict(tuples(found, "product_id", "predicted_category"))
+    assert predicted == {str(name): category for name, category in expected.items()}
+
+
 def test_returned_orders_get_higher_risks(spark, tables):
     folder, is_large = tables
     scored = estimates.return_risk_model(spark, folder).toArrow()
