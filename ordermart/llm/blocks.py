@@ -1,5 +1,7 @@
 """What the operators share inside a task: bounded blocks of texts, their words and hashes."""
 
+import ctypes
+import sys
 from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
@@ -51,7 +53,20 @@ def text_blocks(
                 block, held, room = pa.concat_batches(held), [], block_bytes
                 yield block
     if held:
-        yield pa.concat_batches(held)
+        block, held = pa.concat_batches(held), []
+        yield block
+    release_memory()
+
+
+def release_memory() -> None:
+    """Give freed memory back to the system.
+
+    Spark keeps idle Python workers for later tasks, and Arrow and numpy have an allocator each.
+    Left alone, every worker would go on holding the peaks of both.
+    """
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and hasattr(libc := ctypes.CDLL(None), "malloc_trim"):
+        libc.malloc_trim(0)
 
 
 def split_words(texts: pa.Array) -> Words:

@@ -23,12 +23,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from ordermart.llm.blocks import offsets_of, run_starts, text_blocks, text_bytes
+from ordermart.llm.blocks import offsets_of, release_memory, run_starts, text_blocks, text_bytes
 from ordermart.llm.frames import texts
 
 INDEX_BLOCK_BYTES = 12 << 20
 OUTPUT_BLOCK_BYTES = 1 << 20
 
+# Splitting and indexing take many times the memory of their results, so they go in slices.
+CHUNKS_AT_ONCE = 1 << 14
+POSITIONS_AT_ONCE = 1 << 18
+
 # Byte-level words are spelled with characters below this one; special tokens borrow those above.
 FIRST_SPECIAL = 0x200
 
@@ -136,7 +140,9 @@ class PairIndex:
         self.pairs = np.append(pairs[self.ranks], np.iinfo(np.int64).max)
         self.positions: dict[int, list[np.ndarray]] = {}
         self.active: list[int] = []
-        self._index(np.arange(len(symbols) - 1, dtype=np.int32))
+        for start in range(0, len(symbols) - 1, POSITIONS_AT_ONCE):
+            stop = min(start + POSITIONS_AT_ONCE, len(symbols) - 1)
+            self._index(np.arange(start, stop, dtype=np.int32))
 
     def merge_all(self) -> np.ndarray:
         """Apply every rank that occurs, lowest first, and return the symbols that are left."""
@@ -195,14 +201,8 @@ def _encode_chunks(
     chunks: pa.Array, split: Callable[[str], list[str]], known: Vocabulary
 ) -> pa.ListArray:
     """The token ids of each chunk."""
-    words, counts = [], []
-    for chunk in chunks.to_numpy(zero_copy_only=False):
-        found = split(chunk)
-        words += found
-        counts.append(len(found))
-    words = pa.array(words, pa.string()).dictionary_encode()
-    laid_out = " ".join(["", *words.dictionary.to_numpy(zero_copy_only=False), ""])
-    letters = np.frombuffer(laid_out.encode("utf-16-le"), np.uint16)
+    chunk_words, letters = _distinct_words(chunks, split)
+    release_memory()
     symbols = known.inner_symbols[letters]
     last = np.flatnonzero(symbols == BOUNDARY)[1:] - 1
     symbols[last] = known.final_symbols[letters[last]]
@@ -211,7 +211,21 @@ def _encode_chunks(
     word_ids = pa.ListArray.from_arrays(
         boundaries - np.arange(len(boundaries)), merged[merged != BOUNDARY]
     )
-    return _substitute(pa.ListArray.from_arrays(offsets_of(counts), words.indices), word_ids)
+    return _substitute(chunk_words, word_ids)
+
+
+def _distinct_words(
+    chunks: pa.Array, split: Callable[[str], list[str]]
+) -> tuple[pa.ListArray, np.ndarray]:
+    """Each chunk's list of word numbers, and the letters of these words between spaces."""
+    lists = pa.concat_arrays(
+        pa.array(map(split, chunks.slice(start, CHUNKS_AT_ONCE).to_pylist()), pa.list_(pa.string()))
+        for start in range(0, max(len(chunks), 1), CHUNKS_AT_ONCE)
+    )
+    words = lists.flatten().dictionary_encode()
+    spaced, _ = text_bytes(pc.binary_join_element_wise(words.dictionary, "", " "))
+    letters = np.frombuffer(f" {spaced.tobytes().decode()}".encode("utf-16-le"), np.uint16)
+    return pa.ListArray.from_arrays(lists.offsets, words.indices), letters
 
 
 def _substitute(lists: pa.ListArray, contents: pa.ListArray) -> pa.ListArray:
