@@ -127,7 +127,7 @@ def _serve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     keys, units = np.empty(0, np.uint64), np.empty(0, np.int64)
     messages = (message for batch in batches for message in batch.to_pylist())
     for kind, group in groupby(messages, lambda message: message["kind"]):
-        contents = ([_unpack(packed) for packed in message["arrays"]] for message in group)
+        contents = ([unpack_integers(packed) for packed in message["arrays"]] for message in group)
         if kind == TABLE:
             keys, units = _merge_table(contents)
         elif kind == SIZES:
@@ -186,7 +186,7 @@ def _by_shard(sorted_keys: np.ndarray, shards: int) -> Iterator[tuple[int, slice
 
 
 def _messages(contents: Iterable[tuple[int, int, list[np.ndarray]]]) -> pa.RecordBatch:
-    rows = [(task, kind, [_pack(array) for array in arrays]) for task, kind, arrays in contents]
+    rows = [(task, kind, list(map(pack_integers, arrays))) for task, kind, arrays in contents]
     fields = {"task": pa.int32(), "kind": pa.int32(), "arrays": pa.list_(pa.binary())}
     return pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(fields)))
 
@@ -195,13 +195,13 @@ def _gaps(values: np.ndarray) -> np.ndarray:
     return np.diff(values, prepend=np.uint64(0))
 
 
-def _pack(values: np.ndarray) -> bytes:
+def pack_integers(values: np.ndarray) -> bytes:
     """Compress unsigned integers by byte planes, leaving out the upper ones that are all zero."""
     width = max(1, (int(values.max()).bit_length() + 7) // 8)
     planes = values.astype("<u8").view(np.uint8).reshape(-1, 8).T[:width]
     return bytes([width]) + zstandard.compress(np.ascontiguousarray(planes), 1)
 
 
-def _unpack(packed: bytes) -> np.ndarray:
+def unpack_integers(packed: bytes) -> np.ndarray:
     planes = np.frombuffer(zstandard.decompress(packed[1:]), np.uint8).reshape(packed[0], -1)
     return sum(plane.astype(np.uint64) << 8 * number for number, plane in enumerate(planes))

@@ -1,25 +1,27 @@
 import math
 import zlib
+from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from ordermart.llm import context_mixing, lm_scoring, queries, queries_sql
+from ordermart.llm import context_mixing, context_table, lm_scoring, queries, queries_sql
 from tests.llm.corpus import Prose, by_id, documents, records, run_sql, with_clashing_columns
 from tests.support import tuples
 
-TABLE_BITS = 18
 TRAINING = [Prose(seed).text(10).lower() for seed in range(200)]
 
 
 @pytest.fixture(scope="module")
-def model():
-    counts = np.zeros(1 << TABLE_BITS, np.uint32)
-    context_mixing.count_contexts(pa.array(TRAINING), counts)
-    table = context_mixing.logit_table(counts)
+def table():
+    return context_mixing.logit_table(context_mixing.count_contexts(pa.array(TRAINING)))
+
+
+@pytest.fixture(scope="module")
+def model(table):
     unseen = pa.array([Prose(seed).text(10).lower() for seed in range(200, 260)])
-    return lm_scoring.MixingModel(table, context_mixing.warm_up(unseen, table))
+    return table.look_up, context_mixing.warm_up(unseen, table.look_up)
 
 
 def bits(model, *texts):
@@ -29,11 +31,12 @@ def bits(model, *texts):
 @pytest.mark.parametrize("length", [0, 5, 128, 700])
 def test_the_chances_of_all_next_bytes_add_up_to_one(model, length):
     prefix = (Prose(300).text(5).lower() * 5).encode()[:length]
-    total = 0.0
-    for rows, steps in context_mixing._lanes(pa.array([prefix + bytes([b]) for b in range(256)])):
+    (look_up, mixer), total = model, 0.0
+    continued = pa.array([prefix + bytes([b]) for b in range(256)])
+    for rows, steps in context_mixing._lanes(continued, look_up):
         steps, spent = list(steps), []
         for counted in (length, length + 1):
-            reader, place = context_mixing._Reader(len(rows), *model), np.arange(128)
+            reader, place = context_mixing._Reader(len(rows), mixer), np.arange(128)
             spent.append(
                 sum(
                     reader.read(step._replace(inside=step.inside & (place + 128 * n < counted)))
@@ -56,13 +59,53 @@ def test_the_model_knows_its_language_and_adapts_while_it_reads(model):
     assert of_repeated < 0.8 * 20 * of_foreign
 
 
-def test_counts_added_across_tasks_equal_those_of_one_pass(spark, model, monkeypatch):
-    monkeypatch.setattr(lm_scoring, "FAN_IN", 2)
-    shouted = documents(spark, [text.upper() for text in TRAINING])
-    assert (lm_scoring.fit_mixing_model(shouted, TABLE_BITS).table == model.table).all()
-
-
-def test_odd_rows(spark, model):
+def test_every_context_has_its_own_counts_and_an_unseen_one_has_none(table):
+    def places(text):
+        data = bytes(7) + text.encode() + bytes([context_mixing.END])
+        for at in range(7, len(data)):
+            word = data[at - 7 : at].replace(b"\0", b" ").split(b" ")[-1]
+            contexts = [data[at - order : at] for order in context_mixing.ORDERS] + [word]
+            yield list(enumerate(contexts)), f"{data[at]:08b}"
+
+    seen = defaultdict(Counter)
+    for contexts, byte in (place for text in TRAINING for place in places(text)):
+        for context in contexts:
+            seen[context][byte] += 1
+
+    def logit(context, prefix):
+        same, reached = (
+            sum(times for byte, times in seen[context].items() if byte.startswith(start))
+            for start in (prefix, prefix[:-1])
+        )
+        prior = context_mixing.PRIOR_COUNT
+        return math.log((same + prior) / (reached - same + prior)) / context_mixing.LOGIT_UNIT
+
+    text = "kalomi ne rusate. kalomiq vovovo zyxwvu é brehiz ka"
+    [(_, [step])] = context_mixing._lanes(pa.array([text]), table.look_up)
+    for found, (contexts, byte) in zip(step.logits[0], places(text)):
+        expected = [logit(context, byte[: bit + 1]) for context in contexts for bit in range(8)]
+        assert found[:-1].view(np.int8).tolist() == np.rint(expected).clip(-127, 127).tolist()
+
+
+@pytest.mark.parametrize("common_keys", [0, 500])
+def test_sharded_counts_and_scores_equal_those_of_one_pass(spark, table, monkeypatch, common_keys):
+    small = {"FAN_IN": 2, "SLICES": 2, "MIN_SHARDS": 1, "KEYS_PER_SHARD": 2_000}
+    small |= {"BLOCK_BYTES": 8_000, "BLOCKS_PER_REPLICA": 2, "COMMON_KEYS": common_keys}
+    for name, value in small.items():
+        monkeypatch.setattr(context_table, name, value)
+    fitted = lm_scoring.fit_mixing_model(documents(spark, [text.upper() for text in TRAINING]))
+    assert np.array_equal(context_table._collected(fitted.table.shards), table)
+    assert fitted.table.n_shards >= len(table.keys) / 2_000 > 1
+    assert len(fitted.table.common.keys) <= common_keys
+
+    texts = [Prose(seed, lang).text(5).lower() for seed in range(300, 320) for lang in ("xa", "yo")]
+    found = tuples(lm_scoring.mixing_scores(documents(spark, texts), fitted), "doc_id", "score")
+    expected = bits((table.look_up, fitted.mixer), *texts) * -math.log10(2)
+    assert [score for _, score in sorted(found)] == pytest.approx(expected, rel=1e-6)
+
+
+def test_odd_rows(spark):
+    model = lm_scoring.fit_mixing_model(documents(spark, TRAINING))
     rows = [(1, None), (2, ""), (3, "Ka lo"), (4, "ka LO"), (4, "ka LO")]
     rows += [(None, "mi"), (None, "é\0")]
     docs = with_clashing_columns(documents(spark, [*rows, (5, "ka " * 200_000)]))
@@ -79,7 +122,7 @@ def test_odd_rows(spark, model):
 
 def test_without_training_text_scores_are_finite_and_no_documents_give_no_rows(spark):
     nothing, docs = documents(spark, []), documents(spark, ["two words"])
-    model = lm_scoring.fit_mixing_model(nothing, TABLE_BITS)
+    model = lm_scoring.fit_mixing_model(nothing)
     assert tuples(lm_scoring.mixing_scores(docs, model), "bits_per_byte") == [(pytest.approx(8),)]
     assert tuples(lm_scoring.unigram_scores(docs, nothing)) == [(0, 3, 0, 0, 0.0)]
     assert lm_scoring.mixing_scores(nothing, model).isEmpty()
