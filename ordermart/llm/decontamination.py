@@ -10,7 +10,7 @@ stand in millions of documents. It is too short to be a leak, so its windows are
 pairs of a document and an item that share another window too. No leak is lost by that.
 """
 
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +21,16 @@ from pyspark.sql import functions as F
 from ordermart.llm.blocks import offsets_of, text_blocks
 from ordermart.llm.frames import Store, row_id, scratch_tables, texts, whole_text, without_ids
 from ordermart.llm.key_filter import build_filter, may_contain
-from ordermart.llm.templates import LITERAL, NAME, NUMBER, UNIT, Windows, template_windows, tokenize
+from ordermart.llm.templates import (
+    LITERAL,
+    NAME,
+    NUMBER,
+    UNIT,
+    Windows,
+    as_template,
+    template_windows,
+    tokenize,
+)
 from ordermart.session import materialize
 
 WINDOW = 6
@@ -30,7 +39,8 @@ ITEM_SHARE = 0.7
 
 # The kinds of slot in each reading of a text. Capitals say nothing about names in a copy that was
 # put in upper or lower case, and an item that is nearly all slots is known only by its values.
-READINGS = ((NUMBER, UNIT, NAME), (NUMBER, UNIT), ())
+# Each also says whether operators count; the last finds a copy that has lost its punctuation.
+READINGS = (((NUMBER, UNIT, NAME), True), ((NUMBER, UNIT), True), ((), True), ((), False))
 
 
 def find_leaks(
@@ -46,7 +56,11 @@ def find_leaks(
     tokens, or all of them together cover `item_share` of it. `benchmark` has `item_id` and `text`,
     and may be of any size.
 
-    Null texts and those of fewer than `window` tokens match nothing; all others are searched whole.
+    An item of fewer than `window` tokens is one window of its own length, so even a one-word item
+    leaks into every document that has the word. Changed values are recognised only in windows with
+    at least `window` / 2 literal words or operators; other windows must match verbatim.
+
+    Null texts and those without a token match nothing; all others are searched whole.
     Rows that share a `doc_id` are one document, and rows without one are told apart by their text.
     Repeated items count once, and an item without an id is reported with a null one. Other columns
     are ignored.
@@ -54,9 +68,11 @@ def find_leaks(
     variant = F.xxhash64(whole_text()).alias("variant")
     items = texts(benchmark, F.col("item_id").cast("long").alias("id"), variant).distinct()
     with scratch_tables(docs.sparkSession) as store:
-        asked = _mark_stock(_windows(items, window), window, passage_tokens, item_share, store)
+        asked = _mark_stock(_item_windows(items, window), window, passage_tokens, item_share, store)
         in_benchmark = build_filter(asked.select("key").distinct(), asked.count())
-        seen = _windows(texts(docs, row_id().alias("id"), variant), window, in_benchmark)
+        short = asked.where(F.col("n_tokens") < window).select("n_tokens").distinct().collect()
+        corpus = texts(docs, row_id().alias("id"), variant)
+        seen = _windows(corpus, window, [length for (length,) in short], in_benchmark)
         alignments = _alignments(_matches(seen, asked, store), window)
         n_covered = F.size(F.array_distinct(F.flatten(F.collect_set("covered"))))
         return materialize(
@@ -100,23 +116,36 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, **options: float) -> Da
     return without_ids(docs, find_leaks(docs, benchmark, **options).select("row_id"), row_id())
 
 
-def _windows(rows: DataFrame, width: int, wanted: Broadcast | None = None) -> DataFrame:
-    """The template windows of rows with `id`, `variant` and `text`, or those that pass a filter."""
+def _item_windows(items: DataFrame, width: int) -> DataFrame:
+    """The full windows of each item, or the whole item where it is too short for one."""
+    windows = _windows(items, width, range(1, width))
+    return windows.where(F.col("length") == F.least("n_tokens", F.lit(width)))
+
+
+def _windows(
+    rows: DataFrame, width: int, shorter: Collection[int], wanted: Broadcast | None = None
+) -> DataFrame:
+    """The template windows of rows with `id`, `variant` and `text`, or those that pass a filter.
+
+    Windows of the `shorter` lengths keep their operators, or "2 + 2" would match "2, 2".
+    """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches):
             tokens = tokenize(block["text"])
-            for reading, slot_kinds in enumerate(READINGS):
-                found = template_windows(tokens, width, slot_kinds)
-                if wanted is not None:
-                    likely = may_contain(wanted.value, found.keys)
-                    found = Windows(found.tokens, found.starts[likely], found.keys[likely])
-                yield _describe(block, found, width, reading)
+            for reading, (slot_kinds, operators) in enumerate(READINGS):
+                template = as_template(tokens, slot_kinds, operators)
+                for length in (width, *shorter) if operators else (width,):
+                    found = template_windows(template, length, min(length, width / 2))
+                    if wanted is not None:
+                        likely = may_contain(wanted.value, found.keys)
+                        found = Windows(found.tokens, found.starts[likely], found.keys[likely])
+                    yield _describe(block, found, length, reading)
 
     return rows.mapInArrow(
         cut,
         "id long, variant long, reading long, key long, position long, n_tokens long, "
-        "slots array<struct<kind: byte, value: long>>",
+        "length long, slots array<struct<kind: byte, value: long>>",
     )
 
 
@@ -138,6 +167,7 @@ def _describe(block: pa.RecordBatch, found: Windows, width: int, reading: int) -
             "key": keys.view(np.int64),
             "position": starts - offsets_of(n_tokens)[rows],
             "n_tokens": n_tokens[rows],
+            "length": np.full(len(rows), width),
             "slots": pa.ListArray.from_arrays(offsets_of(is_slot.sum(axis=1)), slots),
         }
     )

@@ -9,7 +9,7 @@ import pyarrow.compute as pc
 
 from ordermart.llm.blocks import hash_strings, split_words, text_bytes, window_hashes
 
-LITERAL, NUMBER, UNIT, NAME = range(4)
+LITERAL, NUMBER, UNIT, NAME, OPERATOR = range(5)
 
 NUMBER_WORDS = """
     zero one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen
@@ -33,6 +33,8 @@ OPENERS = """
 """.split()
 
 NUMERAL = r"^\p{N}+(?:[.,:/]\p{N}+)*(?:st|nd|rd|th)?$"
+OPERATORS = "-+*÷=^<>"
+OPERAND = r"^(?:\p{N}.*|[b-hj-z%$€£¥])$"
 WIDE_PUNCTUATION = r"[\x{a0}¡«»¿\x{2000}-\x{206f}\x{3000}-\x{3002}]"
 
 
@@ -53,7 +55,10 @@ class Windows(NamedTuple):
 
 
 def tokenize(texts: pa.Array) -> Tokens:
-    """Words without punctuation. A capitalised word is a name unless it is a common opener."""
+    """Words without punctuation, and the arithmetic operators between numerals or variables.
+
+    A capitalised word is a name unless it is a common opener.
+    """
     words = split_words(_separate(texts))
     lowered = pc.utf8_lower(words.distinct)
 
@@ -65,39 +70,66 @@ def tokenize(texts: pa.Array) -> Tokens:
         (NAME, pc.and_not(pc.utf8_is_title(words.distinct), among(OPENERS))),
         (UNIT, among(UNITS + [f"{unit}s" for unit in UNITS])),
         (NUMBER, pc.or_(among(NUMBER_WORDS), pc.match_substring_regex(lowered, NUMERAL))),
+        (OPERATOR, among(list(OPERATORS))),
     ):
         kinds[holds.to_numpy(zero_copy_only=False)] = kind
     values = hash_strings(pc.replace_substring(lowered, "ß", "ss"))
-    return Tokens(words.rows, kinds[words.codes], values[words.codes])
+    tokens = Tokens(words.rows, kinds[words.codes], values[words.codes])
+    is_operand = pc.match_substring_regex(lowered, OPERAND).to_numpy(zero_copy_only=False)
+    return _without_stray_operators(tokens, is_operand[words.codes])
 
 
-def template_windows(tokens: Tokens, width: int, slot_kinds: Collection[int]) -> Windows:
-    """The windows that stay inside one text and are at least half literal.
+def as_template(tokens: Tokens, slot_kinds: Collection[int], operators: bool) -> Tokens:
+    """The tokens with all kinds but `slot_kinds` as literals, with or without their `operators`.
 
-    Tokens of other kinds than `slot_kinds` are literals. Adjacent names or numbers are one slot,
-    as in "Mary Ann" or "two hundred".
+    Adjacent names or numbers are one slot, as in "Mary Ann" or "two hundred".
     """
-    rows, kinds, values = tokens
-    kinds = np.int8([kind if kind in slot_kinds else LITERAL for kind in range(4)])[kinds]
+    rows, kinds, values = tokens if operators else _chosen(tokens, tokens.kinds != OPERATOR)
+    kinds = np.int8([k if k in slot_kinds else LITERAL for k in range(OPERATOR + 1)])[kinds]
     opens = np.ones(len(rows), bool)
     opens[1:] = (kinds[1:] != kinds[:-1]) | (kinds[1:] == LITERAL) | (rows[1:] != rows[:-1])
-    rows, kinds, values = rows[opens], kinds[opens], values[opens]
+    return _chosen(Tokens(rows, kinds, values), opens)
+
+
+def template_windows(template: Tokens, width: int, min_literals: float) -> Windows:
+    """The windows that stay inside one text and have at least `min_literals`."""
+    rows, kinds, values = template
     literal = kinds == LITERAL
     placeholders = hash_strings(pa.array(["", "<number>", "<unit>", "<name>"]))
     keys = window_hashes(np.where(literal, values, placeholders[kinds]), width)
     n_literals = sum(literal.view(np.int8)[step : step + len(keys)] for step in range(width))
-    starts = np.flatnonzero((rows[: len(keys)] == rows[width - 1 :]) & (n_literals >= width / 2))
-    return Windows(Tokens(rows, kinds, values), starts, keys[starts])
+    inside = rows[: len(keys)] == rows[width - 1 :]
+    starts = np.flatnonzero(inside & (n_literals >= min_literals))
+    return Windows(template, starts, keys[starts])
+
+
+def _chosen(tokens: Tokens, which: np.ndarray) -> Tokens:
+    return Tokens(*(column[which] for column in tokens))
+
+
+def _without_stray_operators(tokens: Tokens, is_operand: np.ndarray) -> Tokens:
+    """Leave out hyphens, bullets and other signs that lack an operand on either side."""
+    stays = tokens.kinds != OPERATOR
+    signs, others = np.flatnonzero(~stays), np.flatnonzero(stays)
+    following = np.searchsorted(others, signs)
+    between = (following > 0) & (following < len(others))
+    left, right = others[following[between] - 1], others[following[between]]
+    same_text = tokens.rows[left] == tokens.rows[right]
+    stays[signs[between]] = is_operand[left] & is_operand[right] & same_text
+    return _chosen(tokens, stays)
 
 
 def _separate(texts: pa.Array) -> pa.Array:
-    """Blank out punctuation, except inside numerals, and detach units from their numbers."""
+    """Blank out punctuation, except inside numerals, and detach operators and units."""
+    for spelling, usual in (("[−–]", "-"), ("×", "*"), (r"[\s)]/|/[\s(]", "÷")):
+        texts = pc.replace_substring_regex(texts, spelling, usual)
+    texts = pc.replace_substring_regex(texts, f"[{OPERATORS}]", r" \0 ")
     texts = pc.replace_substring_regex(texts, WIDE_PUNCTUATION, " ")
     texts = pc.replace_substring_regex(texts, r"([$€£¥])(\d)", r" \1 \2")
     attached = "|".join(rf"{unit}s?\b" for unit in UNITS if unit.isalpha())
     texts = pc.replace_substring_regex(texts, rf"(?i)(\d)([%$€£¥]|{attached})", r"\1 \2 ")
     data, bounds = text_bytes(texts)
-    blanked = [b if b > 127 or chr(b).isalnum() else 32 for b in range(256)]
+    blanked = [b if b > 127 or chr(b).isalnum() or chr(b) in OPERATORS else 32 for b in range(256)]
     plain = np.frombuffer(bytearray(data).translate(bytes(blanked)), np.uint8)
     digits = np.flatnonzero(data - np.uint8(ord("0")) < 10)
     row = np.searchsorted(bounds, digits, "right")

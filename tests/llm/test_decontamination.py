@@ -29,6 +29,8 @@ ITEMS = [
     (3, FACT),
     (4, "Too short."),
     (5, None),
+    (7, "Who wrote Pride and Prejudice?"),
+    (8, "12 + 30"),
     (6, "Solve: 17 + 4 * (93 - 8) / 51 - 2"),
     (None, "Which planet has the longest day of them all?"),
 ]
@@ -42,15 +44,23 @@ CASES = {
     "new values": (WALK.format("Mary Ann", "Zoë", "two hundred", "miles", 1.5, "miles"), 1, True),
     "attached units": (PRICE.format("€1,299.50", "5 percent"), 2, True),
     "only numbers": (ITEMS[-2][1], 6, False),
+    "numbers without their signs": ("solve 17 4 93 8 51 2", 6, False),
+    "a sum with new numbers": ("Solve: 1 + 2 * (3 - 4) / 5 - 6", 6, True),
+    "a sum in other signs": ("Solve: 1+2×(3−4)÷5-6", 6, True),
+    "hyphens and stars": (FACT.replace(", ", " * ").replace(" ", "-"), 3, False),
+    "a short item": ("Too short.", 4, False),
+    "a short question": ("Who wrote Pride and Prejudice? Is it known?", 7, False),
+    "a short sum": ("12+30", 8, False),
     "item without id": (ITEMS[-1][1], None, False),
 }
 CLEAN = {
     "one name for two": WALK.format("Eve", "Eve", 3, "km", 2, "km"),
     "two units for one": WALK.format("Eve", "Max", 3, "km", 2, "hours"),
     "a common phrase": "It was on the first day of the year.",
-    "a short item": "Too short.",
+    "part of a short item": "Who wrote Pride?",
+    "a short sum's numbers": "12, 30",
     "only slots": "Ann 3 km Bo 4 km Cy 5 km Di 6 km Ed 7 km",
-    "another sum": "Solve: 1 + 2 * (3 - 4) / 5 - 6",
+    "another sum": "Solve: 1 * 2 - (3 + 4) - 5 / 6",
     "shuffled words": " ".join(sorted(FACT.split())),
 }
 
