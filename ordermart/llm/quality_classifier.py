@@ -22,6 +22,9 @@ TRAINING_SHARE = 0.75
 # A language with fewer held-out trusted texts than this has no quantile of its own.
 MIN_REFERENCE_TEXTS = 5
 
+# With fewer distinct texts than this, only an unknown language vouches for itself by their median.
+MIN_OWN_TEXTS = 20
+
 
 def classify_quality(
     docs: DataFrame,
@@ -38,8 +41,11 @@ def classify_quality(
     out. A language's threshold is `margin` times the `quantile` of their perplexities; a document
     is kept up to that. The model stays a sharded table, so the sample may be of any size.
 
-    A language with too few trusted texts takes the quantile over all languages, or the median of
-    its own documents if that is higher, so that a language unknown to the model is not wiped out.
+    A language with fewer than `MIN_REFERENCE_TEXTS` held-out trusted texts takes the quantile over
+    all languages. If it has `MIN_OWN_TEXTS` distinct texts that are not blank, it takes their
+    median where that is higher. A named language without any held-out trusted text does so however
+    few they are: the model cannot tell it from junk, and it is not to be wiped out.
+
     A null language is one more language. A null or blank text is scored as empty and not kept.
     Nor is it ever trusted. Without any trusted text every other document is kept. Texts are scored
     whole. Each row gets its own result, whatever its id, and equal texts get equal perplexities.
@@ -94,16 +100,22 @@ def _quantiles(judged: DataFrame, reference: DataFrame, quantile: float) -> Data
     """
     level = F.round(F.log("perplexity"), 3)
     overall = reference.agg(F.percentile(level, quantile)).scalar()
-    levels = judged.select("lang", level.alias("own")).unionByName(
+    own = judged.select("lang", "row_id", "has_words", level.alias("own"))
+    levels = own.distinct().unionByName(
         reference.select("lang", level.alias("trusted")), allowMissingColumns=True
     )
     chosen = F.when(
         F.count("trusted") >= MIN_REFERENCE_TEXTS, F.percentile("trusted", quantile)
     ).alias("trusted")
+    worded = F.when(F.col("has_words"), F.col("own"))
+    unknown = (F.count("lang") > 0) & (F.count("trusted") == 0)
+    attested = F.when(unknown | (F.count(worded) >= MIN_OWN_TEXTS), F.median(worded))
+    # Only where no trusted text at all is held out does the median of a few texts have to do.
+    limit = F.coalesce("trusted", F.greatest("attested", overall), "own")
     return (
         levels.groupBy(F.col("lang").alias("of"))
-        .agg(chosen, F.median("own").alias("own"))
-        .select("of", F.exp(F.coalesce("trusted", F.greatest("own", overall))).alias("quantile"))
+        .agg(chosen, attested.alias("attested"), F.median("own").alias("own"))
+        .select("of", F.exp(limit).alias("quantile"))
     )
 
 

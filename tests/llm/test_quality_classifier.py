@@ -78,6 +78,18 @@ def test_junk_goes_and_odd_rows_get_their_own_verdicts(spark):
     assert len({row["threshold"] for row in found if row["lang"] in ("xa", "yo")}) == 2
 
 
+def test_junk_cannot_set_its_own_limit_but_a_whole_unknown_language_can(spark):
+    xa, yo = Prose(2), Prose(3, "yo")
+    trusted = documents(spark, [(0, xa.text(12), lang) for lang in ["xa"] * 150 + ["rare"] * 9])
+    # The junk is made up for the test.
+    junk = " ".join(f"{word}###" for word in xa.words(80))
+    bad = [(0, junk, None), (0, junk, "rare")] + [(0, junk, "few"), (0, junk, "many")] * 50
+    good = [(1, xa.text(10), lang) for lang in ["few"] * 3 + ["many"] * 25]
+    good += [(1, yo.text(10), "yo") for _ in range(25)]
+    found = classify_quality(documents(spark, good + bad), trusted)
+    assert Counter(tuples(found, "doc_id", "kept")) == {(1, True): len(good), (0, False): len(bad)}
+
+
 def test_without_trusted_text_only_blank_documents_go(spark):
     found = classify_quality(documents(spark, ["some words", ""]), documents(spark, []))
     assert sorted(tuples(found, "doc_id", "kept")) == [(0, True), (1, False)]
