@@ -37,10 +37,6 @@ SPELLED_OUT = r"(?:^|\s)\pL(?: \pL){3,}(?:\PL|$)"
 TELLING_RUN = 5
 TELLING_ODDS = 15.0
 
-SENTENCES_PER_WORD = 6
-MAX_TOXIC_SENTENCES = 2_000
-CLEAN_SENTENCES_PER_PASS = 1_500
-MINING_PASSES = 2
 COST = 10.0
 ALLOWANCES = np.linspace(0, 1, 21)
 
@@ -48,6 +44,21 @@ ALLOWANCES = np.linspace(0, 1, 21)
 BIAS = -1.0
 
 
+class SentenceBudget(NamedTuple):
+    """How many sentences of the sample the machine is solved on.
+
+    Toxic sentences are taken in turns, one for each culprit word at a time, up to `per_culprit`
+    each and `toxic` in all. Every culprit gets its first, even beyond `toxic`. Of the clean
+    sentences, `clean_per_pass` are drawn at random, and each of the `mining_passes` adds as many
+    of those that look most toxic. All four must be at least 1.
+    """
+
+    toxic: int = 2_000
+    per_culprit: int = 6
+    clean_per_pass: int = 1_500
+    mining_passes: int = 2
+
+
 class Sentences(NamedTuple):
     """Sentence `i`, of text `rows[i]`, has the distinct words `codes[bounds[i]:bounds[i + 1]]`."""
 
@@ -115,14 +126,14 @@ def text_margins(texts: pa.Array, machine: Machine, landmarks: Landmarks) -> np.
     return np.concatenate(margins)
 
 
-def train(texts: pa.Array, toxic: np.ndarray, n_landmarks: int) -> Machine:
+def train(texts: pa.Array, toxic: np.ndarray, n_landmarks: int, budget: SentenceBudget) -> Machine:
     """Fit a machine. Without toxic or without clean sentences it finds everything clean."""
     sentences = split_sentences(texts)
     in_toxic = toxic[sentences.rows]
     if in_toxic.all() or not in_toxic.any():
         return Machine([], np.empty(0, np.float32))
     random = np.random.default_rng(0)
-    positives, culprits, ranked = _toxic_sentences(sentences, toxic)
+    positives, culprits, ranked = _toxic_sentences(sentences, toxic, budget)
     clean = np.flatnonzero(~in_toxic)
 
     # Half the landmarks are the commonest culprits; the others are their harmless look-alikes.
@@ -135,10 +146,10 @@ def train(texts: pa.Array, toxic: np.ndarray, n_landmarks: int) -> Machine:
 
     disguised = landmarks.kernel([_disguise(word, random) for word in sentences.words[culprits]])
     toxic_rows = np.vstack([_kernels(sentences, positives, landmarks), disguised]) @ whitening
-    negatives = random.permutation(clean)[:CLEAN_SENTENCES_PER_PASS]
+    negatives = random.permutation(clean)[:budget.clean_per_pass]
     hardness = np.maximum.reduceat(likeness[sentences.codes], sentences.bounds[:-1])
-    for _ in range(MINING_PASSES):
-        negatives = np.union1d(negatives, _highest(clean, hardness, CLEAN_SENTENCES_PER_PASS))
+    for _ in range(budget.mining_passes):
+        negatives = np.union1d(negatives, _highest(clean, hardness, budget.clean_per_pass))
         weights = _solve(toxic_rows, _kernels(sentences, negatives, landmarks) @ whitening)
         coefficients = (whitening @ weights).astype(np.float32)
         hardness = sentences.sums(landmarks.weigh(sentences.words, coefficients))
@@ -158,7 +169,9 @@ def _pool(rows: np.ndarray, sums: np.ndarray, n_texts: int) -> tuple[np.ndarray,
     return np.where(offences > 0, offences, highest + BIAS), length
 
 
-def _toxic_sentences(sentences: Sentences, toxic: np.ndarray) -> tuple[np.ndarray, ...]:
+def _toxic_sentences(
+    sentences: Sentences, toxic: np.ndarray, budget: SentenceBudget
+) -> tuple[np.ndarray, ...]:
     """A varied choice of toxic sentences, the culprit in each, and all culprits by frequency."""
     odds = _telling_odds(sentences, toxic)[sentences.codes]
     starts, lengths = sentences.bounds[:-1], np.diff(sentences.bounds)
@@ -175,8 +188,10 @@ def _toxic_sentences(sentences: Sentences, toxic: np.ndarray) -> tuple[np.ndarra
     firsts = run_starts(culprits[found])
     counts = np.diff(firsts, append=len(found))
     commonest = np.argsort(-counts, kind="stable")
-    taken = ranges(firsts[commonest], np.minimum(counts[commonest], SENTENCES_PER_WORD))
-    chosen = found[taken[:MAX_TOXIC_SENTENCES]]
+    shares = np.minimum(counts[commonest], budget.per_culprit)
+    turns = ranges(np.zeros_like(shares), shares)
+    taken = np.sort(np.argsort(turns, kind="stable")[: max(budget.toxic, len(firsts))])
+    chosen = found[ranges(firsts[commonest], shares)[taken]]
     return chosen, culprits[chosen], culprits[found[firsts[commonest]]]
 
 

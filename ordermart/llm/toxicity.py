@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 from ordermart.llm import sentence_svm
 from ordermart.llm.blocks import text_blocks
 from ordermart.llm.frames import texts, uniform, use_small_batches, whole_text
-from ordermart.llm.sentence_svm import Machine
+from ordermart.llm.sentence_svm import Machine, SentenceBudget
 from ordermart.llm.string_kernel import Landmarks
 
 TRAINING_BYTES = 10_000_000
 TOXIC_SHARE = 0.25
 LANDMARKS = 512
+BUDGET = SentenceBudget()
 
 # A sentence on the machine's margin gets a score of 0.98 or 0.02.
 STEEPNESS = 4.0
@@ -23,7 +24,10 @@ BLOCK_BYTES = 12 << 20
 
 
 def fit_toxicity(
-    labelled: DataFrame, training_bytes: int = TRAINING_BYTES, landmarks: int = LANDMARKS
+    labelled: DataFrame,
+    training_bytes: int = TRAINING_BYTES,
+    landmarks: int = LANDMARKS,
+    budget: SentenceBudget = BUDGET,
 ) -> Machine:
     """Fit on rows of `text`, a sentence or a whole document, and `toxic`, 0 or 1.
 
@@ -31,7 +35,14 @@ def fit_toxicity(
     of that toxic. Rows with a null in either column are ignored, as is a text that alone exceeds
     the sample. A text with both labels counts as toxic. Without both kinds of text, the result
     finds nothing toxic.
+
+    `budget` says which sentences of the sample are solved on: by default 2,000 toxic ones, up to 6
+    for each culprit word and always at least one, and up to 4,500 clean ones. The commonest
+    culprits are half of the `landmarks`, and others are known by their likeness to these. For
+    labels with many unrelated insults, raise both along with `training_bytes`.
     """
+    if min(budget) < 1:
+        raise ValueError(f"Every part of the budget must be at least 1: {budget}")
     rows = texts(labelled.dropna(subset=["text", "toxic"]), F.col("toxic").cast("boolean"))
     rows = rows.where(F.octet_length("text") <= training_bytes)
     sizes = dict(rows.groupBy("toxic").agg(F.sum(F.octet_length("text") + 1)).collect())
@@ -41,7 +52,7 @@ def fit_toxicity(
     drawn = rows.where(uniform("text") < rate * training_bytes)
     sample = drawn.groupBy("text").agg(F.max("toxic").alias("toxic")).toArrow().sort_by("text")
     toxic = sample["toxic"].to_numpy()
-    return sentence_svm.train(sample["text"].combine_chunks(), toxic, landmarks)
+    return sentence_svm.train(sample["text"].combine_chunks(), toxic, landmarks, budget)
 
 
 def toxicity_score(machine: Machine) -> Column:

@@ -3,12 +3,13 @@
 import math
 import zlib
 from collections import Counter
-from itertools import combinations
+from itertools import combinations, product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from ordermart.llm import queries, string_kernel
+from ordermart.llm import queries, sentence_svm, string_kernel
 from ordermart.llm.toxicity import drop_toxic, fit_toxicity, score_toxicity
 from tests.llm.corpus import Prose, by_id, documents, with_clashing_columns
 from tests.support import frame, in_any_order, tuples
@@ -41,6 +42,17 @@ def test_the_kernel_equals_its_definition():
     assert np.allclose(string_kernel.Landmarks(words).kernel(words), expected, atol=1e-5)
 
 
+@pytest.mark.parametrize(("limit", "shares"), [(100, {1}), (2_000, {3, 4}), (9_000, {6})])
+def test_every_culprit_gets_a_sentence_before_any_gets_another(limit, shares):
+    words = ["".join(letters) for letters in product("bcdfghjq", repeat=3)]
+    texts = words * 7 + [Prose(seed).text(1) for seed in range(50)]
+    sentences = sentence_svm.split_sentences(pa.array(texts))
+    toxic, budget = np.arange(len(texts)) < 7 * len(words), sentence_svm.SentenceBudget(limit)
+    _, culprits, _ = sentence_svm._toxic_sentences(sentences, toxic, budget)
+    taken = Counter(sentences.words[culprits])
+    assert taken.keys() == set(words) and set(taken.values()) == shares
+
+
 def test_gapped_and_padded_insults_are_caught(spark, machine):
     disguised = ["NITWIT!!", "n.i.t.w.i.t", "n i t w i t", "block-head", "blockxhead", "numbbskull"]
     disguised += ["numb7sk_ull", "nitzwit", "dunnce"]
