@@ -1,23 +1,27 @@
 """Cutting large export documents between their orders, so that many tasks can parse them.
 
-A JSON text can only be cut by someone who has read it from the start. So one task streams through
-a document, minding nothing but brackets and quotes, and holds one piece at a time. Every piece
-becomes a document of the same shape once it is given its `opening` and `closing`, and the whole is
-valid exactly if all its pieces are.
+Where a JSON text can be cut depends on all that came before. So every block of a document first
+sums up what it does to quotes and brackets, once for a start outside a string and once for a start
+inside. These small summaries are chained to tell each block how it starts, and the blocks then find
+their cuts side by side. Every piece becomes a document of the same shape once it is given its
+`opening` and `closing`, and the whole is valid exactly if all its pieces are.
 """
 
 import re
 import sys
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from itertools import groupby
 from operator import itemgetter
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ordermart.session import materialize
+
 # Task code travels with the task, so executors do not need this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -30,19 +34,24 @@ JOINT = "{"
 # Text that offers no cut for this long is damaged, and is passed on before it outgrows a row.
 _HOPELESS_BYTES = 1 << 30
 
-_TO_NEXT_BRACKET = re.compile(rb'((?:[^"\[\]{}]++|"(?:[^"\\]++|\\.)*+")*+)([\[\]{}])', re.DOTALL)
-_ORDERS_KEY = re.compile(rb'(?:\A|,)\s*"orders"\s*:\s*\Z')
+_DOCUMENT = ["export_id", "file_name"]
+_ORDERS_KEY = re.compile(rb'(?:\A|[{,])\s*"orders"\s*:\s*\Z')
+_BETWEEN_OBJECTS = re.compile(rb"\}\s*(,)\s*\{")
+_EFFECT = "STRUCT<quoted: BOOLEAN, closed: BIGINT, opened: BIGINT, outermost: STRING>"
+_ARROW_EFFECT = pa.struct(
+    {"quoted": pa.bool_(), "closed": pa.int64(), "opened": pa.int64(), "outermost": pa.string()}
+)
 
 
 class _Frame(NamedTuple):
-    """What surrounds the orders, and how deep they lie."""
+    """What surrounds the orders."""
 
     opening: str
     closing: str
-    depth: int
 
 
-_ARRAY, _ENVELOPE = _Frame("[", "]", 1), _Frame('{"orders":[', "]}", 2)
+# By the outermost open brackets, of which "o" is the one that opens the list under "orders".
+_FRAMES = {"[": _Frame("[", "]"), "{o": _Frame('{"orders":[', "]}")}
 
 
 def in_pieces(large: DataFrame) -> DataFrame:
@@ -51,29 +60,39 @@ def in_pieces(large: DataFrame) -> DataFrame:
     A document is named by `export_id` and `file_name` and has `large_size` bytes. It may come as
     several rows, in the order of `part`. Its other columns are those of its first row.
     """
-    piece_bytes = LARGE_BYTES // 4
-
-    def cut_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, stretches in groupby(_stretches(batches), itemgetter(0)):
-            _, first_row, beginning = next(stretches)
-            size = first_row["large_size"][0].as_py()
-            texts = _rejoined(beginning, map(itemgetter(2), stretches), size)
-            for number, (opening, body, closing) in enumerate(cut(texts, piece_bytes)):
-                added = {"opening": [opening], "body": [body], "closing": [closing]}
-                carried = dict(zip(first_row.column_names, first_row.columns))
-                yield pa.record_batch(carried | {"piece": pa.array([number], pa.int32())} | added)
-
-    document = ["export_id", "file_name"]
-    carried = large.drop("body").schema.toDDL()
-    schema = f"{carried}, piece INT, opening STRING, body BINARY, closing STRING"
+    carried = [name for name in large.columns if name not in ("body", *_DOCUMENT)]
+    order = [*{"part"}.intersection(large.columns), "_offset"]
+    blocks = materialize(_blocks(large).withColumn("_block", F.monotonically_increasing_id()))
     tasks = int(large.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def with_text(notes: DataFrame) -> DataFrame:
+        return blocks.repartition(tasks, "_block").join(notes.hint("shuffle_hash"), "_block")
+
+    cuts = _cuts(with_text(_starts(blocks, order)), [*_DOCUMENT, "_block", "_start"])
+
+    def share(later: int, opening: Column, body: Column, closing: Column) -> Column:
+        texts = opening.alias("opening"), body.alias("body"), closing.alias("closing")
+        return F.struct((F.col("_piece") + later).alias("piece"), *texts)
+
+    # Only the size shows whether the last block's joint belongs to the document.
+    length = F.least(F.octet_length("body"), F.col("large_size") - F.col("_start")).cast("int")
+    cut, nothing = F.col("_cut"), F.lit("")
+    before = F.substr("body", F.lit(1), F.coalesce(cut, length))
+    head = share(0, nothing, before, F.col("_closing"))
+    tail = share(1, F.col("_opening"), F.substr("body", cut + 1, length - cut), nothing)
+    shares = F.when(cut.isNull(), F.array(head)).otherwise(F.array(head, tail))
+    in_order = F.sort_array(F.collect_list(F.struct("_start", "body")))
     return (
-        large.withColumn("body", F.col("body").cast("binary"))
-        .repartition(tasks, *document)
-        .sortWithinPartitions(*document, *{"part"}.intersection(large.columns))
-        .mapInArrow(cut_documents, schema)
-        .repartition(tasks, *document, "piece")
-        .withColumn("body", F.col("body").cast("string"))
+        with_text(_numbered(cuts))
+        .select(*_DOCUMENT, *carried, "_start", F.inline(shares))
+        .repartition(tasks, *_DOCUMENT, "piece")
+        .groupBy(*_DOCUMENT, "piece")
+        .agg(
+            *(F.min_by(name, "_start").alias(name) for name in carried),
+            F.max("opening").alias("opening"),
+            F.array_join(in_order["body"].cast("array<string>"), "").alias("body"),
+            F.max("closing").alias("closing"),
+        )
     )
 
 
@@ -83,53 +102,139 @@ def completed() -> Column:
     return F.concat("opening", own, "closing")
 
 
-def cut(texts: Iterable[bytes], piece_bytes: int) -> Iterator[tuple[str, bytes, str]]:
-    """The opening, text and closing of each piece of a document that comes in any portions."""
-    held, at, depth = bytearray(), 0, 0
-    opening, frame, last_bracket = "", None, b""
-    for text in texts:
-        held += text
-        while step := _TO_NEXT_BRACKET.match(held, at):
-            (between, bracket), at = step.groups(), step.end()
-            if bracket in b"]}":
-                depth -= 1
-                frame = frame if frame and depth >= frame.depth else None
-            else:
-                after_order = frame and depth == frame.depth and last_bracket == b"}"
-                if after_order and at > piece_bytes and between.strip() == b",":
-                    comma = step.start() + between.index(b",")
-                    yield opening, bytes(held[:comma]), frame.closing
-                    del held[:comma]
-                    at, opening = at - comma, frame.opening
-                elif bracket == b"[" and depth == 0:
-                    frame = _ARRAY
-                elif bracket == b"[" and depth == 1 and not frame and _ORDERS_KEY.search(between):
-                    frame = _ENVELOPE
-                depth += 1
-            last_bracket = bracket
-        if len(held) > _HOPELESS_BYTES:
-            yield opening, bytes(held), ""
-            held, at = bytearray(), 0
-    yield opening, bytes(held), ""
-
-
-def _rejoined(beginning: bytes, rest: Iterable[bytes], size: int) -> Iterator[bytes]:
-    """Stretches with the joints between them. Only the size shows a joint at the very end."""
-    yield beginning
-    missing = size - len(beginning)
-    for text in rest:
-        yield JOINT.encode() + text
-        missing -= len(text) + 1
-    if missing:
-        yield JOINT.encode()
-
-
-def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple, pa.RecordBatch, bytes]]:
-    """Each document's rows within a batch: its name, the first of them, and their text."""
+def _blocks(large: DataFrame) -> DataFrame:
+    """Runs of text that end with a joint, each with its `_effects` on quotes and brackets."""
+    block_bytes, joint = LARGE_BYTES // 4, JOINT.encode()
+
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for first_row, text in _stretches(batches):
+            carried, start = dict(zip(first_row.column_names, first_row.columns)), 0
+            while start < len(text):
+                stop = text.find(joint, start + block_bytes) + 1 or len(text)
+                body = text[start:stop]
+                effects = pa.array([_effects(body)], pa.list_(_ARROW_EFFECT))
+                added = {"_offset": [start], "body": [body], "_effects": effects}
+                yield pa.record_batch(carried | added)
+                start = stop
+
+    carried = large.drop("body").schema.toDDL()
+    schema = f"{carried}, _offset BIGINT, body BINARY, _effects ARRAY<{_EFFECT}>"
+    return large.withColumn("body", F.col("body").cast("binary")).mapInArrow(gather, schema)
+
+
+def _starts(blocks: DataFrame, order: list[str]) -> DataFrame:
+    """Where in its document, and inside what, each block starts. This reads no text."""
+
+    def chain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        document = None
+        for batch in batches:
+            found = []
+            for block in batch.to_pylist():
+                if document != (name := itemgetter(*_DOCUMENT)(block)):
+                    document, start, quoted, depth, outermost = name, 0, False, 0, ""
+                inside = {"_quoted": quoted, "_depth": depth, "_outermost": outermost}
+                found.append({"_block": block["_block"], "_start": start} | inside)
+                effect = block["_effects"][quoted]
+                start, quoted = start + block["size"], effect["quoted"]
+                remaining = max(depth - effect["closed"], 0)
+                outermost = (outermost[:remaining] + effect["outermost"])[:2]
+                depth = remaining + effect["opened"]
+            yield pa.RecordBatch.from_pylist(found)
+
+    size = F.octet_length("body").alias("size")
+    schema = "_block BIGINT, _start BIGINT, _quoted BOOLEAN, _depth BIGINT, _outermost STRING"
+    return (
+        blocks.select(*_DOCUMENT, *order, "_block", "_effects", size)
+        .repartition(*_DOCUMENT)
+        .sortWithinPartitions(*_DOCUMENT, *order)
+        .mapInArrow(chain, schema)
+    )
+
+
+def _cuts(blocks: DataFrame, kept: list[str]) -> DataFrame:
+    """The `kept` columns of each block, its `_cut` if any, and what completes the two sides."""
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            blocks = (batch.slice(row, 1).to_pylist()[0] for row in range(len(batch)))
+            cuts, openings, closings = zip(*map(_first_cut, blocks))
+            added = {"_opening": list(openings), "_closing": list(closings)}
+            carried = {name: batch[name] for name in kept}
+            yield pa.record_batch(carried | {"_cut": pa.array(cuts, pa.int32())} | added)
+
+    schema = f"{blocks.select(kept).schema.toDDL()}, _cut INT, _opening STRING, _closing STRING"
+    return blocks.select(*kept, "body", "_quoted", "_depth", "_outermost").mapInArrow(find, schema)
+
+
+def _numbered(cuts: DataFrame) -> DataFrame:
+    """Add the `_piece` in which each block starts. Hopeless text is cut at the start of a block."""
+    document = Window.partitionBy(*_DOCUMENT).orderBy("_start")
+    earlier = document.rowsBetween(Window.unboundedPreceding, -1)
+    last_cut = F.zeroifnull(F.max(F.col("_start") + F.col("_cut")).over(earlier))
+    hopeless = F.col("_overdue") > F.lag("_overdue").over(document)
+    return (
+        cuts.withColumn("_overdue", F.floor((F.col("_start") - last_cut) / _HOPELESS_BYTES))
+        .withColumn("_cut", F.coalesce("_cut", F.when(hopeless, 0)))
+        .withColumn("_piece", F.count("_cut").over(earlier).cast("int"))
+        .drop(*_DOCUMENT, "_overdue")
+    )
+
+
+def _first_cut(block: dict) -> tuple[int | None, str, str]:
+    """The first comma between two orders of a block, and the opening and closing that it needs."""
+    text = block["body"]
+    places, steps, quoted, _ = _brackets(text)
+    places, steps = places[quoted == block["_quoted"]], steps[quoted == block["_quoted"]]
+    depths, outermost = block["_depth"] + np.cumsum(steps), block["_outermost"]
+    for at in np.flatnonzero((depths == 1) | (depths == 2)):
+        if steps[at] > 0:
+            outermost = outermost[: depths[at] - 1] + _opener(text, places, at)
+        elif frame := _FRAMES.get(outermost[: depths[at]]):
+            if between := _BETWEEN_OBJECTS.match(text, places[at]):
+                return between.start(1), frame.opening, frame.closing
+    return None, "", ""
+
+
+def _effects(text: bytes) -> list[dict]:
+    """What a block does if it starts outside a string, and if it starts inside one.
+
+    That is whether it ends `quoted`, how many earlier brackets it has `closed`, how many it has
+    `opened` and left so, and the two `outermost` of those.
+    """
+    all_places, all_steps, quoted, flips = _brackets(text)
+    effects = []
+    for inside in (False, True):
+        places = all_places[quoted == inside]
+        depths = np.append(0, np.cumsum(all_steps[quoted == inside]))
+        lowest, last = int(depths.min()), int(depths[-1])
+        left_open = (np.flatnonzero(depths == depth)[-1] for depth in range(lowest, last)[:2])
+        outermost = "".join(_opener(text, places, at) for at in left_open)
+        brackets = {"closed": -lowest, "opened": last - lowest, "outermost": outermost}
+        effects.append({"quoted": inside != flips} | brackets)
+    return effects
+
+
+def _brackets(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, bool]:
+    """Each bracket's place, step in depth and parity of earlier quotes, and that of all quotes."""
+    data = np.frombuffer(text.replace(b"\\\\", b"__").replace(b'\\"', b"__"), np.uint8)
+    opens = (data == ord("[")) | (data == ord("{"))
+    places = np.flatnonzero(opens | (data == ord("]")) | (data == ord("}")))
+    quotes = np.flatnonzero(data == ord('"'))
+    quoted = np.searchsorted(quotes, places) % 2 == 1
+    return places, np.where(opens[places], 1, -1), quoted, len(quotes) % 2 == 1
+
+
+def _opener(text: bytes, places: np.ndarray, at: int) -> str:
+    bracket, before = chr(text[places[at]]), text[places[at - 1] if at else 0 : places[at]]
+    return "o" if bracket == "[" and _ORDERS_KEY.search(before) else bracket
+
+
+def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, bytes]]:
+    """Each document's rows within a batch: the first, and their text with a joint after each."""
     for batch in batches:
         columns = (batch[name].to_pylist() for name in ("export_id", "file_name", "body"))
         start = 0
-        for document, rows in groupby(zip(*columns), itemgetter(0, 1)):
+        for _, rows in groupby(zip(*columns), itemgetter(0, 1)):
             bodies = [body for _, _, body in rows]
-            yield document, batch.drop_columns("body").slice(start, 1), JOINT.encode().join(bodies)
+            yield batch.drop_columns("body").slice(start, 1), JOINT.encode().join([*bodies, b""])
             start += len(bodies)

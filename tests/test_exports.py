@@ -4,6 +4,7 @@ import gzip
 import json
 
 import pytest
+from pyspark import TaskContext
 
 from ordermart.operators import export_pieces, exports, quality
 from ordermart.sources.export_files import read_documents
@@ -140,6 +141,28 @@ def test_documents_in_pieces_equal_whole_ones(spark, tmp_path, monkeypatch):
                 assert_same_rows(found, expected)
 
 
+def test_the_text_of_one_large_file_is_scanned_by_many_tasks(spark, tmp_path, monkeypatch):
+    orders = [{"id": f'{number}}}, {{"\\', "lines": [{}, {}]} for number in range(600)]
+    body = json.dumps({"other": orders[:100], "orders": orders})
+    path, traces = write_export(tmp_path, "1.json", body), tmp_path / "traces"
+    traces.mkdir()
+    brackets = export_pieces._brackets
+
+    def traced(text):
+        with open(traces / str(TaskContext.get().taskAttemptId()), "ab") as trace:
+            trace.write(text)
+        return brackets(text)
+
+    monkeypatch.setattr(export_pieces, "_brackets", traced)
+    monkeypatch.setattr(export_pieces, "LARGE_BYTES", 2_000)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "4k"}):
+        pieces = export_pieces.in_pieces(read_documents(spark, path))
+        found = sorted(tuples(pieces.select("piece", "body", export_pieces.completed())))
+    assert "".join(text for _, text, _ in found) == body and len(found) > 20
+    assert [order for *_, whole in found for order in json.loads(whole)["orders"]] == orders
+    assert max(trace.stat().st_size for trace in traces.iterdir()) < len(body) / 2
+
+
 def test_all_file_forms_give_the_same_lines(spark, tmp_path):
     orders = sample_orders.exported()
     write_export(tmp_path, "1_array.json", json.dumps(orders, indent=2))
