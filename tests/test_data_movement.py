@@ -18,6 +18,11 @@ def numbers(rows):
     return sorted(number for (number,) in tuples(rows, "number"))
 
 
+def plan_of(rows, capsys):
+    rows.explain()
+    return capsys.readouterr().out
+
+
 @pytest.mark.parametrize(("words", "most"), [(skew.FILTER_WORDS, 110), (1, 10_000)])
 def test_screening_drops_most_other_rows_and_never_a_match(spark, monkeypatch, words, most):
     monkeypatch.setattr(skew, "FILTER_WORDS", words)
@@ -34,3 +39,12 @@ def test_reading_by_key_and_the_greatest_key_see_only_current_rows(spark, wareho
     wanted = items(spark, 1, 9).select("id")
     assert numbers(warehouse.read_matching(ITEMS, wanted)) == [1, 3, 4, 5, 6, 7]
     assert warehouse.greatest_key(ITEMS, "number") == 7
+
+
+def test_many_replaced_keys_are_not_broadcast(spark, warehouse, capsys):
+    warehouse.overwrite(ITEMS, items(spark, 249_990, 250_010))
+    warehouse.replace(ITEMS, items(spark, 2), items(spark, 250_008).select("id"))
+    current = warehouse.read(ITEMS)
+    broadcasts = [line for line in plan_of(current, capsys).split("\n") if "BroadcastEx" in line]
+    assert not any("string" in line for line in broadcasts)
+    assert numbers(current) == [0, 1, 250_008, 250_009]
