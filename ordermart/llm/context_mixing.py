@@ -49,6 +49,12 @@ DOUBT = 2.0
 MIXER_RATE = 0.0015
 REFINER_RATE = 0.0004
 
+# Per gate and bit: the curvature of the loss in the weights, and its slope as one more column.
+EVIDENCE_SHAPE = (N_GATES, 8, PREDICTORS, PREDICTORS + 1)
+# Little evidence moves the starting weights little, and no evidence moves them further than this.
+RIDGE = 50.0
+MAX_SHIFT = 0.3
+
 # From ascending keys to the logits in favour of each one's eight bits, packed into one integer.
 LookUp = Callable[[np.ndarray], np.ndarray]
 
@@ -137,15 +143,19 @@ def needed_keys(texts: pa.Array) -> np.ndarray:
     return np.sort(np.concatenate([keys[run_starts(keys)] for keys in by_context]), kind="stable")
 
 
-def logit_table(counts: Counts) -> Logits:
-    """The logits of the counted keys. A context must come with all the bytes that followed it."""
+def logit_table(counts: Counts, left_out: int = 0) -> Logits:
+    """The logits of the counted keys. A context must come with all the bytes that followed it.
+
+    Each key is judged as if it had been seen `left_out` times less.
+    """
     keys, times = counts
     logits, agreeing = np.empty((len(keys), 8), np.int8), times.view(np.int64)
     for later in range(8):
         starts = run_starts(keys >> (later + 1))
         totals = np.add.reduceat(times.view(np.int64), starts)
         reaching = np.repeat(totals, np.diff(starts, append=len(keys)))
-        same, other = agreeing.astype(np.float32), (reaching - agreeing).astype(np.float32)
+        same = (agreeing - left_out).astype(np.float32)
+        other = (reaching - agreeing).astype(np.float32)
         odds = np.log(same + PRIOR_COUNT) - np.log(other + PRIOR_COUNT)
         logits[:, 7 - later] = np.clip(np.rint(odds / LOGIT_UNIT), -127, 127)
         agreeing = reaching
@@ -163,14 +173,26 @@ def code_lengths(texts: pa.Array, look_up: LookUp, mixer: Mixer) -> np.ndarray:
 
 
 def warm_up(texts: pa.Array, look_up: LookUp) -> Mixer:
-    """The state in which the mixer is after reading these texts, all lanes learning together."""
-    mixer = untrained_mixer()
+    """The starting state that these texts speak for."""
+    return fitted_mixer(evidence(texts, look_up))
+
+
+def evidence(texts: pa.Array, look_up: LookUp) -> np.ndarray:
+    """What every bit of these texts says about the untrained weights. It adds up over texts."""
+    total = np.zeros(EVIDENCE_SHAPE)
     for rows, steps in _lanes(texts, look_up):
-        reader = _Reader(len(rows), mixer)
+        reader = _Reader(len(rows), untrained_mixer())
         for step in steps:
-            reader.read(step)
-            mixer = reader.pool(mixer, len(step.grams))
-    return mixer
+            total += reader.weigh(step)
+    return total
+
+
+def fitted_mixer(total: np.ndarray) -> Mixer:
+    """The untrained mixer after a step of Newton's method on summed `evidence`."""
+    weights, gains = untrained_mixer()
+    shifts = np.linalg.solve(total[..., :-1] + RIDGE * np.eye(PREDICTORS), total[..., -1:])
+    shifts = shifts[..., 0].transpose(0, 2, 1).reshape(weights.shape).clip(-MAX_SHIFT, MAX_SHIFT)
+    return Mixer(weights + shifts.astype(np.float32), gains)
 
 
 class _Reader:
@@ -200,13 +222,23 @@ class _Reader:
             bits[few] = self._mix(few, packed[few], gate[few], step.inside[few])
         return bits
 
-    def pool(self, before: Mixer, lanes: int) -> Mixer:
-        """Give all lanes what the first `lanes` have learned since `before`."""
-        pace = np.float32(lanes**0.5)
-        weights = before.weights + pace * (self.weights[:lanes].mean(axis=0) - before.weights)
-        gains = before.gains * (self.gains[:lanes].mean(axis=0) / before.gains) ** pace
-        self.weights[:], self.gains[:] = weights, gains
-        return Mixer(weights, gains)
+    def weigh(self, step: Step) -> np.ndarray:
+        """The evidence of one step. The weights stay as they are."""
+        step.logits[..., -1] = self._recall(step.grams)
+        gates = np.where(step.inside, GATES.take(_word_lengths(step.grams)), -1)
+        packed, total = step.logits.reshape(-1, PREDICTORS), np.zeros(EVIDENCE_SHAPE)
+        for gate, weights in enumerate(self.weights[0]):
+            places = np.flatnonzero(gates == gate)
+            for first in range(0, len(places), CACHED_LANES * STEP_BYTES):
+                few = packed.take(places[first : first + CACHED_LANES * STEP_BYTES], axis=0)
+                inputs = few.view(np.int8).astype(np.float32)
+                error = 1 / (1 + np.exp(inputs @ (weights[:, None] * self.gather)))
+                curvature = inputs.T @ (inputs * ((error * (1 - error)) @ self.spread))
+                curvature = curvature.reshape(PREDICTORS, 8, PREDICTORS, 8)
+                slope = (inputs.T @ error).reshape(PREDICTORS, 8, 8)
+                total[gate, ..., :-1] += np.einsum("ibjb->bij", curvature)
+                total[gate, ..., -1] += np.einsum("ibb->bi", slope)
+        return total * LOGIT_UNIT
 
     def _mix(
         self, few: slice, packed: np.ndarray, gate: np.ndarray, inside: np.ndarray

@@ -6,7 +6,7 @@ The commonest keys are broadcast and need not be asked for, which changes no res
 """
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 from itertools import groupby
 from operator import itemgetter
@@ -19,8 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermart.llm import context_mixing
-from ordermart.llm.blocks import PRIME_1, ranges, release_memory, run_starts, text_blocks
-from ordermart.llm.context_mixing import Counts, Logits, Mixer
+from ordermart.llm.blocks import PRIME_1, release_memory, run_starts, text_blocks
+from ordermart.llm.context_mixing import Counts, Logits, LookUp, Mixer
 from ordermart.llm.count_join import pack_integers, unpack_integers
 from ordermart.llm.frames import Store
 from ordermart.session import materialize
@@ -97,14 +97,14 @@ def count(rows: DataFrame, store: Store) -> ShardedCounts:
     return ShardedCounts(store(dealt.mapInArrow(add_shard, COUNTS_SCHEMA)), n_shards)
 
 
-def logit_table(counts: ShardedCounts) -> ContextTable:
+def logit_table(counts: ShardedCounts, left_out: int = 0) -> ContextTable:
     """The logits of all counted keys. The table outlasts the scratch tables of the counts."""
     n_common = COMMON_KEYS // counts.n_shards
 
     def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in _rows(batches):
             counted = Counts(*_unpacked(row))
-            keys, logits = context_mixing.logit_table(counted)
+            keys, logits = context_mixing.logit_table(counted, left_out)
             found = [_packed(row["shard"], keys, logits) | {"common": False}]
             if n_common:
                 top = np.sort(np.argsort(counted.times)[-n_common:])
@@ -116,28 +116,37 @@ def logit_table(counts: ShardedCounts) -> ContextTable:
     return ContextTable(table.where("NOT common"), counts.n_shards, common)
 
 
-def logits_without(counts: ShardedCounts, own: Counts) -> Logits:
-    """The logits that the keys of a few counted texts would have without their `own` counts."""
-    shared = counts.shards.sparkSession.sparkContext.broadcast(
-        {shard: (own.keys[at], own.times[at]) for shard, at in _by_shard(own.keys, counts.n_shards)}
-    )
+def fit_mixer(rows: DataFrame, table: ContextTable, store: Store) -> Mixer:
+    """The starting state that all of the column `text` speaks for."""
 
-    def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in _rows(batches):
-            if row["shard"] in shared.value:
-                (keys, times), (asked, own_times) = _unpacked(row), shared.value[row["shard"]]
-                times[np.searchsorted(keys, asked)] -= own_times
-                contexts, wanted = keys >> 8, asked[run_starts(asked >> 8)] >> 8
-                firsts = np.searchsorted(contexts, wanted)
-                near = ranges(firsts, np.searchsorted(contexts, wanted, "right") - firsts)
-                logits = context_mixing.logit_table(Counts(keys[near], times[near])).look_up(asked)
-                yield pa.RecordBatch.from_pylist([_packed(row["shard"], asked, logits)])
+    def weigh(block: pa.RecordBatch, look_up: LookUp) -> pa.RecordBatch:
+        amounts = context_mixing.evidence(block["text"], look_up).ravel()
+        return pa.record_batch({"cell": np.arange(len(amounts)), "amount": amounts})
 
-    return _collected(counts.shards.mapInArrow(convert, COUNTS_SCHEMA))
+    cells = _map_blocks(rows, table, weigh, "cell long, amount double")
+    total = np.zeros(context_mixing.EVIDENCE_SHAPE)
+    for cell, amount in store(cells.groupBy("cell").agg(F.sum("amount").alias("amount"))).collect():
+        total.flat[cell] = amount
+    return context_mixing.fitted_mixer(total)
 
 
 def code_lengths(rows: DataFrame, table: ContextTable, mixer: Mixer) -> DataFrame:
     """The rows with `bits`, which their text and its end take, in place of `text`."""
+
+    def score(block: pa.RecordBatch, look_up: LookUp) -> pa.RecordBatch:
+        bits = context_mixing.code_lengths(block["text"], look_up, mixer)
+        return block.drop_columns("text").append_column("bits", pa.array(bits))
+
+    return _map_blocks(rows, table, score, f"{rows.drop('text').schema.toDDL()}, bits double")
+
+
+def _map_blocks(
+    rows: DataFrame,
+    table: ContextTable,
+    read: Callable[[pa.RecordBatch, LookUp], pa.RecordBatch],
+    schema: str,
+) -> DataFrame:
+    """What `read` makes of each block of rows, given the logits of all keys of its texts."""
     common, n_shards = rows.sparkSession.sparkContext.broadcast(table.common), table.n_shards
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -158,12 +167,10 @@ def code_lengths(rows: DataFrame, table: ContextTable, mixer: Mixer) -> DataFram
             logits[asked[at]] = unpack_integers(answers[shard])
         return logits
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def read_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, messages in groupby(_rows(batches), itemgetter("block")):
             contents = {message["shard"]: message["content"] for message in messages}
-            block = _opened(contents.pop(None))
-            bits = context_mixing.code_lengths(block["text"], partial(look_up, contents), mixer)
-            yield block.drop_columns("text").append_column("bits", pa.array(bits))
+            yield read(_opened(contents.pop(None)), partial(look_up, contents))
 
     # An answer fits only the very block that asked, so the blocks are formed once.
     blocks = rows.mapInArrow(_sealed_blocks, "content binary")
@@ -186,7 +193,7 @@ def code_lengths(rows: DataFrame, table: ContextTable, mixer: Mixer) -> DataFram
         .unionByName(blocks, allowMissingColumns=True)
         .repartition(n_blocks, "block")
         .sortWithinPartitions("block")
-        .mapInArrow(score, f"{rows.drop('text').schema.toDDL()}, bits double")
+        .mapInArrow(read_all, schema)
     )
 
 

@@ -24,11 +24,6 @@ from ordermart.session import materialize
 
 BLOCK_BYTES = 12 << 20
 
-# The mixer warms up on at most this many and this share of the training texts, up to this size.
-WARM_UP_TEXTS = 256
-WARM_UP_SHARE = 0.25
-WARM_UP_TEXT_BYTES = 16_000
-
 END_KEY = np.uint64(0)
 
 
@@ -40,21 +35,15 @@ class MixingModel(NamedTuple):
 
 
 def fit_mixing_model(training: DataFrame) -> MixingModel:
-    """Count the contexts of all texts, and warm the mixer up on a few of them.
+    """Count the contexts of all texts, then fit the mixer's starting weights on all of them.
 
-    Their own counts are taken out meanwhile, or the mixer would trust rare contexts too much.
+    Each byte's own count is taken out meanwhile, or the mixer would trust rare contexts too much.
     Every context keeps its own counts, in a sharded table that grows with the corpus.
     """
     rows = texts(training)
-    fitting = rows.where(F.octet_length("text") <= WARM_UP_TEXT_BYTES)
-    share = min(WARM_UP_SHARE, 2 * WARM_UP_TEXTS / max(training.count(), 1))
-    spare = fitting.where(uniform("text") < share).distinct()
     with scratch_tables(training.sparkSession) as store:
         counts = context_table.count(rows, store)
-        sample = store(spare.orderBy(F.xxhash64("text")).limit(WARM_UP_TEXTS))
-        sampled = pc.ascii_lower(sample.toArrow()["text"].combine_chunks().sort())
-        unseen = context_table.logits_without(counts, context_mixing.count_contexts(sampled))
-        mixer = context_mixing.warm_up(sampled, unseen.look_up)
+        mixer = context_table.fit_mixer(rows, context_table.logit_table(counts, left_out=1), store)
         return MixingModel(context_table.logit_table(counts), mixer)
 
 

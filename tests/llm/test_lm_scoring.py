@@ -137,3 +137,15 @@ def test_the_query_equals_its_sql_and_generalises(spark, data_root):
         assert {name: found[row["doc_id"]][name] for name in row} == pytest.approx(row, rel=1e-9)
     held_out = [row["bits_per_byte"] for row in found.values() if row["held_out"]]
     assert len(held_out) == len(found) - len(training) and np.median(held_out) < 2.4
+
+
+def test_the_mixer_learns_from_every_text_however_long_and_wherever_it_lies(spark):
+    everything = [*TRAINING, Prose(400).text(600).lower()]
+    unseen = context_mixing.logit_table(context_mixing.count_contexts(pa.array(everything)), 1)
+    of_all, of_short = (
+        context_mixing.warm_up(pa.array(texts), unseen.look_up) for texts in (everything, TRAINING)
+    )
+    fitted = lm_scoring.fit_mixing_model(documents(spark, everything).repartition(3)).mixer
+    assert len(everything[-1]) > 16_000
+    assert fitted.weights == pytest.approx(of_all.weights, abs=1e-4)
+    assert fitted.weights != pytest.approx(of_short.weights, abs=1e-3)
