@@ -16,7 +16,7 @@ from ordermart.jobs.dimensions import tracked_attributes
 from ordermart.jobs.publish import report_path
 from ordermart.jobs.store import LINE_KEY, as_headers
 from ordermart.operators import customer_merge, facts, feed, merge, products, reports
-from ordermart.operators.ranking import greatest_key, number_rows
+from ordermart.operators.ranking import number_rows
 from ordermart.session import materialize, run_together
 from ordermart.sources.csv_files import write_csv
 from ordermart.sources.warehouse import Warehouse
@@ -75,7 +75,8 @@ def upsert_facts(warehouse: Warehouse, copies: DataFrame, rates: Rates = USD_RAT
             *star.FACT_SALES.schema.names, "updated_at"
         )
     )
-    stored = star.FACT_SALES.with_missing_columns(warehouse.read(star.FACT_SALES))
+    resent = warehouse.read_matching(star.FACT_SALES, incoming.select("order_id"))
+    stored = star.FACT_SALES.with_missing_columns(resent)
     matched = stored.join(incoming, list(LINE_KEY), "left_semi")
     old = matched.unionByName(incoming.limit(0), allowMissingColumns=True)
     new = incoming.unionByName(matched.limit(0), allowMissingColumns=True)
@@ -139,5 +140,5 @@ def restate_monthly_report(
 
 
 def _with_new_keys(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
-    last = greatest_key(warehouse.read(star.FACT_SALES), "fact_sales_id")
+    last = warehouse.greatest_key(star.FACT_SALES, "fact_sales_id")
     return number_rows(lines, LINE_KEY, "fact_sales_id", after=last)

@@ -87,9 +87,11 @@ def warehouse_merge(spark: SparkSession, data_dir: str, out_dir: str | None = No
     for arrived in (early, ~early):
         merges.merge_batch(warehouse, source.feed.where(arrived))
     sales, versions = warehouse.read(star.FACT_SALES), warehouse.read(star.DIM_CUSTOMER)
-    keyed = customers.with_version(sales, versions, ["customer_key", "segment"], "fact_sales_id")
+    line = F.struct(*LINE_KEY)
+    keyed = customers.with_version(sales, versions, ["customer_key", "segment"], line)
+    named = warehouse.read(star.DIM_PRODUCT)
     return with_doubles(
-        lookup(keyed, warehouse.read(star.DIM_PRODUCT), ["product_id"], "fact_sales_id"),
+        lookup(keyed, named, ["product_id"], line, judge_by=sales),
         *(*LINE_KEY, "customer_id", "order_date_key", "product_id", *MUTABLE_FACT_COLUMNS),
         *("product_name", "category", "customer_key", "segment"),
     )

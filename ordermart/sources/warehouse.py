@@ -18,9 +18,9 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ordermart.operators import skew
 from ordermart.operators.merge import replace_by_key
 from ordermart.operators.ranking import greatest_key
-from ordermart.operators.skew import for_many_joins, screened
 from ordermart.session import configure, run_together, scratch_dir
 from ordermart.sources.files import Files
 
@@ -243,7 +243,7 @@ class Warehouse:
             return self._empty(table)
         compacted = self.spark.read.parquet(self.path(table))
         if wanted is not None:
-            compacted = screened(compacted, wanted)
+            compacted = skew.screened(compacted, wanted)
         if not (revisions := self._revisions(table)):
             return compacted
         # Each revision has all columns of those before it.
@@ -254,10 +254,10 @@ class Warehouse:
             key_layout = StructType([layout[name] for name in (*key, REVISION)])
             listed = self.spark.read.schema(key_layout).parquet(*folders)
             count = sum(self._count_keys(folder, key_layout) for folder in folders)
-            replaced = for_many_joins(listed, count)
+            replaced = skew.for_many_joins(listed, count)
             same_key = [added[name] == replaced[name] for name in key]
             added = added.join(replaced, [*same_key, added[REVISION] < replaced[REVISION]], "anti")
-            compacted = compacted.join(replaced, list(key), "anti")
+            compacted = skew.without_keys(compacted, listed.select(*key), count)
         return added.drop(REVISION).unionByName(compacted, allowMissingColumns=True)
 
     def _count_keys(self, folder: str, layout: StructType) -> int:

@@ -48,3 +48,12 @@ def test_many_replaced_keys_are_not_broadcast(spark, warehouse, capsys):
     broadcasts = [line for line in plan_of(current, capsys).split("\n") if "BroadcastEx" in line]
     assert not any("string" in line for line in broadcasts)
     assert numbers(current) == [0, 1, 250_008, 250_009]
+
+
+@pytest.mark.parametrize("words", [skew.FILTER_WORDS, 1])
+def test_rows_that_bypass_the_join_with_many_keys_are_kept_once(spark, monkeypatch, words):
+    monkeypatch.setattr(skew, "FILTER_WORDS", words)
+    rows = spark.range(600).selectExpr("string(nullif(id % 7, 0)) AS id", "id % 300 AS number")
+    keys = rows.where("number % 3 = 0 AND NOT id <=> '2'")
+    found = skew.without_keys(rows, keys, skew.MAX_REBROADCAST_KEYS + 1)
+    assert numbers(found) == numbers(rows.join(keys, keys.columns, "left_anti"))
