@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ordermart.operators import skew
 from ordermart.sources.warehouse import Table
-from tests.support import tuples
+from tests.support import settings, tuples
 
 ITEMS = Table("items", "id STRING, number BIGINT")
 
@@ -57,3 +57,18 @@ def test_rows_that_bypass_the_join_with_many_keys_are_kept_once(spark, monkeypat
     keys = rows.where("number % 3 = 0 AND NOT id <=> '2'")
     found = skew.without_keys(rows, keys, skew.MAX_REBROADCAST_KEYS + 1)
     assert numbers(found) == numbers(rows.join(keys, keys.columns, "left_anti"))
+
+
+@pytest.mark.parametrize("hot_key_rows", ["50", "50000"])
+def test_a_lookup_can_leave_its_rows_gathered(spark, monkeypatch, hot_key_rows):
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 500)
+    rows = spark.range(3_000).selectExpr("id AS number", "if(id < 1000, id, 0) AS day")
+    names = spark.range(0, 1_100, 2).selectExpr("id AS day", "-id AS name")
+    month = F.expr("int(day div 100)")
+    with settings(spark, {skew.HOT_KEY_ROWS: hot_key_rows}):
+        joined = skew.lookup(rows, names, ["day"], "number", gather_by=month)
+        found = tuples(joined.select("number", "name", month, F.spark_partition_id()))
+    expected = tuples(rows.join(names, "day", "left"), "number", "name")
+    assert sorted(row[:2] for row in found) == sorted(expected)
+    assert len({row[2:] for row in found if row[2] > 0}) == 9
+    assert 1 < len({row[3] for row in found if row[2] == 0}) <= 5
