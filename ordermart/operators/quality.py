@@ -10,6 +10,7 @@ from ordermart.functions.dates import month_label, month_start, utc_day
 from ordermart.functions.money import USD_RATES, Rates
 from ordermart.functions.text import clean_category, is_filled, title_case
 from ordermart.operators.products import category_conflicts
+from ordermart.operators.skew import lookup, tasks_for
 from ordermart.session import materialize
 
 DUPLICATE_KEY = ("order_id", "product_id", "unit_price")
@@ -144,7 +145,7 @@ def currency_exposure(order_facts: DataFrame, rates: Rates = USD_RATES) -> DataF
 def monthly_scorecard(headers: DataFrame, lines: DataFrame, rates: Rates = USD_RATES) -> DataFrame:
     """Per month, the number of facts and how many of them have each of the six known issues.
 
-    Headers and lines are read once. The costly category rules then run on their tallies.
+    Headers and lines are joined once. The costly category rules then run on their tallies.
     """
     tallies = materialize(_tally_spellings(headers, lines, rates))
     line_count = F.col("line_count")
@@ -170,15 +171,19 @@ def _tally_spellings(headers: DataFrame, lines: DataFrame, rates: Rates) -> Data
     """Counts per month, product and raw category.
 
     Lines without a header are no facts, but are tallied too, since they can cause a conflict.
+    A task holds each of its lines several times over, so the tasks grow in number with the lines.
     """
+    # Each line of no order gets a key of its own, which no header has.
+    order_key = F.concat(F.lit("#"), "order_id")
+    keyed = lines.withColumn("order_id", F.coalesce(order_key, F.col("line_id").cast("string")))
     orders = headers.select(
-        "order_id",
+        order_key.alias("order_id"),
         F.lit(True).alias("is_fact"),
         month_start(utc_day("order_date")).alias("month"),
         currency_rule(rates).isNotNull().alias("has_bad_currency"),
     )
     alike = (
-        lines.join(orders, "order_id", "left")
+        lookup(keyed, orders, ["order_id"], "line_id", tasks=tasks_for(lines))
         .groupBy(*DUPLICATE_KEY, "category", "is_fact", "month", "has_bad_currency")
         .agg(
             F.min("line_id").alias("line_id"),

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from ordermart.operators import skew
+from ordermart.operators import quality, skew
 from ordermart.sources.warehouse import Table
 from tests.support import settings, tuples
 
@@ -72,3 +72,17 @@ def test_a_lookup_can_leave_its_rows_gathered(spark, monkeypatch, hot_key_rows):
     assert sorted(row[:2] for row in found) == sorted(expected)
     assert len({row[2:] for row in found if row[2] > 0}) == 9
     assert 1 < len({row[3] for row in found if row[2] == 0}) <= 5
+
+
+def test_the_scorecard_deals_its_lines_over_more_tasks_as_they_grow(spark, monkeypatch, capsys):
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 10)
+    cores = spark.sparkContext.defaultParallelism
+    headers = spark.sql("SELECT '1' AS order_id, now() AS order_date, 'USD' AS currency")
+    lines = spark.range(30 * cores).selectExpr(
+        *("id AS line_id", "if(id < 5, NULL, '1') AS order_id", "'pen' AS product_id"),
+        *("'Office' AS category", "2 AS unit_price", "0 AS discount_pct"),
+    )
+    plan = plan_of(quality._tally_spellings(headers, lines, {}), capsys)
+    assert f", {3 * cores}), REPARTITION_BY_NUM" in plan
+    found = tuples(quality.monthly_scorecard(headers, lines), "line_count", "duplicate_line")
+    assert found == [(30 * cores - 5, 30 * cores - 6)]
