@@ -94,10 +94,8 @@ def append_orders(warehouse: Warehouse, orders: DataFrame, lines: DataFrame) ->
 def stored_states(warehouse: Warehouse, copies: DataFrame) -> DataFrame:
     """The `status`, `updated_at`, `line_count` and `revenue_usd` stored for the copies' orders."""
     ids = copies.select("order_id").distinct()
-    orders, facts = (
-        warehouse.read(table).join(ids, "order_id", "left_semi")
-        for table in (star.ORDERS, star.FACT_SALES)
-    )
+    orders = warehouse.read_matching(star.ORDERS, ids)
+    facts = warehouse.read_matching(star.FACT_SALES, ids)
     if "updated_at" not in orders.columns:
         orders = orders.withColumn("updated_at", F.lit(None).cast("timestamp"))
     return with_fact_totals(orders.select("order_id", "status", "updated_at"), facts)

@@ -3,7 +3,10 @@
 import pytest
 from pyspark.sql import functions as F
 
+from ordermart import star
+from ordermart.jobs import bootstrap, store
 from ordermart.operators import quality, skew
+from ordermart.sources.tables import SourceTables
 from ordermart.sources.warehouse import Table
 from tests.support import settings, tuples
 
@@ -86,3 +89,11 @@ def test_the_scorecard_deals_its_lines_over_more_tasks_as_they_grow(spark, monke
     assert f", {3 * cores}), REPARTITION_BY_NUM" in plan
     found = tuples(quality.monthly_scorecard(headers, lines), "line_count", "duplicate_line")
     assert found == [(30 * cores - 5, 30 * cores - 6)]
+
+
+def test_stored_states_screen_orders_and_facts_first(spark, warehouse, awkward_dir, capsys):
+    source = SourceTables(spark, awkward_dir)
+    bootstrap.import_orders(warehouse, source.headers, source.lines)
+    states = store.stored_states(warehouse, source.feed)
+    assert plan_of(states, capsys).count("partial_bit_or") == 2
+    assert states.count() == source.headers.join(source.feed, "order_id", "left_semi").count()
