@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from ordermart.operators import export_pieces
+from ordermart.session import set_if_unset
 from ordermart.sources.files import Files, listed_files
 
 # Matches the delivery number in 1042_orders.json, or else in orders_2024-05-01_1042.json.
@@ -35,6 +36,7 @@ def read_documents(spark: SparkSession, path: str, numbering: str = DELIVERY_NUM
     `numbering` is a regular expression that matches the delivery number in a file's name.
     """
     _require(spark, path)
+    _expect_many_files(spark)
     small, large = _scans(lambda: spark.read, path)
     return _named(_together(with_part(small), with_part(large)), numbering).unionByName(
         empty_documents(spark, path, numbering), allowMissingColumns=True
@@ -46,6 +48,7 @@ def stream_documents(
 ) -> DataFrame:
     """Documents as they land in a folder, but no empty ones. Apply `with_part` to each batch."""
     _require(spark, path)
+    _expect_many_files(spark)
     return _named(_together(*_scans(lambda: spark.readStream.options(**limits), path)), numbering)
 
 
@@ -69,6 +72,16 @@ def _require(spark: SparkSession, path: str) -> None:
         raise FileNotFoundError(f"No exports at {path}: their names end in one of {_SUFFIXES}")
 
 
+def _expect_many_files(spark: SparkSession) -> None:
+    """Left alone, Spark starts a task to list each file, and one for every 32 that it scans."""
+    listing_tasks = 4 * spark.sparkContext.defaultParallelism
+    defaults = {
+        "spark.sql.files.openCostInBytes": "128k",
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(listing_tasks),
+    }
+    set_if_unset(spark, defaults)
+
+
 def _all_files(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
     return reader.load(path, format="binaryFile", schema=_BINARY_FILE, recursiveFileLookup=True)
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from ordermart import star
 from ordermart.jobs import bootstrap, store
 from ordermart.operators import quality, skew
+from ordermart.sources.export_files import read_documents
 from ordermart.sources.tables import SourceTables
 from ordermart.sources.warehouse import Table
 from tests.support import settings, tuples
@@ -97,3 +98,12 @@ def test_stored_states_screen_orders_and_facts_first(spark, warehouse, awkward_d
     states = store.stored_states(warehouse, source.feed)
     assert plan_of(states, capsys).count("partial_bit_or") == 2
     assert states.count() == source.headers.join(source.feed, "order_id", "left_semi").count()
+
+
+def test_small_export_files_share_few_tasks(spark, tmp_path):
+    cores = spark.sparkContext.defaultParallelism
+    for number in range(100 * cores):
+        (tmp_path / f"{number}_orders.json").write_text("[]")
+    unconfigured = spark.newSession()
+    assert read_documents(unconfigured, str(tmp_path)).count() == 100 * cores
+    assert unconfigured.read.text(str(tmp_path)).rdd.getNumPartitions() <= cores + 1
