@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from ordermart import star
 from ordermart.jobs import bootstrap, store
-from ordermart.operators import quality, skew
+from ordermart.operators import facts, quality, skew
 from ordermart.sources.export_files import read_documents
 from ordermart.sources.tables import SourceTables
 from ordermart.sources.warehouse import Table
-from tests.support import settings, tuples
+from tests.support import in_any_order, settings, tuples
 
 ITEMS = Table("items", "id STRING, number BIGINT")
 
@@ -107,3 +107,14 @@ def test_small_export_files_share_few_tasks(spark, tmp_path):
     unconfigured = spark.newSession()
     assert read_documents(unconfigured, str(tmp_path)).count() == 100 * cores
     assert unconfigured.read.text(str(tmp_path)).rdd.getNumPartitions() <= cores + 1
+
+
+def test_facts_priced_after_their_last_shuffle_are_the_same(spark, warehouse, awkward_dir):
+    source = SourceTables(spark, awkward_dir)
+    bootstrap.import_facts(warehouse, source.headers, source.lines, further=["updated_at"])
+    priced = facts.line_facts(source.headers, facts.with_line_positions(source.lines))
+    stored, expected = (
+        in_any_order(tuples(rows, "line_pos", *facts.FACT_COLUMNS, "updated_at"))
+        for rows in (warehouse.read(star.FACT_SALES), star.FACT_SALES.conform(priced))
+    )
+    assert stored and stored == expected
