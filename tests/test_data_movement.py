@@ -118,3 +118,11 @@ def test_facts_priced_after_their_last_shuffle_are_the_same(spark, warehouse, aw
         for rows in (warehouse.read(star.FACT_SALES), star.FACT_SALES.conform(priced))
     )
     assert stored and stored == expected
+
+
+def test_an_import_shuffles_no_derived_amounts(spark, warehouse, awkward_dir, monkeypatch, capsys):
+    source, written = SourceTables(spark, awkward_dir), {}
+    monkeypatch.setattr(warehouse, "_overwrite_all", written.__setitem__)
+    bootstrap.import_orders(warehouse, source.headers, source.lines)
+    after, _, before = plan_of(written[star.FACT_SALES], capsys).partition("Exchange")
+    assert "line_revenue_usd" in after and "line_revenue_usd" not in before
