@@ -10,8 +10,11 @@ true probability that does not depend on its neighbours. That also lets a task r
 by side, one per lane, and update the weights after each step of some bytes.
 
 A key is a context itself, in seven bytes, and then the byte that follows. Keys never collide.
+A gram is a byte with those before it that its contexts read, as one little-endian number. Grams
+repeat, so whatever follows from a gram alone is worked out once for all its occurrences.
 """
 
+import math
 from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 from typing import NamedTuple
@@ -19,18 +22,23 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from ordermart.llm.blocks import PRIME_3, ranges, run_starts, text_bytes
+from ordermart.llm.blocks import PRIME_1, PRIME_3, offsets_of, ranges, run_starts, text_bytes
 
 ORDERS = (2, 3, 5)
 RECALL_ORDER = 4
 RECALL_BITS = 14
 PREDICTORS = len(ORDERS) + 2
 
+# The outcome of a recall: how many bits are left from the first wrong one, or 9 without a recall.
+OUTCOMES = np.array([difference.bit_length() for difference in range(257)], np.uint8)
+N_OUTCOMES = 10
+
 # Contexts are looked up for all lanes at once, and mixed for as many as fit the processor's cache.
-LANES = 256
+LANES = 128
 CACHED_LANES = 16
 STEP_BYTES = 128
 CACHED_GRAMS = 1 << 14
+CACHE_LINE_BYTES = 64
 
 # The byte that ends a text. It never occurs in UTF-8.
 END = 0xFF
@@ -46,6 +54,10 @@ N_GATES = 4
 # The refining map is linear with one gain up to this logit, and with another beyond it.
 DOUBT = 2.0
 
+# Refined odds are taken as powers of two, and stay within a logit of 30.
+BITS_PER_LOGIT = math.log2(math.e)
+MAX_EXPONENT = 30 * BITS_PER_LOGIT
+
 MIXER_RATE = 0.0015
 REFINER_RATE = 0.0004
 
@@ -66,6 +78,17 @@ class Counts(NamedTuple):
     times: np.ndarray
 
 
+class Cases(NamedTuple):
+    """Distinct pairs of a gram and a recall's outcome, and how many `times` each was seen.
+
+    A pair decides a byte's keys, logits and gate, so this is all that training needs of a text.
+    """
+
+    grams: np.ndarray
+    outcomes: np.ndarray
+    times: np.ndarray
+
+
 class Logits(NamedTuple):
     """Distinct keys in ascending order, and the `packed` logits of each."""
 
@@ -94,6 +117,16 @@ class Logits(NamedTuple):
         return (self.packed[nearest].view(np.int8) * votes.ravel()).view(np.uint64)
 
 
+class Prepared(NamedTuple):
+    """Grams that need no look-up, commonest first, and for each the row that scoring reads."""
+
+    grams: np.ndarray
+    rows: np.ndarray
+
+
+NOTHING_PREPARED = Prepared(np.empty(0, np.uint64), np.empty((0, PREDICTORS), np.uint64))
+
+
 class Mixer(NamedTuple):
     """Per gate a weight for each predictor and bit, and the two gains of the refining map."""
 
@@ -104,12 +137,11 @@ class Mixer(NamedTuple):
 class Step(NamedTuple):
     """The next bytes of the lanes that are still reading, and which are `inside` their text.
 
-    A gram is a byte with the seven before it, as one little-endian number. It has packed
-    `logits` for each predictor, of which the reader fills in the last.
+    Each byte has packed `logits` for each predictor, and one of the `gates`.
     """
 
-    grams: np.ndarray
     logits: np.ndarray
+    gates: np.ndarray
     inside: np.ndarray
 
 
@@ -124,23 +156,76 @@ def no_logits() -> Logits:
     return Logits(np.empty(0, np.uint64), np.empty(0, np.uint64))
 
 
+def count_cases(texts: pa.Array) -> Cases:
+    """The cases of all bytes of these texts and their ends."""
+    framed, starts, lengths = _frame(texts)
+    by_outcome = [[np.empty(0, np.uint64)] for _ in range(N_OUTCOMES)]
+    for rows in _groups(lengths):
+        recall = _Recall(len(rows))
+        for window, inside in _windows(framed, starts[rows], lengths[rows]):
+            differences = recall.differences(*_recall_places(window))
+            outcomes = OUTCOMES.take(differences[inside], mode="wrap")
+            grams = _trimmed(window[inside]).take(np.argsort(outcomes, kind="stable"), mode="wrap")
+            for held, part in zip(by_outcome, pairwise(offsets_of(np.bincount(outcomes)))):
+                held.append(grams[slice(*part)])
+    grams, times = zip(*(_runs(_sorted(held)) for held in by_outcome))
+    outcomes = np.repeat(np.arange(N_OUTCOMES, dtype=np.uint8), list(map(len, grams)))
+    return Cases(np.concatenate(grams), outcomes, np.concatenate(times).view(np.uint64))
+
+
+def add_cases(parts: Iterable[Cases]) -> Cases:
+    """The sum of one or more tables of cases, in the order of their grams."""
+    grams, outcomes, times = map(np.concatenate, zip(*parts))
+    order = np.lexsort((outcomes, grams))
+    grams, outcomes = grams[order], outcomes[order]
+    starts = run_starts(grams, outcomes)
+    return Cases(grams[starts], outcomes[starts], np.add.reduceat(times[order], starts))
+
+
 def count_contexts(texts: pa.Array) -> Counts:
     """How often each byte follows each context."""
-    grams, times = _count_grams(texts)
-    grams, times = grams[times > 0], times[times > 0]
-    return add_counts(_summed(keys, times, np.argsort(keys)) for keys in _keys(grams))
+    return context_counts(count_cases(texts))
+
+
+def context_counts(cases: Cases) -> Counts:
+    """How often each byte follows each context in the texts that these cases stand for."""
+    by_context = ((keys, run_starts(keys)) for keys in _keys(cases.grams))
+    return add_counts(Counts(keys[at], np.add.reduceat(cases.times, at)) for keys, at in by_context)
 
 
 def add_counts(parts: Iterable[Counts]) -> Counts:
     """The sum of one or more tables of counts."""
     keys, times = map(np.concatenate, zip(*parts))
-    return _summed(keys, times, np.argsort(keys, kind="stable"))
+    order = np.argsort(keys, kind="stable")
+    keys = keys[order]
+    starts = run_starts(keys)
+    return Counts(keys[starts], np.add.reduceat(times[order], starts))
+
+
+def commonest_grams(cases: Cases, number: int) -> tuple[np.ndarray, np.ndarray]:
+    """That many grams of summed cases in ascending order, and how often each was seen."""
+    starts = run_starts(cases.grams)
+    times = np.add.reduceat(cases.times, starts)
+    top = np.sort(np.argsort(times)[::-1][:number])
+    return cases.grams[starts[top]], times[top]
 
 
-def needed_keys(texts: pa.Array) -> np.ndarray:
-    """The keys that `code_lengths` looks up for these texts, in the same order."""
-    by_context = map(np.sort, _keys(_count_grams(texts)[0]))
-    return np.sort(np.concatenate([keys[run_starts(keys)] for keys in by_context]), kind="stable")
+def prepare(grams: np.ndarray, times: np.ndarray, table: Logits) -> Prepared:
+    """Those of the ascending grams that have all their keys listed in the table."""
+    listed = np.all([table.find(keys)[0] for keys in _keys(grams)], axis=0)
+    grams = grams[listed][np.argsort(times[listed])[::-1]]
+    return Prepared(grams, _gram_rows(grams, table.look_up)) if len(grams) else NOTHING_PREPARED
+
+
+def needed_grams(texts: pa.Array, prepared: Prepared) -> np.ndarray:
+    """The ascending grams whose logits `code_lengths` looks up for these texts."""
+    listed, _ = _list_grams(*_frame(texts), prepared.grams)
+    return _distinct([listed])
+
+
+def needed_keys(grams: np.ndarray) -> np.ndarray:
+    """The keys that are looked up for these grams, in the same order."""
+    return _distinct([keys[run_starts(keys)] for keys in _keys(grams)])
 
 
 def logit_table(counts: Counts, left_out: int = 0) -> Logits:
@@ -162,29 +247,40 @@ def logit_table(counts: Counts, left_out: int = 0) -> Logits:
     return Logits(keys, logits.view(np.uint64).ravel())
 
 
-def code_lengths(texts: pa.Array, look_up: LookUp, mixer: Mixer) -> np.ndarray:
+def code_lengths(
+    texts: pa.Array, look_up: LookUp, mixer: Mixer, prepared: Prepared = NOTHING_PREPARED
+) -> np.ndarray:
     """The bits that each text and its end take."""
     bits = np.zeros(len(texts))
-    for rows, steps in _lanes(texts, look_up):
+    for rows, steps in _lanes(texts, look_up, prepared):
         reader = _Reader(len(rows), mixer)
         for step in steps:
-            bits[rows[: len(step.grams)]] += reader.read(step)
+            bits[rows[: len(step.logits)]] += reader.read(step)
     return bits
 
 
 def warm_up(texts: pa.Array, look_up: LookUp) -> Mixer:
     """The starting state that these texts speak for."""
-    return fitted_mixer(evidence(texts, look_up))
+    return fitted_mixer(evidence(count_cases(texts), look_up))
 
 
-def evidence(texts: pa.Array, look_up: LookUp) -> np.ndarray:
-    """What every bit of these texts says about the untrained weights. It adds up over texts."""
+def evidence(cases: Cases, look_up: LookUp) -> np.ndarray:
+    """What every bit of these cases says about the untrained weights. It adds up over cases."""
+    packed, gates = _gram_logits(cases.grams, look_up), GATES.take(_word_lengths(cases.grams))
+    packed[:, -1] = _recall_logits()[run_starts(OUTCOMES)].take(cases.outcomes)
     total = np.zeros(EVIDENCE_SHAPE)
-    for rows, steps in _lanes(texts, look_up):
-        reader = _Reader(len(rows), untrained_mixer())
-        for step in steps:
-            total += reader.weigh(step)
-    return total
+    for gate, weights in enumerate(untrained_mixer().weights):
+        by_bit = (weights * LOGIT_UNIT).reshape(PREDICTORS, 1, 8).T.copy()
+        places = np.flatnonzero(gates == gate)
+        for first in range(0, len(places), CACHED_LANES * STEP_BYTES):
+            few = places[first : first + CACHED_LANES * STEP_BYTES]
+            logits = packed.take(few, axis=0).view(np.int8).reshape(-1, PREDICTORS, 8)
+            inputs = logits.T.astype(np.float64, order="C")
+            error = 1 / (1 + np.exp(by_bit @ inputs))
+            errors = error * cases.times[few].astype(np.float64)
+            total[gate, ..., :-1] += inputs @ (inputs * (errors * (1 - error) * LOGIT_UNIT)).mT
+            total[gate, ..., -1:] += inputs @ errors.mT
+    return total * LOGIT_UNIT
 
 
 def fitted_mixer(total: np.ndarray) -> Mixer:
@@ -205,78 +301,91 @@ class _Reader:
     def __init__(self, lanes: int, mixer: Mixer):
         self.weights = np.repeat(mixer.weights[None], lanes, axis=0)
         self.gains = np.repeat(mixer.gains[None], lanes, axis=0)
-        self.recalled = np.zeros(lanes << RECALL_BITS, np.uint16)
-        self.recall_logits = _recall_logits()
+        self.first_sets = np.arange(0, lanes * N_GATES, N_GATES)[:, None]
+        self.gate_rates = np.eye(N_GATES, dtype=np.float32) * MIXER_RATE
         # As matrix products: copy a bit's value to all its predictors, and add them up per bit.
+        # Adding up for two bytes at a time fills the processor's vectors.
         self.spread = np.tile(np.eye(8, dtype=np.float32) * LOGIT_UNIT, PREDICTORS)
-        self.gather = self.spread.T.copy()
-        self.gate_rates = np.eye(N_GATES, dtype=np.float32) * MIXER_RATE
+        self.gather = _aligned(2 * PREDICTORS * 8, 2 * 8)
+        self.gather[:] = np.kron(np.eye(2), self.spread.T)
+        self.per_input = _aligned(2, CACHED_LANES, STEP_BYTES, PREDICTORS * 8)
+        self.per_bit = _aligned(4, CACHED_LANES, STEP_BYTES * 8)
+        self.ones = np.ones(STEP_BYTES * 8, np.float32)
 
     def read(self, step: Step) -> np.ndarray:
-        """Score one step, learn from it, and return its bits per lane."""
-        packed, word_length = step.logits, _word_lengths(step.grams)
-        packed[..., -1] = self._recall(step.grams)
-        gate, bits = GATES.take(word_length), np.empty(len(packed))
-        for first in range(0, len(packed), CACHED_LANES):
-            few = slice(first, min(first + CACHED_LANES, len(packed)))
-            bits[few] = self._mix(few, packed[few], gate[few], step.inside[few])
-        return bits
-
-    def weigh(self, step: Step) -> np.ndarray:
-        """The evidence of one step. The weights stay as they are."""
-        step.logits[..., -1] = self._recall(step.grams)
-        gates = np.where(step.inside, GATES.take(_word_lengths(step.grams)), -1)
-        packed, total = step.logits.reshape(-1, PREDICTORS), np.zeros(EVIDENCE_SHAPE)
-        for gate, weights in enumerate(self.weights[0]):
-            places = np.flatnonzero(gates == gate)
-            for first in range(0, len(places), CACHED_LANES * STEP_BYTES):
-                few = packed.take(places[first : first + CACHED_LANES * STEP_BYTES], axis=0)
-                inputs = few.view(np.int8).astype(np.float32)
-                error = 1 / (1 + np.exp(inputs @ (weights[:, None] * self.gather)))
-                curvature = inputs.T @ (inputs * ((error * (1 - error)) @ self.spread))
-                curvature = curvature.reshape(PREDICTORS, 8, PREDICTORS, 8)
-                slope = (inputs.T @ error).reshape(PREDICTORS, 8, 8)
-                total[gate, ..., :-1] += np.einsum("ibjb->bij", curvature)
-                total[gate, ..., -1] += np.einsum("ibb->bi", slope)
-        return total * LOGIT_UNIT
+        """Score one step, take one gradient step on its loss, and return its bits per lane."""
+        lanes, logits = len(step.logits), step.logits.view(np.int8)
+        weight_sets = step.gates + self.first_sets[:lanes]
+        exponents = self.gains[:lanes, None] * -BITS_PER_LOGIT
+        parts = [
+            self._mix(logits[at], step.gates[at], weight_sets[at], exponents[at], step.inside[at])
+            for at in (slice(n, n + CACHED_LANES) for n in range(0, lanes, CACHED_LANES))
+        ]
+        bits, slopes, shifts = map(np.concatenate, zip(*parts))
+        self.gains[:lanes] *= np.exp((REFINER_RATE * slopes[..., 0]).clip(-0.2, 0.2))
+        self.weights[:lanes] += shifts.clip(-0.1, 0.1)
+        return bits.astype(np.float64)
 
     def _mix(
-        self, few: slice, packed: np.ndarray, gate: np.ndarray, inside: np.ndarray
-    ) -> np.ndarray:
-        """Mix and refine the logits of a few lanes, then take one gradient step on their loss."""
-        weights, gains, lanes = self.weights[few], self.gains[few], len(packed)
-        inputs = packed.view(np.int8).astype(np.float32)
-        weight_set = gate + np.arange(0, lanes * N_GATES, N_GATES)[:, None]
-        weighed = weights.reshape(lanes * N_GATES, -1).take(weight_set, axis=0, mode="wrap")
+        self,
+        logits: np.ndarray,
+        gates: np.ndarray,
+        weight_sets: np.ndarray,
+        exponents: np.ndarray,
+        inside: np.ndarray,
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For a few lanes: their bits, the slopes of their gains, the shifts of their weights."""
+        lanes = len(logits)
+        inputs, weighed = self.per_input[0, :lanes], self.per_input[1, :lanes]
+        doubtful, beyond = self.per_bit[0, :lanes], self.per_bit[1, :lanes]
+        against, total = self.per_bit[2, :lanes], self.per_bit[3, :lanes]
+        inputs[:] = logits
+        self.weights.reshape(-1, PREDICTORS * 8).take(weight_sets, axis=0, mode="wrap", out=weighed)
         weighed *= inputs
-        mixed = (weighed @ self.gather).reshape(lanes, -1)
+        in_pairs = (lanes, STEP_BYTES // 2, -1)
+        np.matmul(weighed.reshape(in_pairs), self.gather, out=beyond.reshape(in_pairs))
 
-        zones = np.empty((2, *mixed.shape), np.float32)
-        np.subtract(mixed, mixed.clip(-DOUBT, DOUBT, out=zones[0]), out=zones[1])
-        zones = zones.transpose(1, 0, 2)
-        against = (-gains[:, None] @ zones).reshape(lanes, STEP_BYTES, 8)
-        np.exp(against.clip(-30, 30, out=against), out=against)
+        beyond -= beyond.clip(-DOUBT, DOUBT, out=doubtful)
+        zones = self.per_bit[:2, :lanes].transpose(1, 0, 2)
+        np.matmul(exponents, zones, out=against[:, None])
+        np.exp2(against.clip(-MAX_EXPONENT, MAX_EXPONENT, out=against), out=against)
         if not inside.all():
-            against[~inside] = 0
-        total = against + 1
-        error = np.divide(against, total, out=against)
-
-        slopes = (zones @ error.reshape(lanes, -1, 1))[..., 0]
-        gains *= np.exp((REFINER_RATE * slopes).clip(-0.2, 0.2))
-        inputs *= np.matmul(error, self.spread, out=weighed)
-        by_gate = self.gate_rates.take(gate, axis=0, mode="wrap").transpose(0, 2, 1)
-        weights += (by_gate @ inputs).clip(-0.1, 0.1)
-        return np.log2(total, out=total).reshape(lanes, -1).sum(axis=1)
-
-    def _recall(self, grams: np.ndarray) -> np.ndarray:
-        """Logits from the byte that last followed each context; an entry is a check and a byte."""
-        hashed = (grams << 8 >> (64 - 8 * RECALL_ORDER)) * PRIME_3
-        slots = (hashed >> (64 - RECALL_BITS)).view(np.int64)
-        slots += np.arange(len(grams))[:, None] << RECALL_BITS
-        entries = (hashed >> 32 & 0xFF00 | 0x100 | grams >> 56).astype(np.uint16)
-        differences = self.recalled.take(slots, mode="wrap") ^ entries
-        self.recalled[slots.ravel()] = entries.ravel()
-        return self.recall_logits.take(np.minimum(differences, 256), mode="wrap")
+            against.reshape(lanes, STEP_BYTES, 8)[~inside] = 0
+        error = np.divide(against, np.add(against, 1, out=total), out=against)
+        bits = np.vecdot(np.log2(total, out=total), self.ones)
+
+        slopes = zones @ error[..., None]
+        inputs *= np.matmul(error.reshape(lanes, STEP_BYTES, 8), self.spread, out=weighed)
+        return bits, slopes, self.gate_rates.take(gates, axis=0, mode="wrap").mT @ inputs
+
+
+class _Recall:
+    """For one group of lanes, the byte that last followed each context in an earlier step."""
+
+    def __init__(self, lanes: int):
+        self.entries = np.zeros(lanes << RECALL_BITS, np.uint16)
+        self.first_slots = np.arange(lanes)[:, None] << RECALL_BITS
+
+    def differences(self, slots: np.ndarray, entries: np.ndarray) -> np.ndarray:
+        """The bits in which the next bytes differ from those recalled, or 256 without a recall."""
+        at, entries = (slots + self.first_slots[: len(slots)]).ravel(), entries.ravel()
+        differences = self.entries.take(at, mode="wrap") ^ entries
+        self.entries[at] = entries
+        return np.minimum(differences, 256).reshape(slots.shape)
+
+
+def _recall_places(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The slot of each gram's context, and its entry there: a check and the byte."""
+    hashed = (grams << 8 >> (64 - 8 * RECALL_ORDER)) * PRIME_3
+    entries = (hashed >> 32).astype(np.uint16) & 0xFF00 | 0x100 | (grams >> 56).astype(np.uint16)
+    return (hashed >> (64 - RECALL_BITS)).view(np.int64), entries
+
+
+def _aligned(*shape: int) -> np.ndarray:
+    """Room for floats that starts where a line of the processor's cache does."""
+    size = 4 * math.prod(shape)
+    room = np.empty(size + CACHE_LINE_BYTES, np.uint8)
+    return room[-room.ctypes.data % CACHE_LINE_BYTES :][:size].view(np.float32).reshape(shape)
 
 
 def _votes() -> np.ndarray:
@@ -303,6 +412,7 @@ def _keys(grams: np.ndarray) -> Iterator[np.ndarray]:
     """For each kind of context, the key of every gram.
 
     A fixed order is marked by its length in the top byte, where a word has 0 or more than 32.
+    Ascending grams give equal keys in runs.
     """
     byte, history = grams >> 56, grams << 8
     for order in ORDERS:
@@ -310,70 +420,136 @@ def _keys(grams: np.ndarray) -> Iterator[np.ndarray]:
     yield history >> (64 - 8 * _word_lengths(grams).astype(np.uint64)) << 8 | byte
 
 
-def _summed(keys: np.ndarray, times: np.ndarray, order: np.ndarray) -> Counts:
-    keys = keys[order]
-    starts = run_starts(keys)
-    return Counts(keys[starts], np.add.reduceat(times[order], starts))
+def _runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    starts = run_starts(values)
+    return values[starts], np.diff(starts, append=len(values))
+
+
+def _sorted(parts: list[np.ndarray]) -> np.ndarray:
+    values = np.concatenate(parts)
+    values.sort()
+    return values
 
 
-def _count_grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct trimmed grams, 0 always among them, and how often each is inside a text."""
-    grams, starts, lengths = _frame(texts)
-    grams = _trimmed(grams, starts, lengths)
-    grams.sort()
-    firsts = run_starts(grams)
-    times = np.diff(firsts, append=len(grams))
-    times[0] -= len(grams) - lengths.sum()
-    return grams[firsts], times.view(np.uint64)
-
-
-def _trimmed(grams: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """The grams without the bytes that no context reads, which leaves few; 0 between texts."""
-    grams = grams.copy()
-    for first in range(0, len(grams), CACHED_GRAMS):
-        few = grams[first : first + CACHED_GRAMS]
-        unread = (8 * (7 - np.maximum(_word_lengths(few), max(ORDERS)))).astype(np.uint64)
-        few >>= unread
-        few <<= unread
-    grams[ranges(starts + lengths, np.full(len(starts), 7))] = 0
+def _distinct(parts: list[np.ndarray]) -> np.ndarray:
+    values = _sorted(parts)
+    return values[run_starts(values)]
+
+
+def _trimmed(framed: np.ndarray) -> np.ndarray:
+    """The grams of framed bytes. The two oldest of the eight are read only as part of a word."""
+    grams = framed.copy()
+    breaks = (grams.view(np.uint8) <= 32).view(np.uint64) << 8
+    unread = (breaks > 0).view(np.uint8) + (breaks > 0x100).view(np.uint8)
+    grams &= (~np.array([0, 0xFF, 0xFFFF], np.uint64)).take(unread, mode="wrap")
     return grams
 
 
+def _list_grams(
+    framed: np.ndarray, starts: np.ndarray, lengths: np.ndarray, known: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The grams to list after the `known` ones, and each byte's place in the whole list.
+
+    A gram is listed again only if another has taken over its hash. Between texts the gram is 0.
+    """
+    between = np.zeros(len(framed), bool)
+    between[ranges(starts + lengths, np.full(len(starts), 7))] = True
+    listed, n_listed = np.zeros(len(known) + 1 + len(framed), np.uint64), len(known) + 1
+    places = np.empty(len(framed), np.min_scalar_type(len(listed)))
+    address_bits = max(len(framed) // 3, 3 * len(known)).bit_length()
+    latest = np.zeros(1 << address_bits, places.dtype)
+
+    def hashes(grams: np.ndarray) -> np.ndarray:
+        return (grams * PRIME_1 >> (64 - address_bits)).view(np.int64)
+
+    listed[: len(known)] = known
+    latest[hashes(known[::-1])] = np.arange(len(known) - 1, -1, -1)
+    for first in range(0, len(framed), CACHED_GRAMS):
+        few = slice(first, first + CACHED_GRAMS)
+        grams = _trimmed(framed[few])
+        grams[between[few]] = 0
+        hashed = hashes(grams)
+        at = latest.take(hashed, mode="wrap", out=places[few])
+        new = np.flatnonzero(listed.take(at, mode="wrap") != grams)
+        listed[n_listed : n_listed + len(new)] = grams[new]
+        latest[hashed[new]] = at[new] = np.arange(n_listed, n_listed + len(new)).astype(at.dtype)
+        n_listed += len(new)
+    return listed[len(known) : n_listed].copy(), places
+
+
 def _gram_logits(grams: np.ndarray, look_up: LookUp) -> np.ndarray:
     """A row of packed logits for each gram, from one look-up of all their distinct keys."""
-    by_context = [np.unique(keys, return_inverse=True) for keys in _keys(grams)]
-    needed = np.sort(np.concatenate([keys for keys, _ in by_context]), kind="stable")
-    found, logits = look_up(needed), np.zeros((len(grams), PREDICTORS), np.uint64)
-    for number, (keys, codes) in enumerate(by_context):
-        logits[:, number] = found[np.searchsorted(needed, keys)][codes]
+    keys, repeats = zip(*map(_runs, _keys(grams)))
+    needed, codes = np.unique(np.concatenate(keys), return_inverse=True)
+    found = np.split(look_up(needed)[codes], np.cumsum(list(map(len, keys))))
+    logits = np.zeros((len(grams), PREDICTORS), np.uint64)
+    for number, times in enumerate(repeats):
+        logits[:, number] = np.repeat(found[number], times)
     return logits
 
 
 def _frame(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The grams of all texts as one view, where those of each text start, and their number."""
+    """Every byte with the seven before it as one view, where each text starts, and its length."""
     data, bounds = text_bytes(texts)
     pieces = (data[start:stop].tobytes() for start, stop in pairwise(bounds))
     # Seven zeros before each text are its first history.
     framed = b"".join(bytes(7) + piece + bytes([END]) for piece in pieces) + bytes(7 + STEP_BYTES)
-    grams = np.ndarray(len(framed) - 7, "<u8", framed, strides=1)
-    return grams, bounds[:-1] + 8 * np.arange(len(texts)), np.diff(bounds) + 1
-
+    view = np.ndarray(len(framed) - 7, "<u8", framed, strides=1)
+    return view, bounds[:-1] + 8 * np.arange(len(texts)), np.diff(bounds) + 1
 
-def _lanes(texts: pa.Array, look_up: LookUp) -> Iterator[tuple[np.ndarray, Iterator[Step]]]:
-    """Groups of texts of similar length, longest first, each with its steps."""
-    grams, starts, lengths = _frame(texts)
-    distinct = pa.array(_trimmed(grams, starts, lengths)).dictionary_encode()
-    logits = _gram_logits(distinct.dictionary.to_numpy(), look_up)
-    windows = np.lib.stride_tricks.sliding_window_view(grams, STEP_BYTES)
-    codes = np.lib.stride_tricks.sliding_window_view(distinct.indices.to_numpy(), STEP_BYTES)
-
-    def steps(starts: np.ndarray, lengths: np.ndarray) -> Iterator[Step]:
-        for done in range(0, lengths[0], STEP_BYTES):
-            at = starts[lengths > done] + done
-            inside = np.arange(done, done + STEP_BYTES) < lengths[: len(at), None]
-            yield Step(np.ascontiguousarray(windows[at]), logits.take(codes[at], axis=0), inside)
 
+def _groups(lengths: np.ndarray) -> Iterator[np.ndarray]:
+    """Groups of texts of similar length, longest first."""
     by_length = np.argsort(-lengths, kind="stable")
-    for first in range(0, len(texts), LANES):
-        rows = by_length[first : first + LANES]
-        yield rows, steps(starts[rows], lengths[rows])
+    return (by_length[first : first + LANES] for first in range(0, len(lengths), LANES))
+
+
+def _windows(
+    per_byte: np.ndarray, starts: np.ndarray, lengths: np.ndarray
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each step of a group: the values of its bytes, and which are inside their text."""
+    windows = np.lib.stride_tricks.sliding_window_view(per_byte, STEP_BYTES)
+    prefixes = np.tri(STEP_BYTES + 1, STEP_BYTES, -1, bool)
+    for done in range(0, lengths[0], STEP_BYTES):
+        at = starts[lengths > done] + done
+        yield windows[at], prefixes.take(lengths[: len(at)] - done, axis=0, mode="clip")
+
+
+def _gram_rows(listed: np.ndarray, look_up: LookUp) -> np.ndarray:
+    """Each gram's packed logits, with its slot, entry and gate where the recalled ones will lie.
+
+    That way one access to memory fetches all that a byte needs.
+    """
+    grams, codes = np.unique(listed, return_inverse=True)
+    logits = _gram_logits(grams, look_up)
+    slots, entries, gates = _spare_fields(logits)
+    slots[:], entries[:] = _recall_places(grams)
+    gates[:] = GATES.take(_word_lengths(grams))
+    return logits.take(codes, axis=0)
+
+
+def _spare_fields(logits: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    fields = logits.view(np.uint16)
+    return fields[..., -3], fields[..., -2], fields[..., -1]
+
+
+def _lanes(
+    texts: pa.Array, look_up: LookUp, prepared: Prepared = NOTHING_PREPARED
+) -> Iterator[tuple[np.ndarray, Iterator[Step]]]:
+    """Groups of texts of similar length, longest first, each with its steps."""
+    framed, starts, lengths = _frame(texts)
+    listed, places = _list_grams(framed, starts, lengths, prepared.grams)
+    gram_rows = np.concatenate([prepared.rows, _gram_rows(listed, look_up)])
+    recall_logits = _recall_logits()
+
+    def steps(rows: np.ndarray) -> Iterator[Step]:
+        recall = _Recall(len(rows))
+        for at, inside in _windows(places, starts[rows], lengths[rows]):
+            logits = gram_rows.take(at, axis=0, mode="wrap")
+            slots, entries, gates = _spare_fields(logits)
+            gates, differences = gates.astype(np.intp), recall.differences(slots, entries)
+            logits[..., -1] = recall_logits.take(differences, mode="wrap")
+            yield Step(logits, gates, inside)
+
+    for rows in _groups(lengths):
+        yield rows, steps(rows)

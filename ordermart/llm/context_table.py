@@ -2,7 +2,10 @@
 
 A shard is one row of compressed arrays, and holds everything that follows its contexts. To be
 scored, a block of texts asks the shards for its distinct keys and is then joined to their answers.
-The commonest keys are broadcast and need not be asked for, which changes no result.
+The commonest keys and grams are broadcast and need not be asked for, which changes no result.
+
+Training reads the texts once, to count their cases. Contexts and the mixer's evidence both come
+from the summed cases, so that work is done once for all the bytes that a case stands for.
 """
 
 import math
@@ -20,7 +23,7 @@ from pyspark.sql import functions as F
 
 from ordermart.llm import context_mixing
 from ordermart.llm.blocks import PRIME_1, release_memory, run_starts, text_blocks
-from ordermart.llm.context_mixing import Counts, Logits, LookUp, Mixer
+from ordermart.llm.context_mixing import Cases, Counts, Logits, LookUp, Mixer, Prepared
 from ordermart.llm.count_join import pack_integers, unpack_integers
 from ordermart.llm.frames import Store
 from ordermart.session import materialize
@@ -29,8 +32,9 @@ BLOCK_BYTES = 8 << 20
 MIN_SHARDS = 16
 KEYS_PER_SHARD = 1_000_000
 COMMON_KEYS = 1 << 20
+COMMON_GRAMS = 750_000
 
-# Counts are added in two levels. The first adds one of these slices of the keys over this many
+# Counts are added in two levels. The first adds one of these slices of the cases over this many
 # tasks, so no task adds up all of them.
 SLICES = 64
 FAN_IN = 512
@@ -38,14 +42,18 @@ FAN_IN = 512
 # A shard has one replica for this many blocks of text.
 BLOCKS_PER_REPLICA = 512
 
+# A packed case has its outcome in the lowest bits of its count.
+OUTCOME_BITS = context_mixing.N_OUTCOMES.bit_length()
+
 COUNTS_SCHEMA = "shard long, n_keys long, keys binary, values binary"
 
 
 class ShardedCounts(NamedTuple):
-    """One row of packed counts for each of `n_shards` that has any."""
+    """One row of packed counts for each of `n_shards` that has any, and the blocks of `cases`."""
 
     shards: DataFrame
     n_shards: int
+    cases: DataFrame
 
 
 class ContextTable(NamedTuple):
@@ -61,25 +69,26 @@ def count(rows: DataFrame, store: Store) -> ShardedCounts:
 
     def count_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches, BLOCK_BYTES):
-            yield _dealt(context_mixing.count_contexts(pc.ascii_lower(block["text"])), SLICES)
+            yield _sliced(context_mixing.count_cases(pc.ascii_lower(block["text"])))
 
     def add_slice(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, n_held = [], 0
         for row in _rows(batches):
-            held.append(Counts(*_unpacked(row)))
+            held.append(_unpacked_cases(row))
             n_held += row["n_keys"]
             if n_held > 2 * KEYS_PER_SHARD:
-                held = [context_mixing.add_counts(held)]
-                n_held = len(held[0].keys)
+                held = [context_mixing.add_cases(held)]
+                n_held = len(held[0].grams)
                 if n_held > KEYS_PER_SHARD:
-                    yield _dealt(held.pop(), 1)
+                    yield from _subtotals(held.pop())
                     n_held = 0
         if held:
-            yield _dealt(context_mixing.add_counts(held), 1)
+            yield from _subtotals(context_mixing.add_cases(held))
 
     group = F.floor(F.spark_partition_id() / FAN_IN)
     slices = rows.mapInArrow(count_blocks, COUNTS_SCHEMA).withColumn("group", group)
-    subtotals = store(slices.groupBy("shard", "group").applyInArrow(add_slice, COUNTS_SCHEMA))
+    schema = f"{COUNTS_SCHEMA}, content binary"
+    subtotals = store(slices.groupBy("shard", "group").applyInArrow(add_slice, schema))
     n_keys = subtotals.agg(F.sum("n_keys")).first()[0] or 0
     n_shards = max(MIN_SHARDS, math.ceil(n_keys / KEYS_PER_SHARD))
 
@@ -92,9 +101,10 @@ def count(rows: DataFrame, store: Store) -> ShardedCounts:
         if parts:
             yield _dealt(context_mixing.add_counts(parts), n_shards)
 
-    dealt = subtotals.mapInArrow(deal, COUNTS_SCHEMA)
+    dealt = subtotals.drop("content").mapInArrow(deal, COUNTS_SCHEMA)
     dealt = dealt.repartitionById(n_shards, F.col("shard").cast("int"))
-    return ShardedCounts(store(dealt.mapInArrow(add_shard, COUNTS_SCHEMA)), n_shards)
+    shards = store(dealt.mapInArrow(add_shard, COUNTS_SCHEMA))
+    return ShardedCounts(shards, n_shards, subtotals.select("content"))
 
 
 def logit_table(counts: ShardedCounts, left_out: int = 0) -> ContextTable:
@@ -116,42 +126,69 @@ def logit_table(counts: ShardedCounts, left_out: int = 0) -> ContextTable:
     return ContextTable(table.where("NOT common"), counts.n_shards, common)
 
 
-def fit_mixer(rows: DataFrame, table: ContextTable, store: Store) -> Mixer:
-    """The starting state that all of the column `text` speaks for."""
+def prepare_commonest(counts: ShardedCounts, table: ContextTable, store: Store) -> Prepared:
+    """At most `COMMON_GRAMS` grams, worked out once instead of in every block that has them."""
+    per_block = COMMON_GRAMS // max(counts.cases.count(), 1)
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in _rows(batches):
+            chosen = context_mixing.commonest_grams(_cases_of(_opened(row["content"])), per_block)
+            yield pa.RecordBatch.from_pylist([_packed(0, *chosen)])
+
+    if not per_block:
+        return context_mixing.NOTHING_PREPARED
+    grams, times = _collected(store(counts.cases.mapInArrow(choose, COUNTS_SCHEMA)))
+    return context_mixing.prepare(grams, times, table.common)
+
+
+def fit_mixer(counts: ShardedCounts, table: ContextTable, store: Store) -> Mixer:
+    """The starting state that all counted text speaks for."""
+
+    def grams(block: pa.RecordBatch) -> np.ndarray:
+        return _cases_of(block).grams
 
     def weigh(block: pa.RecordBatch, look_up: LookUp) -> pa.RecordBatch:
-        amounts = context_mixing.evidence(block["text"], look_up).ravel()
+        amounts = context_mixing.evidence(_cases_of(block), look_up).ravel()
         return pa.record_batch({"cell": np.arange(len(amounts)), "amount": amounts})
 
-    cells = _map_blocks(rows, table, weigh, "cell long, amount double")
+    cells = _map_blocks(counts.cases, table, grams, weigh, "cell long, amount double")
     total = np.zeros(context_mixing.EVIDENCE_SHAPE)
     for cell, amount in store(cells.groupBy("cell").agg(F.sum("amount").alias("amount"))).collect():
         total.flat[cell] = amount
     return context_mixing.fitted_mixer(total)
 
 
-def code_lengths(rows: DataFrame, table: ContextTable, mixer: Mixer) -> DataFrame:
+def code_lengths(
+    rows: DataFrame, table: ContextTable, mixer: Mixer, prepared: Prepared
+) -> DataFrame:
     """The rows with `bits`, which their text and its end take, in place of `text`."""
+    ready = rows.sparkSession.sparkContext.broadcast(tuple(prepared))
+
+    def grams(block: pa.RecordBatch) -> np.ndarray:
+        return context_mixing.needed_grams(block["text"], Prepared(*ready.value))
 
     def score(block: pa.RecordBatch, look_up: LookUp) -> pa.RecordBatch:
-        bits = context_mixing.code_lengths(block["text"], look_up, mixer)
+        bits = context_mixing.code_lengths(block["text"], look_up, mixer, Prepared(*ready.value))
         return block.drop_columns("text").append_column("bits", pa.array(bits))
 
-    return _map_blocks(rows, table, score, f"{rows.drop('text').schema.toDDL()}, bits double")
+    blocks = rows.mapInArrow(_sealed_blocks, "content binary")
+    schema = f"{rows.drop('text').schema.toDDL()}, bits double"
+    return _map_blocks(blocks, table, grams, score, schema)
 
 
 def _map_blocks(
-    rows: DataFrame,
+    blocks: DataFrame,
     table: ContextTable,
+    grams: Callable[[pa.RecordBatch], np.ndarray],
     read: Callable[[pa.RecordBatch, LookUp], pa.RecordBatch],
     schema: str,
 ) -> DataFrame:
-    """What `read` makes of each block of rows, given the logits of all keys of its texts."""
-    common, n_shards = rows.sparkSession.sparkContext.broadcast(table.common), table.n_shards
+    """What `read` makes of each sealed block, given the logits of all keys of its `grams`."""
+    common, n_shards = blocks.sparkSession.sparkContext.broadcast(table.common), table.n_shards
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in _rows(batches):
-            keys = context_mixing.needed_keys(_opened(row["content"])["text"])
+            keys = context_mixing.needed_keys(grams(_opened(row["content"])))
             keys = keys[~common.value.find(keys)[0]]
             questions = [
                 {"block": row["block"], "shard": shard, "keys": _pack_keys(keys[at])}
@@ -173,7 +210,6 @@ def _map_blocks(
             yield read(_opened(contents.pop(None)), partial(look_up, contents))
 
     # An answer fits only the very block that asked, so the blocks are formed once.
-    blocks = rows.mapInArrow(_sealed_blocks, "content binary")
     blocks = materialize(blocks.withColumn("block", F.monotonically_increasing_id()))
     n_blocks = max(blocks.count(), 1)
     replicas = math.ceil(n_blocks / BLOCKS_PER_REPLICA)
@@ -212,13 +248,17 @@ def _answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _sealed_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each block of rows, with its text in lower case, as one compressed value."""
-    options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
     for block in text_blocks(batches, BLOCK_BYTES):
         block = block.drop_columns("text").append_column("text", pc.ascii_lower(block["text"]))
-        sink = pa.BufferOutputStream()
-        with pa.ipc.new_stream(sink, block.schema, options=options) as writer:
-            writer.write_batch(block)
-        yield pa.record_batch({"content": [sink.getvalue().to_pybytes()]})
+        yield pa.record_batch({"content": [_sealed(block)]})
+
+
+def _sealed(block: pa.RecordBatch) -> bytes:
+    options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, block.schema, options=options) as writer:
+        writer.write_batch(block)
+    return sink.getvalue().to_pybytes()
 
 
 def _opened(content: bytes) -> pa.RecordBatch:
@@ -246,6 +286,22 @@ def _dealt(counts: Counts, n_shards: int) -> pa.RecordBatch:
     return pa.RecordBatch.from_pylist(rows)
 
 
+def _sliced(cases: Cases) -> pa.RecordBatch:
+    """A gram's last four bytes decide its slice, so few keys turn up in more than one."""
+    slices = _by_shard(cases.grams >> 24, SLICES)
+    return pa.RecordBatch.from_pylist([_packed_cases(shard, cases, at) for shard, at in slices])
+
+
+def _subtotals(cases: Cases) -> Iterator[pa.RecordBatch]:
+    """Rows of bounded size: the counts of some cases' contexts, and these cases as a block."""
+    size = KEYS_PER_SHARD // 2
+    for first in range(0, len(cases.grams), size):
+        few = slice(first, first + size)
+        counts = context_mixing.context_counts(Cases(*(column[few] for column in cases)))
+        block = pa.RecordBatch.from_pylist([_packed_cases(0, cases, few)])
+        yield pa.RecordBatch.from_pylist([_packed(0, *counts) | {"content": _sealed(block)}])
+
+
 def _collected(rows: DataFrame) -> Logits:
     parts = [context_mixing.no_logits(), *(_unpacked(row.asDict()) for row in rows.collect())]
     keys, logits = map(np.concatenate, zip(*parts))
@@ -262,6 +318,20 @@ def _unpacked(row: dict) -> tuple[np.ndarray, np.ndarray]:
     return _unpack_keys(row["keys"]), unpack_integers(row["values"])
 
 
+def _packed_cases(shard: int, cases: Cases, at: np.ndarray | slice) -> dict:
+    return _packed(shard, cases.grams[at], cases.times[at] << OUTCOME_BITS | cases.outcomes[at])
+
+
+def _unpacked_cases(row: dict) -> Cases:
+    grams, values = _unpacked(row)
+    return Cases(grams, values.astype(np.uint8) % (1 << OUTCOME_BITS), values >> OUTCOME_BITS)
+
+
+def _cases_of(block: pa.RecordBatch) -> Cases:
+    [row] = block.to_pylist()
+    return _unpacked_cases(row)
+
+
 def _pack_keys(keys: np.ndarray) -> bytes:
     return pack_integers(np.diff(keys, prepend=np.uint64(0)))
 

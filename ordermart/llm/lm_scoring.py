@@ -28,10 +28,11 @@ END_KEY = np.uint64(0)
 
 
 class MixingModel(NamedTuple):
-    """The logits of all contexts, and the state in which the mixer starts each text."""
+    """The logits of all contexts, the mixer as it starts each text, and the commonest grams."""
 
     table: context_table.ContextTable
     mixer: context_mixing.Mixer
+    prepared: context_mixing.Prepared = context_mixing.NOTHING_PREPARED
 
 
 def fit_mixing_model(training: DataFrame) -> MixingModel:
@@ -40,11 +41,12 @@ def fit_mixing_model(training: DataFrame) -> MixingModel:
     Each byte's own count is taken out meanwhile, or the mixer would trust rare contexts too much.
     Every context keeps its own counts, in a sharded table that grows with the corpus.
     """
-    rows = texts(training)
     with scratch_tables(training.sparkSession) as store:
-        counts = context_table.count(rows, store)
-        mixer = context_table.fit_mixer(rows, context_table.logit_table(counts, left_out=1), store)
-        return MixingModel(context_table.logit_table(counts), mixer)
+        counts = context_table.count(texts(training), store)
+        as_unseen = context_table.logit_table(counts, left_out=1)
+        mixer = context_table.fit_mixer(counts, as_unseen, store)
+        table = context_table.logit_table(counts)
+        return MixingModel(table, mixer, context_table.prepare_commonest(counts, table, store))
 
 
 def mixing_scores(docs: DataFrame, model: MixingModel) -> DataFrame:
@@ -52,7 +54,7 @@ def mixing_scores(docs: DataFrame, model: MixingModel) -> DataFrame:
     size = (F.coalesce(F.octet_length("text"), F.lit(0)) + 1).alias("size")
     rows = texts(docs, row_id().alias("row_id"), F.col("doc_id").cast("long"), size)
     return (
-        context_table.code_lengths(rows, model.table, model.mixer)
+        context_table.code_lengths(rows, model.table, model.mixer, model.prepared)
         .groupBy("row_id", "doc_id")
         .agg(
             (F.sum("bits") / F.sum("size")).alias("bits_per_byte"),

@@ -149,3 +149,50 @@ def test_the_mixer_learns_from_every_text_however_long_and_wherever_it_lies(spar
     assert len(everything[-1]) > 16_000
     assert fitted.weights == pytest.approx(of_all.weights, abs=1e-4)
     assert fitted.weights != pytest.approx(of_short.weights, abs=1e-3)
+
+
+def test_fitting_reads_each_training_text_once(spark):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    training = documents(spark, TRAINING)
+    lm_scoring.fit_mixing_model(training.mapInArrow(counted, training.schema))
+    assert reads.value == len(TRAINING)
+
+
+def test_summed_cases_give_the_evidence_of_every_single_byte(table):
+    texts = [*TRAINING[:20], TRAINING[0] * 5, "", "é" + "\0" * 300, Prose(300, "yo").text(30)]
+    expected = np.zeros(context_mixing.EVIDENCE_SHAPE)
+    for _, steps in context_mixing._lanes(pa.array(texts), table.look_up):
+        for step in steps:
+            logits = step.logits[step.inside].view(np.int8) * context_mixing.LOGIT_UNIT
+            inputs = logits.reshape(-1, context_mixing.PREDICTORS, 8).mT
+            error = 1 / (1 + np.exp(0.3 * inputs.sum(axis=-1, keepdims=True)))
+            factors = np.concatenate([inputs * error * (1 - error), error], axis=-1)
+            np.add.at(expected, step.gates[step.inside], inputs[..., None] * factors[..., None, :])
+
+    halves = [context_mixing.count_cases(pa.array(texts[first::2])) for first in (0, 1)]
+    cases = context_mixing.add_cases(halves)
+    assert len(cases.grams) < cases.times.sum() == sum(len(text.encode()) + 1 for text in texts)
+    found = context_mixing.evidence(cases, table.look_up)
+    assert found == pytest.approx(expected, rel=1e-5, abs=1e-3)
+
+
+def test_prepared_grams_spare_look_ups_and_change_no_score(table, model):
+    cases = context_mixing.add_cases([context_mixing.count_cases(pa.array(TRAINING))])
+    partly = context_mixing.Logits(*(np.delete(column, np.s_[::100]) for column in table))
+    prepared = context_mixing.prepare(*context_mixing.commonest_grams(cases, 20_000), partly)
+    texts, asked = pa.array([*TRAINING[:50], "", "\0" * 20, Prose(300, "yo").text(3)]), []
+
+    def look_up(keys):
+        asked.append(keys)
+        return table.look_up(keys)
+
+    plain = context_mixing.code_lengths(texts, look_up, model[1])
+    assert np.array_equal(context_mixing.code_lengths(texts, look_up, model[1], prepared), plain)
+    announced = context_mixing.needed_keys(context_mixing.needed_grams(texts, prepared))
+    assert np.array_equal(asked[1], announced) and len(announced) < len(asked[0]) / 2
